@@ -22,6 +22,8 @@ from starcast.sources import files
 
 # By default, Spark cuts files into pieces no smaller than this.
 MIN_SPLIT_BYTES = 4 << 20
+# Where rows are costly, a far smaller piece is already worth a task.
+MIN_TASK_BYTES = 64 << 10
 
 _SETUP_LOCK = threading.Lock()
 
@@ -113,9 +115,10 @@ def scanned_bytes(rows: DataFrame) -> int:
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for Spark to split, ahead of costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if scanned_bytes(rows) >= cores * MIN_SPLIT_BYTES:
+    size = scanned_bytes(rows)
+    if not MIN_TASK_BYTES < size < cores * MIN_SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, "line_no")
+    return rows.repartition(min(cores, math.ceil(size / MIN_TASK_BYTES)), "line_no")
 
 
 def task_count(n_rows: int, min_rows: float, max_rows: float, cores: int) -> int:

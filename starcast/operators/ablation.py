@@ -22,7 +22,7 @@ def _raw_indicators(vocabulary: Vocabulary, businesses: DataFrame) -> tuple[Data
     """
     shifted, width = [], 0
     for block in BLOCKS:
-        shifted.append(f"transform({block}.idx, idx -> idx + {width})")
+        shifted.append(f"transform({block}, idx -> idx + {width})")
         width += vocabulary.widths[block]
     encoded = vocabulary.encode(businesses, "business_id")
     sparse = materialize(encoded.selectExpr("business_id", f"concat({', '.join(shifted)}) AS ones"))

@@ -1,7 +1,7 @@
 """Reduce each indicator block to its principal components.
 
 The covariance of 0/1 columns follows from how often two of them are set together, which Spark
-counts exactly in one aggregation over all three blocks. Only matrices that are sized by the
+counts exactly. Only matrices that are sized by the
 vocabulary are collected, never anything that is sized by the number of businesses.
 """
 
@@ -11,11 +11,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import materialized, small_frame
-from starcast.functions.literals import double_array
+from starcast.cluster import materialize, small_frame, spread_over_cores
+from starcast.functions.literals import double_sql
 from starcast.operators.vocabulary import Vocabulary
 from starcast.schemas import BLOCKS
 from starcast.settings import SEED
@@ -25,6 +26,8 @@ MAX_DENSE_WIDTH = 3_000
 # A direction with less variance than this is numerical noise.
 MIN_VARIANCE = 1e-12
 
+# Loadings are kept to a multiple of this. Their sums are then exact, whatever the order of adding.
+_LOADING_UNIT = 2.0**-42
 _RESIDUAL_TOLERANCE = 1e-9
 _MAX_PRODUCTS = 200
 
@@ -47,18 +50,19 @@ def embedding_names(components: int) -> list[str]:
     return [f"{block}_{number}" for block in BLOCKS for number in range(1, components + 1)]
 
 
-def _co_occurrences(indicators: DataFrame) -> DataFrame:
+def _co_occurrences(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The non-zero cells ``(block, i, j, n)`` of each block's Gram matrix.
 
-    A profile adds to the cells of its own few indicators, and tasks sum these before the shuffle.
+    A profile has one state and one city, so there the vocabulary's counts are the whole matrix. Its
+    few tokens add to the cells that they share, and tasks sum these before the shuffle.
     """
-    blocks = ", ".join(f"struct('{block}' AS block, {block}.idx AS ones)" for block in BLOCKS)
-    return (
-        indicators.selectExpr(f"inline(array({blocks}))")
-        .selectExpr("block", "explode(ones) AS i", "ones")
-        .selectExpr("block", "i", "explode(ones) AS j")
+    diagonal = vocabulary.entries.where("block != 'category'").selectExpr("block", "idx AS i", "idx AS j", "n")
+    return diagonal.union(
+        vocabulary.encode(profiles, "line_no")
+        .selectExpr("explode(category) AS i", "category")
+        .selectExpr("'category' AS block", "i", "explode(category) AS j")
         .groupBy("block", "i", "j")
-        .agg(F.count("*").alias("n"))
+        .count()
     )
 
 
@@ -91,7 +95,7 @@ def _krylov_eigenpairs(
 
 
 def _block_components(
-    cells: DataFrame, local_cells, width: int, n_rows: int, count: int
+    cells: DataFrame, local_cells: pd.DataFrame, width: int, n_rows: int, count: int
 ) -> Components:
     """Decompose one block. ``local_cells`` holds all its cells, or only a wide one's diagonal."""
     i, j, n = (local_cells[name].to_numpy() for name in ("i", "j", "n"))
@@ -111,22 +115,22 @@ def _block_components(
             # The sign is arbitrary; making the largest loading positive keeps reruns alike.
             largest = vector[np.argmax(np.abs(vector).round(9))]
             variances[number], loadings[:, number] = value, vector * np.sign(largest)
+    loadings = np.rint(loadings / _LOADING_UNIT) * _LOADING_UNIT
     return Components(means, variances, loadings, float(totals @ (1 - means)) / divisor)
 
 
 def fit_components(profiles: DataFrame, vocabulary: Vocabulary, count: int) -> dict[str, Components]:
     """Each block's first ``count`` components over all rows of ``profiles``: centred, unscaled."""
     narrow = [block for block in BLOCKS if vocabulary.widths[block] <= MAX_DENSE_WIDTH]
-    n_rows = profiles.count()
-    with materialized(_co_occurrences(vocabulary.encode(profiles, "line_no"))) as cells:
-        wanted = F.col("block").isin(narrow) | (F.col("i") == F.col("j"))
-        local = cells.where(wanted).toArrow().to_pandas()
-        return {
-            block: _block_components(
-                cells.where(F.col("block") == block), local[local.block == block], width, n_rows, count
-            )
-            for block, width in vocabulary.widths.items()
-        }
+    cells = _co_occurrences(spread_over_cores(profiles), vocabulary)
+    if len(narrow) < len(BLOCKS):
+        cells = materialize(cells)
+    local = cells.where(F.col("block").isin(narrow) | F.expr("i = j")).toArrow().to_pandas()
+    n_rows = int(local.n[local.block == "state"].sum())
+    return {
+        block: _block_components(cells.where(f"block = '{block}'"), local[local.block == block], width, n_rows, count)
+        for block, width in vocabulary.widths.items()
+    }
 
 
 @dataclass(frozen=True)
@@ -159,20 +163,21 @@ class Projection:
     def embed(self, businesses: DataFrame) -> DataFrame:
         """The ``embedding`` of each distinct business, and how many of its values were known.
 
-        Loadings are added in a fixed order, so equal indicators give identical scores.
+        Equal indicators give identical scores, whichever other businesses are embedded with them.
         """
-        scores = [
-            F.aggregate(
-                block,
-                double_array(self.origins[block]),
-                lambda total, one: F.zip_with(total, one["loading"], lambda a, b: a + b),
-            )
+        scores = ", ".join(
+            f"{double_sql(origin)} + coalesce(sum(IF(block = '{block}', loading[{i}], NULL)), 0)"
             for block in BLOCKS
-        ]
-        return self.vocabulary.encode(businesses, "business_id", carry=["loading"]).select(
-            "business_id",
-            (F.size("state") > 0).alias("state_known"),
-            (F.size("city") > 0).alias("city_known"),
-            F.size("category").alias("n_known_categories"),
-            F.concat(*scores).alias("embedding"),
+            for i, origin in enumerate(self.origins[block])
+        )
+        known = {block: f"count(IF(block = '{block}', idx, NULL))" for block in BLOCKS}
+        return (
+            self.vocabulary.match(businesses, "business_id")
+            .groupBy("business_id")
+            .agg(
+                F.expr(f"{known['state']} > 0 AS state_known"),
+                F.expr(f"{known['city']} > 0 AS city_known"),
+                F.expr(f"int({known['category']}) AS n_known_categories"),
+                F.expr(f"array({scores}) AS embedding"),
+            )
         )

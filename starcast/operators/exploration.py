@@ -1,29 +1,29 @@
-"""Summaries of the training data. None of them shuffles more than it has to, and some are sketches."""
+"""Summaries of the training data, most of which reduce the ratings to a row per id before joining."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import small_frame
-from starcast.functions.profile import category_tokens
+from starcast.cluster import materialize, small_frame
 from starcast.operators.audit import id_activity
 from starcast.operators.baselines import by_side
 from starcast.operators.lookup import lookup
 from starcast.operators.ordering import latest_rows
-from starcast.operators.vocabulary import block_values
+from starcast.operators.vocabulary import occurrences
 from starcast.schemas import SIDES
 
 # How reports show a missing state or city.
 NO_VALUE = "(none)"
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5_000
-# Distinct counts are exact up to 2^15 and have a standard error of 0.6% beyond.
-_SKETCH_LOG_SIZE = 15
+# Distinct counts are exact up to 2^14 and have a standard error of 0.8% beyond.
+_SKETCH_LOG_SIZE = 14
+# The sketches of this many tasks are merged together first, so that no task merges them all.
+_SKETCHES_PER_MERGE = 1_000
 
 
 def current_states(businesses: DataFrame) -> DataFrame:
@@ -36,33 +36,71 @@ def or_no_value(name: str) -> Column:
     return F.coalesce(name, F.lit(NO_VALUE))
 
 
-def label_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient of each feature with ``stars``, over the rows that have a value."""
+def rated_feature_values(ratings: DataFrame, features: Mapping[str, DataFrame]) -> DataFrame:
+    """For each ``(feature, value)`` of each rated id: ``n`` ratings and a summary of their stars.
 
-    def summary(name: str) -> str:
-        stars = f"IF({name} IS NULL, NULL, stars)"
-        varies = f"min({name}) < max({name}) AND min({stars}) < max({stars})"
-        spread = f"stddev_pop({name}) * stddev_pop({stars})"
-        correlation = f"IF({varies}, try_divide(covar_pop({name}, stars), {spread}), NULL)"
-        return f"struct('{name}' AS feature, count({name}) AS n, {correlation} AS correlation)"
+    ``features`` maps an id column to a table with one row per id. All ratings of an id share its
+    values, so they are summed up first and no join sees a hot key. Null values are left out.
+    """
 
-    return rows.selectExpr(f"array({', '.join(map(summary, features))}) AS rows").select(F.inline("rows"))
+    def one_side(key: str, rows: DataFrame) -> DataFrame:
+        stats = ratings.groupBy(key).agg(
+            F.expr("count(*) AS n"),
+            *(F.expr(f"{function}(stars) AS stars_{function}") for function in ("avg", "var_pop", "min", "max")),
+        )
+        return stats.join(rows, key).unpivot(stats.columns[1:], rows.drop(key).columns, "feature", "value")
 
+    return reduce(DataFrame.union, starmap(one_side, features.items())).where("value IS NOT NULL")
 
-def feature_percentiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Percentiles 1 to 99 of each feature's non-null values, from mergeable sketches."""
-    shares = f"array({', '.join(f'{p / 100}D' for p in range(1, 100))})"
-    summaries = ", ".join(
-        f"struct('{name}' AS feature, count({name}) AS n, "
-        f"percentile_approx({name}, {shares}, {_QUANTILE_ACCURACY}) AS quantiles)"
-        for name in features
-    )
+
+def label_correlations(values: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Pearson's coefficient of each feature with the stars, from ``rated_feature_values``.
+
+    Means come first and deviations second, which stays accurate for large values with little spread.
+    """
+    means = values.groupBy("feature").agg(F.expr("sum(n * value) / sum(n)"), F.expr("sum(n * stars_avg) / sum(n)"))
+    centres = small_frame(values.sparkSession, means.collect(), "feature STRING, x DOUBLE, y DOUBLE")
+    every_feature = small_frame(values.sparkSession, zip(features), "feature STRING")
+    varies = "min(value) < max(value) AND min(stars_min) < max(stars_max)"
+    spread = "sqrt(sum(n * dx * dx)) * sqrt(sum(n * (dy * dy + stars_var_pop)))"
     return (
-        rows.selectExpr(f"array({summaries}) AS rows")
-        .select(F.inline("rows"))
-        .selectExpr("*", "explode(sequence(1, 99)) AS percentile")
-        .selectExpr("feature", "percentile", "n", "element_at(quantiles, percentile) AS value")
+        values.join(centres, "feature")
+        .selectExpr("*", "value - x AS dx", "stars_avg - y AS dy")
+        .unionByName(every_feature, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(
+            F.expr("coalesce(sum(n), 0) AS n"),
+            F.expr(f"IF({varies}, try_divide(sum(n * dx * dy), {spread}), NULL) AS correlation"),
+        )
+    )
+
+
+def feature_percentiles(values: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Percentiles 1 to 99 of each feature over the ratings, from ``rated_feature_values``.
+
+    A distributed sort of the distinct values, weighted by their ratings, finds them exactly and
+    costs less than a sketch of every rating would. One total per sorted run is collected.
+    """
+    spark = values.sparkSession
+    counts = values.groupBy("feature", "value").agg(F.expr("sum(n) AS weight"))
+    runs = materialize(counts.orderBy("feature", "value").withColumn("run", F.spark_partition_id()))
+    totals, offsets = dict.fromkeys(features, 0), []
+    for feature, run, weight in sorted(runs.groupBy("feature", "run").sum("weight").collect()):
+        offsets.append((feature, run, totals[feature]))
+        totals[feature] += weight
+    places = small_frame(
+        spark, ((*row, totals[row[0]]) for row in offsets), "feature STRING, run INT, below BIGINT, n BIGINT"
+    )
+    # A value is percentile p if p% of the ratings lie beyond those below it but within its own.
+    found = (
+        runs.join(places, ["feature", "run"])
+        .selectExpr("*", "below + sum(weight) OVER (PARTITION BY feature, run ORDER BY value) AS up_to")
+        .selectExpr("*", "(up_to - weight) * 100 DIV n + 1 AS first", "least(up_to * 100 DIV n, 99) AS last")
+        .where("first <= last")
+        .selectExpr("feature", "explode(sequence(int(first), int(last))) AS percentile", "n", "value")
     )
+    absent = ((name, p, 0, None) for name in features if not totals[name] for p in range(1, 100))
+    return found.union(small_frame(spark, absent, "feature STRING, percentile INT, n BIGINT, value DOUBLE"))
 
 
 def star_distribution(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -77,11 +115,10 @@ def star_distribution(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
         F.expr("sum(stars) AS total"),
         *(F.expr(f"count_if({level} = {stars}) AS n_{stars}") for stars in levels),
     )
-    tokens = F.array_distinct(category_tokens(F.col("categories")))
-    segments = block_values(or_no_value("state"), or_no_value("city"), tokens)
+    rated = per_business.join(latest_rows(businesses, "business_id"), "business_id")
     return (
-        per_business.join(latest_rows(businesses, "business_id"), "business_id")
-        .select(F.inline(segments), *per_business.columns)
+        occurrences(rated, *per_business.columns, once_per_row=True)
+        .fillna({"value": NO_VALUE})
         .groupBy("block", "value")
         .agg(
             F.expr("sum(n) AS n"),
@@ -122,7 +159,8 @@ def distinct_counts_by_state(ratings: DataFrame, businesses: DataFrame) -> DataF
     keys = {"n_users": "user_id", "n_businesses": "business_id", "n_pairs": "user_id, business_id"}
     per_state = (
         lookup(ratings, (current_states(businesses), "business_id"))
-        .groupBy(or_no_value("state").alias("state"))
+        .selectExpr("*", f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS merge")
+        .groupBy(or_no_value("state").alias("state"), "merge")
         .agg(
             F.expr("count(*) AS n"),
             *(F.expr(f"theta_sketch_agg(xxhash64({key}), {_SKETCH_LOG_SIZE}) AS {name}") for name, key in keys.items()),

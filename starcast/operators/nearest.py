@@ -9,6 +9,7 @@ cell; cells with very many points or visitors are cut into tiles, so that no tas
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -67,6 +68,19 @@ NEGATIVE_DOT_PRODUCT = Metric(
 )
 
 
+def _best_cut(points: np.ndarray, min_size: float) -> tuple[int, float] | None:
+    """The axis and threshold that remove the most variance while leaving ``min_size`` on each side."""
+    below = np.arange(1, len(points))
+    above = below[::-1]
+    for axis in np.argsort(-points.var(axis=0)):
+        values = np.sort(points[:, axis])
+        allowed = (np.diff(values) > 0) & (np.minimum(below, above) >= min_size)
+        if allowed.any():
+            gain = np.cumsum(values - values.mean())[:-1] ** 2 / (below * above)
+            return axis, values[np.where(allowed, gain, -1).argmax()]
+    return None
+
+
 @dataclass(frozen=True)
 class _Splits:
     """A k-d tree whose leaves are the cells. Node i's children are ``child[i]`` and the next one."""
@@ -77,20 +91,17 @@ class _Splits:
 
     @classmethod
     def fit(cls, sample: np.ndarray, leaf_size: float) -> _Splits:
-        """Cut each node where that removes the most variance along its widest axis."""
-        members, nodes = [sample], []
-        for points in members:
-            if len(points) <= leaf_size or not np.ptp(points, axis=0).any():
+        """Cut nodes until they hold no more than ``leaf_size`` of the sampled points."""
+        waiting, nodes = deque([sample]), []
+        while waiting:
+            points = waiting.popleft()
+            cut = _best_cut(points, leaf_size / 4) if len(points) > leaf_size else None
+            if cut is None:
                 nodes.append((0, 0.0, -1))
                 continue
-            axis = (points - points[0]).var(axis=0).argmax()
-            values = np.sort(points[:, axis])
-            below = np.arange(1, len(values))
-            gain = np.cumsum(values - values.mean())[:-1] ** 2 / (below * below[::-1])
-            threshold = values[np.where(np.diff(values) > 0, gain, -1).argmax() :][:2]
-            is_high = points[:, axis] > threshold[0]
-            nodes.append((axis, threshold.mean(), len(members)))
-            members += [points[~is_high], points[is_high]]
+            axis, threshold = cut
+            nodes.append((axis, threshold, len(nodes) + len(waiting) + 1))
+            waiting += [points[points[:, axis] <= threshold], points[points[:, axis] > threshold]]
         return cls(*map(np.array, zip(*nodes)))
 
     def descend(self, n_rows: int, goes_high: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -152,9 +163,11 @@ def _search_tile(visits: pa.Table, points: pa.Table, metric: Metric, k: int) ->
         if "excluded" in chunk.schema.names:
             columns = pc.index_in(pc.list_flatten(chunk["excluded"]), points["point_id"])
             costs[pc.list_parent_indices(chunk["excluded"]).to_numpy(), columns.to_numpy()] = np.inf
-        last = min(k, len(vectors)) - 1
-        cutoff = np.minimum(np.partition(costs, last, axis=1)[:, last], chunk["limit"])
-        rows, columns = np.nonzero(costs < cutoff[:, None] + _SLACK)
+        within = costs < chunk["limit"].to_numpy()[:, None] + _SLACK
+        if (crowded := np.flatnonzero(np.count_nonzero(within, axis=1) > 4 * k)).size:
+            kth_cost = np.partition(costs[crowded], k - 1, axis=1)[:, k - 1 : k]
+            within[crowded] = costs[crowded] < kth_cost + _SLACK
+        rows, columns = np.divmod(np.flatnonzero(within), len(vectors))
         exact = metric.bound(queries[rows], vectors[columns], vectors[columns])
         best = np.lexsort((exact, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         matches = [chunk["query_id"].take(rows[best]), points["point_id"].take(columns[best]), exact[best]]
@@ -162,6 +175,11 @@ def _search_tile(visits: pa.Table, points: pa.Table, metric: Metric, k: int) ->
     return pa.concat_tables(found)
 
 
+def with_vector_key(rows: DataFrame) -> DataFrame:
+    """Add ``vector_key``, a 128-bit digest that is far cheaper to sort and join on than the vector."""
+    return rows.selectExpr("*", "concat(hex(xxhash64(vector)), '-', hex(xxhash64(1, vector))) AS vector_key")
+
+
 def _first_rows(rows: DataFrame, group: str, order: list[str], count: int) -> DataFrame:
     """The first ``count`` rows of each group. Spark trims groups before the shuffle, hot ones too."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
@@ -171,8 +189,10 @@ def _first_rows(rows: DataFrame, group: str, order: list[str], count: int) -> Da
 class _CellSearch:
     """One set of points, divided into cells and ready for visits."""
 
-    def __init__(self, points: DataFrame, n_points: int, metric: Metric, excluded: DataFrame | None):
-        cell_size = max(CELL_POINTS, n_points / MAX_CELLS)
+    def __init__(self, points: DataFrame, n_points: int, k: int, metric: Metric, excluded: DataFrame | None):
+        self.k = k
+        # A first cell with fewer than k points would set no limit.
+        cell_size = max(CELL_POINTS, 16 * k, n_points / MAX_CELLS)
         share = min(1.0, _SAMPLE_PER_CELL / cell_size)
         sample = points.sample(share, SEED).select("vector").toArrow()["vector"]
         splits = _Splits.fit(to_matrix(sample) if len(sample) else np.empty((0, 0)), share * cell_size)
@@ -181,7 +201,7 @@ class _CellSearch:
         def cell_of(vectors: pa.Array) -> pa.Array:
             return pa.array(splits.cells_of(to_matrix(vectors)))
 
-        placed = materialize(points.withColumn("cell", cell_of("vector")))
+        placed = materialize(points.select("point_id", "vector", cell_of("vector").alias("cell")))
         extents = (
             placed.selectExpr("cell", "posexplode(vector)")
             .groupBy("cell", "pos")
@@ -211,9 +231,9 @@ class _CellSearch:
         counts = ((cell, math.ceil(size / tile_size)) for cell, size in sizes.items())
         return small_frame(like.sparkSession, counts, f"cell INT, {name} INT")
 
-    def _visit(self, queries: DataFrame, route: Callable, k: int) -> DataFrame:
+    def _visit(self, queries: DataFrame, route: Callable) -> DataFrame:
         """Search for each query in the cells that ``route(vectors, limits)`` gives it."""
-        metric = self.boxes.metric
+        metric, k = self.boxes.metric, self.k
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -241,14 +261,14 @@ class _CellSearch:
         tiles = visits.groupBy(*tile).cogroup(points.groupBy(*tile))
         return tiles.applyInArrow(lambda left, right: _search_tile(left, right, metric, k), _FOUND)
 
-    def candidates(self, queries: DataFrame, k: int) -> DataFrame:
+    def candidates(self, queries: DataFrame) -> DataFrame:
         """For each query, distinct points with their costs, among them its true best ``k``."""
-        boxes = self.boxes
+        boxes, k = self.boxes, self.k
         unlimited = queries.withColumn("limit", F.lit(math.inf))
-        first = materialize(self._visit(unlimited, lambda v, _: (np.arange(len(v)), boxes.first_cells(v)), k))
+        first = materialize(self._visit(unlimited, lambda v, _: (np.arange(len(v)), boxes.first_cells(v))))
         limits = first.groupBy("query_id").agg(F.expr(f"IF(count(*) >= {k}, max(cost), NULL) AS limit"))
         limited = queries.join(limits, "query_id", "left").fillna(math.inf, "limit")
-        return first.union(self._visit(limited, boxes.other_cells, k))
+        return first.union(self._visit(limited, boxes.other_cells))
 
 
 def nearest(
@@ -264,16 +284,15 @@ def nearest(
     rare query that excludes more of them than were spared is answered from all points instead.
     """
     spare = 0 if excluded is None else SPARE_COPIES
-    shortlist = materialize(_first_rows(points, "vector", ["point_id"], k + spare))
+    shortlist = materialize(_first_rows(with_vector_key(points), "vector_key", ["point_id"], k + spare))
     n_points, most_copies = shortlist.agg(F.count("*"), F.max("list_rank")).first()
-    shortlist = shortlist.drop("list_rank")
     found = small_frame(points.sparkSession, [], _FOUND)
     if excluded is not None and most_copies == k + spare:
-        uses = lookup(excluded, (shortlist, "point_id"), how="inner").groupBy("query_id", "vector").count()
+        uses = lookup(excluded, (shortlist, "point_id"), how="inner").groupBy("query_id", "vector_key").count()
         demanding = materialize(queries.join(uses.where(f"count > {spare}"), "query_id", "left_semi"))
         if not demanding.isEmpty():
-            found = _CellSearch(points, points.count(), metric, excluded).candidates(demanding, k)
+            found = _CellSearch(points, points.count(), k, metric, excluded).candidates(demanding)
             queries = queries.join(demanding, "query_id", "left_anti")
     if n_points:
-        found = found.union(_CellSearch(shortlist, n_points, metric, excluded).candidates(queries, k))
+        found = found.union(_CellSearch(shortlist, n_points, k, metric, excluded).candidates(queries))
     return _first_rows(found, "query_id", ["cost", "point_id"], k)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,17 @@ from starcast.cluster import materialize, small_frame
 from starcast.settings import SEED
 
 
-def number_runs(rows: DataFrame, run_keys: Sequence[str], name: str) -> DataFrame:
+def number_runs(rows: DataFrame, run_keys: Sequence[str], name: str, run_order: Callable | None = None) -> DataFrame:
     """Number rows from 1 in column ``name``, given that they already lie in ordered runs.
 
-    A run is a stretch of one partition, such as a file split, and ``run_keys`` identify and order
-    the runs. Rows stay where they are: only one count per run is collected.
+    A run is a stretch of one partition, such as a file split, and ``run_keys`` identify it. Runs
+    follow each other by these keys, or by the sort key ``run_order``. Rows stay where they are: only
+    one count per run is collected.
     """
     rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
     runs = rows.groupBy(*run_keys).agg(F.min("_serial"), F.count("*")).collect()
     shifts, next_number = [], 1
-    for *key, first_serial, size in sorted(runs):
+    for *key, first_serial, size in sorted(runs, key=run_order):
         shifts.append((*key, next_number - first_serial))
         next_number += size
     schema = f"{rows.select(*run_keys).schema.toDDL()}, _shift BIGINT"

@@ -10,7 +10,7 @@ from starcast.functions.literals import double_sql
 from starcast.functions.scores import clamp_rating
 from starcast.operators.factor_model import FactorModel
 from starcast.operators.lookup import lookup
-from starcast.operators.nearest import NEGATIVE_DOT_PRODUCT, SQUARED_DISTANCE, nearest
+from starcast.operators.nearest import NEGATIVE_DOT_PRODUCT, SQUARED_DISTANCE, nearest, with_vector_key
 
 
 def top_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -49,16 +49,16 @@ def similar_businesses(businesses: DataFrame, k: int = 5) -> DataFrame:
     that each of them can take itself off it.
     """
     points = businesses.selectExpr("business_id AS point_id", "embedding AS vector")
-    distinct = materialize(points.groupBy("vector").agg(F.min("point_id").alias("query_id")))
+    keyed = with_vector_key(points).withColumnRenamed("vector_key", "query_id")
+    queries = materialize(keyed.drop("point_id").dropDuplicates(["query_id"]))
     lists = (
-        nearest(distinct, points, k + 1, SQUARED_DISTANCE)
+        nearest(queries, points, k + 1, SQUARED_DISTANCE)
         .groupBy("query_id")
         .agg(F.expr("sort_array(collect_list(struct(cost, point_id))) AS neighbors"))
-        .join(distinct, "query_id")
     )
     others = f"slice(filter(neighbors, neighbor -> neighbor.point_id != point_id), 1, {k})"
     return (
-        lookup(points, (lists, "vector"))
+        lookup(keyed, (lists, "query_id"))
         .selectExpr("point_id", f"posexplode({others})")
         .selectExpr(
             "point_id AS business_id",

@@ -10,7 +10,7 @@ from dataclasses import replace
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.cluster import map_concurrently, small_frame
@@ -41,12 +41,8 @@ def expand_grid(base, grid: Mapping[str, Sequence]) -> list:
     return list(dict.fromkeys(replace(base, **dict(zip(grid, values))) for values in combinations))
 
 
-def _holdout_error(predicted: DataFrame) -> tuple[int, float | None]:
-    return predicted.agg(F.count("stars"), rmse(F.col("prediction"))).first()
-
-
 def _search_report(
-    holdout: DataFrame,
+    spark: SparkSession,
     fold_errors: Mapping[object, list[float]],
     full_grid: Mapping[str, Sequence],
     metric: str,
@@ -55,7 +51,7 @@ def _search_report(
 ) -> DataFrame:
     """A row per candidate; the first with the least mean error is refitted and tested."""
     best = min(fold_errors, key=lambda candidate: fmean(fold_errors[candidate]))
-    _, holdout_rmse = _holdout_error(refit_and_predict(best))
+    holdout_rmse = refit_and_predict(best).agg(rmse(F.col("prediction"))).first()[0]
     rows = [
         (
             *(getattr(candidate, name) for name in full_grid),
@@ -71,7 +67,7 @@ def _search_report(
         f"{name} {'INT' if isinstance(values[0], int) else 'DOUBLE'}" for name, values in full_grid.items()
     )
     results = f"fold_{metric} ARRAY<DOUBLE>, mean_{metric} DOUBLE, is_best BOOLEAN, holdout_rmse DOUBLE"
-    return small_frame(holdout.sparkSession, rows, f"{settings}, n BIGINT, {results}")
+    return small_frame(spark, rows, f"{settings}, n BIGINT, {results}")
 
 
 def tune_trees(
@@ -101,7 +97,7 @@ def tune_trees(
         for c in candidates
     }
     return _search_report(
-        holdout_design,
+        design.sparkSession,
         fold_errors,
         TREE_GRID,
         "mse",
@@ -140,7 +136,7 @@ def tune_factors(
     }
     any_fit = fits[requests[0]]
     return _search_report(
-        holdout,
+        ratings.sparkSession,
         fold_errors,
         FACTOR_GRID,
         "rmse",

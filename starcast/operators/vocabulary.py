@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.profile import category_tokens
@@ -18,31 +18,21 @@ from starcast.operators.ordering import number_rows
 from starcast.schemas import BLOCKS
 from starcast.settings import EmbeddingSettings
 
+# A join key for a block's value, under which null matches null and not the empty string.
+_ENTRY = "concat_ws(':', block, value) AS entry"
 
-def block_values(state: Column, city: Column, tokens: Column) -> Column:
-    """A business's state, city and tokens as one array of ``(block, value)``."""
 
-    def entry(block: str, value: Column) -> Column:
-        return F.struct(F.lit(block).alias("block"), value.alias("value"))
-
-    return F.concat(
-        F.array(entry("state", state), entry("city", city)),
-        F.transform(tokens, lambda token: entry("category", token)),
+def occurrences(profiles: DataFrame, *keep: str, once_per_row: bool = False) -> DataFrame:
+    """A row ``(block, value)`` for each profile's state, city and tokens, with its columns ``keep``."""
+    tokens = category_tokens(F.col("categories"))
+    values = F.concat(F.array("state", "city"), F.array_distinct(tokens) if once_per_row else tokens)
+    return profiles.select(*keep, F.posexplode(values)).selectExpr(
+        *keep, "CASE pos WHEN 0 THEN 'state' WHEN 1 THEN 'city' ELSE 'category' END AS block", "col AS value"
     )
 
 
-def _occurrences(profiles: DataFrame, *keep: str) -> DataFrame:
-    """A row per value of each profile. As a struct, ``entry`` joins null values to each other."""
-    values = block_values(F.col("state"), F.col("city"), category_tokens(F.col("categories")))
-    return profiles.select(*keep, F.explode(values).alias("entry"))
-
-
-def _count_entries(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("entry").agg(F.count("*").alias("n"))
-
-
-def _per_block(values: dict[str, int]) -> Column:
-    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col("block")]
+def _per_block(values: dict[str, int]) -> str:
+    return f"CASE block {' '.join(f'WHEN {name!r} THEN {value}' for name, value in values.items())} END"
 
 
 @dataclass(frozen=True)
@@ -52,24 +42,20 @@ class Vocabulary:
     entries: DataFrame
     widths: dict[str, int]
 
-    def encode(self, profiles: DataFrame, key: str, carry: Sequence[str] = ()) -> DataFrame:
+    def match(self, profiles: DataFrame, *keep: str) -> DataFrame:
+        """A row per distinct value of each profile, with its entry; ``idx`` is null if it has none."""
+        values = occurrences(profiles, *keep, once_per_row=True).selectExpr(*keep, "block", _ENTRY)
+        known = self.entries.selectExpr(_ENTRY, "* EXCEPT (block, value, n)")
+        return lookup(values, (known, "entry"))
+
+    def encode(self, profiles: DataFrame, key: str) -> DataFrame:
         """One row per profile, identified by ``key``, with ``n_tokens`` and an array per block.
 
-        An array lists the indicators that are 1, once each and by rising ``idx``, as structs of
-        ``idx`` and the columns ``carry`` of the entries. Unknown values set nothing.
+        An array lists the positions of the indicators that are 1, ascending and once each.
         """
-        known = self.entries.select(
-            F.struct("block", "value").alias("entry"), F.struct("idx", *carry).alias("indicator")
-        )
-        matched = lookup(_occurrences(profiles, key), (known, "entry"))
-        block = F.col("entry.block")
-        return matched.groupBy(key).agg(
-            F.count_if(block == "category").cast("int").alias("n_tokens"),
-            *(
-                F.sort_array(F.collect_set(F.when(block == name, F.col("indicator")))).alias(name)
-                for name in BLOCKS
-            ),
-        )
+        counted = profiles.withColumn("n_tokens", F.size(category_tokens(F.col("categories"))))
+        ones = (f"sort_array(collect_list(IF(block = '{name}', idx, NULL))) AS {name}" for name in BLOCKS)
+        return self.match(counted, key, "n_tokens").groupBy(key, "n_tokens").agg(*map(F.expr, ones))
 
 
 def fit_vocabulary(
@@ -85,13 +71,13 @@ def fit_vocabulary(
         "city": settings.min_city_count,
         "category": settings.min_category_count,
     }
-    counts = _count_entries(_occurrences(profiles)).select("entry.*", "n")
-    kept = counts.where(F.col("n") >= _per_block(min_counts))
+    counts = occurrences(profiles).groupBy("block", "value").agg(F.expr("count(*) AS n"))
+    kept = counts.where(f"n >= {_per_block(min_counts)}")
     numbered = number_rows(kept, ["block", F.asc_nulls_first("value")], "place")
     widths = dict.fromkeys(BLOCKS, 0) | dict(numbered.groupBy("block").count().collect())
     starts = {name: 1 + sum(widths[other] for other in BLOCKS if other < name) for name in BLOCKS}
-    idx = (F.col("place") - _per_block(starts)).cast("int")
-    return Vocabulary(numbered.select("block", idx.alias("idx"), "value", "n"), widths)
+    idx = f"int(place - {_per_block(starts)}) AS idx"
+    return Vocabulary(numbered.selectExpr("block", idx, "value", "n"), widths)
 
 
 def threshold_coverage(profiles: DataFrame, min_counts: Sequence[int]) -> DataFrame:
@@ -99,26 +85,25 @@ def threshold_coverage(profiles: DataFrame, min_counts: Sequence[int]) -> DataFr
 
     A row is covered exactly when its most frequent value is kept, so one join serves all thresholds.
     """
-    occurrences = _occurrences(profiles, "line_no").where(F.col("entry.block") != "state")
-    counts = _count_entries(occurrences)
-    rows = lookup(occurrences, (counts, "entry")).groupBy("entry.block", "line_no").max("n")
-    items = counts.select("entry.block", "n", F.lit(False).alias("is_row")).union(
-        rows.select("block", "max(n)", F.lit(True))
+    values = occurrences(profiles, "line_no").where("block != 'state'").selectExpr("line_no", "block", _ENTRY)
+    counts = values.groupBy("block", "entry").agg(F.expr("count(*) AS n"))
+    rows = lookup(values, (counts.drop("block"), "entry")).groupBy("block", "line_no").agg(F.expr("max(n) AS n"))
+    items = counts.selectExpr("block", "n", "false AS is_row").union(rows.selectExpr("block", "n", "true"))
+    by_count = items.groupBy("block", "n").agg(
+        F.expr("count_if(NOT is_row) AS n_values"), F.expr("count_if(is_row) AS n_rows")
     )
-    is_row = F.col("is_row")
-    all_rows = F.count_if(is_row & (F.col("block") == "city"))
-
-    def summary(block: str, min_count: int) -> Column:
-        kept = (F.col("block") == block) & (F.col("n") >= min_count)
-        covered = F.count_if(kept & is_row)
-        return F.struct(
-            F.lit(block).alias("block"),
-            F.lit(min_count).alias("min_count"),
-            F.count_if(kept & ~is_row).alias("n_values"),
-            F.coalesce(F.sum(F.when(kept & ~is_row, F.col("n"))), F.lit(0)).alias("n_occurrences"),
-            covered.alias("n_rows_covered"),
-            F.coalesce(F.try_divide(covered, all_rows), F.lit(0.0)).alias("coverage"),
-        )
-
-    summaries = [summary(block, least) for block in ("city", "category") for least in min_counts]
-    return items.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+    def summary(block: str, min_count: int) -> str:
+        def total(value: str) -> str:
+            return f"coalesce(sum({value}) FILTER (WHERE block = '{block}' AND n >= {min_count}), 0)"
+
+        return f"""struct(
+            '{block}' AS block,
+            {min_count} AS min_count,
+            {total("n_values")} AS n_values,
+            {total("n_values * n")} AS n_occurrences,
+            {total("n_rows")} AS n_rows_covered,
+            coalesce({total("n_rows")} / sum(n_rows) FILTER (WHERE block = 'city'), 0) AS coverage)"""
+
+    summaries = ", ".join(summary(block, least) for block in ("city", "category") for least in min_counts)
+    return by_count.selectExpr(f"array({summaries}) AS summaries").select(F.inline("summaries"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.cluster import materialize
 from starcast.operators import audit, exploration, graph, recommendation
 from starcast.operators.features import business_features, user_features
-from starcast.operators.lookup import lookup
 from starcast.queries.workspace import AS_OF, Workspace
 from starcast.schemas import NUMERIC_FEATURES, PAIR
 from starcast.sources.inputs import DataFolder
@@ -42,23 +42,20 @@ def profile_rating_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.profile_rating_gap(data.ratings(), data.holdout(), data.users(), data.businesses())
 
 
-def _ratings_with_known_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _rated_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = DataFolder(spark, sf_dir)
-    return lookup(
-        data.ratings(),
-        (user_features(data.users(), AS_OF), "user_id"),
-        (business_features(data.businesses()), "business_id"),
-    )
+    features = {"user_id": user_features(data.users(), AS_OF), "business_id": business_features(data.businesses())}
+    return exploration.rated_feature_values(data.ratings(), features)
 
 
 def feature_label_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How strongly each numeric feature goes with the stars given, with no means filled in."""
-    return exploration.label_correlations(_ratings_with_known_features(spark, sf_dir), NUMERIC_FEATURES)
+    return exploration.label_correlations(materialize(_rated_values(spark, sf_dir)), NUMERIC_FEATURES)
 
 
 def approx_feature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each numeric feature's percentiles over the training rows, to expose long tails."""
-    return exploration.feature_percentiles(_ratings_with_known_features(spark, sf_dir), NUMERIC_FEATURES)
+    return exploration.feature_percentiles(_rated_values(spark, sf_dir), NUMERIC_FEATURES)
 
 
 def star_distribution_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -65,16 +65,16 @@ def location_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return indicators.selectExpr(
         "business_id",
         f"{widths['state']} AS state_width",
-        "get(state.idx, 0) AS state_idx",
+        "get(state, 0) AS state_idx",
         f"{widths['city']} AS city_width",
-        "get(city.idx, 0) AS city_idx",
+        "get(city, 0) AS city_idx",
     )
 
 
 def category_multi_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The positions of the ones in each business's category indicators."""
     indicators, widths = _current_indicators(spark, sf_dir)
-    return indicators.selectExpr("business_id", f"{widths['category']} AS width", "n_tokens", "category.idx AS ones")
+    return indicators.selectExpr("business_id", f"{widths['category']} AS width", "n_tokens", "category AS ones")
 
 
 def indicator_components(spark: SparkSession, sf_dir: str) -> DataFrame:

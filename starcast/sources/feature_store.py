@@ -12,19 +12,15 @@ from pyspark.sql import functions as F
 
 from starcast.functions.literals import double_array
 from starcast.operators.embedding import Projection, embedding_names, fit_components
-from starcast.operators.features import FeatureTable, business_features
+from starcast.operators.features import FeatureTable
+from starcast.operators.merging import current_businesses
 from starcast.operators.vocabulary import Vocabulary, fit_vocabulary
-from starcast.schemas import BLOCKS, BUSINESS_FEATURES, EMBEDDED_TEXT
+from starcast.schemas import BLOCKS, BUSINESS_FEATURES
 from starcast.settings import EmbeddingSettings
 from starcast.sources import files
 from starcast.sources.tables import StoredTable, VersionedFolder, read_parquet, write_parquet
 
 
-def business_rows(profiles: DataFrame) -> DataFrame:
-    """The store's row for each business, all but the embedding."""
-    return business_features(profiles, *EMBEDDED_TEXT).withColumn("needs_embedding", F.lit(False))
-
-
 def _model_columns(businesses: DataFrame, components: int) -> DataFrame:
     scores = (f"embedding[{i}] AS {name}" for i, name in enumerate(embedding_names(components)))
     return businesses.selectExpr("business_id", *BUSINESS_FEATURES, *scores)
@@ -47,7 +43,7 @@ class FeatureStore:
         spark = profiles.sparkSession
         vocabulary = fit_vocabulary(profiles, settings)
         projection = Projection.of(vocabulary, fit_components(profiles, vocabulary, settings.components))
-        rows = business_rows(profiles)
+        rows = current_businesses(profiles)
         embeddings = projection.embed(rows).select("business_id", "embedding")
         with VersionedFolder(spark, path).new_version() as folder:
             write_parquet(projection.vocabulary.entries, f"{folder}/projection")

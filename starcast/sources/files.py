@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 from contextlib import closing
 
@@ -28,10 +29,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def natural_order(path: str) -> list:
+    """A sort key under which ``part-9`` comes before ``part-10``."""
+    return [int(piece) if place % 2 else piece for place, piece in enumerate(re.split("([0-9]+)", path))]
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, sorted."""
+    """The paths that match ``pattern``, in natural order."""
     filesystem, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    paths = (status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    return sorted(paths, key=natural_order)
 
 
 def signature(spark: SparkSession, path: str) -> tuple[int, int]:

@@ -1,7 +1,8 @@
 """The inputs of training and scoring, from text files or from Parquet tables.
 
 Text is parsed strictly and once: a record with a missing or unreadable field stops the job before
-anything is fitted. Deliveries that may be dirty go through ``starcast.plans.ingest`` instead.
+anything is fitted. Deliveries that may be dirty, or repeat line numbers, go through
+``starcast.plans.ingest`` instead.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starcast import schemas
-from starcast.cluster import materialize, run_concurrently
+from starcast.cluster import materialize, run_concurrently, spread_over_cores
 from starcast.sources import files, parsing
-from starcast.sources.lines import is_parquet, read_distinct_lines
+from starcast.sources.lines import is_parquet, read_lines
 
 
 def _read_records(
@@ -24,7 +25,7 @@ def _read_records(
 ) -> DataFrame:
     if is_parquet(path):
         return spark.read.schema(schema).parquet(path)
-    records = parsing.require_valid(parse(read_distinct_lines(spark, path)), path)
+    records = parsing.require_valid(parse(spread_over_cores(read_lines(spark, path))), path)
     return materialize(records.to(StructType.fromDDL(schema)))
 
 
@@ -57,7 +58,7 @@ def read_businesses(
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The pairs to score, repeats included, without the header and lines that name no pair."""
-    return parsing.accepted(parsing.parse_pairs(read_distinct_lines(spark, path)))
+    return parsing.accepted(parsing.parse_pairs(read_lines(spark, path)))
 
 
 @dataclass(frozen=True)

@@ -5,16 +5,17 @@ A path, be it a file or a folder, says by its suffix how the lines are kept:
 * ``.parquet``: a table with these two columns.
 * ``.numbered``: text in which the sender put a number and a tab before each line, so that late and
   redelivered lines can be recognised.
-* anything else: plain text, numbered from 1 by position, with files in the order of their names.
+* anything else: plain text, numbered from 1 by position, with files in natural name order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcast import schemas
 from starcast.operators.ordering import number_runs
+from starcast.sources import files
 
 
 def is_parquet(path: str) -> bool:
@@ -36,6 +37,10 @@ def split_numbered(text: DataFrame) -> DataFrame:
     return text.withColumns(columns).drop("value")
 
 
+def _split_order(split: Row) -> tuple:
+    return files.natural_order(split.file_path), split.file_path, split.file_block_start
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under ``path``, redeliveries included."""
     if is_parquet(path):
@@ -46,12 +51,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     placed = text.select(
         F.col("value").alias("raw_line"), "_metadata.file_path", "_metadata.file_block_start"
     )
-    return number_runs(placed, ["file_path", "file_block_start"], "line_no").select(
-        "line_no", "raw_line"
-    )
+    numbered = number_runs(placed, ["file_path", "file_block_start"], "line_no", _split_order)
+    return numbered.select("line_no", "raw_line")
 
 
 def read_distinct_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line under ``path`` once, however often it was delivered."""
     lines = read_lines(spark, path)
-    return lines.dropDuplicates(["line_no"]) if is_parquet(path) or is_numbered(path) else lines
+    return lines.distinct() if is_parquet(path) or is_numbered(path) else lines

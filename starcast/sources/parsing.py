@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +32,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
-# For each column type, the JSON value types (as Spark names them) that it may be read from.
+# For each column type, the JSON values that it may be read from, by Spark's names for their types.
 _JSON_TYPES = {
-    "string": "^STRING",
-    "date": "^STRING",
-    "bigint": "^BIGINT",
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
+    "STRING": "STRING",
+    "DATE": "STRING",
+    "BIGINT": "BIGINT",
+    "DOUBLE": "BIGINT|DECIMAL|DOUBLE",
 }
 
 
@@ -50,25 +52,25 @@ class Field:
 
 
 USER_FIELDS = (
-    Field("user_id", "string"),
-    Field("member_since", "date"),
-    Field("review_count", "bigint"),
-    Field("average_stars", "double"),
-    Field("fans", "bigint"),
-    Field("friends", "string", nullable=True, optional=True),
-    Field("useful", "bigint"),
-    Field("funny", "bigint"),
-    Field("cool", "bigint"),
+    Field("user_id", "STRING"),
+    Field("member_since", "DATE"),
+    Field("review_count", "BIGINT"),
+    Field("average_stars", "DOUBLE"),
+    Field("fans", "BIGINT"),
+    Field("friends", "STRING", nullable=True, optional=True),
+    Field("useful", "BIGINT"),
+    Field("funny", "BIGINT"),
+    Field("cool", "BIGINT"),
 )
 BUSINESS_FIELDS = (
-    Field("business_id", "string"),
-    Field("stars", "double"),
-    Field("review_count", "bigint"),
-    Field("latitude", "double", nullable=True, optional=True),
-    Field("longitude", "double", nullable=True, optional=True),
-    Field("city", "string", nullable=True),
-    Field("state", "string", nullable=True),
-    Field("categories", "string", nullable=True, optional=True),
+    Field("business_id", "STRING"),
+    Field("stars", "DOUBLE"),
+    Field("review_count", "BIGINT"),
+    Field("latitude", "DOUBLE", nullable=True, optional=True),
+    Field("longitude", "DOUBLE", nullable=True, optional=True),
+    Field("city", "STRING", nullable=True),
+    Field("state", "STRING", nullable=True),
+    Field("categories", "STRING", nullable=True, optional=True),
 )
 
 
@@ -119,17 +121,28 @@ def parse_pairs(lines: DataFrame, header: str | None = None) -> DataFrame:
     )
 
 
-def _decode(field: Field, variant: Column) -> tuple[Column, Column]:
-    """A field's typed value, and whether the JSON holds an acceptable one."""
-    json_type = F.schema_of_variant(variant)
-    decoded = parse_date(variant) if field.type == "date" else variant.try_cast(field.type)
-    value = F.when(json_type.rlike(_JSON_TYPES[field.type]), decoded)
-    acceptable = (
-        F.when(variant.isNull(), field.optional)
-        .when(json_type == "VOID", field.nullable)
-        .otherwise(value.isNotNull())
+def _json_objects(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_object``, the line's ``keys`` as variants or null, and ``_intact``, if all were readable.
+
+    Spark's JSON parser is lenient in two ways that matter here. It converts between strings and
+    numbers, so fields are read as variants, which keep their JSON type. It also ignores whatever
+    follows the first value, so each line is parsed inside an array that ends with a seal made from
+    its hash: the seal comes second only if the line is exactly one value.
+    """
+    members = ", ".join(f"`{key}`: VARIANT" for key in keys)
+    sealed = F.expr("""concat('{"items":[', raw_line, ',{"_seal":', xxhash64(raw_line), '}]}')""")
+    schema = f"items ARRAY<STRUCT<{members}, _seal: STRING>>, unreadable STRING"
+    is_single = "size(_json.items) = 2 AND get(_json.items, 1)._seal = string(xxhash64(raw_line))"
+    return _computed_once(lines, "_json", F.from_json(sealed, schema, _STRICT_JSON)).selectExpr(
+        *lines.columns,
+        f"IF({is_single}, get(_json.items, 0), NULL) AS _object",
+        "_json.unreadable IS NULL AS _intact",
     )
-    return value, acceptable
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, which later filters can't copy into themselves."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def parse_records(
@@ -138,34 +151,29 @@ def parse_records(
     """Parse JSON Lines against ``fields``; the status is ``bad_json``, ``bad_field`` or ``ok``.
 
     ``json_keys`` maps a field to its key in files that call it something else.
-
-    Spark's JSON parser is lenient in two ways that matter here. It converts between strings and
-    numbers, so fields are read as variants, which keep their JSON type. It also ignores whatever
-    follows the first value, so each line is parsed inside an array that ends with a seal made from
-    its hash: the seal comes second only if the line is exactly one value.
     """
     keys = [(json_keys or {}).get(field.name, field.name) for field in fields]
-    record = ", ".join(f"`{key}`: VARIANT" for key in [*keys, "_seal"])
-    seal = F.xxhash64("raw_line")
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), "raw_line", F.lit(',{"_seal":'), seal, F.lit("}]}")),
-        f"items ARRAY<STRUCT<{record}>>, unreadable STRING",
-        _STRICT_JSON,
-    )
-    items = F.col("_json.items")
-    first = F.get(items, 0)
-    is_object = (
-        (F.size(items) == 2)
-        & first.isNotNull()
-        & (F.get(items, 1)["_seal"].try_cast("bigint") == seal)
-    )
-    values, complete = {}, F.col("_json.unreadable").isNull()
+    decoded, checks, values = ["_object IS NOT NULL AS is_object"], [F.col("_intact")], {}
     for field, key in zip(fields, keys):
-        values[field.name], acceptable = _decode(field, first[key])
-        complete = complete & acceptable
-    status = F.when(is_object, F.when(complete, OK).otherwise("bad_field")).otherwise("bad_json")
-    # A generator keeps later filters from copying the parse into each of their conditions.
-    return _judge(lines.withColumn("_json", F.explode(F.array(parsed))), status, values).drop("_json")
+        name, read_as = field.name, "STRING" if field.type == "DATE" else field.type
+        decoded += [
+            f"schema_of_variant(_object.`{key}`) AS {name}_type",
+            f"try_cast(_object.`{key}` AS {read_as}) AS {name}",
+        ]
+        checks.append(
+            F.expr(
+                f"""CASE WHEN _record.{name}_type IS NULL THEN {field.optional}
+                         WHEN _record.{name}_type = 'VOID' THEN {field.nullable}
+                         ELSE _record.{name}_type RLIKE '^({_JSON_TYPES[field.type]})' END"""
+            )
+        )
+        values[name] = F.expr(f"_record.{name}")
+        if field.type == "DATE":
+            values[name] = parse_date(values[name])
+            checks.append(values[name].isNotNull())
+    records = _computed_once(_json_objects(lines, keys), "_record", F.expr(f"struct({', '.join(decoded)})"))
+    status = F.when(~F.col("_record.is_object"), "bad_json").when(reduce(and_, checks), OK)
+    return _judge(records, status.otherwise("bad_field"), values).drop("_object", "_intact", "_record")
 
 
 def parse_users(lines: DataFrame, json_keys: Mapping[str, str] | None = None) -> DataFrame:
