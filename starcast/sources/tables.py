@@ -136,9 +136,13 @@ class BatchTable:
         self._combine = combine
         self._max_parts = max_parts
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return self._parts.exists()
+
     def initialise(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, unless an earlier run already did."""
-        if not self._parts.exists():
+        if not self.exists():
             self._parts.replace(rows, batch_id=-1, parts=1)
 
     def read(self) -> DataFrame:

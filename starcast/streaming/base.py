@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast import schemas
-from starcast.cluster import materialized, run_concurrently
+from starcast.cluster import materialized, run_concurrently, small_frame
 from starcast.sources import files, parsing
 from starcast.sources.lines import is_numbered, is_parquet, split_numbered
 from starcast.sources.tables import BatchTable
@@ -92,3 +92,8 @@ class LineStreamJob(ABC):
     def catch_up(self, lines: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(lines, availableNow=True).awaitTermination()
+        if not self.quarantine.exists():
+            # No line has arrived yet, but readers should still find both tables.
+            nothing = self.parse(small_frame(self.spark, [], schemas.SENT_LINES))
+            self.table.initialise(self.changes(parsing.accepted(nothing)))
+            self.quarantine.initialise(parsing.rejected(nothing))

@@ -1,4 +1,4 @@
-"""Helpers that tests share: comparing rows, and reading the tables without Spark."""
+"""Helpers that tests share: comparing rows, reading tables without Spark, stopping a stream."""
 
 import math
 from pathlib import Path
@@ -6,8 +6,13 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from starcast.streaming.base import read_line_stream
+
 
 def _sort_key(row: tuple) -> list:
     return [repr(value) for value in row if not isinstance(value, float)]
@@ -69,3 +74,30 @@ def files_under(folder: str | Path) -> dict[str, tuple[int, int]]:
     """Size and modification time of every file, to tell whether anything was touched."""
     paths = (path for path in Path(str(folder).removeprefix("file:")).rglob("*") if path.is_file())
     return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in paths}
+
+
+def run_with_a_stop(spark, make_job, lines_path, inbox):
+    """Deliver shuffled lines as three files, failing once after a batch is written but not confirmed."""
+    lines = pq.read_table(lines_path)
+    parts = [lines.take(list(range(start, len(lines), 3))) for start in range(3)]
+    inbox.mkdir()
+    for number in (0, 1):
+        pq.write_table(parts[number], inbox / f"{number}.parquet")
+
+    job = make_job()
+    process = job.process
+
+    def process_then_fail(batch, batch_id):
+        process(batch, batch_id)
+        if batch_id == 1:
+            raise OSError("made-up outage")
+
+    job.process = process_then_fail
+    with pytest.raises(StreamingQueryException, match="outage"):
+        job.catch_up(read_line_stream(spark, str(inbox), max_files_per_batch=1))
+    assert not job.read().isEmpty()
+
+    pq.write_table(parts[2], inbox / "2.parquet")
+    job = make_job()
+    job.catch_up(read_line_stream(spark, str(inbox), max_files_per_batch=1))
+    return job
