@@ -11,9 +11,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.cluster import scratch_folder, session_builder
+from starcast.cluster import scratch_folder, scratch_scope, session_builder
 from starcast.plans import ingest, retrain, score, train, tune
-from starcast.queries import baselines, deliveries, ensemble, exploration, factors, features, streams, trees
+from starcast.queries import (
+    baselines,
+    deliveries,
+    ensemble,
+    exploration,
+    factors,
+    features,
+    streams,
+    trees,
+)
 from starcast.settings import EnsembleSettings
 from starcast.sources.feature_store import FeatureStore
 from starcast.sources.inputs import DataFolder, Layout
@@ -46,7 +55,9 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict the stars of every pair in a file and write them as CSV."""
-    score.score(_data(spark, args), args.pairs, args.output, args.model, args.as_of, args.single_file)
+    score.score(
+        _data(spark, args), args.pairs, args.output, args.model, args.as_of, args.single_file
+    )
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,8 +78,14 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.family == "factors":
         _show(tune.search_factors(data, base=args.settings.factor, **grid).orderBy("mean_rmse"))
         return
-    store = FeatureStore.build(data.businesses(), scratch_folder(spark, "features"), args.settings.embedding)
-    _show(tune.search_trees(data, store, base=args.settings.tree, as_of=args.as_of, **grid).orderBy("mean_mse"))
+    store = FeatureStore.build(
+        data.businesses(), scratch_folder(spark, "features"), args.settings.embedding
+    )
+    _show(
+        tune.search_trees(data, store, base=args.settings.tree, as_of=args.as_of, **grid).orderBy(
+            "mean_mse"
+        )
+    )
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,13 +136,23 @@ _ARGUMENTS = {
     "family": {"choices": ["trees", "factors"]},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "--model": {"default": "model", "help": "the model folder (default: %(default)s)"},
-    "--as-of": {"type": date.fromisoformat, "help": "day up to which tenure counts (default: today)"},
-    "--settings": {"type": _settings, "default": "{}", "help": 'JSON such as {"tree": {"trees": 100}}'},
-    "--grid": {"type": json.loads, "help": 'JSON such as {"max_depth": [3, 5]} (default: the full grid)'},
+    "--as-of": {
+        "type": date.fromisoformat, "help": "day up to which tenure counts (default: today)"
+    },
+    "--settings": {
+        "type": _settings, "default": "{}", "help": 'JSON such as {"tree": {"trees": 100}}'
+    },
+    "--grid": {
+        "type": json.loads, "help": 'JSON such as {"max_depth": [3, 5]} (default: the full grid)'
+    },
     "--file": {**_ASSIGNMENTS, "metavar": "INPUT=NAME", "help": "another file name for an input"},
     "--json-key": {**_ASSIGNMENTS, "metavar": "FIELD=KEY", "help": "another JSON key for a field"},
-    "--restart": {"action": "store_true", "help": "start a new version even if one could be resumed"},
-    "--single-file": {"action": "store_true", "help": "write one file instead of a folder of parts"},
+    "--restart": {
+        "action": "store_true", "help": "start a new version even if one could be resumed"
+    },
+    "--single-file": {
+        "action": "store_true", "help": "write one file instead of a folder of parts"
+    },
     "--output": {"help": "a new folder for the result"},
 }
 
@@ -135,7 +162,10 @@ _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "train": (_train, ["data", "--model", "--settings", "--restart", *_DATA_OPTIONS]),
     "score": (_score, ["data", "pairs", "output", "--model", "--single-file", *_DATA_OPTIONS]),
     "validate": (_validate, ["data", "labelled", "--model", *_DATA_OPTIONS]),
-    "retrain": (_retrain, ["data", "ratings", "users", "businesses", "destination", "--model", *_DATA_OPTIONS]),
+    "retrain": (
+        _retrain,
+        ["data", "ratings", "users", "businesses", "destination", "--model", *_DATA_OPTIONS],
+    ),
     "tune": (_tune, ["family", "data", "--grid", "--settings", *_DATA_OPTIONS]),
     "ingest": (_ingest, ["kind", "source", "destination", "--json-key"]),
     "report": (_report, ["name", "data", "--output"]),
@@ -154,4 +184,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    with scratch_scope():
+        args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)

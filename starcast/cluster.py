@@ -25,7 +25,10 @@ MIN_SPLIT_BYTES = 4 << 20
 # Where rows are costly, a far smaller piece is already worth a task.
 MIN_TASK_BYTES = 64 << 10
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _SETUP_LOCK = threading.Lock()
+_SCRATCH_FOLDERS: set[_ScratchFolder] = set()
 
 
 def session_builder(app_name: str = "starcast") -> SparkSession.Builder:
@@ -36,6 +39,7 @@ def session_builder(app_name: str = "starcast") -> SparkSession.Builder:
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         }
     )
@@ -49,7 +53,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark))
+            context.setCheckpointDir(
+                spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark)
+            )
     return context.getCheckpointDir()
 
 
@@ -61,9 +67,40 @@ def _local_folder(spark: SparkSession) -> str:
     return folder
 
 
+class _ScratchFolder:
+    """A uniquely named folder of this process's own making, inside the shared folder."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self.path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+        _SCRATCH_FOLDERS.add(self)
+
+    def drop(self) -> None:
+        filesystem, own_folder = files.resolve(self._spark, self.path)
+        filesystem.delete(own_folder, True)
+        _SCRATCH_FOLDERS.discard(self)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _ScratchFolder(spark, purpose).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that a job takes inside the ``with`` block, once the block ends."""
+    earlier = set(_SCRATCH_FOLDERS)
+    try:
+        yield
+    finally:
+        for folder in _SCRATCH_FOLDERS - earlier:
+            folder.drop()
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into the shared folder, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 class ScratchTable:
@@ -74,18 +111,17 @@ class ScratchTable:
     """
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        self._folder = scratch_folder(spark, "table")
-        rows.write.parquet(self._folder)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+        self._folder = _ScratchFolder(rows.sparkSession, "table")
+        rows.write.parquet(self._folder.path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
 
     def drop(self) -> None:
         """Free the space; ``rows`` can't be read afterwards."""
-        files.remove(self.rows.sparkSession, self._folder)
+        self._folder.drop()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return a durable copy for the rest of the application."""
+    """Compute ``rows`` now and return a durable copy."""
     return ScratchTable(rows).rows
 
 
@@ -112,6 +148,11 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are made from is within the session's limit for a broadcast."""
+    return scanned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for Spark to split, ahead of costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

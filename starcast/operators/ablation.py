@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import map_concurrently, materialize, small_frame
+from starcast.cluster import materialize, small_frame
 from starcast.functions.literals import double_array
 from starcast.functions.scores import rmse
 from starcast.operators.lookup import lookup
-from starcast.operators.trees import TreeTrainer, predict_trees
+from starcast.operators.trees import TreeTrainer, predict_trees, run_fits
 from starcast.operators.vocabulary import Vocabulary
 from starcast.schemas import BLOCKS, NUMERIC_FEATURES, USER_FEATURES
 from starcast.settings import TreeSettings
@@ -36,14 +36,20 @@ def _raw_indicators(vocabulary: Vocabulary, businesses: DataFrame) -> tuple[Data
 
 
 def ablate_feature_blocks(
-    design: DataFrame, holdout_design: DataFrame, vocabulary: Vocabulary, businesses: DataFrame, settings: TreeSettings
+    design: DataFrame,
+    holdout_design: DataFrame,
+    vocabulary: Vocabulary,
+    businesses: DataFrame,
+    settings: TreeSettings,
 ) -> DataFrame:
     """The holdout error of five variants of the features, and its change against using them all.
 
     ``businesses`` has each business once, with the text that ``vocabulary`` encodes.
     """
     sparse, dense = _raw_indicators(vocabulary, businesses)
-    train, holdout = (materialize(lookup(rows, (sparse, "business_id"))) for rows in (design, holdout_design))
+    train, holdout = (
+        materialize(lookup(rows, (sparse, "business_id"))) for rows in (design, holdout_design)
+    )
     numeric = F.slice("features", 1, len(NUMERIC_FEATURES))
     variants = {
         "all": F.col("features"),
@@ -57,8 +63,14 @@ def ablate_feature_blocks(
     def evaluate(name: str) -> tuple:
         model = TreeTrainer(train.withColumn("features", variants[name]), n_rows).fit(settings)
         predicted = predict_trees(holdout.withColumn("features", variants[name]), model)
-        return name, model.numFeatures, *predicted.agg(F.count("stars"), rmse(F.col("prediction"))).first()
+        return (
+            name,
+            model.numFeatures,
+            *predicted.agg(F.count("stars"), rmse(F.col("prediction"))).first(),
+        )
 
-    results = map_concurrently(design.sparkSession, evaluate, variants)
-    report = small_frame(design.sparkSession, results, "variant STRING, n_features INT, n BIGINT, rmse DOUBLE")
+    results = run_fits(design.sparkSession, evaluate, list(variants), n_rows)
+    report = small_frame(
+        design.sparkSession, results, "variant STRING, n_features INT, n BIGINT, rmse DOUBLE"
+    )
     return report.withColumn("rmse_change", F.col("rmse") - F.lit(results[0][-1]))

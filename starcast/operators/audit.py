@@ -23,16 +23,23 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     def cells(table_name: str, rows: DataFrame) -> DataFrame:
         structs = [
             f"struct('{name}' AS column_name, "
-            + ", ".join(f"{t}({name if t == kind else 'NULL'}) AS as_{t}" for t in ("string", "bigint", "double"))
+            + ", ".join(
+                f"{t}({name if t == kind else 'NULL'}) AS as_{t}"
+                for t in ("string", "bigint", "double")
+            )
             + ")"
             for name, kind in rows.drop("line_no").dtypes
         ]
-        return rows.selectExpr(f"'{table_name}' AS table_name", f"inline(array({', '.join(structs)}))")
+        return rows.selectExpr(
+            f"'{table_name}' AS table_name", f"inline(array({', '.join(structs)}))"
+        )
 
     stacked = reduce(DataFrame.union, (cells(name, rows) for name, rows in tables.items()))
     values = stacked.groupBy(*stacked.columns).agg(F.count("*").alias("n"))
     return (
-        values.selectExpr("*", "coalesce(as_double, double(as_bigint), double(length(as_string))) AS size")
+        values.selectExpr(
+            "*", "coalesce(as_double, double(as_bigint), double(length(as_string))) AS size"
+        )
         .groupBy("table_name", "column_name")
         .agg(
             F.expr("sum(n) AS n_rows"),
@@ -71,8 +78,10 @@ def id_activity(ratings: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
     )
 
 
-def cold_start_coverage(holdout: DataFrame, ratings: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Count holdout rows by which of their ids have ratings or profiles, and whose pair was rated."""
+def cold_start_coverage(
+    holdout: DataFrame, ratings: DataFrame, users: DataFrame, businesses: DataFrame
+) -> DataFrame:
+    """Count holdout rows by whether their ids have ratings and profiles, and the pair a rating."""
     pairs = holdout.groupBy(*PAIR).agg(
         F.expr("count(*) AS n"), F.expr("count(stars) AS n_labelled"), F.expr("sum(stars) AS total")
     )
@@ -99,7 +108,9 @@ def cold_start_coverage(holdout: DataFrame, ratings: DataFrame, users: DataFrame
     )
 
 
-def profile_rating_gap(ratings: DataFrame, holdout: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+def profile_rating_gap(
+    ratings: DataFrame, holdout: DataFrame, users: DataFrame, businesses: DataFrame
+) -> DataFrame:
     """Each rated id's published average and review count beside its ratings on file.
 
     A profile ``is_stale`` if it counts fewer reviews than are on file. A large ``holdout_share``
@@ -117,7 +128,9 @@ def profile_rating_gap(ratings: DataFrame, holdout: DataFrame, users: DataFrame,
     published = reduce(
         DataFrame.union,
         (
-            rows.selectExpr(f"'{side}' AS side", f"{SIDES[side]} AS id", "published_stars", "review_count")
+            rows.selectExpr(
+                f"'{side}' AS side", f"{SIDES[side]} AS id", "published_stars", "review_count"
+            )
             for side, rows in published_averages(users, businesses).items()
         ),
     )

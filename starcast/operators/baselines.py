@@ -80,13 +80,21 @@ def mean_fold_metrics(ratings: DataFrame, folds: int) -> DataFrame:
     The error of a constant follows from a group's count, mean and variance, so the ratings are
     reduced to one cell per id and fold and never joined.
     """
-    totals = ratings.groupBy("fold").agg(F.count("*").alias("n"), F.sum("stars").alias("total")).collect()
+    totals = (
+        ratings.groupBy("fold")
+        .agg(F.count("*").alias("n"), F.sum("stars").alias("total"))
+        .collect()
+    )
 
     def estimate(member: int) -> Column:
         others = [row for row in totals if row.fold != member]
-        fallback = sum(row.total for row in others) / sum(row.n for row in others) if others else None
+        fallback = (
+            sum(row.total for row in others) / sum(row.n for row in others) if others else None
+        )
         total, n = (
-            F.expr(f"sum(IF(fold = {member}, NULL, {value}))").over(Window.partitionBy("side", "id"))
+            F.expr(f"sum(IF(fold = {member}, NULL, {value}))").over(
+                Window.partitionBy("side", "id")
+            )
             for value in ("total", "n")
         )
         return F.coalesce(total / n, F.expr(double_sql(fallback)))
@@ -94,7 +102,11 @@ def mean_fold_metrics(ratings: DataFrame, folds: int) -> DataFrame:
     cells = (
         by_side(ratings, "fold", "stars")
         .groupBy("side", "id", "fold")
-        .agg(F.count("*").alias("n"), F.sum("stars").alias("total"), F.var_pop("stars").alias("variance"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("stars").alias("total"),
+            F.var_pop("stars").alias("variance"),
+        )
     )
     errors = (
         cells.withColumn("estimates", F.array(*map(estimate, range(folds))))
@@ -115,7 +127,9 @@ def published_averages(users: DataFrame, businesses: DataFrame) -> dict[str, Dat
     sources = {"user": (users, "average_stars"), "business": (businesses, "stars")}
     return {
         side: latest_rows(
-            profiles.selectExpr("line_no", SIDES[side], f"{stars} AS published_stars", "review_count"),
+            profiles.selectExpr(
+                "line_no", SIDES[side], f"{stars} AS published_stars", "review_count"
+            ),
             SIDES[side],
         ).drop("line_no")
         for side, (profiles, stars) in sources.items()
@@ -132,7 +146,11 @@ def with_published_stars(
     dimensions, filled = [], {}
     for side, averages in published_averages(users, businesses).items():
         name = f"{side}_stars"
-        dimensions.append((averages.selectExpr(SIDES[side], f"published_stars AS {name}"), SIDES[side]))
-        fallback = averages.agg(F.avg("published_stars")).scalar() if default is None else F.lit(default)
+        dimensions.append(
+            (averages.selectExpr(SIDES[side], f"published_stars AS {name}"), SIDES[side])
+        )
+        fallback = (
+            averages.agg(F.avg("published_stars")).scalar() if default is None else F.lit(default)
+        )
         filled[name] = F.coalesce(name, fallback)
     return lookup(pairs, *dimensions).withColumns(filled)

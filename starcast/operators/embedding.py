@@ -56,7 +56,9 @@ def _co_occurrences(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A profile has one state and one city, so there the vocabulary's counts are the whole matrix. Its
     few tokens add to the cells that they share, and tasks sum these before the shuffle.
     """
-    diagonal = vocabulary.entries.where("block != 'category'").selectExpr("block", "idx AS i", "idx AS j", "n")
+    diagonal = vocabulary.entries.where("block != 'category'").selectExpr(
+        "block", "idx AS i", "idx AS j", "n"
+    )
     return diagonal.union(
         vocabulary.encode(profiles, "line_no")
         .selectExpr("explode(category) AS i", "category")
@@ -107,7 +109,9 @@ def _block_components(
         values, vectors = np.linalg.eigh((gram - np.outer(totals, means)) / divisor)
     else:
         values, vectors = _krylov_eigenpairs(
-            lambda v: (_gram_product(cells, v) - np.outer(totals, means @ v)) / divisor, width, count
+            lambda v: (_gram_product(cells, v) - np.outer(totals, means @ v)) / divisor,
+            width,
+            count,
         )
     variances, loadings = np.zeros(count), np.zeros((width, count))
     for number, (value, vector) in enumerate(zip(values[::-1][:count], vectors.T[::-1])):
@@ -119,7 +123,9 @@ def _block_components(
     return Components(means, variances, loadings, float(totals @ (1 - means)) / divisor)
 
 
-def fit_components(profiles: DataFrame, vocabulary: Vocabulary, count: int) -> dict[str, Components]:
+def fit_components(
+    profiles: DataFrame, vocabulary: Vocabulary, count: int
+) -> dict[str, Components]:
     """Each block's first ``count`` components over all rows of ``profiles``: centred, unscaled."""
     narrow = [block for block in BLOCKS if vocabulary.widths[block] <= MAX_DENSE_WIDTH]
     cells = _co_occurrences(spread_over_cores(profiles), vocabulary)
@@ -128,7 +134,9 @@ def fit_components(profiles: DataFrame, vocabulary: Vocabulary, count: int) -> d
     local = cells.where(F.col("block").isin(narrow) | F.expr("i = j")).toArrow().to_pandas()
     n_rows = int(local.n[local.block == "state"].sum())
     return {
-        block: _block_components(cells.where(f"block = '{block}'"), local[local.block == block], width, n_rows, count)
+        block: _block_components(
+            cells.where(f"block = '{block}'"), local[local.block == block], width, n_rows, count
+        )
         for block, width in vocabulary.widths.items()
     }
 

@@ -39,7 +39,9 @@ class Ensemble:
     factors: FactorBank
 
     @classmethod
-    def of(cls, settings: EnsembleSettings, businesses: FeatureTable, members: Sequence[Member]) -> Ensemble:
+    def of(
+        cls, settings: EnsembleSettings, businesses: FeatureTable, members: Sequence[Member]
+    ) -> Ensemble:
         """An ensemble of members that were just fitted."""
         factors = FactorBank.of([member.factors for member in members])
         return cls(settings, businesses, FittedTrees([member.tree for member in members]), factors)
@@ -47,11 +49,13 @@ class Ensemble:
     def score(self, pairs: DataFrame, users: FeatureTable) -> DataFrame:
         """Add the ``prediction`` to each pair, with everything that leads up to it.
 
-        That is ``has_user``, ``has_business``, ``features``, both sides' factor terms, each member's
-        ``tree_estimates`` and ``factor_estimates``, and ``factor_mean`` and ``tree_mean``. The plan
-        is two joins and a projection; whatever the caller doesn't select is pruned.
+        That is ``has_user``, ``has_business``, ``features``, both sides' factor terms, each
+        member's ``tree_estimates`` and ``factor_estimates``, and ``factor_mean`` and ``tree_mean``.
+        The plan is two joins and a projection; whatever the caller doesn't select is pruned.
         """
-        design = design_matrix(spread_over_cores(pairs), users, self.businesses, self.factors.tables())
+        design = design_matrix(
+            spread_over_cores(pairs), users, self.businesses, self.factors.tables()
+        )
         design = design.drop(*users.names, *self.businesses.names)
         blended = blend(F.col("factor_mean"), F.col("tree_mean"), self.settings.blend_weight)
         return (
@@ -69,14 +73,16 @@ class Ensemble:
 
 def with_spread(scored: DataFrame, blend_weight: float) -> DataFrame:
     """Add ``spread``, the population standard deviation of the members' own blends."""
-    blends = F.zip_with("factor_estimates", "tree_estimates", lambda f, t: blend(f, t, blend_weight))
+    blends = F.zip_with(
+        "factor_estimates", "tree_estimates", lambda f, t: blend(f, t, blend_weight)
+    )
     centre = blend(F.col("factor_mean"), F.col("tree_mean"), blend_weight)
     squares = F.transform(blends, lambda value: F.pow(value - centre, 2))
     return scored.withColumn("spread", F.sqrt(array_mean(squares)))
 
 
 def with_estimate_gap(scored: DataFrame, other: DataFrame, name: str) -> DataFrame:
-    """Add the largest difference between any member's estimates in two scorings of the same rows."""
+    """Add the largest difference in any member's estimates between two scorings of the rows."""
     estimates = F.concat("tree_estimates", "factor_estimates")
     both = scored.join(other.select("line_no", estimates.alias("_other")), "line_no")
     gaps = F.zip_with(estimates, "_other", lambda a, b: F.abs(a - b))
@@ -87,5 +93,8 @@ def out_of_fold(scored: DataFrame) -> DataFrame:
     """Add ``tree_estimate`` and ``factor_estimate`` from the member that omitted the row's fold."""
     fold = F.col("fold")
     return scored.withColumns(
-        {"tree_estimate": F.col("tree_estimates")[fold], "factor_estimate": F.col("factor_estimates")[fold]}
+        {
+            "tree_estimate": F.col("tree_estimates")[fold],
+            "factor_estimate": F.col("factor_estimates")[fold],
+        }
     )

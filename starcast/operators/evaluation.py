@@ -27,7 +27,9 @@ def aggregate_rows(rows: DataFrame, reports: Sequence[Mapping[str, object]]) ->
 
     Unlike a grouping, this also yields the rows for which there is no data.
     """
-    structs = [F.struct(*(F.lit(v).alias(name) for name, v in report.items())) for report in reports]
+    structs = [
+        F.struct(*(F.lit(v).alias(name) for name, v in report.items())) for report in reports
+    ]
     return rows.agg(F.array(*structs).alias("reports")).select(F.inline("reports"))
 
 
@@ -42,7 +44,12 @@ def model_errors(scored: DataFrame, models: Mapping[str, Column]) -> DataFrame:
     return aggregate_rows(
         scored,
         [
-            {"model": name, "n": F.count(stars), "rmse": rmse(value), "mae": F.avg(F.abs(stars - value))}
+            {
+                "model": name,
+                "n": F.count(stars),
+                "rmse": rmse(value),
+                "mae": F.avg(F.abs(stars - value)),
+            }
             for name, value in models.items()
         ],
     )
@@ -144,7 +151,9 @@ def error_histogram(scored: DataFrame, **totals: Column) -> DataFrame:
     def bucket_of(value: Column) -> Column:
         return sum((value >= edge).cast("int") for edge in range(1, ERROR_BUCKETS))
 
-    bucketed = scored.withColumns({"_absolute": bucket_of(F.abs(error)), "_signed": bucket_of(error)})
+    bucketed = scored.withColumns(
+        {"_absolute": bucket_of(F.abs(error)), "_signed": bucket_of(error)}
+    )
     return aggregate_rows(
         bucketed,
         [
@@ -162,7 +171,10 @@ def error_histogram(scored: DataFrame, **totals: Column) -> DataFrame:
 def validation_report(scored: DataFrame, baseline: Column) -> DataFrame:
     """The error histogram with the overall error, beside that of a ``baseline`` prediction."""
     return error_histogram(
-        scored, n_total=F.count("stars"), rmse=rmse(F.col("prediction")), baseline_rmse=rmse(baseline)
+        scored,
+        n_total=F.count("stars"),
+        rmse=rmse(F.col("prediction")),
+        baseline_rmse=rmse(baseline),
     )
 
 
@@ -171,7 +183,9 @@ def calibration(scored: DataFrame) -> DataFrame:
     bands = round((MAX_STARS - MIN_STARS) / CALIBRATION_BAND)
     prediction = F.col("prediction")
     band = F.least(F.floor((prediction - MIN_STARS) / CALIBRATION_BAND), F.lit(bands - 1))
-    rows = scored.where("stars IS NOT NULL").select(band.cast("int").alias("band"), "stars", prediction)
+    rows = scored.where("stars IS NOT NULL").select(
+        band.cast("int").alias("band"), "stars", prediction
+    )
     every_band = small_frame(scored.sparkSession, zip(range(bands)), "band INT")
     return (
         rows.unionByName(every_band, allowMissingColumns=True)
@@ -185,7 +199,9 @@ def calibration(scored: DataFrame) -> DataFrame:
     )
 
 
-def error_by_segment(scored: DataFrame, dimensions: Mapping[str, Column], baseline: Column) -> DataFrame:
+def error_by_segment(
+    scored: DataFrame, dimensions: Mapping[str, Column], baseline: Column
+) -> DataFrame:
     """The errors of labelled rows in each segment; ``dimensions`` name a row's segment in each."""
     segments = F.create_map(*(F.lit(item) for pair in dimensions.items() for item in pair))
     return (
@@ -247,4 +263,6 @@ def bootstrap_rmse(
         ],
     )
     margin = CONFIDENCE_Z * F.col("std_error")
-    return summary.withColumns({"ci_low": F.col("estimate") - margin, "ci_high": F.col("estimate") + margin})
+    return summary.withColumns(
+        {"ci_low": F.col("estimate") - margin, "ci_high": F.col("estimate") + margin}
+    )

@@ -1,4 +1,4 @@
-"""Summaries of the training data, most of which reduce the ratings to a row per id before joining."""
+"""Summaries of the training data. Most reduce the ratings to a row per id before joining."""
 
 from __future__ import annotations
 
@@ -28,7 +28,9 @@ _SKETCHES_PER_MERGE = 1_000
 
 def current_states(businesses: DataFrame) -> DataFrame:
     """``(business_id, state)`` from each current profile."""
-    return latest_rows(businesses.select("line_no", "business_id", "state"), "business_id").drop("line_no")
+    return latest_rows(businesses.select("line_no", "business_id", "state"), "business_id").drop(
+        "line_no"
+    )
 
 
 def or_no_value(name: str) -> Column:
@@ -46,9 +48,14 @@ def rated_feature_values(ratings: DataFrame, features: Mapping[str, DataFrame])
     def one_side(key: str, rows: DataFrame) -> DataFrame:
         stats = ratings.groupBy(key).agg(
             F.expr("count(*) AS n"),
-            *(F.expr(f"{function}(stars) AS stars_{function}") for function in ("avg", "var_pop", "min", "max")),
+            *(
+                F.expr(f"{function}(stars) AS stars_{function}")
+                for function in ("avg", "var_pop", "min", "max")
+            ),
+        )
+        return stats.join(rows, key).unpivot(
+            stats.columns[1:], rows.drop(key).columns, "feature", "value"
         )
-        return stats.join(rows, key).unpivot(stats.columns[1:], rows.drop(key).columns, "feature", "value")
 
     return reduce(DataFrame.union, starmap(one_side, features.items())).where("value IS NOT NULL")
 
@@ -56,15 +63,20 @@ def rated_feature_values(ratings: DataFrame, features: Mapping[str, DataFrame])
 def label_correlations(values: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of each feature with the stars, from ``rated_feature_values``.
 
-    Means come first and deviations second, which stays accurate for large values with little spread.
+    Means come first and deviations second, which stays accurate for large values with little
+    spread.
     """
-    means = values.groupBy("feature").agg(F.expr("sum(n * value) / sum(n)"), F.expr("sum(n * stars_avg) / sum(n)"))
-    centres = small_frame(values.sparkSession, means.collect(), "feature STRING, x DOUBLE, y DOUBLE")
+    means = values.groupBy("feature").agg(
+        F.expr("sum(n * value) / sum(n)"), F.expr("sum(n * stars_avg) / sum(n)")
+    )
+    centres = small_frame(
+        values.sparkSession, means.collect(), "feature STRING, x DOUBLE, y DOUBLE"
+    )
     every_feature = small_frame(values.sparkSession, zip(features), "feature STRING")
     varies = "min(value) < max(value) AND min(stars_min) < max(stars_max)"
     spread = "sqrt(sum(n * dx * dx)) * sqrt(sum(n * (dy * dy + stars_var_pop)))"
     return (
-        values.join(centres, "feature")
+        values.join(F.broadcast(centres), "feature")
         .selectExpr("*", "value - x AS dx", "stars_avg - y AS dy")
         .unionByName(every_feature, allowMissingColumns=True)
         .groupBy("feature")
@@ -89,18 +101,28 @@ def feature_percentiles(values: DataFrame, features: Sequence[str]) -> DataFrame
         offsets.append((feature, run, totals[feature]))
         totals[feature] += weight
     places = small_frame(
-        spark, ((*row, totals[row[0]]) for row in offsets), "feature STRING, run INT, below BIGINT, n BIGINT"
+        spark,
+        ((*row, totals[row[0]]) for row in offsets),
+        "feature STRING, run INT, below BIGINT, n BIGINT",
     )
     # A value is percentile p if p% of the ratings lie beyond those below it but within its own.
     found = (
         runs.join(places, ["feature", "run"])
-        .selectExpr("*", "below + sum(weight) OVER (PARTITION BY feature, run ORDER BY value) AS up_to")
-        .selectExpr("*", "(up_to - weight) * 100 DIV n + 1 AS first", "least(up_to * 100 DIV n, 99) AS last")
+        .selectExpr(
+            "*", "below + sum(weight) OVER (PARTITION BY feature, run ORDER BY value) AS up_to"
+        )
+        .selectExpr(
+            "*", "(up_to - weight) * 100 DIV n + 1 AS first", "least(up_to * 100 DIV n, 99) AS last"
+        )
         .where("first <= last")
-        .selectExpr("feature", "explode(sequence(int(first), int(last))) AS percentile", "n", "value")
+        .selectExpr(
+            "feature", "explode(sequence(int(first), int(last))) AS percentile", "n", "value"
+        )
     )
     absent = ((name, p, 0, None) for name in features if not totals[name] for p in range(1, 100))
-    return found.union(small_frame(spark, absent, "feature STRING, percentile INT, n BIGINT, value DOUBLE"))
+    return found.union(
+        small_frame(spark, absent, "feature STRING, percentile INT, n BIGINT, value DOUBLE")
+    )
 
 
 def star_distribution(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -134,7 +156,9 @@ def activity_histogram(ratings: DataFrame, users: DataFrame, businesses: DataFra
     ids = reduce(
         DataFrame.union,
         (
-            id_activity(ratings, profiles, key).selectExpr(f"'{side}' AS side", "n_ratings", "has_profile")
+            id_activity(ratings, profiles, key).selectExpr(
+                f"'{side}' AS side", "n_ratings", "has_profile"
+            )
             for (side, key), profiles in zip(SIDES.items(), (users, businesses))
         ),
     )
@@ -163,15 +187,25 @@ def distinct_counts_by_state(ratings: DataFrame, businesses: DataFrame) -> DataF
         .groupBy(or_no_value("state").alias("state"), "merge")
         .agg(
             F.expr("count(*) AS n"),
-            *(F.expr(f"theta_sketch_agg(xxhash64({key}), {_SKETCH_LOG_SIZE}) AS {name}") for name, key in keys.items()),
+            *(
+                F.expr(f"theta_sketch_agg(xxhash64({key}), {_SKETCH_LOG_SIZE}) AS {name}")
+                for name, key in keys.items()
+            ),
         )
     )
     return (
-        per_state.selectExpr("explode(map('state', state, 'all', '')) AS (scope, state)", "n", *keys)
+        per_state.selectExpr(
+            "explode(map('state', state, 'all', '')) AS (scope, state)", "n", *keys
+        )
         .groupBy("scope", "state")
         .agg(
             F.expr("sum(n) AS n"),
-            *(F.expr(f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_LOG_SIZE})) AS {name}") for name in keys),
+            *(
+                F.expr(
+                    f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_LOG_SIZE})) AS {name}"
+                )
+                for name in keys
+            ),
         )
     )
 
@@ -184,9 +218,10 @@ def heavy_ids(ratings: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     sketches = ratings.stat.freqItems(list(SIDES.values()), min_share / 2).first()
     candidates = ((side, value) for side, values in zip(SIDES, sketches) for value in values)
+    shortlist = small_frame(ratings.sparkSession, candidates, "side STRING, id STRING")
     return (
         by_side(ratings)
-        .join(small_frame(ratings.sparkSession, candidates, "side STRING, id STRING"), ["side", "id"])
+        .join(F.broadcast(shortlist), ["side", "id"])
         .groupBy("side", "id")
         .agg(F.count("*").alias("n_estimate"))
         .selectExpr("*", f"{ratings.count()}L AS n_total")

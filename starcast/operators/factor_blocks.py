@@ -22,8 +22,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starcast.functions.arrays import to_lists
+from starcast.schemas import SIDES
 from starcast.settings import MAX_STARS, MIN_STARS, FactorSettings
 
+# The kinds of message:
+#   ratings, ids      a packed block and its ids, which never change
+#   user, business    a block's own terms, which it sends to itself
+#   measured          a business block's terms before their last update
+#   partners          terms for a block of the other side
+#   share, total      a split id's moments from one block, and their sum
+#   errors            a block's part of each model's loss and errors in one pass
 MESSAGES = pa.schema(
     [
         ("block", pa.int32()),
@@ -31,6 +39,7 @@ MESSAGES = pa.schema(
         ("sender", pa.int32()),
         ("id", pa.string()),
         ("payload", pa.binary()),
+        ("pass_no", pa.int32()),
         ("errors", pa.list_(pa.float64())),
     ]
 )
@@ -87,6 +96,11 @@ class Mailbox:
         self.number = number
         self.rows = rows
 
+    @classmethod
+    def of(cls, delivered: pa.Table) -> Mailbox:
+        """The mailbox of the block that all ``delivered`` rows name."""
+        return cls(delivered["block"][0].as_py(), delivered.cast(MESSAGES))
+
     def has(self, kind: str) -> bool:
         """Whether there is a message of this kind."""
         return pc.any(pc.equal(self.rows["kind"], kind)).as_py()
@@ -108,13 +122,17 @@ class Mailbox:
     def post(self, kind: str, to: Sequence[int] | None = None, **columns: Sequence) -> None:
         """Add a message for each of the blocks ``to``; by default one, for this block."""
         to = [self.number] if to is None else to
-        values = {"block": to, "kind": [kind] * len(to), "sender": [self.number] * len(to), **columns}
+        values = {
+            "block": to, "kind": [kind] * len(to), "sender": [self.number] * len(to), **columns
+        }
         absent = dict.fromkeys(MESSAGES.names, [None] * len(to))
         self.rows = pa.concat_tables([self.rows, pa.table(absent | values, schema=MESSAGES)])
 
     def take_terms(self, kind: str, block: Block) -> np.ndarray:
         """Remove and return terms that this block keeps, with a row for each of its ids."""
-        return np.frombuffer(self.take_bytes(kind), _TERM_TYPE).reshape(len(block.starts), -1).copy()
+        return (
+            np.frombuffer(self.take_bytes(kind), _TERM_TYPE).reshape(len(block.starts), -1).copy()
+        )
 
     def keep_terms(self, kind: str, terms: np.ndarray) -> None:
         """Keep terms for a later step of this block."""
@@ -140,8 +158,8 @@ def _random_terms(ids: list[str], settings: FactorSettings) -> np.ndarray:
     return terms
 
 
-def pack(ratings: pa.Table, side: str, problems: Sequence[Problem]) -> pa.Table:
-    """Turn one block's rating rows into three messages: its ratings, its ids and their first terms."""
+def pack(ratings: pa.Table, side: str, problems: Sequence[Problem]) -> list[pa.RecordBatch]:
+    """Turn one block's rows into three messages: its ratings, its ids and their first terms."""
     owners, partners = _ranks(ratings["id"]), _ranks(ratings["partner"])
     # A fixed order makes the sums, and so the whole fit, repeatable.
     order = np.lexsort((ratings["line_no"].to_numpy(), owners))
@@ -167,7 +185,7 @@ def pack(ratings: pa.Table, side: str, problems: Sequence[Problem]) -> pa.Table:
     box.post("ratings", payload=[pickle.dumps(vars(block))])
     box.post("ids", payload=[pickle.dumps(ids)])
     box.keep_terms(side, np.hstack([_random_terms(ids, problem.settings) for problem in problems]))
-    return box.rows
+    return box.rows.to_batches()
 
 
 def solve_ridge(moments: np.ndarray, penalty: float) -> np.ndarray:
@@ -193,7 +211,9 @@ def _errors(
 ) -> list[float]:
     """The penalised loss, and the clipped squared errors of the learned and held-out ratings."""
     own = terms.T.astype(float).repeat(np.diff(block.starts, append=len(learn)), axis=1)
-    estimate = problem.global_mean + own[0] + partners[0] + np.einsum("ij,ij->j", own[1:], partners[1:])
+    estimate = (
+        problem.global_mean + own[0] + partners[0] + np.einsum("ij,ij->j", own[1:], partners[1:])
+    )
     size = np.einsum("ij,ij->j", own, own) + np.einsum("ij,ij->j", partners, partners)
     loss = (block.stars - estimate) ** 2 + problem.settings.penalty * size
     clipped = (block.stars - estimate.clip(MIN_STARS, MAX_STARS)) ** 2
@@ -208,15 +228,18 @@ class Update:
     pass_no: int
     problems: Sequence[Problem]
 
-    def _moved(self, terms: np.ndarray, moments: np.ndarray, settings: FactorSettings) -> np.ndarray:
+    def _moved(
+        self, terms: np.ndarray, moments: np.ndarray, settings: FactorSettings
+    ) -> np.ndarray:
         relaxation = settings.relaxation if self.pass_no > 1 else 1.0
         return terms + relaxation * (solve_ridge(moments, settings.penalty) - terms)
 
-    def solve(self, box: Mailbox, block: Block, n_blocks: int, measure: bool) -> None:
+    def solve(self, box: Mailbox, block: Block, n_blocks: int) -> None:
         """Solve the block's ids, and send its share of each split id's moments to be summed.
 
-        With ``measure``, also report the errors of the terms as they were before.
+        Businesses come first in a pass, so they also report the errors of the pass before.
         """
+        measure = self.side == "business" and self.pass_no > 1
         terms = box.take_terms(self.side, block)
         received = np.frombuffer(box.take_bytes("partners"), _TERM_TYPE).reshape(-1, terms.shape[1])
         unsolved, shares, errors = terms[block.split], [], []
@@ -231,10 +254,12 @@ class Update:
         terms[block.split] = unsolved
         box.keep_terms(self.side, terms)
         if measure:
-            box.post("errors", sender=[self.pass_no - 1], errors=[errors])
+            box.post("errors", pass_no=[self.pass_no - 1], errors=[errors])
         if block.split_ids:
             payloads = [share.tobytes() for share in np.hstack(shares)]
-            box.post("share", _hashes(block.split_ids) % n_blocks, id=block.split_ids, payload=payloads)
+            box.post(
+                "share", _hashes(block.split_ids) % n_blocks, id=block.split_ids, payload=payloads
+            )
 
     def solve_split(self, box: Mailbox, block: Block) -> None:
         """Solve the split ids from their summed moments; every block that shares one agrees."""
@@ -245,7 +270,9 @@ class Update:
         for problem, columns in term_columns(self.problems).items():
             size, cells = len(columns), np.ix_(block.split, columns)
             moments, totals = np.hsplit(totals, [size * (size + 1)])
-            terms[cells] = self._moved(terms[cells], moments.reshape(-1, size, size + 1), problem.settings)
+            terms[cells] = self._moved(
+                terms[cells], moments.reshape(-1, size, size + 1), problem.settings
+            )
         box.keep_terms(self.side, terms)
 
 
@@ -253,7 +280,12 @@ def sum_shares(box: Mailbox) -> None:
     """Add up the shares of each split id and answer every sender with the total."""
     for split_id, shares in box.take("share").to_pandas().groupby("id"):
         total = sum(map(np.frombuffer, shares["payload"])).tobytes()
-        box.post("total", list(shares["sender"]), id=[split_id] * len(shares), payload=[total] * len(shares))
+        box.post(
+            "total",
+            list(shares["sender"]),
+            id=[split_id] * len(shares),
+            payload=[total] * len(shares),
+        )
 
 
 def send_terms(box: Mailbox, block: Block, side: str) -> None:
@@ -264,26 +296,27 @@ def send_terms(box: Mailbox, block: Block, side: str) -> None:
     box.post("partners", block.readers, payload=[stretch.tobytes() for stretch in stretches])
 
 
-def copy_terms(box: Mailbox, block: Block, side: str, kind: str) -> None:
-    """Keep a copy of a side's current terms under another kind."""
-    terms = box.take_terms(side, block)
-    box.keep_terms(side, terms)
-    box.keep_terms(kind, terms)
+def keep_measured_terms(box: Mailbox, block: Block) -> None:
+    """Keep a copy of the businesses' terms that their next update is about to measure."""
+    terms = box.take_terms("business", block)
+    box.keep_terms("business", terms)
+    box.keep_terms("measured", terms)
 
 
-def drop_problems(box: Mailbox, sides: Sequence[str], before: Sequence[Problem], after: Sequence[Problem]) -> None:
+def drop_problems(box: Mailbox, before: Sequence[Problem], after: Sequence[Problem]) -> None:
     """Narrow the kept terms to the models that go on."""
     columns = term_columns(before)
     width, kept = sum(map(len, columns.values())), np.concatenate([columns[p] for p in after])
-    for side in sides:
+    for side in SIDES:
         if payload := box.take_bytes(side):
             box.keep_terms(side, np.frombuffer(payload, _TERM_TYPE).reshape(-1, width)[:, kept])
 
 
 def unpack(
-    box: Mailbox, kind: str, problems: Sequence[Problem], wanted: Sequence[Problem]
+    delivered: pa.Table, kind: str, problems: Sequence[Problem], wanted: Sequence[Problem]
 ) -> Iterator[pa.RecordBatch]:
     """The block's terms as rows ``(model, id, n, bias, factors)``, for the ``wanted`` models."""
+    box = Mailbox.of(delivered)
     block, ids = box.take_block(), pa.array(pickle.loads(box.take_bytes("ids")))
     terms, columns = box.take_terms(kind, block).astype(float), term_columns(problems)
     for problem in wanted:

@@ -3,43 +3,30 @@
     loss = sum over ratings of (stars - estimate)^2 + penalty * (both biases^2 + all factors^2)
 
 Spark ML's ALS has no biases, needs integer ids and fits one model per run, hence this job. The
-ratings are packed twice, into blocks by user and into blocks by business. Each half of a pass is
-one shuffle, which brings a block its ratings and the terms of their partners, and one task per block
-that solves its ids. An id with too many ratings for a block is split over several and solved from
-their partial sums. The members of an ensemble, or the candidates of a search, share all of this.
+members of an ensemble, or the candidates of a search, share its passes over the ratings. This
+module decides what to fit and when to stop, ``factor_stages`` lays out the shuffles, and
+``factor_blocks`` has the arithmetic of one task.
 """
 
 from __future__ import annotations
 
-import gc
 import math
-import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from starcast.cluster import materialize, shared_folder, small_frame, task_count
-from starcast.operators import factor_blocks, lookup
-from starcast.operators.factor_blocks import MESSAGES, Mailbox, Problem, Update
+from starcast.cluster import materialize, small_frame
+from starcast.operators.factor_blocks import Problem
 from starcast.operators.factor_model import FactorModel
-from starcast.schemas import SIDES
+from starcast.operators.factor_stages import PackedRatings
 from starcast.settings import FactorSettings
 
-# A block's size in numbers: per rating, one partner's terms and some working space. Smaller blocks
-# than the minimum aren't worth a task, and the maximum keeps a task to a few hundred megabytes.
-MIN_BLOCK_VALUES = 300_000
-MAX_BLOCK_VALUES = 50_000_000
-_WORKING_VALUES = 50
-
 # The passes that make up one Spark job. Between jobs the terms are checkpointed and judged.
 PASSES_PER_JOB = 5
 
-_OTHER_SIDE = {"user": "business", "business": "user"}
 _NO_FOLD = -1
 
 
@@ -66,20 +53,29 @@ class FitHistory:
 
     n_train: int
     n_held_out: int
-    reports: list[PassReport]
+    reports: list[PassReport] = field(default_factory=list)
+
+    @property
+    def n_ratings(self) -> int:
+        """All ratings, learned or held out."""
+        return self.n_train + self.n_held_out
 
     def record(self, loss: float, train_errors: float, held_out_errors: float) -> None:
         """Add the next pass, given its sums over the ratings."""
         held_out = math.sqrt(held_out_errors / self.n_held_out) if self.n_held_out else None
-        self.reports.append(PassReport(loss / self.n_train, math.sqrt(train_errors / self.n_train), held_out))
+        self.reports.append(
+            PassReport(loss / self.n_train, math.sqrt(train_errors / self.n_train), held_out)
+        )
 
     def is_finished(self, settings: FactorSettings) -> bool:
         """Whether the passes are used up, or the last one no longer paid."""
         if len(self.reports) >= settings.passes:
             return True
-        losses = [report.mean_loss for report in self.reports[-2:]]
-        is_judged = len(self.reports) % PASSES_PER_JOB == 0 and len(losses) == 2
-        return is_judged and losses[0] - losses[1] <= settings.tolerance * losses[0]
+        if len(self.reports) % PASSES_PER_JOB:
+            # Another model's limit cut this job short, which mustn't change when this one stops.
+            return False
+        previous, last = (report.mean_loss for report in self.reports[-2:])
+        return previous - last <= settings.tolerance * previous
 
     def after(self, passes: int) -> PassReport:
         """The report of a fit that was allowed this many passes."""
@@ -95,162 +91,20 @@ class FactorFits:
     _terms: DataFrame
 
     def models(self) -> list[FactorModel]:
-        """Unpack the fitted terms into tables; a search that only needs the errors can skip this."""
+        """Unpack the fitted terms into tables, which a search for settings can skip."""
         terms = materialize(self._terms)
         return [
-            FactorModel(p.global_mean, p.settings.n_factors, terms.where(f"model = {p.number}").drop("model"))
+            FactorModel(
+                p.global_mean,
+                p.settings.n_factors,
+                terms.where(f"model = {p.number}").drop("model"),
+            )
             for p in self._problems
         ]
 
 
-def _freeze_imports() -> None:
-    """Spare the full collection after each task from walking all imported modules again.
-
-    It takes longer than solving a small block, and a fit runs hundreds of tasks per worker.
-    """
-    if gc.get_freeze_count() < len(sys.modules):
-        gc.freeze()
-
-
-class _PackedRatings:
-    """The ratings in blocks by each side, and the Spark stages that work on them."""
-
-    def __init__(self, ratings: DataFrame, n_ratings: int, problems: Sequence[Problem]):
-        spark = ratings.sparkSession
-        shared_folder(spark)
-        width = sum(problem.settings.n_factors + 1 for problem in problems)
-        sizes = MIN_BLOCK_VALUES / width, MAX_BLOCK_VALUES / (width + _WORKING_VALUES)
-        self.n_blocks = task_count(n_ratings, *sizes, spark.sparkContext.defaultParallelism)
-        self.has_split = {}
-        placed = ratings
-        for side in SIDES:
-            placed = self._place(placed, ratings, side, n_ratings)
-        self.packed = {side: self._pack(placed, side, problems).checkpoint() for side in SIDES}
-        self.ratings = {side: rows.where("kind = 'ratings'") for side, rows in self.packed.items()}
-
-    def _place(self, rows: DataFrame, ratings: DataFrame, side: str, n_ratings: int) -> DataFrame:
-        """Give each rating its block on one side, splitting ids that fill over half a block."""
-        key, limit = SIDES[side], max(lookup.HOT_KEY_ROWS, n_ratings // (2 * self.n_blocks))
-        heavy = None
-        if n_ratings > limit:
-            counts = ratings.groupBy(key).count().where(f"count > {limit}")
-            heavy = materialize(counts.selectExpr(key, f"ceil(2 * count / {limit}) AS pieces"))
-        self.has_split[side] = heavy is not None and not heavy.isEmpty()
-        rows = rows.join(heavy, key, "left") if self.has_split[side] else rows.selectExpr("*", "1 AS pieces")
-        piece = "pmod(xxhash64(line_no), coalesce(pieces, 1))"
-        return rows.selectExpr(
-            "* EXCEPT (pieces)",
-            f"int(pmod(xxhash64({key}) % {self.n_blocks} + {piece}, {self.n_blocks})) AS {side}_block",
-            f"coalesce(pieces, 1) > 1 AS {side}_split",
-        )
-
-    def _per_block(self, rows: DataFrame, work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema) -> DataFrame:
-        """Shuffle ``rows`` by their ``block`` and run ``work`` on each block that got any."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _freeze_imports()
-            if batches := list(batches):
-                yield from work(pa.Table.from_batches(batches))
-
-        return rows.repartitionById(self.n_blocks, "block").mapInArrow(run, schema)
-
-    def _pack(self, placed: DataFrame, side: str, problems: Sequence[Problem]) -> DataFrame:
-        other = _OTHER_SIDE[side]
-        rows = placed.selectExpr(
-            f"{side}_block AS block",
-            f"{SIDES[side]} AS id",
-            f"{side}_split AS split",
-            f"{SIDES[other]} AS partner",
-            f"{other}_block AS partner_block",
-            "line_no",
-            "fold",
-            "stars",
-        )
-        return self._per_block(
-            rows, lambda table: factor_blocks.pack(table, side, problems).to_batches(), from_arrow_schema(MESSAGES)
-        )
-
-    def _stage(self, messages: DataFrame, side: str | None, steps: Sequence[Callable], first: Callable | None = None) -> DataFrame:
-        """Deliver ``messages``; run ``first`` on each mailbox, then ``steps`` on ``side``'s blocks."""
-
-        def work(table: pa.Table) -> list[pa.RecordBatch]:
-            box = Mailbox(table["block"][0].as_py(), table.cast(MESSAGES))
-            if first:
-                first(box)
-            if box.has("ratings"):
-                block = box.take_block()
-                for step in steps:
-                    step(box, block)
-            return box.rows.to_batches()
-
-        rows = messages.union(self.ratings[side]) if side else messages
-        return self._per_block(rows, work, from_arrow_schema(MESSAGES))
-
-    def start(self) -> DataFrame:
-        """The random terms that the first pass starts from."""
-        return self.packed["user"].union(self.packed["business"])
-
-    def advance(self, state: DataFrame, before: Sequence[Problem], problems: Sequence[Problem], passes: range) -> DataFrame:
-        """Run ``passes`` as one job on the terms in ``state``, which belong to the models ``before``.
-
-        A pass renews the businesses and then the users. It is measured by the next renewal of the
-        businesses, which has both sides' terms beside each rating, so the businesses run half a
-        pass ahead; their terms as of the last measured pass are kept as ``measured``.
-        """
-        updates = [Update("business", 1, problems)] if passes[0] == 1 else []
-        for pass_no in passes:
-            updates += [Update("user", pass_no, problems), Update("business", pass_no + 1, problems)]
-
-        narrow = partial(factor_blocks.drop_problems, sides=list(SIDES), before=before, after=problems)
-        kept = state.where("kind IN ('user', 'business')")
-        side = _OTHER_SIDE[updates[0].side]
-        messages = self._stage(kept, side, [partial(factor_blocks.send_terms, side=side)], narrow)
-        for update in updates:
-            side = update.side
-            measure = side == "business" and update.pass_no > 1
-            solve = [partial(update.solve, n_blocks=self.n_blocks, measure=measure)]
-            send = [partial(factor_blocks.send_terms, side=side)]
-            if update is updates[-1]:
-                solve, send = [partial(factor_blocks.copy_terms, side=side, kind="measured"), *solve], []
-            if self.has_split[side]:
-                messages = self._stage(messages, side, solve)
-                messages = self._stage(messages, None, [], factor_blocks.sum_shares)
-                messages = self._stage(messages, side, [update.solve_split, *send])
-            else:
-                messages = self._stage(messages, side, solve + send)
-        return messages.checkpoint()
-
-    def unpack(self, state: DataFrame, problems: Sequence[Problem], wanted: Sequence[Problem]) -> DataFrame:
-        """The last measured terms of the ``wanted`` models, for the ids that each of them saw."""
-
-        def one_side(side: str, kind: str) -> DataFrame:
-            blocks = self.packed[side].where("kind IN ('ratings', 'ids')")
-            rows = self._per_block(
-                blocks.union(state.where(f"kind = '{kind}'")),
-                lambda table: factor_blocks.unpack(Mailbox(0, table), kind, problems, wanted),
-                "model INT, id STRING, n BIGINT, bias DOUBLE, factors ARRAY<DOUBLE>",
-            )
-            if self.has_split[side]:
-                rows = rows.groupBy("model", "id", "bias", "factors").agg(F.sum("n").alias("n"))
-            return rows.where("n > 0").selectExpr("model", f"'{side}' AS side", "id", "n", "bias", "factors")
-
-        return one_side("user", "user").union(one_side("business", "measured"))
-
-
-def _measured_errors(state: DataFrame) -> list[float]:
-    """The sums that the blocks reported, by pass, then by model, then by kind of error."""
-    cells = state.where("kind = 'errors'").selectExpr("sender", "posexplode(errors)")
-    return [total for *_, total in sorted(cells.groupBy("sender", "pos").sum("col").collect())]
-
-
-def fit_factor_models(ratings: DataFrame, requests: Sequence[FitRequest]) -> FactorFits:
-    """Fit one model per request, all in the same passes over ``ratings``.
-
-    ``ratings`` needs a ``fold`` column if a request holds a fold out. Each model has its own global
-    mean and known ids and stops by its own loss, so held-out stars have no influence on it at all.
-    """
-    if "fold" not in ratings.columns:
-        ratings = ratings.withColumn("fold", F.lit(0))
+def _pose(ratings: DataFrame, requests: Sequence[FitRequest]) -> dict[Problem, FitHistory]:
+    """Each request with the mean and the number of the ratings that it learns from."""
     folds = sorted(ratings.groupBy("fold").agg(F.count("*"), F.sum("stars")).collect())
     n_ratings = sum(size for _, size, _ in folds)
     histories = {}
@@ -260,16 +114,27 @@ def fit_factor_models(ratings: DataFrame, requests: Sequence[FitRequest]) -> Fac
             raise ValueError("a factor model needs at least one rating to learn from")
         size, total = map(sum, zip(*learned))
         problem = Problem(number, request.settings, request.held_out_fold, total / size)
-        histories[problem] = FitHistory(size, n_ratings - size, [])
+        histories[problem] = FitHistory(size, n_ratings - size)
+    return histories
+
+
+def fit_factor_models(ratings: DataFrame, requests: Sequence[FitRequest]) -> FactorFits:
+    """Fit one model per request, all in the same passes over ``ratings``.
 
+    ``ratings`` needs a ``fold`` column if a request holds a fold out. Each model has its own global
+    mean and known ids and stops by its own loss, so held-out stars have no influence on it at all.
+    """
+    if "fold" not in ratings.columns:
+        ratings = ratings.withColumn("fold", F.lit(0))
+    histories = _pose(ratings, requests)
     before = active = list(histories)
-    packed = _PackedRatings(ratings, n_ratings, active)
+    packed = PackedRatings(ratings, histories[active[0]].n_ratings, active)
     state, passes_done, terms = packed.start(), 0, []
     while active:
         next_check = (passes_done // PASSES_PER_JOB + 1) * PASSES_PER_JOB
         passes = range(passes_done + 1, min(next_check, *(p.settings.passes for p in active)) + 1)
         state = packed.advance(state, before, active, passes)
-        errors = _measured_errors(state)
+        errors = packed.errors(state)
         for place, problem in enumerate(active * len(passes)):
             histories[problem].record(*errors[3 * place : 3 * place + 3])
         if finished := [p for p in active if histories[p].is_finished(p.settings)]:
@@ -293,7 +158,9 @@ def fit_biases(ratings: DataFrame, penalty: float = 0.1, accuracy: float = 3e-5)
     passes = 2
     while passes * (relaxation - 1) ** passes > accuracy:
         passes += 1
-    settings = FactorSettings(penalty, n_factors=0, passes=passes, tolerance=0.0, relaxation=relaxation)
+    settings = FactorSettings(
+        penalty, n_factors=0, passes=passes, tolerance=0.0, relaxation=relaxation
+    )
     return fit_factors(ratings, settings)
 
 
@@ -305,7 +172,14 @@ def loss_curve(ratings: DataFrame, holdout: DataFrame, settings: FactorSettings)
     return small_frame(
         ratings.sparkSession,
         (
-            (number, history.n_train, history.n_held_out, r.mean_loss, r.train_rmse, r.held_out_rmse)
+            (
+                number,
+                history.n_train,
+                history.n_held_out,
+                r.mean_loss,
+                r.train_rmse,
+                r.held_out_rmse,
+            )
             for number, r in reports.items()
         ),
         "pass_no INT, n_train BIGINT, n_holdout BIGINT, "

@@ -57,7 +57,9 @@ class FactorBank:
         if len(models) == 1:
             rows = models[0].terms.selectExpr("side", "id", f"array({', '.join(values)}) AS terms")
         else:
-            tagged = (m.terms.selectExpr("*", f"{number} AS model") for number, m in enumerate(models))
+            tagged = (
+                m.terms.selectExpr("*", f"{number} AS model") for number, m in enumerate(models)
+            )
             cells = (f"max(IF(model = {m}, {v}, NULL))" for m in range(len(models)) for v in values)
             terms = F.expr(f"array({', '.join(cells)}) AS terms")
             rows = reduce(DataFrame.unionByName, tagged).groupBy("side", "id").agg(terms)
@@ -66,7 +68,9 @@ class FactorBank:
     def tables(self) -> dict[str, DataFrame]:
         """Per side, ``user_terms`` or ``business_terms`` by id; the columns below need both."""
         return {
-            side: self.rows.where(f"side = '{side}'").selectExpr(f"id AS {key}", f"terms AS {side}_terms")
+            side: self.rows.where(f"side = '{side}'").selectExpr(
+                f"id AS {key}", f"terms AS {side}_terms"
+            )
             for side, key in SIDES.items()
         }
 
@@ -90,7 +94,9 @@ class FactorBank:
     def part(self, *names: str) -> Column:
         """An array with, per model, one ingredient of the estimate or the sum of several."""
         models = map(self._parts_sql, range(len(self.global_means)))
-        return F.expr(f"array({', '.join(' + '.join(parts[n] for n in names) for parts in models)})")
+        return F.expr(
+            f"array({', '.join(' + '.join(parts[n] for n in names) for parts in models)})"
+        )
 
     def estimates(self) -> Column:
         """An array with each model's clipped estimate."""
@@ -100,7 +106,9 @@ class FactorBank:
 def predict_factors(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """Add one model's ``prediction`` to each pair, after the ingredients that it is made of."""
     bank = FactorBank.of([model])
-    parts = (bank.part(name)[0].alias(name) for name in ("user_seen", "business_seen", *ESTIMATE_PARTS))
+    parts = (
+        bank.part(name)[0].alias(name) for name in ("user_seen", "business_seen", *ESTIMATE_PARTS)
+    )
     return bank.join(pairs).select(*pairs.columns, *parts, bank.estimates()[0].alias("prediction"))
 
 

@@ -107,7 +107,8 @@ def enrich_pairs(
         dimensions.append((rows, key))
         flags.append(f"{flag} IS NOT NULL AS {flag}")
         values += [
-            f"IF({flag}, {name}, {double_sql(mean)}) AS {name}" for name, mean in table.means.items()
+            f"IF({flag}, {name}, {double_sql(mean)}) AS {name}"
+            for name, mean in table.means.items()
         ]
     return lookup(pairs, *dimensions).selectExpr(*pairs.columns, *flags, *values, *carried)
 

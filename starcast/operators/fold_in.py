@@ -14,7 +14,9 @@ from starcast.operators.lookup import lookup
 from starcast.settings import FactorSettings
 
 
-def fold_in_users(model: FactorModel, ratings: DataFrame, penalty: float = FactorSettings.penalty) -> DataFrame:
+def fold_in_users(
+    model: FactorModel, ratings: DataFrame, penalty: float = FactorSettings.penalty
+) -> DataFrame:
     """The exact best ``bias`` and ``factors`` of each user in ``ratings`` that ``model`` lacks.
 
     Businesses keep their terms, and unknown ones count as all zeros; ``n_seen`` counts the ratings
@@ -38,7 +40,9 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, penalty: float = Facto
         F.expr("sum(y * y)").alias("loss_before"),
         F.expr(f"array({moments})").alias("moments"),
     )
-    solved = sums.join(model.side("user"), "user_id", "left_anti").withColumn("terms", solve("moments"))
+    solved = sums.join(model.side("user"), "user_id", "left_anti").withColumn(
+        "terms", solve("moments")
+    )
     sums_of_xy = F.filter("moments", lambda _, place: place % (size + 1) == size)
     return solved.select(
         "user_id",

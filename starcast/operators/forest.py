@@ -41,7 +41,9 @@ class Forest:
     @classmethod
     def of(cls, models_nodes: Sequence[pd.DataFrame]) -> Forest:
         """Combine each model's table of nodes, as ``starcast.sources.model_store`` reads them."""
-        nodes = pd.concat(models_nodes, keys=range(len(models_nodes)), names=["model"]).reset_index("model")
+        nodes = pd.concat(models_nodes, keys=range(len(models_nodes)), names=["model"]).reset_index(
+            "model"
+        )
         places = np.arange(len(nodes))
         root_of = places - nodes["node"].to_numpy()
         links = nodes[["left", "right"]].to_numpy()
@@ -61,11 +63,11 @@ class Forest:
     def _walks(self, inputs: np.ndarray) -> Iterator[tuple[slice, int, list[np.ndarray]]]:
         """Per tile: its rows, its model, and the node of each tree and row at each level.
 
-        A missing value exceeds no threshold and goes left, as it did in training.
+        A missing or infinite value always goes left, as it did in training.
         """
         for start in range(0, len(inputs), _TILE_ROWS):
             rows = slice(start, start + _TILE_ROWS)
-            cells = inputs[rows].astype(float).ravel()
+            cells = np.where(np.isinf(inputs[rows]), np.nan, inputs[rows]).astype(float).ravel()
             row_starts = np.arange(0, len(cells), inputs.shape[1])
             for model, roots in enumerate(self.roots):
                 for first in range(0, len(roots), _TILE_TREES):
@@ -73,7 +75,9 @@ class Forest:
                     for _ in range(self.depth):
                         nodes = path[-1]
                         values = cells.take(self.feature.take(nodes) + row_starts)
-                        path.append(self.children.take(2 * nodes + (values > self.threshold.take(nodes))))
+                        path.append(
+                            self.children.take(2 * nodes + (values > self.threshold.take(nodes)))
+                        )
                     yield rows, model, path
 
     def estimate(self, inputs: np.ndarray) -> np.ndarray:

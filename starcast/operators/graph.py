@@ -62,8 +62,15 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     """
     links = ratings.selectExpr("concat('u', user_id) AS a", "concat('b', business_id) AS b")
     leaders = _leaders(links.distinct())
-    nodes = by_side(ratings).groupBy("side", "id").count().selectExpr("*", "concat(left(side, 1), id) AS node")
-    nodes = materialize(nodes.join(leaders, "node") if leaders else nodes.withColumnRenamed("node", "leader"))
+    nodes = (
+        by_side(ratings)
+        .groupBy("side", "id")
+        .count()
+        .selectExpr("*", "concat(left(side, 1), id) AS node")
+    )
+    nodes = materialize(
+        nodes.join(leaders, "node") if leaders else nodes.withColumnRenamed("node", "leader")
+    )
     components = nodes.groupBy("leader").agg(
         F.expr("min(id) FILTER (WHERE side = 'user') AS component"),
         F.expr("count_if(side = 'user') AS n_users"),
@@ -82,9 +89,13 @@ def friend_ratings(pairs: DataFrame, ratings: DataFrame, users: DataFrame) -> Da
     """
     circles = latest_rows(users.select("line_no", "user_id", "friends"), "user_id")
     friendships = materialize(
-        circles.select("user_id", F.explode(friend_ids(F.col("friends"), F.col("user_id"))).alias("friend_id"))
+        circles.select(
+            "user_id", F.explode(friend_ids(F.col("friends"), F.col("user_id"))).alias("friend_id")
+        )
+    )
+    opinions = materialize(
+        latest_rows(ratings, *PAIR).selectExpr("user_id AS friend_id", "business_id", "stars")
     )
-    opinions = materialize(latest_rows(ratings, *PAIR).selectExpr("user_id AS friend_id", "business_id", "stars"))
     sized = materialize(
         lookup(
             pairs.select(*PAIR).distinct(),
@@ -93,7 +104,9 @@ def friend_ratings(pairs: DataFrame, ratings: DataFrame, users: DataFrame) -> Da
         )
     )
 
-    def walk(condition: str, short: DataFrame, short_key: str, long: DataFrame, long_key: str) -> DataFrame:
+    def walk(
+        condition: str, short: DataFrame, short_key: str, long: DataFrame, long_key: str
+    ) -> DataFrame:
         chosen = sized.where(condition).select(*PAIR)
         # Dropping the lists that nobody walks keeps the longest ones out of the join on their key.
         walked = lookup(short, (chosen.select(short_key).distinct(), short_key), how="inner")

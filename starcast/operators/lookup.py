@@ -1,20 +1,19 @@
 """Joins from facts to dimensions that stay balanced when one key holds a large share of the facts.
 
-Hot keys are salted: their facts are spread over several tasks, each of which gets a copy of the
-matching dimension rows. Other keys are joined as they are. Nothing is hinted, so Spark broadcasts a
-dimension only after checking its size and shuffles it otherwise.
+A dimension whose size is checked and small is broadcast. Otherwise both sides are shuffled and hot
+keys are salted: their facts are spread over several tasks, each of which gets a copy of the
+matching dimension rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import scanned_bytes
+from starcast.cluster import fits_broadcast, scanned_bytes
 
 # A key with more facts than this is hot.
 HOT_KEY_ROWS = 100_000
@@ -26,41 +25,15 @@ MAX_SALTED_KEYS = 2_000
 MAX_SALTS = 2_000
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The values of ``columns`` that hold many rows, as a row count per hash of the value."""
-
-    columns: Sequence[str]
-    counts: dict[int, int]
-
-    def __bool__(self) -> bool:
-        return bool(self.counts)
-
-    def matches(self) -> Column:
-        """Whether a row has one of these keys."""
-        if not self.counts:
-            return F.lit(False)
-        hashes = ", ".join(f"{value}L" for value in self.counts)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({hashes})")
-
-
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[Sequence[str]], min_rows: int, limit: int
-) -> list[HotKeys]:
-    """For each key, its values with more than ``min_rows`` rows: at most ``limit``, in one scan."""
-    hashes = F.array(*(F.xxhash64(*key) for key in keys))
-    heavy = (
-        rows.select(F.posexplode(hashes).alias("key_no", "value"))
-        .groupBy("key_no", "value")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") > min_rows)
-        .orderBy(F.desc("n"))
-        .take(limit)
-    )
-    return [
-        HotKeys(key, {row.value: row.n for row in heavy if row.key_no == key_no})
-        for key_no, key in enumerate(keys)
-    ]
+def _hot_keys(facts: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple, dict[int, int]]:
+    """For each key, the row count of its hot values by their hash, all from one scan."""
+    hot = {key: {} for key in keys}
+    if keys and scanned_bytes(facts) > SMALL_INPUT_BYTES:
+        hashes = facts.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))))
+        heavy = hashes.groupBy("pos", "col").count().where(f"count > {HOT_KEY_ROWS}")
+        for key_no, value, count in heavy.orderBy(F.desc("count")).take(MAX_SALTED_KEYS):
+            hot[keys[key_no]][value] = count
+    return hot
 
 
 def _row_hash(rows: DataFrame) -> Column:
@@ -69,14 +42,21 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*exact)
 
 
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, hot: HotKeys, spread: Column, how: str
-) -> DataFrame:
-    salts = min(math.ceil(2 * max(hot.counts.values()) / HOT_KEY_ROWS), MAX_SALTS)
-    n_salts = F.when(hot.matches(), salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(spread, n_salts).cast("int"))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*hot.columns, "_salt"], how).drop("_salt")
+def _salted(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: tuple[str, ...],
+    hot: dict[int, int],
+    spread: Column,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``: one of many for a hot fact, and all of them for its match."""
+    salts = min(math.ceil(2 * max(hot.values()) / HOT_KEY_ROWS), MAX_SALTS)
+    hashes = ", ".join(f"{value}L" for value in hot)
+    n_salts = F.expr(f"IF(xxhash64({', '.join(key)}) IN ({hashes}), {salts}, 1)")
+    return (
+        facts.withColumn("_salt", F.pmod(spread, n_salts).cast("int")),
+        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
+    )
 
 
 def lookup(
@@ -87,15 +67,18 @@ def lookup(
     Keys are columns of ``facts`` with the same name and type in the dimension. The result has the
     columns of ``facts`` first.
     """
-    keys = [[key] if isinstance(key, str) else list(key) for _, key in dimensions]
-    if scanned_bytes(facts) <= SMALL_INPUT_BYTES:
-        hot_keys = [HotKeys(key, {}) for key in keys]
-    else:
-        hot_keys = find_hot_keys(facts, keys, HOT_KEY_ROWS, MAX_SALTED_KEYS)
+    steps = [
+        (dimension, (key,) if isinstance(key, str) else tuple(key), fits_broadcast(dimension))
+        for dimension, key in dimensions
+    ]
+    hot = _hot_keys(facts, [key for _, key, is_small in steps if not is_small])
     joined = facts
-    for (dimension, _), hot in zip(dimensions, hot_keys):
-        if hot:
-            joined = _salted_join(joined, dimension, hot, _row_hash(facts), how)
+    for dimension, key, is_small in steps:
+        if is_small:
+            joined = joined.join(F.broadcast(dimension), list(key), how)
+        elif hot[key]:
+            salted, copies = _salted(joined, dimension, key, hot[key], _row_hash(facts))
+            joined = salted.join(copies, [*key, "_salt"], how).drop("_salt")
         else:
-            joined = joined.join(dimension, hot.columns, how)
+            joined = joined.join(dimension, list(key), how)
     return joined.selectExpr(*dict.fromkeys([*facts.columns, *joined.columns]))

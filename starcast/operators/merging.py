@@ -32,7 +32,7 @@ def current_users(profiles: DataFrame) -> DataFrame:
 
 
 def merge_users(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Replace whole profiles; ``action`` is ``inserted``, ``kept``, ``unchanged`` or ``updated``."""
+    """Replace whole profiles; ``action`` is inserted, kept, unchanged or updated."""
     delivered = current_users(delivery)
     action = """
         CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
@@ -55,12 +55,12 @@ def merge_businesses(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     A stored embedding is carried along. ``needs_embedding`` turns on when it is missing or its text
     changed, and stays on until the business is embedded again.
     """
-    same_text = " AND ".join(f"old.{name} <=> new.{name}" for name in EMBEDDED_TEXT)
+    same = " AND ".join(f"old.{name} <=> new.{name}" for name in EMBEDDED_TEXT)
     return _old_and_new(stored, current_businesses(delivery), ["business_id"]).selectExpr(
         "business_id",
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' ELSE 'replaced' END AS action",
+        "IF(old IS NULL, 'inserted', IF(new IS NULL, 'kept', 'replaced')) AS action",
         *(f"IF(new IS NULL, old.{c}, new.{c}) AS {c}" for c in BUSINESS_FEATURES + EMBEDDED_TEXT),
-        f"old IS NULL OR old.needs_embedding OR NOT (new IS NULL OR {same_text}) AS needs_embedding",
+        f"old IS NULL OR old.needs_embedding OR NOT (new IS NULL OR {same}) AS needs_embedding",
         *(["old.embedding AS embedding"] if "embedding" in stored.columns else []),
     )
 
@@ -73,7 +73,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def merge_ratings(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Keep each pair's last stars; ``action`` is ``inserted``, ``kept``, ``unchanged`` or ``updated``."""
+    """Keep each pair's last stars; ``action`` is inserted, kept, unchanged or updated."""
     return _old_and_new(stored, current_ratings(delivery), PAIR).selectExpr(
         *PAIR,
         "coalesce(new.stars, old.stars) AS stars",

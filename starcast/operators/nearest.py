@@ -3,7 +3,8 @@
 The points are divided into cells of about equal size, each with a bounding box. A query is first
 answered in its most promising cell. The k-th best cost there is a limit, and the query then visits
 only those other cells whose box could hold a point within the limit. A visit is an equi-join on the
-cell; cells with very many points or visitors are cut into tiles, so that no task grows with the data.
+cell; cells with very many points or visitors are cut into tiles, so that no task grows with the
+data.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from starcast.operators.lookup import lookup
 from starcast.settings import SEED
 
 CELL_POINTS = 2_048
-# This bounds the sample and the boxes, which are all that leaves the cluster. Beyond it, cells grow.
+# This bounds the sample and the boxes, which are all that leaves the cluster. Beyond it, cells
+# grow.
 MAX_CELLS = 32_768
 TILE_POINTS = 20_000
 TILE_QUERIES = 10_000
@@ -69,7 +71,7 @@ NEGATIVE_DOT_PRODUCT = Metric(
 
 
 def _best_cut(points: np.ndarray, min_size: float) -> tuple[int, float] | None:
-    """The axis and threshold that remove the most variance while leaving ``min_size`` on each side."""
+    """The best threshold on the widest axis that can leave ``min_size`` points on each side."""
     below = np.arange(1, len(points))
     above = below[::-1]
     for axis in np.argsort(-points.var(axis=0)):
@@ -83,7 +85,7 @@ def _best_cut(points: np.ndarray, min_size: float) -> tuple[int, float] | None:
 
 @dataclass(frozen=True)
 class _Splits:
-    """A k-d tree whose leaves are the cells. Node i's children are ``child[i]`` and the next one."""
+    """A k-d tree whose leaves are the cells. Node i's children are ``child[i]`` and the next."""
 
     axis: np.ndarray
     threshold: np.ndarray
@@ -104,7 +106,9 @@ class _Splits:
             waiting += [points[points[:, axis] <= threshold], points[points[:, axis] > threshold]]
         return cls(*map(np.array, zip(*nodes)))
 
-    def descend(self, n_rows: int, goes_high: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    def descend(
+        self, n_rows: int, goes_high: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> np.ndarray:
         """The cell that each row reaches when ``goes_high(rows, nodes)`` picks its way."""
         nodes = np.zeros(n_rows, np.int32)
         while (rows := np.flatnonzero(self.child[nodes] >= 0)).size:
@@ -113,7 +117,9 @@ class _Splits:
 
     def cells_of(self, points: np.ndarray) -> np.ndarray:
         """The cell that holds each point."""
-        return self.descend(len(points), lambda rows, at: points[rows, self.axis[at]] > self.threshold[at])
+        return self.descend(
+            len(points), lambda rows, at: points[rows, self.axis[at]] > self.threshold[at]
+        )
 
 
 @dataclass(frozen=True)
@@ -138,13 +144,15 @@ class _Boxes:
         return self.splits.descend(len(queries), goes_high)
 
     def other_cells(self, queries: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(rows, cells)`` for every cell but a query's first that may hold a cost in its limit."""
+        """``(rows, cells)`` for each further cell that may hold a cost within a query's limit."""
         rows, nodes, reached = np.arange(len(queries)), np.zeros(len(queries), int), []
         while rows.size:
             within = self._bound(queries[rows], nodes) <= limits[rows] + _SLACK
             rows, nodes, children = rows[within], nodes[within], self.splits.child[nodes[within]]
             reached.append(np.stack([rows, nodes])[:, children < 0])
-            rows, nodes = rows[children >= 0].repeat(2), (children[children >= 0, None] + [0, 1]).ravel()
+            rows, nodes = (
+                rows[children >= 0].repeat(2), (children[children >= 0, None] + [0, 1]).ravel()
+            )
         rows, cells = np.hstack(reached)
         unvisited = cells != self.first_cells(queries)[rows]
         return rows[unvisited], cells[unvisited].astype(np.int32)
@@ -152,7 +160,15 @@ class _Boxes:
 
 def _search_tile(visits: pa.Table, points: pa.Table, metric: Metric, k: int) -> pa.Table:
     """Each visitor's best ``k`` points within its limit; ties go to the lower id."""
-    found = [pa.table({"query_id": visits["query_id"][:0], "point_id": points["point_id"][:0], "cost": np.empty(0)})]
+    found = [
+        pa.table(
+            {
+                "query_id": visits["query_id"][:0],
+                "point_id": points["point_id"][:0],
+                "cost": np.empty(0),
+            }
+        )
+    ]
     if not points.num_rows:
         return found[0]
     points = points.sort_by("point_id")
@@ -170,18 +186,22 @@ def _search_tile(visits: pa.Table, points: pa.Table, metric: Metric, k: int) ->
         rows, columns = np.divmod(np.flatnonzero(within), len(vectors))
         exact = metric.bound(queries[rows], vectors[columns], vectors[columns])
         best = np.lexsort((exact, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        matches = [chunk["query_id"].take(rows[best]), points["point_id"].take(columns[best]), exact[best]]
+        matches = [
+            chunk["query_id"].take(rows[best]), points["point_id"].take(columns[best]), exact[best]
+        ]
         found.append(pa.table(matches, schema=found[0].schema))
     return pa.concat_tables(found)
 
 
 def with_vector_key(rows: DataFrame) -> DataFrame:
-    """Add ``vector_key``, a 128-bit digest that is far cheaper to sort and join on than the vector."""
-    return rows.selectExpr("*", "concat(hex(xxhash64(vector)), '-', hex(xxhash64(1, vector))) AS vector_key")
+    """Add ``vector_key``, a 128-bit digest that is cheaper to sort and join on than the vector."""
+    return rows.selectExpr(
+        "*", "concat(hex(xxhash64(vector)), '-', hex(xxhash64(1, vector))) AS vector_key"
+    )
 
 
 def _first_rows(rows: DataFrame, group: str, order: list[str], count: int) -> DataFrame:
-    """The first ``count`` rows of each group. Spark trims groups before the shuffle, hot ones too."""
+    """The first ``count`` rows of each group; tasks trim their share before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("list_rank", rank).where(f"list_rank <= {count}")
 
@@ -189,13 +209,17 @@ def _first_rows(rows: DataFrame, group: str, order: list[str], count: int) -> Da
 class _CellSearch:
     """One set of points, divided into cells and ready for visits."""
 
-    def __init__(self, points: DataFrame, n_points: int, k: int, metric: Metric, excluded: DataFrame | None):
+    def __init__(
+        self, points: DataFrame, n_points: int, k: int, metric: Metric, excluded: DataFrame | None
+    ):
         self.k = k
         # A first cell with fewer than k points would set no limit.
         cell_size = max(CELL_POINTS, 16 * k, n_points / MAX_CELLS)
         share = min(1.0, _SAMPLE_PER_CELL / cell_size)
         sample = points.sample(share, SEED).select("vector").toArrow()["vector"]
-        splits = _Splits.fit(to_matrix(sample) if len(sample) else np.empty((0, 0)), share * cell_size)
+        splits = _Splits.fit(
+            to_matrix(sample) if len(sample) else np.empty((0, 0)), share * cell_size
+        )
 
         @F.arrow_udf("INT")
         def cell_of(vectors: pa.Array) -> pa.Array:
@@ -228,8 +252,9 @@ class _CellSearch:
 
     @staticmethod
     def _tiles(like: DataFrame, sizes: dict[int, int], tile_size: int, name: str) -> DataFrame:
+        """Each cell's number of tiles, in a table that ``MAX_CELLS`` keeps small."""
         counts = ((cell, math.ceil(size / tile_size)) for cell, size in sizes.items())
-        return small_frame(like.sparkSession, counts, f"cell INT, {name} INT")
+        return F.broadcast(small_frame(like.sparkSession, counts, f"cell INT, {name} INT"))
 
     def _visit(self, queries: DataFrame, route: Callable) -> DataFrame:
         """Search for each query in the cells that ``route(vectors, limits)`` gives it."""
@@ -243,7 +268,9 @@ class _CellSearch:
                     lists = pa.ListArray.from_arrays([0, *ends], cells[np.argsort(rows)])
                     yield chunk.append_column("cells", lists)
 
-        routed = materialize(queries.mapInArrow(expand, f"{queries.schema.toDDL()}, cells ARRAY<INT>"))
+        routed = materialize(
+            queries.mapInArrow(expand, f"{queries.schema.toDDL()}, cells ARRAY<INT>")
+        )
         visits = routed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
         visitors = dict(visits.groupBy("cell").count().collect())
         query_tiles = self._tiles(visits, visitors, TILE_QUERIES, "query_tiles")
@@ -265,8 +292,12 @@ class _CellSearch:
         """For each query, distinct points with their costs, among them its true best ``k``."""
         boxes, k = self.boxes, self.k
         unlimited = queries.withColumn("limit", F.lit(math.inf))
-        first = materialize(self._visit(unlimited, lambda v, _: (np.arange(len(v)), boxes.first_cells(v))))
-        limits = first.groupBy("query_id").agg(F.expr(f"IF(count(*) >= {k}, max(cost), NULL) AS limit"))
+        first = materialize(
+            self._visit(unlimited, lambda v, _: (np.arange(len(v)), boxes.first_cells(v)))
+        )
+        limits = first.groupBy("query_id").agg(
+            F.expr(f"IF(count(*) >= {k}, max(cost), NULL) AS limit")
+        )
         limited = queries.join(limits, "query_id", "left").fillna(math.inf, "limit")
         return first.union(self._visit(limited, boxes.other_cells))
 
@@ -284,15 +315,25 @@ def nearest(
     rare query that excludes more of them than were spared is answered from all points instead.
     """
     spare = 0 if excluded is None else SPARE_COPIES
-    shortlist = materialize(_first_rows(with_vector_key(points), "vector_key", ["point_id"], k + spare))
+    shortlist = materialize(
+        _first_rows(with_vector_key(points), "vector_key", ["point_id"], k + spare)
+    )
     n_points, most_copies = shortlist.agg(F.count("*"), F.max("list_rank")).first()
     found = small_frame(points.sparkSession, [], _FOUND)
     if excluded is not None and most_copies == k + spare:
-        uses = lookup(excluded, (shortlist, "point_id"), how="inner").groupBy("query_id", "vector_key").count()
-        demanding = materialize(queries.join(uses.where(f"count > {spare}"), "query_id", "left_semi"))
+        uses = (
+            lookup(excluded, (shortlist, "point_id"), how="inner")
+            .groupBy("query_id", "vector_key")
+            .count()
+        )
+        demanding = materialize(
+            queries.join(uses.where(f"count > {spare}"), "query_id", "left_semi")
+        )
         if not demanding.isEmpty():
             found = _CellSearch(points, points.count(), k, metric, excluded).candidates(demanding)
             queries = queries.join(demanding, "query_id", "left_anti")
     if n_points:
-        found = found.union(_CellSearch(shortlist, n_points, k, metric, excluded).candidates(queries))
+        found = found.union(
+            _CellSearch(shortlist, n_points, k, metric, excluded).candidates(queries)
+        )
     return _first_rows(found, "query_id", ["cost", "point_id"], k)

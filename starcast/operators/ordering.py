@@ -11,12 +11,14 @@ from starcast.cluster import materialize, small_frame
 from starcast.settings import SEED
 
 
-def number_runs(rows: DataFrame, run_keys: Sequence[str], name: str, run_order: Callable | None = None) -> DataFrame:
+def number_runs(
+    rows: DataFrame, run_keys: Sequence[str], name: str, run_order: Callable | None = None
+) -> DataFrame:
     """Number rows from 1 in column ``name``, given that they already lie in ordered runs.
 
     A run is a stretch of one partition, such as a file split, and ``run_keys`` identify it. Runs
-    follow each other by these keys, or by the sort key ``run_order``. Rows stay where they are: only
-    one count per run is collected.
+    follow each other by these keys, or by the sort key ``run_order``. Rows stay where they are:
+    only one count per run is collected.
     """
     rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
     runs = rows.groupBy(*run_keys).agg(F.min("_serial"), F.count("*")).collect()
@@ -34,7 +36,9 @@ def number_runs(rows: DataFrame, run_keys: Sequence[str], name: str, run_order:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number rows from 1 by ``order``, which must not have ties, using a distributed sort."""
-    return number_runs(rows.orderBy(*order).withColumn("_run", F.spark_partition_id()), ["_run"], name)
+    return number_runs(
+        rows.orderBy(*order).withColumn("_run", F.spark_partition_id()), ["_run"], name
+    )
 
 
 def latest_rows(rows: DataFrame, *keys: str, order: str = "line_no") -> DataFrame:
@@ -73,3 +77,8 @@ def consecutive_folds(rows: DataFrame, folds: int) -> DataFrame:
     ends = [(fold + 1) * size + min(fold + 1, larger) for fold in range(folds)]
     fold = sum((F.col("_place") > end).cast("int") for end in ends)
     return numbered.withColumn("fold", fold).drop("_place")
+
+
+def cyclic_folds(rows: DataFrame, folds: int) -> DataFrame:
+    """Deal line numbers to the folds in turn, which needs no sort but may leave folds unequal."""
+    return rows.withColumn("fold", (F.col("line_no") % folds).cast("int"))

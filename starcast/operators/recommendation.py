@@ -10,7 +10,12 @@ from starcast.functions.literals import double_sql
 from starcast.functions.scores import clamp_rating
 from starcast.operators.factor_model import FactorModel
 from starcast.operators.lookup import lookup
-from starcast.operators.nearest import NEGATIVE_DOT_PRODUCT, SQUARED_DISTANCE, nearest, with_vector_key
+from starcast.operators.nearest import (
+    NEGATIVE_DOT_PRODUCT,
+    SQUARED_DISTANCE,
+    nearest,
+    with_vector_key,
+)
 
 
 def top_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -27,7 +32,9 @@ def top_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataF
     businesses = model.side("business").selectExpr(
         "business_id AS point_id", "concat(array(1D, bias), factors) AS vector"
     )
-    rated = materialize(ratings.selectExpr("user_id AS query_id", "business_id AS point_id").distinct())
+    rated = materialize(
+        ratings.selectExpr("user_id AS query_id", "business_id AS point_id").distinct()
+    )
     best = nearest(users, businesses, k, NEGATIVE_DOT_PRODUCT, excluded=rated)
     return (
         best.join(rated.groupBy("query_id").count(), "query_id", "left")

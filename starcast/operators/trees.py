@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.cluster import shared_folder, task_count
+from starcast.cluster import checkpoint, map_concurrently, task_count
 from starcast.settings import TreeSettings
 
-# Spark's trees take no NaN. A value below all others lets a split set the missing ones apart, and
-# unlike a mean it doesn't move when profiles are refreshed.
-MISSING_VALUE = -1e38
+# Spark's trees take only finite values. One below all others lets a split set the missing ones
+# apart, and unlike a mean it doesn't move when profiles are refreshed.
+MISSING_VALUE = -1e300
 
 # After the first tree, Spark fits each tree to this multiple of the residuals.
 RESIDUAL_SCALE = 2.0
@@ -24,11 +24,12 @@ RESIDUAL_SCALE = 2.0
 # Each task sends a full set of histograms per tree level, which small tasks don't repay.
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 500_000
+MAX_CONCURRENT_FITS = 16
 
 
 def _tree_inputs() -> Column:
     """The ``features`` array as the trees read it."""
-    return F.expr(f"transform(features, value -> nanvl(double(value), {MISSING_VALUE}D))")
+    return F.expr(f"transform(features, x -> IF(abs(x) < float('inf'), x, {MISSING_VALUE}D))")
 
 
 def _labelled_vectors(design: DataFrame, *keep: str) -> DataFrame:
@@ -39,28 +40,40 @@ def _labelled_vectors(design: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-class TreeTrainer:
-    """A design matrix of ``n_rows`` rows, laid out once for ``n_fits`` fits that may run together.
+def _task_count(spark: SparkSession, n_rows: int, n_fits: int) -> int:
+    cores = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
+    return task_count(n_rows, MIN_TASK_ROWS, MAX_TASK_ROWS, cores)
+
+
+def run_fits(spark: SparkSession, fit: Callable, items: Sequence, n_rows: int) -> list:
+    """Call ``fit`` on each item, as many at a time as it takes to keep the cores busy.
 
-    Boosting is a long chain of short jobs, so a single fit rarely fills a cluster. ``concurrency``
-    tells how many to run at a time; it falls as the data grows, since each fit caches its own rows.
+    Boosting is a long chain of short jobs, so one fit of ``n_rows`` rows may not fill the cluster.
+    Large fits do, and run one by one, since each caches its own copy of the rows.
     """
+    tasks = _task_count(spark, n_rows, len(items))
+    at_a_time = math.ceil(2 * spark.sparkContext.defaultParallelism / tasks)
+    return map_concurrently(spark, fit, items, min(at_a_time, MAX_CONCURRENT_FITS))
+
+
+class TreeTrainer:
+    """A design matrix of ``n_rows`` rows, laid out once for ``n_fits`` fits."""
 
     def __init__(self, design: DataFrame, n_rows: int, n_fits: int = 1):
-        spark = design.sparkSession
-        shared_folder(spark)
-        cores = spark.sparkContext.defaultParallelism
-        tasks = task_count(n_rows, MIN_TASK_ROWS, MAX_TASK_ROWS, math.ceil(cores / n_fits))
-        self.concurrency = max(1, min(n_fits, cores + 2, math.ceil(2 * cores / tasks)))
+        tasks = _task_count(design.sparkSession, n_rows, n_fits)
         # Split candidates come from a sample per partition, so repeatable fits need a fixed layout.
         fold = ["fold"] if "fold" in design.columns else []
         rows = design.select("line_no", "features", "stars", *fold)
         laid_out = rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
-        self._rows = _labelled_vectors(laid_out, *fold).checkpoint()
+        self._rows = checkpoint(_labelled_vectors(laid_out, *fold))
 
     def fit(self, settings: TreeSettings, held_out_fold: int | None = None) -> GBTRegressionModel:
         """Fit on all rows, or on those outside one fold."""
-        rows = self._rows if held_out_fold is None else self._rows.where(F.col("fold") != held_out_fold)
+        rows = (
+            self._rows
+            if held_out_fold is None
+            else self._rows.where(F.col("fold") != held_out_fold)
+        )
         return GBTRegressor(
             featuresCol="vector",
             predictionCol="_estimate",
@@ -107,4 +120,6 @@ def predict_trees(design: DataFrame, model: GBTRegressionModel) -> DataFrame:
 
 def staged_rmse(design: DataFrame, model: GBTRegressionModel) -> list[float]:
     """The error on a non-empty labelled design matrix after each tree, in one pass."""
-    return [math.sqrt(mse) for mse in model.evaluateEachIteration(_labelled_vectors(design), "squared")]
+    return [
+        math.sqrt(mse) for mse in model.evaluateEachIteration(_labelled_vectors(design), "squared")
+    ]

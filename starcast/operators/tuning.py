@@ -13,12 +13,12 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.cluster import map_concurrently, small_frame
+from starcast.cluster import small_frame
 from starcast.functions.scores import rmse
 from starcast.operators.factor_fit import FitRequest, fit_factor_models, fit_factors
 from starcast.operators.factor_model import predict_factors
 from starcast.operators.ordering import assign_folds
-from starcast.operators.trees import TreeTrainer, predict_trees, staged_rmse
+from starcast.operators.trees import TreeTrainer, predict_trees, run_fits, staged_rmse
 from starcast.settings import SEED, FactorSettings, TreeSettings
 
 TUNING_FOLDS = 5
@@ -64,9 +64,12 @@ def _search_report(
         for candidate, errors in fold_errors.items()
     ]
     settings = ", ".join(
-        f"{name} {'INT' if isinstance(values[0], int) else 'DOUBLE'}" for name, values in full_grid.items()
+        f"{name} {'INT' if isinstance(values[0], int) else 'DOUBLE'}"
+        for name, values in full_grid.items()
+    )
+    results = (
+        f"fold_{metric} ARRAY<DOUBLE>, mean_{metric} DOUBLE, is_best BOOLEAN, holdout_rmse DOUBLE"
     )
-    results = f"fold_{metric} ARRAY<DOUBLE>, mean_{metric} DOUBLE, is_best BOOLEAN, holdout_rmse DOUBLE"
     return small_frame(spark, rows, f"{settings}, n BIGINT, {results}")
 
 
@@ -83,7 +86,9 @@ def tune_trees(
     candidates = expand_grid(base, grid)
     most_trees = max(candidate.trees for candidate in candidates)
     fold_sizes = dict(sorted(design.groupBy("fold").count().collect()))
-    fits = list(product(dict.fromkeys(replace(c, trees=most_trees) for c in candidates), fold_sizes))
+    fits = list(
+        product(dict.fromkeys(replace(c, trees=most_trees) for c in candidates), fold_sizes)
+    )
     n_rows = sum(fold_sizes.values())
     trainer = TreeTrainer(design, n_rows, len(fits))
 
@@ -91,7 +96,7 @@ def tune_trees(
         settings, fold = fit
         return trainer.staged_fold_mse(trainer.fit(settings, fold), fold)
 
-    staged = dict(zip(fits, map_concurrently(design.sparkSession, validate, fits, trainer.concurrency)))
+    staged = dict(zip(fits, run_fits(design.sparkSession, validate, fits, n_rows)))
     fold_errors = {
         c: [staged[replace(c, trees=most_trees), fold][c.trees - 1] for fold in fold_sizes]
         for c in candidates
@@ -134,18 +139,19 @@ def tune_factors(
         ]
         for c in candidates
     }
-    any_fit = fits[requests[0]]
     return _search_report(
         ratings.sparkSession,
         fold_errors,
         FACTOR_GRID,
         "rmse",
-        any_fit.n_train + any_fit.n_held_out,
+        histories[0].n_ratings,
         lambda best: predict_factors(holdout, fit_factors(ratings, best)),
     )
 
 
-def tree_learning_curve(design: DataFrame, holdout_design: DataFrame, settings: TreeSettings) -> DataFrame:
+def tree_learning_curve(
+    design: DataFrame, holdout_design: DataFrame, settings: TreeSettings
+) -> DataFrame:
     """Training and holdout error of one model, cut off after each of its trees."""
     n_train, n_holdout = design.count(), holdout_design.count()
     model = TreeTrainer(design, n_train).fit(settings)

@@ -23,16 +23,21 @@ _ENTRY = "concat_ws(':', block, value) AS entry"
 
 
 def occurrences(profiles: DataFrame, *keep: str, once_per_row: bool = False) -> DataFrame:
-    """A row ``(block, value)`` for each profile's state, city and tokens, with its columns ``keep``."""
+    """A row ``(block, value)`` for each profile's state, city and tokens, after ``keep``."""
     tokens = category_tokens(F.col("categories"))
-    values = F.concat(F.array("state", "city"), F.array_distinct(tokens) if once_per_row else tokens)
+    values = F.concat(
+        F.array("state", "city"), F.array_distinct(tokens) if once_per_row else tokens
+    )
     return profiles.select(*keep, F.posexplode(values)).selectExpr(
-        *keep, "CASE pos WHEN 0 THEN 'state' WHEN 1 THEN 'city' ELSE 'category' END AS block", "col AS value"
+        *keep,
+        "CASE pos WHEN 0 THEN 'state' WHEN 1 THEN 'city' ELSE 'category' END AS block",
+        "col AS value",
     )
 
 
 def _per_block(values: dict[str, int]) -> str:
-    return f"CASE block {' '.join(f'WHEN {name!r} THEN {value}' for name, value in values.items())} END"
+    cases = " ".join(f"WHEN '{block}' THEN {value}" for block, value in values.items())
+    return f"CASE block {cases} END"
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,7 @@ class Vocabulary:
     widths: dict[str, int]
 
     def match(self, profiles: DataFrame, *keep: str) -> DataFrame:
-        """A row per distinct value of each profile, with its entry; ``idx`` is null if it has none."""
+        """Each profile's distinct values with their entries; ``idx`` is null without one."""
         values = occurrences(profiles, *keep, once_per_row=True).selectExpr(*keep, "block", _ENTRY)
         known = self.entries.selectExpr(_ENTRY, "* EXCEPT (block, value, n)")
         return lookup(values, (known, "entry"))
@@ -54,7 +59,10 @@ class Vocabulary:
         An array lists the positions of the indicators that are 1, ascending and once each.
         """
         counted = profiles.withColumn("n_tokens", F.size(category_tokens(F.col("categories"))))
-        ones = (f"sort_array(collect_list(IF(block = '{name}', idx, NULL))) AS {name}" for name in BLOCKS)
+        ones = (
+            f"sort_array(collect_list(IF(block = '{name}', idx, NULL))) AS {name}"
+            for name in BLOCKS
+        )
         return self.match(counted, key, "n_tokens").groupBy(key, "n_tokens").agg(*map(F.expr, ones))
 
 
@@ -83,19 +91,32 @@ def fit_vocabulary(
 def threshold_coverage(profiles: DataFrame, min_counts: Sequence[int]) -> DataFrame:
     """For cities and tokens, how many values each threshold keeps and how many rows they cover.
 
-    A row is covered exactly when its most frequent value is kept, so one join serves all thresholds.
+    A row is covered exactly when its most frequent value is kept, so one join serves all
+    thresholds.
     """
-    values = occurrences(profiles, "line_no").where("block != 'state'").selectExpr("line_no", "block", _ENTRY)
+    values = (
+        occurrences(profiles, "line_no")
+        .where("block != 'state'")
+        .selectExpr("line_no", "block", _ENTRY)
+    )
     counts = values.groupBy("block", "entry").agg(F.expr("count(*) AS n"))
-    rows = lookup(values, (counts.drop("block"), "entry")).groupBy("block", "line_no").agg(F.expr("max(n) AS n"))
-    items = counts.selectExpr("block", "n", "false AS is_row").union(rows.selectExpr("block", "n", "true"))
+    rows = (
+        lookup(values, (counts.drop("block"), "entry"))
+        .groupBy("block", "line_no")
+        .agg(F.expr("max(n) AS n"))
+    )
+    items = counts.selectExpr("block", "n", "false AS is_row").union(
+        rows.selectExpr("block", "n", "true")
+    )
     by_count = items.groupBy("block", "n").agg(
         F.expr("count_if(NOT is_row) AS n_values"), F.expr("count_if(is_row) AS n_rows")
     )
 
     def summary(block: str, min_count: int) -> str:
         def total(value: str) -> str:
-            return f"coalesce(sum({value}) FILTER (WHERE block = '{block}' AND n >= {min_count}), 0)"
+            return (
+                f"coalesce(sum({value}) FILTER (WHERE block = '{block}' AND n >= {min_count}), 0)"
+            )
 
         return f"""struct(
             '{block}' AS block,
@@ -103,7 +124,9 @@ def threshold_coverage(profiles: DataFrame, min_counts: Sequence[int]) -> DataFr
             {total("n_values")} AS n_values,
             {total("n_values * n")} AS n_occurrences,
             {total("n_rows")} AS n_rows_covered,
-            coalesce({total("n_rows")} / sum(n_rows) FILTER (WHERE block = 'city'), 0) AS coverage)"""
+            coalesce({total("n_rows")} / sum(IF(block = 'city', n_rows, 0)), 0) AS coverage)"""
 
-    summaries = ", ".join(summary(block, least) for block in ("city", "category") for least in min_counts)
+    summaries = ", ".join(
+        summary(block, least) for block in ("city", "category") for least in min_counts
+    )
     return by_count.selectExpr(f"array({summaries}) AS summaries").select(F.inline("summaries"))

@@ -21,10 +21,14 @@ from starcast.sources.predictions import write_predictions
 from starcast.sources.tables import StoredTable
 
 
-def load_for_scoring(data: DataFolder, model_dir: str, as_of: date | None = None) -> tuple[Ensemble, FeatureTable]:
+def load_for_scoring(
+    data: DataFolder, model_dir: str, as_of: date | None = None
+) -> tuple[Ensemble, FeatureTable]:
     """The current ensemble, and user features worked out anew from the data folder's profiles."""
     ensemble, users = run_concurrently(
-        data.spark, ModelFolder(data.spark, model_dir).current().load, lambda: user_table(data.users(), as_of)
+        data.spark,
+        ModelFolder(data.spark, model_dir).current().load,
+        lambda: user_table(data.users(), as_of),
     )
     return ensemble, users
 
@@ -48,7 +52,9 @@ def score(
     return kept
 
 
-def validate(data: DataFolder, labelled_path: str, model_dir: str, as_of: date | None = None) -> DataFrame:
+def validate(
+    data: DataFolder, labelled_path: str, model_dir: str, as_of: date | None = None
+) -> DataFrame:
     """The whole validation job: the error and its distribution on a file of labelled pairs."""
     ensemble, users = load_for_scoring(data, model_dir, as_of)
     labelled = read_labelled_pairs(data.spark, labelled_path).where("stars IS NOT NULL")
@@ -56,7 +62,11 @@ def validate(data: DataFolder, labelled_path: str, model_dir: str, as_of: date |
 
 
 def rescore_with_delivery(
-    ensemble: Ensemble, pairs: DataFrame, profiles: DataFrame, delivered: DataFrame, as_of: date | None = None
+    ensemble: Ensemble,
+    pairs: DataFrame,
+    profiles: DataFrame,
+    delivered: DataFrame,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Show what delivered user profiles change, with the models and business features as saved.
 
@@ -79,7 +89,9 @@ def rescore_with_delivery(
         }
     )
     for name, users in (("prediction_before", before), ("prediction_after", after)):
-        rows = rows.join(ensemble.score(pairs, users).selectExpr("line_no", f"prediction AS {name}"), "line_no")
+        rows = rows.join(
+            ensemble.score(pairs, users).selectExpr("line_no", f"prediction AS {name}"), "line_no"
+        )
     return rows
 
 

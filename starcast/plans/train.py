@@ -16,7 +16,7 @@ from starcast.operators.evaluation import blend_sweep, fold_metrics
 from starcast.operators.factor_fit import FitRequest, fit_factor_models
 from starcast.operators.features import FeatureTable, design_matrix, user_table
 from starcast.operators.ordering import assign_folds, fingerprint
-from starcast.operators.trees import TreeTrainer
+from starcast.operators.trees import TreeTrainer, run_fits
 from starcast.settings import EnsembleSettings
 from starcast.sources.feature_store import FeatureStore
 from starcast.sources.inputs import DataFolder, TrainingData
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """What a call left behind. ``fitted`` holds the members that it fitted, as they were unsaved."""
+    """What a call left behind. ``fitted`` holds the members that it fitted, as before saving."""
 
     version: ModelVersion
     folded_ratings: DataFrame
@@ -61,7 +61,7 @@ def _fit_members(
             log.info("saved member %d of %s", number, version.path)
             return member
 
-        return dict(zip(numbers, map_concurrently(spark, fit_member, numbers, trainer.concurrency)))
+        return dict(zip(numbers, run_fits(spark, fit_member, numbers, n_ratings)))
 
 
 def fit_ensemble(
@@ -104,7 +104,7 @@ def fit_ensemble(
 
 
 def write_reports(run: TrainingRun) -> None:
-    """Score the ratings once with the reloaded members; save ``fold_metrics`` and ``blend_sweep``."""
+    """Score the ratings with the reloaded members; save ``fold_metrics`` and ``blend_sweep``."""
     version = run.version
     scored = version.load().score(run.folded_ratings, run.users)
     columns = ["fold", "stars", "tree_estimates", "factor_estimates", "tree_mean", "factor_mean"]
@@ -120,7 +120,7 @@ def train(
     as_of: date | None = None,
     resume: bool = True,
 ) -> TrainingRun:
-    """The whole training job: read the data folder, fit and save the ensemble, report its errors."""
+    """The whole training job: read the data folder, fit and save the ensemble, report errors."""
     run = fit_ensemble(data.training_data(), model_dir, settings, as_of, resume)
     write_reports(run)
     return run
@@ -129,7 +129,8 @@ def train(
 def member_summary(run: TrainingRun) -> DataFrame:
     """Per member, whether ``run`` found it finished, and its errors on the fold that it omitted."""
     validation = run.version.report("fold_metrics").read().where("split = 'validation'")
-    return validation.groupBy("member", (~F.col("member").isin(list(run.fitted))).alias("reused")).agg(
+    reused = ~F.col("member").isin(list(run.fitted))
+    return validation.groupBy("member", reused.alias("reused")).agg(
         F.max("n").alias("n_validation"),
         F.expr("max(rmse) FILTER (WHERE family = 'tree') AS tree_rmse"),
         F.expr("max(rmse) FILTER (WHERE family = 'factor') AS factor_rmse"),

@@ -27,15 +27,21 @@ def _delivery_folder(table: StoredTable) -> str:
     return f"{table.versions.path}/last_delivery"
 
 
-def upsert_users(table: StoredTable, source: str, json_keys: Mapping[str, str] | None = None) -> None:
+def upsert_users(
+    table: StoredTable, source: str, json_keys: Mapping[str, str] | None = None
+) -> None:
     """Merge delivered JSON Lines into a table that started from ``merging.current_users``."""
     delivery = ingest_users(table.spark, source, _delivery_folder(table), json_keys).accepted.read()
     table.replace(merging.merge_users(table.read(), delivery))
 
 
-def upsert_businesses(table: StoredTable, source: str, json_keys: Mapping[str, str] | None = None) -> None:
+def upsert_businesses(
+    table: StoredTable, source: str, json_keys: Mapping[str, str] | None = None
+) -> None:
     """Merge delivered JSON Lines into a feature store's table, or one of ``current_businesses``."""
-    delivery = ingest_businesses(table.spark, source, _delivery_folder(table), json_keys).accepted.read()
+    delivery = ingest_businesses(
+        table.spark, source, _delivery_folder(table), json_keys
+    ).accepted.read()
     table.replace(merging.merge_businesses(table.read(), delivery))
 
 
@@ -56,11 +62,19 @@ def refresh_embeddings(store: FeatureStore) -> None:
     """Embed the businesses that an upsert flagged, with the saved projection and no refitting."""
     rows = store.businesses.read()
     flagged = rows.where("needs_embedding").drop("embedding", "needs_embedding")
-    embedded = store.projection().embed(flagged).selectExpr("business_id", "embedding", "false AS needs_embedding")
-    store.businesses.replace(rows.where("NOT needs_embedding").unionByName(flagged.join(embedded, "business_id")))
-
-
-def add_new_users(model_path: str, ratings: DataFrame, penalty: float = FactorSettings.penalty) -> DataFrame:
+    embedded = (
+        store.projection()
+        .embed(flagged)
+        .selectExpr("business_id", "embedding", "false AS needs_embedding")
+    )
+    store.businesses.replace(
+        rows.where("NOT needs_embedding").unionByName(flagged.join(embedded, "business_id"))
+    )
+
+
+def add_new_users(
+    model_path: str, ratings: DataFrame, penalty: float = FactorSettings.penalty
+) -> DataFrame:
     """Add the users of ``ratings`` that a saved factor model lacks, and return what was added."""
     model = load_factor_model(ratings.sparkSession, model_path)
     added = materialize(fold_in_users(model, ratings, penalty))

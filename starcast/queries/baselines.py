@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators import baselines, evaluation
+from starcast.operators.ordering import cyclic_folds
+from starcast.settings import EnsembleSettings
 from starcast.sources.inputs import DataFolder
 
 # What a published average is taken to be where there is no profile.
 NEUTRAL_STARS = 3.5
+FOLDS = EnsembleSettings.members
 
 
 def rating_matrix_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -18,27 +21,31 @@ def rating_matrix_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def baseline_holdout_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The holdout errors of predicting the overall, the user's or the business's mean, or their mix."""
+    """The holdout errors of the overall, the user's and the business's mean, and of their mix."""
     data = DataFolder(spark, sf_dir)
     scored = baselines.MeanModel.fit(data.ratings()).predict(data.labelled_holdout())
     names = ("global_mean", "user_mean", "business_mean", "additive")
     return evaluation.model_errors(scored, {name: F.col(name) for name in names})
 
 
-def baseline_fold_metrics(spark: SparkSession, sf_dir: str, folds: int = 10) -> DataFrame:
-    """Training and validation errors of mean predictors, with the ratings dealt to folds in turn."""
+def baseline_fold_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Training and validation errors of mean predictors, with ratings dealt to folds in turn."""
     ratings = DataFolder(spark, sf_dir).ratings()
-    return baselines.mean_fold_metrics(ratings.selectExpr("*", f"int(line_no % {folds}) AS fold"), folds)
+    return baselines.mean_fold_metrics(cyclic_folds(ratings, FOLDS), FOLDS)
 
 
 def _published_stars(spark: SparkSession, sf_dir: str, default: float | None) -> DataFrame:
     data = DataFolder(spark, sf_dir)
-    return baselines.with_published_stars(data.labelled_holdout(), data.users(), data.businesses(), default)
+    return baselines.with_published_stars(
+        data.labelled_holdout(), data.users(), data.businesses(), default
+    )
 
 
 def baseline_blend_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The holdout error of blends of the user's and the business's published averages."""
-    return evaluation.blend_sweep(_published_stars(spark, sf_dir, None), "user_stars", "business_stars")
+    return evaluation.blend_sweep(
+        _published_stars(spark, sf_dir, None), "user_stars", "business_stars"
+    )
 
 
 def error_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ errors AS (
 ),
 cells AS (
     SELECT *, unnest(['train', 'validation']) AS split
-    FROM (SELECT range::INT AS member, unnest(['user_mean', 'business_mean']) AS family FROM range(10))
+    FROM (SELECT range::INT AS member, unnest(['user_mean', 'business_mean']) AS family
+          FROM range(10))
 )
 SELECT member, family, split, count(stars) AS n, sqrt(avg(error * error)) AS rmse
 FROM cells LEFT JOIN errors USING (member, family, split)
@@ -65,7 +66,8 @@ SELECT *, rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse, step) = 1 AS is
 PUBLISHED_ERROR_HISTOGRAM = f"""
 SELECT bucket,
        count(*) FILTER (least(4, floor(abs(error))) = bucket AND error IS NOT NULL) AS n_absolute,
-       count(*) FILTER (least(4, greatest(0, floor(error))) = bucket AND error IS NOT NULL) AS n_signed
+       count(*) FILTER (least(4, greatest(0, floor(error))) = bucket AND error IS NOT NULL)
+           AS n_signed
 FROM (
     SELECT stars - coalesce(business_stars, 3.5) AS error, unnest(range(5))::INT AS bucket
     FROM holdout_ratings LEFT JOIN ({BUSINESS_FEATURES}) USING (business_id)

@@ -38,7 +38,9 @@ def upsert_business_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_business_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature store after the delivery, with its new and changed businesses embedded too."""
     data = Workspace(spark, sf_dir)
-    store = FeatureStore.build(data.businesses(), scratch_folder(spark, "features"), SETTINGS.embedding)
+    store = FeatureStore.build(
+        data.businesses(), scratch_folder(spark, "features"), SETTINGS.embedding
+    )
     upsert.upsert_businesses(store.businesses, data.locate("business_lines"))
     upsert.refresh_embeddings(store)
     return store.businesses.read().drop(*EMBEDDED_TEXT)

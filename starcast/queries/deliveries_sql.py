@@ -12,11 +12,13 @@ from starcast.queries.shared_sql import (
 MERGED_USERS = f"""
 WITH stored AS (SELECT * EXCLUDE (line_no) FROM ({CURRENT_USERS})),
 delivered AS (SELECT * EXCLUDE (line_no) FROM ({DELIVERED_USERS}))
-SELECT user_id, 'kept' AS action, * EXCLUDE (user_id) FROM stored ANTI JOIN delivered USING (user_id)
+SELECT user_id, 'kept' AS action, * EXCLUDE (user_id)
+FROM stored ANTI JOIN delivered USING (user_id)
 UNION ALL
 SELECT user_id, 'unchanged', * EXCLUDE (user_id) FROM (FROM delivered INTERSECT FROM stored)
 UNION ALL
-SELECT user_id, IF(user_id IN (SELECT user_id FROM stored), 'updated', 'inserted'), * EXCLUDE (user_id)
+SELECT user_id, IF(user_id IN (SELECT user_id FROM stored), 'updated', 'inserted'),
+       * EXCLUDE (user_id)
 FROM (FROM delivered EXCEPT FROM stored)
 """
 
@@ -41,7 +43,8 @@ WITH pairs AS (
            arg_max(stars, line_no) FILTER (NOT is_new) AS previous_stars,
            count(*) AS n_versions,
            bool_or(is_new) AS was_delivered
-    FROM (SELECT *, false AS is_new FROM ratings UNION ALL SELECT *, true FROM ({DELIVERED_RATINGS}))
+    FROM (SELECT *, false AS is_new FROM ratings
+          UNION ALL SELECT *, true FROM ({DELIVERED_RATINGS}))
     GROUP BY user_id, business_id
 )
 SELECT * EXCLUDE (was_delivered),

@@ -16,7 +16,11 @@ def input_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, empty text, distinct values and ranges of every column of the training inputs."""
     data = DataFolder(spark, sf_dir)
     return audit.column_profile(
-        {"ratings": data.ratings(), "user_profiles": data.users(), "business_profiles": data.businesses()}
+        {
+            "ratings": data.ratings(),
+            "user_profiles": data.users(),
+            "business_profiles": data.businesses(),
+        }
     )
 
 
@@ -31,9 +35,11 @@ def repeated_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cold_start_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many validation pairs will hit each fallback, and how many leak from the training file."""
+    """How many validation pairs will hit each fallback, and how many leak from training."""
     data = DataFolder(spark, sf_dir)
-    return audit.cold_start_coverage(data.holdout(), data.ratings(), data.users(), data.businesses())
+    return audit.cold_start_coverage(
+        data.holdout(), data.ratings(), data.users(), data.businesses()
+    )
 
 
 def profile_rating_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,13 +50,18 @@ def profile_rating_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _rated_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = DataFolder(spark, sf_dir)
-    features = {"user_id": user_features(data.users(), AS_OF), "business_id": business_features(data.businesses())}
+    features = {
+        "user_id": user_features(data.users(), AS_OF),
+        "business_id": business_features(data.businesses()),
+    }
     return exploration.rated_feature_values(data.ratings(), features)
 
 
 def feature_label_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How strongly each numeric feature goes with the stars given, with no means filled in."""
-    return exploration.label_correlations(materialize(_rated_values(spark, sf_dir)), NUMERIC_FEATURES)
+    return exploration.label_correlations(
+        materialize(_rated_values(spark, sf_dir)), NUMERIC_FEATURES
+    )
 
 
 def approx_feature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,9 +100,13 @@ def rating_graph_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def friend_rating_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each holdout pair, how the user's friends rated that business in the training file."""
     data = DataFolder(spark, sf_dir)
-    return graph.friend_ratings(data.holdout().select("line_no", *PAIR), data.ratings(), data.users())
+    return graph.friend_ratings(
+        data.holdout().select("line_no", *PAIR), data.ratings(), data.users()
+    )
 
 
 def similar_businesses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each business's five nearest neighbours by its embedding, whether it was rated or not."""
-    return recommendation.similar_businesses(Workspace(spark, sf_dir).saved_store().businesses.read())
+    return recommendation.similar_businesses(
+        Workspace(spark, sf_dir).saved_store().businesses.read()
+    )

@@ -70,7 +70,8 @@ PROFILE_RATING_GAP = " UNION ALL ".join(
     FROM ({profiles})
     LEFT JOIN (SELECT {key}, count(stars) AS n, avg(stars) AS mean FROM ratings GROUP BY 1) t
         USING ({key})
-    LEFT JOIN (SELECT {key}, count(stars) AS n, avg(stars) AS mean FROM holdout_ratings GROUP BY 1) h
+    LEFT JOIN (SELECT {key}, count(stars) AS n, avg(stars) AS mean
+               FROM holdout_ratings GROUP BY 1) h
         USING ({key})
     WHERE t.n > 0 OR h.n > 0
     """
@@ -135,6 +136,7 @@ opinions AS (
 )
 SELECT line_no, user_id, business_id, count(friend) AS n_friends, count(opinion) AS n_friends_rated,
        avg(opinion) AS friend_mean_stars
-FROM holdout_ratings LEFT JOIN friendships USING (user_id) LEFT JOIN opinions USING (friend, business_id)
+FROM holdout_ratings
+LEFT JOIN friendships USING (user_id) LEFT JOIN opinions USING (friend, business_id)
 GROUP BY ALL
 """

@@ -40,7 +40,9 @@ def enrich_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The holdout pairs with both sides' numeric features, or their means for unknown ids."""
     data = Workspace(spark, sf_dir)
     businesses = features.FeatureTable.of("business", features.business_features(data.businesses()))
-    return features.enrich_pairs(data.holdout().drop("stars"), features.user_table(data.users(), AS_OF), businesses)
+    return features.enrich_pairs(
+        data.holdout().drop("stars"), features.user_table(data.users(), AS_OF), businesses
+    )
 
 
 def business_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,7 +58,10 @@ def vocabulary_threshold_coverage(spark: SparkSession, sf_dir: str) -> DataFrame
 def _current_indicators(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, dict[str, int]]:
     profiles = Workspace(spark, sf_dir).businesses()
     vocabulary = fit_vocabulary(profiles, SETTINGS.embedding)
-    return vocabulary.encode(ordering.latest_rows(profiles, "business_id"), "business_id"), vocabulary.widths
+    return (
+        vocabulary.encode(ordering.latest_rows(profiles, "business_id"), "business_id"),
+        vocabulary.widths,
+    )
 
 
 def location_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,7 +79,9 @@ def location_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
 def category_multi_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The positions of the ones in each business's category indicators."""
     indicators, widths = _current_indicators(spark, sf_dir)
-    return indicators.selectExpr("business_id", f"{widths['category']} AS width", "n_tokens", "category AS ones")
+    return indicators.selectExpr(
+        "business_id", f"{widths['category']} AS width", "n_tokens", "category AS ones"
+    )
 
 
 def indicator_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,14 +89,19 @@ def indicator_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     profiles = Workspace(spark, sf_dir).businesses()
     vocabulary = fit_vocabulary(profiles, SETTINGS.embedding)
     rows = (
-        (block, number, variance, variance / fit.total_variance, loadings) if variance else (block, number, 0.0, 0.0, [])
-        for block, fit in fit_components(profiles, vocabulary, SETTINGS.embedding.components).items()
+        (block, number, variance, variance / fit.total_variance, loadings)
+        if variance
+        else (block, number, 0.0, 0.0, [])
+        for block, fit in fit_components(
+            profiles, vocabulary, SETTINGS.embedding.components
+        ).items()
         for number, (variance, loadings) in enumerate(zip(fit.variances, fit.loadings.T), start=1)
     )
     return small_frame(
         spark,
         rows,
-        "block STRING, component INT, explained_variance DOUBLE, explained_share DOUBLE, loadings ARRAY<DOUBLE>",
+        "block STRING, component INT, explained_variance DOUBLE, explained_share DOUBLE, "
+        "loadings ARRAY<DOUBLE>",
     )
 
 
@@ -97,20 +109,27 @@ def embed_new_businesses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Embed delivered businesses with the saved projection, so they needn't wait for retraining."""
     data = Workspace(spark, sf_dir)
     store = data.saved_store()
-    delivered = parsing.accepted(parsing.parse_businesses(read_lines(spark, data.locate("business_lines"))))
+    delivered = parsing.accepted(
+        parsing.parse_businesses(read_lines(spark, data.locate("business_lines")))
+    )
     embedded = store.projection().embed(ordering.latest_rows(delivered, "business_id"))
     stored = store.businesses.read().selectExpr("business_id", "false AS is_new")
     return stored.join(embedded, "business_id", "right").fillna({"is_new": True})
 
 
 def design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The label and the 42 single-precision features of every rating, the numeric ones also by name."""
+    """Every rating's label and 42 single-precision features, the numeric ones also by name."""
     data = Workspace(spark, sf_dir)
     return features.design_matrix(data.ratings(), *data.feature_tables()).selectExpr(
-        "line_no", "float(stars) AS label", *(f"float({name}) AS {name}" for name in NUMERIC_FEATURES), "features"
+        "line_no",
+        "float(stars) AS label",
+        *(f"float({name}) AS {name}" for name in NUMERIC_FEATURES),
+        "features",
     )
 
 
 def assign_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ratings with the shuffled folds of equal size that both model families share."""
-    return ordering.assign_folds(Workspace(spark, sf_dir).ratings(), SETTINGS.members, SETTINGS.seed)
+    return ordering.assign_folds(
+        Workspace(spark, sf_dir).ratings(), SETTINGS.members, SETTINGS.seed
+    )

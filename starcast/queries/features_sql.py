@@ -1,7 +1,12 @@
 """What the reports of ``features`` return, in DuckDB SQL."""
 
 from starcast import schemas
-from starcast.queries.shared_sql import BUSINESS_FEATURES, CATEGORY_TOKENS, CURRENT_BUSINESSES, USER_FEATURES
+from starcast.queries.shared_sql import (
+    BUSINESS_FEATURES,
+    CATEGORY_TOKENS,
+    CURRENT_BUSINESSES,
+    USER_FEATURES,
+)
 
 _FEATURE_SOURCES = {
     **dict.fromkeys(schemas.USER_FEATURES, "users"),

@@ -70,7 +70,9 @@ FROM split
 """
 
 
-def _parsed_json(table: str, fields: dict[str, str], may_be_null: str = "", may_be_absent: str = "") -> str:
+def _parsed_json(
+    table: str, fields: dict[str, str], may_be_null: str = "", may_be_absent: str = ""
+) -> str:
     """Judge and type the JSON lines of ``table``; ``fields`` maps each key to its SQL type."""
     numbers = {"BIGINT": "'BIGINT', 'UBIGINT'", "DOUBLE": "'BIGINT', 'UBIGINT', 'DOUBLE'"}
     values, checks = [], []

@@ -9,7 +9,8 @@ from starcast.queries.shared_sql import (
 )
 
 _SENT_RATINGS = f"""(
-    FROM ({DELIVERED_RATINGS}) JOIN (SELECT DISTINCT line_no, sent_at FROM rating_lines) USING (line_no)
+    FROM ({DELIVERED_RATINGS})
+    JOIN (SELECT DISTINCT line_no, sent_at FROM rating_lines) USING (line_no)
 )"""
 
 LATEST_RATINGS = f"""
@@ -23,7 +24,8 @@ RATING_TOTALS = f"""
 SELECT side, id, count(*) AS n, count(*) FILTER (is_new) AS n_new, avg(stars) AS mean_stars
 FROM (
     SELECT *, unnest(['user', 'business', 'all']) AS side, unnest([user_id, business_id, '']) AS id
-    FROM (SELECT *, false AS is_new FROM ratings UNION ALL SELECT *, true FROM ({DELIVERED_RATINGS}))
+    FROM (SELECT *, false AS is_new FROM ratings
+          UNION ALL SELECT *, true FROM ({DELIVERED_RATINGS}))
 )
 GROUP BY side, id
 """
@@ -32,7 +34,8 @@ FRESH_USER_FEATURES = f"""
 WITH delivered AS ({DELIVERED_USERS})
 SELECT user_id, line_no AS delivered_line_no, {USER_FEATURE_COLUMNS} FROM delivered
 UNION ALL
-SELECT user_id, NULL, {USER_FEATURE_COLUMNS} FROM ({CURRENT_USERS}) ANTI JOIN delivered USING (user_id)
+SELECT user_id, NULL, {USER_FEATURE_COLUMNS}
+FROM ({CURRENT_USERS}) ANTI JOIN delivered USING (user_id)
 """
 
 DAILY_ERRORS = f"""

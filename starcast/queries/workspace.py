@@ -24,7 +24,8 @@ from starcast.sources.tables import VersionedFolder
 AS_OF = date(2020, 1, 1)
 
 # Reports use the production settings, except that they boost 20 trees per model instead of 500:
-# training time is proportional to that number, and the first trees bring nearly all of the accuracy.
+# training time is proportional to that number, and the first trees bring nearly all of the
+# accuracy.
 SETTINGS = EnsembleSettings(tree=TreeSettings(trees=20))
 
 
@@ -91,7 +92,9 @@ class Workspace(DataFolder):
     def feature_tables(self) -> list[FeatureTable]:
         """The user features and the business features."""
         return run_concurrently(
-            self.spark, lambda: user_table(self.users(), AS_OF), lambda: self.saved_store().feature_table()
+            self.spark,
+            lambda: user_table(self.users(), AS_OF),
+            lambda: self.saved_store().feature_table(),
         )
 
     def designs(self, *pairs: DataFrame) -> list[DataFrame]:

@@ -36,9 +36,10 @@ class TreeSettings:
 class FactorSettings:
     """Matrix factorisation with biases.
 
-    A fit stops after ``passes`` passes, or once it finds that a pass lowered the loss by no more than
-    the share ``tolerance``. Each update moves ``relaxation`` times the way to its least-squares
-    solution: any value between 0 and 2 lowers the loss, and values above 1 save passes.
+    A fit stops after ``passes`` passes, or once it finds that a pass lowered the loss by no more
+    than the share ``tolerance``. Each update moves ``relaxation`` times the way to its
+    least-squares solution: any value between 0 and 2 lowers the loss, and values above 1 save
+    passes.
     """
 
     penalty: float = 0.1

@@ -42,15 +42,21 @@ class FeatureStore:
         """Fit vocabularies, components and means on ``profiles``, superseding any earlier store."""
         spark = profiles.sparkSession
         vocabulary = fit_vocabulary(profiles, settings)
-        projection = Projection.of(vocabulary, fit_components(profiles, vocabulary, settings.components))
+        projection = Projection.of(
+            vocabulary, fit_components(profiles, vocabulary, settings.components)
+        )
         rows = current_businesses(profiles)
         embeddings = projection.embed(rows).select("business_id", "embedding")
         with VersionedFolder(spark, path).new_version() as folder:
             write_parquet(projection.vocabulary.entries, f"{folder}/projection")
             businesses = StoredTable(spark, f"{folder}/businesses")
             businesses.replace(rows.join(embeddings, "business_id"))
-            table = FeatureTable.of("business", _model_columns(businesses.read(), settings.components))
-            saved = {"widths": vocabulary.widths, "origins": projection.origins, "means": table.means}
+            table = FeatureTable.of(
+                "business", _model_columns(businesses.read(), settings.components)
+            )
+            saved = {
+                "widths": vocabulary.widths, "origins": projection.origins, "means": table.means
+            }
             files.write_json(spark, f"{folder}/store.json", saved)
         return cls(spark, path)
 
@@ -64,5 +70,7 @@ class FeatureStore:
         means = self._saved["means"]
         components = len(self._saved["origins"][BLOCKS[0]])
         mean_embedding = double_array(means[name] for name in embedding_names(components))
-        rows = self.businesses.read().withColumn("embedding", F.coalesce("embedding", mean_embedding))
+        rows = self.businesses.read().withColumn(
+            "embedding", F.coalesce("embedding", mean_embedding)
+        )
         return FeatureTable("business", _model_columns(rows, components), means)

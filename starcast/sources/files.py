@@ -12,74 +12,80 @@ from pyspark.sql import SparkSession
 _COPY_BUFFER_BYTES = 1 << 20
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for ``path``, and the path as that file system takes it."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is there and is not a folder."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.isFile(location)
 
 
 def natural_order(path: str) -> list:
     """A sort key under which ``part-9`` comes before ``part-10``."""
-    return [int(piece) if place % 2 else piece for place, piece in enumerate(re.split("([0-9]+)", path))]
+    return [
+        int(piece) if place % 2 else piece for place, piece in enumerate(re.split("([0-9]+)", path))
+    ]
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, in natural order."""
-    filesystem, location = _resolve(spark, pattern)
-    paths = (status.getPath().toString() for status in filesystem.globStatus(location) or ())
-    return sorted(paths, key=natural_order)
+    filesystem, location = resolve(spark, pattern)
+    statuses = filesystem.globStatus(location)
+    if not statuses:
+        return []
+    # One string comes over from the JVM far faster than thousands of objects.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(joined.split("\n"), key=natural_order)
 
 
 def signature(spark: SparkSession, path: str) -> tuple[int, int]:
     """Size and modification time, which change when a file or folder is rewritten."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     size = filesystem.getContentSummary(location).getLength()
     return size, filesystem.getFileStatus(location).getModificationTime()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its missing parents."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     filesystem.mkdirs(location)
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder; only the object that wrote it calls this."""
-    filesystem, location = _resolve(spark, path)
-    filesystem.delete(location, True)
-
-
 def write_json(spark: SparkSession, path: str, value) -> None:
     """Write a small JSON document."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     with closing(filesystem.create(location)) as stream:
         stream.write(json.dumps(value, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str):
     """Read a small JSON document."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     with closing(filesystem.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
 
 
 def concatenate(spark: SparkSession, parts: Iterable[str], target: str) -> None:
     """Stream the bytes of ``parts``, in order, into the file ``target``."""
-    io_utils = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
-    filesystem, location = _resolve(spark, target)
+    io_utils = _java_class(spark, "org.apache.hadoop.io.IOUtils")
+    filesystem, location = resolve(spark, target)
     with closing(filesystem.create(location)) as sink:
         for part in parts:
-            part_filesystem, part_location = _resolve(spark, part)
+            part_filesystem, part_location = resolve(spark, part)
             with closing(part_filesystem.open(part_location)) as source:
                 io_utils.copyBytes(source, sink, _COPY_BUFFER_BYTES, False)

@@ -121,4 +121,6 @@ class DataFolder:
 
     def training_data(self) -> TrainingData:
         """Ratings and both kinds of profiles."""
-        return TrainingData(*run_concurrently(self.spark, self.ratings, self.users, self.businesses))
+        return TrainingData(
+            *run_concurrently(self.spark, self.ratings, self.users, self.businesses)
+        )

@@ -4,7 +4,7 @@ A path, be it a file or a folder, says by its suffix how the lines are kept:
 
 * ``.parquet``: a table with these two columns.
 * ``.numbered``: text in which the sender put a number and a tab before each line, so that late and
-  redelivered lines can be recognised.
+  redelivered lines can be recognised. Only a line feed ends such a line.
 * anything else: plain text, numbered from 1 by position, with files in natural name order.
 """
 
@@ -45,10 +45,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under ``path``, redeliveries included."""
     if is_parquet(path):
         return spark.read.schema(schemas.LINES).parquet(path)
-    text = spark.read.text(path)
     if is_numbered(path):
-        return split_numbered(text)
-    placed = text.select(
+        return split_numbered(spark.read.text(path, lineSep="\n"))
+    placed = spark.read.text(path).select(
         F.col("value").alias("raw_line"), "_metadata.file_path", "_metadata.file_block_start"
     )
     numbered = number_runs(placed, ["file_path", "file_block_start"], "line_no", _split_order)

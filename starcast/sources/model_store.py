@@ -48,7 +48,9 @@ def save_trees(spark: SparkSession, model: GBTRegressionModel, folder: str) -> N
 def load_tree_nodes(spark: SparkSession, folders: Sequence[str]) -> list[pd.DataFrame]:
     """For each saved boosted model, a row per node in order. The settings bound their number."""
     tables = (
-        spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data").selectExpr("*", f"{number} AS model")
+        spark.read.schema(_SAVED_NODES)
+        .parquet(f"{folder}/data")
+        .selectExpr("*", f"{number} AS model")
         for number, folder in enumerate(folders)
     )
     nodes = reduce(DataFrame.union, tables).selectExpr(
@@ -64,7 +66,9 @@ def load_tree_nodes(spark: SparkSession, folders: Sequence[str]) -> list[pd.Data
     )
     ordered = nodes.toArrow().to_pandas().sort_values(["model", "tree", "node"])
     return [
-        table.assign(weight=np.take(files.read_json(spark, f"{folders[number]}/weights.json"), table["tree"]))
+        table.assign(
+            weight=np.take(files.read_json(spark, f"{folders[number]}/weights.json"), table["tree"])
+        )
         .drop(columns="model")
         for number, table in ordered.groupby("model")
     ]
@@ -126,16 +130,22 @@ class ModelVersion:
     def gather_factors(self) -> None:
         """Put the saved members' factor terms side by side, once, so that scoring need not."""
         if not StoredTable(self.spark, self._bank_path).exists():
-            models = [load_factor_model(self.spark, f"{m}/factors") for m in self._finished_members()]
+            models = [
+                load_factor_model(self.spark, f"{m}/factors") for m in self._finished_members()
+            ]
             save_factor_bank(FactorBank.of(models), self._bank_path)
 
     def feature_store(self) -> FeatureStore:
         """The business features that this run saved."""
         return FeatureStore(self.spark, self.features_path)
 
+    def tree_nodes(self) -> list[pd.DataFrame]:
+        """The nodes of each member's trees."""
+        return load_tree_nodes(self.spark, [f"{m}/tree" for m in self._finished_members()])
+
     def load(self) -> Ensemble:
         """The saved business features and all members."""
-        trees = Forest.of(load_tree_nodes(self.spark, [f"{m}/tree" for m in self._finished_members()]))
+        trees = Forest.of(self.tree_nodes())
         factors = load_factor_bank(self.spark, self._bank_path)
         return Ensemble(self.settings, self.feature_store().feature_table(), trees, factors)
 
@@ -158,7 +168,9 @@ class ModelFolder:
     def begin(self, settings: EnsembleSettings, as_of: date, fingerprints: dict) -> ModelVersion:
         """Start a run."""
         path = self.versions.begin()
-        run = {"settings": asdict(settings), "as_of": as_of.isoformat(), "fingerprints": fingerprints}
+        run = {
+            "settings": asdict(settings), "as_of": as_of.isoformat(), "fingerprints": fingerprints
+        }
         files.write_json(self.spark, f"{path}/run.json", run)
         return ModelVersion(self.spark, path)
 

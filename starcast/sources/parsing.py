@@ -122,7 +122,7 @@ def parse_pairs(lines: DataFrame, header: str | None = None) -> DataFrame:
 
 
 def _json_objects(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_object``, the line's ``keys`` as variants or null, and ``_intact``, if all were readable.
+    """Add ``_object``, the line's ``keys`` as variants or null, and ``_intact`` if all were read.
 
     Spark's JSON parser is lenient in two ways that matter here. It converts between strings and
     numbers, so fields are read as variants, which keep their JSON type. It also ignores whatever
@@ -171,9 +171,13 @@ def parse_records(
         if field.type == "DATE":
             values[name] = parse_date(values[name])
             checks.append(values[name].isNotNull())
-    records = _computed_once(_json_objects(lines, keys), "_record", F.expr(f"struct({', '.join(decoded)})"))
+    records = _computed_once(
+        _json_objects(lines, keys), "_record", F.expr(f"struct({', '.join(decoded)})")
+    )
     status = F.when(~F.col("_record.is_object"), "bad_json").when(reduce(and_, checks), OK)
-    return _judge(records, status.otherwise("bad_field"), values).drop("_object", "_intact", "_record")
+    return _judge(records, status.otherwise("bad_field"), values).drop(
+        "_object", "_intact", "_record"
+    )
 
 
 def parse_users(lines: DataFrame, json_keys: Mapping[str, str] | None = None) -> DataFrame:

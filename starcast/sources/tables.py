@@ -10,13 +10,14 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starcast.sources import files
 
-_VERSION_PATTERN = "v[0-9]*"
+_VERSION_PATTERN = "v" + "[0-9]" * 8
 _MARKER = "_COMMITTED"
 
 
@@ -28,7 +29,7 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
 
 def read_parquet(spark: SparkSession, *folders: str) -> DataFrame:
     """Read what ``write_parquet`` put into one or more folders."""
-    schema = StructType.fromJson(files.read_json(spark, f"{folders[-1]}/_schema.json"))
+    schema = StructType.fromJson(files.read_json(spark, f"{folders[0]}/_schema.json"))
     return spark.read.schema(schema).parquet(*folders)
 
 
@@ -39,29 +40,24 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _own(self, qualified: str) -> str:
-        return f"{self.path}/{posixpath.basename(qualified)}"
-
     def started(self) -> list[str]:
         """Every version, finished or not, oldest first."""
         found = files.glob(self.spark, f"{self.path}/{_VERSION_PATTERN}")
-        return [self._own(version) for version in found]
+        return [f"{self.path}/{posixpath.basename(version)}" for version in found]
 
-    def committed(self) -> list[str]:
-        """The finished versions, oldest first."""
-        markers = files.glob(self.spark, f"{self.path}/{_VERSION_PATTERN}/{_MARKER}")
-        return [self._own(posixpath.dirname(marker)) for marker in markers]
+    def newest_first(self) -> Iterator[str]:
+        """The finished versions, each checked only when it is asked for."""
+        return (v for v in reversed(self.started()) if files.exists(self.spark, f"{v}/{_MARKER}"))
 
     def exists(self) -> bool:
         """Whether any version was finished."""
-        return bool(self.committed())
+        return any(self.newest_first())
 
     def current(self) -> str:
         """The newest finished version."""
-        committed = self.committed()
-        if not committed:
-            raise FileNotFoundError(f"{self.path} holds no finished version")
-        return committed[-1]
+        for version in self.newest_first():
+            return version
+        raise FileNotFoundError(f"{self.path} holds no finished version")
 
     def begin(self) -> str:
         """Create the next version's folder, which readers ignore until it is committed."""
@@ -107,8 +103,8 @@ class StoredTable:
 
     def notes(self) -> dict:
         """What the last write noted; empty for a table that doesn't exist yet."""
-        committed = self.versions.committed()
-        return files.read_json(self.spark, f"{committed[-1]}/notes.json") if committed else {}
+        version = next(self.versions.newest_first(), None)
+        return files.read_json(self.spark, f"{version}/notes.json") if version else {}
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows``, which may derive from ``read()``, the table's content."""
@@ -150,7 +146,7 @@ class BatchTable:
         spark, versions = self._parts.spark, self._parts.versions
         newest = versions.current()
         n_parts = files.read_json(spark, f"{newest}/notes.json")["parts"]
-        parts = [version for version in versions.committed() if version <= newest][-n_parts:]
+        parts = islice((v for v in versions.newest_first() if v <= newest), n_parts)
         rows = read_parquet(spark, *(f"{part}/rows" for part in parts))
         return self._combine(rows) if self._combine and n_parts > 1 else rows
 
@@ -162,4 +158,6 @@ class BatchTable:
         n_parts = notes.get("parts", 0) + 1
         if self._combine and n_parts > self._max_parts:
             rows, n_parts = self.read().unionByName(rows), 1
-        self._parts.replace(self._combine(rows) if self._combine else rows, batch_id=batch_id, parts=n_parts)
+        self._parts.replace(
+            self._combine(rows) if self._combine else rows, batch_id=batch_id, parts=n_parts
+        )

@@ -16,7 +16,9 @@ from starcast.sources.lines import is_numbered, is_parquet, split_numbered
 from starcast.sources.tables import BatchTable
 
 
-def read_line_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
+def read_line_stream(
+    spark: SparkSession, path: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """``(line_no, raw_line, sent_at)`` for the files that arrive under ``path``.
 
     Lines may come late or twice, so they have to carry their numbers: ``path`` ends in ``.parquet``
@@ -34,16 +36,16 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_batch: int |
         return reader.schema(schemas.SENT_LINES).parquet(watched)
     if is_numbered(path):
         sent_at = "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS sent_at"
-        return split_numbered(reader.text(watched).selectExpr("value", sent_at))
+        return split_numbered(reader.text(watched, lineSep="\n").selectExpr("value", sent_at))
     raise ValueError(f"{path} must end in .parquet or .numbered to be streamed")
 
 
 class LineStreamJob(ABC):
     """A job that parses arriving lines and adds each batch's changes to a table, exactly once.
 
-    Everything lives under one ``folder``: ``table``, ``quarantine`` and Spark's ``checkpoint``. After
-    a stop, Spark replays the unfinished batch with the same lines under the same number, and the
-    tables skip a number that they already hold.
+    Everything lives under one ``folder``: ``table``, ``quarantine`` and Spark's ``checkpoint``.
+    After a stop, Spark replays the unfinished batch with the same lines under the same number, and
+    the tables skip a number that they already hold.
     """
 
     # Whether a line may be delivered again. Its number is then remembered without a time limit.

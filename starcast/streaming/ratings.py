@@ -1,4 +1,4 @@
-"""Streaming jobs over arriving rating lines. Late lines count in full, and redelivered ones once."""
+"""Streaming jobs over rating lines. Late lines count in full, and redelivered ones once."""
 
 from __future__ import annotations
 

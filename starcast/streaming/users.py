@@ -27,7 +27,9 @@ class UserFeatures(LineStreamJob):
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame):
         super().__init__(spark, folder)
         start = user_features(profiles, _TENURE_EPOCH)
-        self.table.initialise(start.selectExpr("user_id", "bigint(NULL) AS delivered_line_no", *USER_FEATURES))
+        self.table.initialise(
+            start.selectExpr("user_id", "bigint(NULL) AS delivered_line_no", *USER_FEATURES)
+        )
 
     def parse(self, lines: DataFrame) -> DataFrame:
         return parsing.parse_users(lines)

@@ -15,7 +15,12 @@ ODD_IDS = ["", " ", "same", "Same", "same ", 'quo"te', "café", "café", "～",
 USERS = ODD_IDS + [f"u{number}" for number in range(30)]
 BUSINESSES = ODD_IDS + [f"b{number}" for number in range(400)]
 
-_TYPES = {"BIGINT": pa.int64(), "DOUBLE": pa.float64(), "STRING": pa.string(), "TIMESTAMP_NTZ": pa.timestamp("us")}
+_TYPES = {
+    "BIGINT": pa.int64(),
+    "DOUBLE": pa.float64(),
+    "STRING": pa.string(),
+    "TIMESTAMP_NTZ": pa.timestamp("us"),
+}
 
 
 def write_table(path: Path, schema: str, rows: list[tuple]) -> None:
@@ -43,7 +48,9 @@ def user_profile(rng: random.Random, user_id: str) -> dict:
 
 def business_profile(rng: random.Random, business_id: str) -> dict:
     """A valid business profile."""
-    labels = ",".join(rng.choices(["Food", " Food", "food", " Bars", "", " "], [6, 5, 1, 5, 1, 1], k=4))
+    labels = ",".join(
+        rng.choices(["Food", " Food", "food", " Bars", "", " "], [6, 5, 1, 5, 1, 1], k=4)
+    )
     return {
         "business_id": business_id,
         "stars": rng.choice([1.0, 2.5, 4.0, 5.0]),
@@ -88,22 +95,57 @@ def write_odd_tables(folder: Path) -> None:
     rated = BUSINESSES[:30] + ["unlisted"]
     write("ratings", schemas.RATINGS, ratings(403, USERS[:-4] + ["nobody"], rated))
     later = ratings(300, USERS + ["nobody", "newcomer"], rated + ["b99", "opening"])
-    write("holdout_ratings", schemas.RATINGS, later[:150] + [("u1", "same", None), ("x", "y", None)])
+    write(
+        "holdout_ratings", schemas.RATINGS, later[:150] + [("u1", "same", None), ("x", "y", None)]
+    )
 
     users = [user_profile(rng, user_id) for user_id in USERS + USERS[:15]]
-    undated = [{**user_profile(rng, f"u{n}"), "member_since": text} for n, text in enumerate(["", "2019-2-30", "2019"], 5)]
-    write("user_profiles", schemas.USER_PROFILES, [tuple(p.values()) for p in users + users[-2:] + undated])
-    businesses = [business_profile(rng, business_id) for business_id in BUSINESSES + BUSINESSES[:20]]
-    write("business_profiles", schemas.BUSINESS_PROFILES, [tuple(p.values()) for p in businesses + businesses[-2:]])
+    undated = [
+        {**user_profile(rng, f"u{n}"), "member_since": text}
+        for n, text in enumerate(["", "2019-2-30", "2019"], 5)
+    ]
+    write(
+        "user_profiles",
+        schemas.USER_PROFILES,
+        [tuple(p.values()) for p in users + users[-2:] + undated],
+    )
+    businesses = [
+        business_profile(rng, business_id) for business_id in BUSINESSES + BUSINESSES[:20]
+    ]
+    write(
+        "business_profiles",
+        schemas.BUSINESS_PROFILES,
+        [tuple(p.values()) for p in businesses + businesses[-2:]],
+    )
 
     header = "user_id,business_id"
-    pairs = [header, *(f"{u},{b}" for u, b, _ in later[:60]), header, "", "cut", ",", "a,b,c", f"{header},stars"]
+    pairs = [
+        header,
+        *(f"{u},{b}" for u, b, _ in later[:60]),
+        header,
+        "",
+        "cut",
+        ",",
+        "a,b,c",
+        f"{header},stars",
+    ]
     write("pair_lines", schemas.LINES, [(line,) for line in pairs])
-    dirt = [f"{header},stars", "", "u1;b1;4", "u1,b1,4,0", "u1,b1,", "u1,b1, 04 ", "u1,b1,5.5", "u1,b1,4."]
+    dirt = [
+        f"{header},stars",
+        "",
+        "u1;b1;4",
+        "u1,b1,4,0",
+        "u1,b1,",
+        "u1,b1, 04 ",
+        "u1,b1,5.5",
+        "u1,b1,4.",
+    ]
     lines = [f"{u},{b},{stars}" for u, b, stars in later[150:]] + dirt
     sent = [(line, datetime(2019, 12, 1) + timedelta(hours=rng.randrange(96))) for line in lines]
     write("rating_lines", schemas.SENT_LINES, sent, redeliver=25)
-    changed_users = [user_profile(rng, rng.choice(USERS[:12] + ["nobody", "newcomer"])) for _ in range(30)]
+    changed_users = [
+        user_profile(rng, rng.choice(USERS[:12] + ["nobody", "newcomer"])) for _ in range(30)
+    ]
     write("user_lines", schemas.LINES, _json_lines(rng, changed_users + users[20:30]))
     changed = [business_profile(rng, rng.choice(rated[20:] + ["opening"])) for _ in range(30)]
     write("business_lines", schemas.LINES, _json_lines(rng, changed + businesses[40:50]))

@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -29,25 +30,31 @@ def _same(left, right) -> bool:
 def assert_same_rows(actual: DataFrame, expected: list[tuple] | DataFrame) -> None:
     """Equal rows in any order, with floats equal up to rounding."""
     expected = expected.collect() if isinstance(expected, DataFrame) else expected
-    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual.collect(), expected))
+    found, wanted = (
+        sorted(map(tuple, rows), key=_sort_key) for rows in (actual.collect(), expected)
+    )
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for left, right in zip(found, wanted):
         assert _same(left, right), f"{left} instead of {right}"
 
 
-def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyConnection:
+def _run_sql(folder: str, sql: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
+        return pa.table(connection.sql(sql))
+
+
+def run_sql(folder: str, sql: str) -> pd.DataFrame:
     """Run DuckDB SQL with the folder's tables as views."""
-    connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-    return connection.execute(sql)
+    return _run_sql(folder, sql).to_pandas()
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     """The same columns and rows as ``sql`` gives over the folder's tables."""
-    result = run_sql(folder, sql)
-    assert actual.columns == [column[0] for column in result.description]
-    assert_same_rows(actual, result.fetchall())
+    expected = _run_sql(folder, sql)
+    assert actual.columns == expected.column_names
+    assert_same_rows(actual, [tuple(row.values()) for row in expected.to_pylist()])
 
 
 def table(folder: str, name: str) -> pd.DataFrame:
@@ -77,7 +84,7 @@ def files_under(folder: str | Path) -> dict[str, tuple[int, int]]:
 
 
 def run_with_a_stop(spark, make_job, lines_path, inbox):
-    """Deliver shuffled lines as three files, failing once after a batch is written but not confirmed."""
+    """Deliver the lines as three files, failing once between writing a batch and confirming it."""
     lines = pq.read_table(lines_path)
     parts = [lines.take(list(range(start, len(lines), 3))) for start in range(3)]
     inbox.mkdir()

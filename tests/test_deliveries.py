@@ -21,11 +21,16 @@ from tests.support import assert_matches_sql, assert_same_rows
     ],
     ids=["ratings", "pairs", "users", "businesses"],
 )
-def test_every_line_ends_up_in_one_table_even_after_a_rerun(spark, odd_dir, tmp_path, load, lines, sql):
+def test_every_line_ends_up_in_one_table_even_after_a_rerun(
+    spark, odd_dir, tmp_path, load, lines, sql
+):
     for _ in range(2):
         tables = load(spark, f"{odd_dir}/{lines}.parquet", str(tmp_path))
     assert_matches_sql(tables.outcomes(), odd_dir, sql)
-    rejected = f"SELECT DISTINCT line_no, status, raw_line FROM ({sql}) JOIN {lines} USING (line_no) WHERE status <> 'ok'"
+    rejected = (
+        f"SELECT DISTINCT line_no, status, raw_line FROM ({sql}) JOIN {lines} USING (line_no) "
+        "WHERE status <> 'ok'"
+    )
     assert_matches_sql(tables.quarantine.read(), odd_dir, rejected)
 
 
@@ -33,12 +38,19 @@ def test_every_line_ends_up_in_one_table_even_after_a_rerun(spark, odd_dir, tmp_
     ("read", "start", "merge", "lines"),
     [
         (DataFolder.users, merging.current_users, upsert.upsert_users, "user_lines"),
-        (DataFolder.businesses, merging.current_businesses, upsert.upsert_businesses, "business_lines"),
+        (
+            DataFolder.businesses,
+            merging.current_businesses,
+            upsert.upsert_businesses,
+            "business_lines",
+        ),
         (DataFolder.ratings, merging.current_ratings, upsert.upsert_ratings, "rating_lines"),
     ],
     ids=["users", "businesses", "ratings"],
 )
-def test_merging_a_delivery_again_changes_nothing(spark, odd_dir, tmp_path, read, start, merge, lines):
+def test_merging_a_delivery_again_changes_nothing(
+    spark, odd_dir, tmp_path, read, start, merge, lines
+):
     data, table = DataFolder(spark, odd_dir), StoredTable(spark, str(tmp_path))
     table.replace(start(read(data)))
     merge(table, data.locate(lines))

@@ -22,7 +22,11 @@ def folder(request):
 
 def block_values(profiles):
     tokens = [[token for token in (text or "").split(",") if token] for text in profiles.categories]
-    return {"state": [[v] for v in profiles.state], "city": [[v] for v in profiles.city], "category": tokens}
+    return {
+        "state": [[v] for v in profiles.state],
+        "city": [[v] for v in profiles.city],
+        "category": tokens,
+    }
 
 
 def dense_indicators(fitted_on, profiles):
@@ -30,7 +34,9 @@ def dense_indicators(fitted_on, profiles):
     for (block, rows), least in zip(block_values(fitted_on).items(), (1, 100, 200)):
         counts = Counter(value for row in rows for value in row)
         kept = sorted((v for v in counts if counts[v] >= least), key=lambda v: (v is not None, v))
-        matrices[block] = np.array([[v in row for v in kept] for row in block_values(profiles)[block]], float)
+        matrices[block] = np.array(
+            [[v in row for v in kept] for row in block_values(profiles)[block]], float
+        )
     return matrices
 
 
@@ -45,7 +51,9 @@ def test_components_and_embeddings_match_a_dense_decomposition(spark, folder):
         np.testing.assert_allclose(own.explained_variance, variances, atol=1e-12)
         np.testing.assert_allclose(own.explained_share, variances / covariance.trace(), atol=1e-12)
         assert list(own.loadings.map(len) == 0) == list(variances < 1e-12)
-        vectors = np.column_stack([v if len(v) else np.zeros(len(covariance)) for v in own.loadings])
+        vectors = np.column_stack(
+            [v if len(v) else np.zeros(len(covariance)) for v in own.loadings]
+        )
         np.testing.assert_allclose(covariance @ vectors, vectors * variances, atol=1e-10)
         np.testing.assert_allclose(vectors.T @ vectors, np.diag(variances >= 1e-12), atol=1e-10)
         loadings[block] = vectors
@@ -59,9 +67,11 @@ def test_components_and_embeddings_match_a_dense_decomposition(spark, folder):
     assert list(stored.business_id) == list(current.business_id)
     np.testing.assert_allclose(np.stack(stored.embedding), scores(current), atol=1e-10)
     patterns = np.hstack(list(dense_indicators(profiles, current).values()))
-    assert len(np.unique(np.hstack([patterns, np.stack(stored.embedding)]), axis=0)) == len(np.unique(patterns, axis=0))
+    assert len(np.unique(np.hstack([patterns, np.stack(stored.embedding)]), axis=0)) == len(
+        np.unique(patterns, axis=0)
+    )
 
-    delivered = run_sql(folder, shared_sql.DELIVERED_BUSINESSES).df().sort_values("business_id")
+    delivered = run_sql(folder, shared_sql.DELIVERED_BUSINESSES).sort_values("business_id")
     indicators = dense_indicators(profiles, delivered)
     embedded = local(features.embed_new_businesses(spark, folder), "business_id")
     np.testing.assert_allclose(np.stack(embedded.embedding), scores(delivered), atol=1e-10)
@@ -94,15 +104,21 @@ def test_a_refreshed_store_has_new_embeddings_only_for_delivered_businesses(spar
 
     refreshed = deliveries.refresh_business_store(spark, odd_dir)
     stored = embeddings(Workspace(spark, odd_dir).saved_store().businesses.read())
-    assert embeddings(refreshed) == stored | embeddings(features.embed_new_businesses(spark, odd_dir))
+    assert embeddings(refreshed) == stored | embeddings(
+        features.embed_new_businesses(spark, odd_dir)
+    )
     assert refreshed.where("needs_embedding").isEmpty()
 
 
 def test_the_design_matrix_fills_in_missing_ids_but_not_missing_values(spark, folder):
     ratings = table(folder, "ratings")
-    stored = local(Workspace(spark, folder).saved_store().businesses.read()).set_index("business_id")
-    businesses = stored[list(BUSINESS_FEATURES)].join(stored.apply(lambda row: row.embedding, axis=1, result_type="expand"))
-    users = run_sql(folder, shared_sql.USER_FEATURES).df().set_index("user_id")
+    stored = local(Workspace(spark, folder).saved_store().businesses.read()).set_index(
+        "business_id"
+    )
+    businesses = stored[list(BUSINESS_FEATURES)].join(
+        stored.apply(lambda row: row.embedding, axis=1, result_type="expand")
+    )
+    users = run_sql(folder, shared_sql.USER_FEATURES).set_index("user_id")
     expected = np.hstack(
         [
             np.where(ids.isin(side.index).to_numpy()[:, None], side.reindex(ids), side.mean())
@@ -113,7 +129,9 @@ def test_the_design_matrix_fills_in_missing_ids_but_not_missing_values(spark, fo
 
     design = features.design_matrix(spark, folder)
     found = local(design, "line_no")
-    np.testing.assert_allclose(np.stack(found.features), expected.astype(np.float32), rtol=1e-6, atol=1e-12)
+    np.testing.assert_allclose(
+        np.stack(found.features), expected.astype(np.float32), rtol=1e-6, atol=1e-12
+    )
     np.testing.assert_array_equal(found[list(NUMERIC_FEATURES)], np.stack(found.features)[:, :12])
     assert design.where("latitude IS NULL").count() == np.isnan(expected[:, 10]).sum()
     assert list(found.label) == list(ratings.stars)

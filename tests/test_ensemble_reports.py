@@ -10,9 +10,18 @@ from starcast.queries import ensemble, shared_sql, streams
 from starcast.queries.workspace import Workspace
 from starcast.schemas import SIDES
 from starcast.sources.inputs import read_pairs
-from starcast.sources.model_store import ModelFolder, load_tree_nodes
+from starcast.sources.model_store import ModelFolder
 from starcast.streaming.scoring import PairScoring
-from tests.support import assert_same_rows, files_under, local, mean_rmse, rmse, run_sql, run_with_a_stop, table
+from tests.support import (
+    assert_same_rows,
+    files_under,
+    local,
+    mean_rmse,
+    rmse,
+    run_sql,
+    run_with_a_stop,
+    table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +52,15 @@ def test_out_of_fold_estimates_are_honest(spark, data_dir):
     alone = [rows.groupby(key).fold.transform("nunique") == 1 for key in SIDES.values()]
     unseen = rows[alone[0] & alone[1]]
     assert len(unseen) > 0
-    np.testing.assert_allclose(unseen.factor_estimate, [rows.stars[rows.fold != f].mean() for f in unseen.fold])
+    np.testing.assert_allclose(
+        unseen.factor_estimate, [rows.stars[rows.fold != f].mean() for f in unseen.fold]
+    )
 
     best = ensemble.out_of_fold_blend_weight(spark, data_dir).first()
-    errors = [rmse(rows.stars, w * rows.factor_estimate + (1 - w) * rows.tree_estimate) for w in np.linspace(0, 1, 1001)]
+    errors = [
+        rmse(rows.stars, w * rows.factor_estimate + (1 - w) * rows.tree_estimate)
+        for w in np.linspace(0, 1, 1001)
+    ]
     assert best.weight == pytest.approx(np.argmin(errors) / 1000, abs=0.001)
     assert (best.rmse, best.default_rmse) == pytest.approx((min(errors), errors[200]))
     assert max(errors) < 0.9 * rows.stars.std()
@@ -56,14 +70,18 @@ def test_out_of_fold_estimates_are_honest(spark, data_dir):
 
 def test_segments_split_the_holdout_error(spark, data_dir, holdout):
     ratings, rows = table(data_dir, "ratings"), holdout.dropna(subset="stars")
-    states = run_sql(data_dir, shared_sql.CURRENT_BUSINESSES).df().set_index("business_id").state
+    states = run_sql(data_dir, shared_sql.CURRENT_BUSINESSES).set_index("business_id").state
     dimensions = {
         "state": rows.business_id.map(states).fillna("(none)"),
-        "profiles": (2 * rows.has_user + rows.has_business).map(dict(enumerate(["neither", "business", "user", "both"]))),
+        "profiles": (2 * rows.has_user + rows.has_business).map(
+            dict(enumerate(["neither", "business", "user", "both"]))
+        ),
     }
     for side, key in SIDES.items():
         counts = rows[key].map(ratings[key].value_counts()).fillna(0)
-        dimensions[f"{side}_ratings"] = pd.cut(counts, [-1, 0, 4, 19, np.inf], labels=["0", "1-4", "5-19", "20+"])
+        dimensions[f"{side}_ratings"] = pd.cut(
+            counts, [-1, 0, 4, 19, np.inf], labels=["0", "1-4", "5-19", "20+"]
+        )
     expected = [
         (
             dimension,
@@ -89,21 +107,28 @@ def test_higher_predictions_get_more_stars(spark, data_dir, holdout):
 
 def test_explanations_add_up_to_the_predictions(spark, data_dir, holdout):
     parts = local(ensemble.explain_predictions(spark, data_dir), "line_no")
-    features = pd.DataFrame(map(dict, parts.feature_contributions))
-    total = parts[["base_value", "user_bias", "business_bias", "interaction", "clipping"]].sum(axis=1)
+    features = parts.filter(like="_effect").rename(columns=lambda c: c.removesuffix("_effect"))
+    total = parts[["base_value", "user_bias", "business_bias", "interaction", "clipping"]].sum(
+        axis=1
+    )
     np.testing.assert_allclose(total + features.sum(axis=1), holdout.prediction)
     estimates = np.column_stack([np.stack(holdout.factor_estimates), holdout.prediction])
-    np.testing.assert_allclose(parts.clipping[((estimates > 1) & (estimates < 5)).all(axis=1)], 0, atol=1e-12)
+    np.testing.assert_allclose(
+        parts.clipping[((estimates > 1) & (estimates < 5)).all(axis=1)], 0, atol=1e-12
+    )
     assert list(parts.top_feature) == list(features.abs().idxmax(axis=1))
     assert np.corrcoef(features.average_stars, np.stack(holdout.features)[:, 2])[0, 1] > 0.9
 
 
 def test_published_averages_matter_most_to_the_trees(spark, data):
     model, users = data.scorer()
-    version = ModelFolder(spark, data.ensemble_path).current()
-    (nodes,) = load_tree_nodes(spark, [f"{version.path}/members/0/v00000001/tree"])
-    ranked = local(feature_importance(spark, nodes, users.names + model.businesses.names), "feature_no")
-    assert list(ranked.feature[[0, 11, 12, 22, 41]]) == ["tenure_days", "longitude", "state_1", "city_1", "category_10"]
+    nodes = ModelFolder(spark, data.ensemble_path).current().tree_nodes()[0]
+    ranked = local(
+        feature_importance(spark, nodes, users.names + model.businesses.names), "feature_no"
+    )
+    assert list(ranked.feature[[0, 11, 12, 22, 41]]) == [
+        "tenure_days", "longitude", "state_1", "city_1", "category_10"
+    ]
     assert set(ranked.feature[ranked.importance_rank <= 2]) == {"average_stars", "business_stars"}
 
 
@@ -118,11 +143,15 @@ def test_fresh_profiles_move_only_their_own_users(spark, data_dir, data, holdout
     model_files = files_under(data.ensemble_path)
     rows = local(ensemble.score_with_fresh_users(spark, data_dir), "line_no")
     delivered, loaded = (
-        run_sql(data_dir, sql).df().set_index("user_id").average_stars
+        run_sql(data_dir, sql).set_index("user_id").average_stars
         for sql in (shared_sql.DELIVERED_USERS, shared_sql.CURRENT_USERS)
     )
     winners = delivered.combine_first(loaded)
-    sources = np.select([rows.user_id.isin(delivered.index), rows.user_id.isin(loaded.index)], ["delivered", "loaded"], "none")
+    sources = np.select(
+        [rows.user_id.isin(delivered.index), rows.user_id.isin(loaded.index)],
+        ["delivered", "loaded"],
+        "none",
+    )
     assert list(rows.user_source) == list(sources)
     np.testing.assert_allclose(rows.average_stars, rows.user_id.map(winners).fillna(winners.mean()))
     assert rows.prediction_before.equals(holdout.prediction)
@@ -133,7 +162,9 @@ def test_fresh_profiles_move_only_their_own_users(spark, data_dir, data, holdout
 
 def test_streamed_predictions_equal_batch_ones(spark, data_dir, data, tmp_path):
     streamed = streams.stream_score_pairs(spark, data_dir)
-    assert_same_rows(streamed, data.score(read_pairs(spark, data.locate("pair_lines"))).select(streamed.columns))
+    assert_same_rows(
+        streamed, data.score(read_pairs(spark, data.locate("pair_lines"))).select(streamed.columns)
+    )
     scorer = data.scorer()
     job = run_with_a_stop(
         spark,

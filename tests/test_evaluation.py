@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from starcast.cluster import small_frame
 from starcast.operators import evaluation
 from starcast.operators.baselines import mean_fold_metrics
-from starcast.operators.exploration import distinct_counts_by_state, feature_percentiles, label_correlations, rated_feature_values
+from starcast.operators.exploration import (
+    distinct_counts_by_state,
+    feature_percentiles,
+    label_correlations,
+    rated_feature_values,
+)
 from starcast.queries import baselines, exploration, shared_sql
 from starcast.schemas import NUMERIC_FEATURES, SIDES
 from tests.support import assert_same_rows, local, run_sql, table
@@ -25,7 +30,7 @@ def with_features(folder, name):
         folder,
         f"""FROM {name} LEFT JOIN ({shared_sql.USER_FEATURES}) USING (user_id)
             LEFT JOIN ({shared_sql.BUSINESS_FEATURES}) USING (business_id)""",
-    ).df()
+    )
 
 
 def scored(spark, rows):
@@ -40,7 +45,9 @@ def test_errors_skip_unlabelled_rows(spark):
 
 
 def test_a_perfect_baseline_leaves_nothing_to_reduce(spark):
-    compared = evaluation.compare_models(scored(spark, [(3, 2)]), {"m": F.col("prediction")}, F.lit(3.0))
+    compared = evaluation.compare_models(
+        scored(spark, [(3, 2)]), {"m": F.col("prediction")}, F.lit(3.0)
+    )
     assert_same_rows(compared, [("m", 1, 1.0, 0.0, None)])
 
 
@@ -52,7 +59,12 @@ def test_signed_errors_below_one_share_the_first_bucket(spark):
 
 def test_the_sweep_prefers_the_lower_step_in_a_tie(spark):
     def sweep(*rows):
-        return local(evaluation.blend_sweep(small_frame(spark, rows, "stars DOUBLE, a DOUBLE, b DOUBLE"), "a", "b"), "step")
+        return local(
+            evaluation.blend_sweep(
+                small_frame(spark, rows, "stars DOUBLE, a DOUBLE, b DOUBLE"), "a", "b"
+            ),
+            "step",
+        )
 
     falling = sweep((4, 5, 3))
     np.testing.assert_allclose(falling.rmse, 1 - 2 * falling.weight)
@@ -62,41 +74,58 @@ def test_the_sweep_prefers_the_lower_step_in_a_tie(spark):
 
 
 @pytest.mark.parametrize(
-    ("factor", "tree", "weight", "error"), [(5, 1, 0.75, 0), (3, 2, 1, 1), (2, 3, 0, 1), (3, 3, 0.2, 1)]
+    ("factor", "tree", "weight", "error"),
+    [(5, 1, 0.75, 0), (3, 2, 1, 1), (2, 3, 0, 1), (3, 3, 0.2, 1)],
 )
 def test_the_best_weight_stays_between_zero_and_one(spark, factor, tree, weight, error):
-    rows = small_frame(spark, [(4, factor, tree)], "stars DOUBLE, factor_estimate DOUBLE, tree_estimate DOUBLE")
+    rows = small_frame(
+        spark, [(4, factor, tree)], "stars DOUBLE, factor_estimate DOUBLE, tree_estimate DOUBLE"
+    )
     best = evaluation.best_blend_weight(rows, 0.2).first()
     assert (best.weight, best.rmse) == pytest.approx((weight, error))
     assert best.default_rmse == pytest.approx(abs(4 - 0.2 * factor - 0.8 * tree))
 
 
 def test_the_last_calibration_band_includes_five(spark):
-    bands = local(evaluation.calibration(scored(spark, [(1, 1), (2, 1.5), (4, 4.5), (4, 5), (None, 3)])), "band")
+    bands = local(
+        evaluation.calibration(scored(spark, [(1, 1), (2, 1.5), (4, 4.5), (4, 5), (None, 3)])),
+        "band",
+    )
     assert list(bands.n) == [1, 1, 0, 0, 0, 0, 0, 2]
     assert list(bands.iloc[7]) == pytest.approx([7, 4.5, 2, 4.75, 4, math.sqrt(0.625)])
     assert bands.rmse[bands.n == 0].isna().all()
 
 
 def test_empty_folds_and_members_have_no_error(spark):
-    ratings = small_frame(spark, [("u", "b", 4, 0)], "user_id STRING, business_id STRING, stars DOUBLE, fold INT")
+    ratings = small_frame(
+        spark, [("u", "b", 4, 0)], "user_id STRING, business_id STRING, stars DOUBLE, fold INT"
+    )
     metrics = mean_fold_metrics(ratings, 2).where("family = 'user_mean'").drop("family")
     assert_same_rows(
         metrics,
-        [(0, "train", 0, None), (0, "validation", 1, None), (1, "train", 1, 0.0), (1, "validation", 0, None)],
+        [
+            (0, "train", 0, None),
+            (0, "validation", 1, None),
+            (1, "train", 1, 0.0),
+            (1, "validation", 0, None),
+        ],
     )
 
 
 def test_bootstrap_errors_agree_with_the_delta_method(spark, data_dir):
     rows = with_features(data_dir, "holdout_ratings").dropna(subset="stars")
-    user, business = ((rows.stars - rows[name].fillna(3.5)) ** 2 for name in ("average_stars", "business_stars"))
+    user, business = (
+        (rows.stars - rows[name].fillna(3.5)) ** 2 for name in ("average_stars", "business_stars")
+    )
     a, b = np.sqrt(user.mean()), np.sqrt(business.mean())
     influences = [business / (2 * b), user / (2 * a) - business / (2 * b), user / (2 * a)]
 
     found = local(baselines.rmse_confidence_interval(spark, data_dir), "statistic")
     assert list(found.n) == [len(rows)] * 3
     np.testing.assert_allclose(found.estimate, [b, a - b, a])
-    np.testing.assert_allclose(found.std_error, [z.std() / np.sqrt(len(rows)) for z in influences], rtol=0.2)
+    np.testing.assert_allclose(
+        found.std_error, [z.std() / np.sqrt(len(rows)) for z in influences], rtol=0.2
+    )
     np.testing.assert_allclose(found.ci_high - found.ci_low, 2 * 1.96 * found.std_error)
 
 
@@ -107,12 +136,16 @@ def test_percentiles_are_exact(spark, spark_conf, folder):
     for name in NUMERIC_FEATURES:
         values, own = np.sort(rows[name].dropna()), found[found.feature == name]
         assert list(own.percentile) == list(range(1, 100)) and set(own.n) == {len(values)}
-        assert list(own.value) == [values[math.ceil(p * len(values) / 100) - 1] for p in range(1, 100)]
+        assert list(own.value) == [
+            values[math.ceil(p * len(values) / 100) - 1] for p in range(1, 100)
+        ]
 
 
 def test_a_feature_without_values_is_still_reported(spark):
     ratings = small_frame(spark, [("a", 1), ("b", 5)], "user_id STRING, stars DOUBLE")
-    users = small_frame(spark, [("a", None, 1e9), ("b", None, 1e9 + 1)], "user_id STRING, x DOUBLE, y DOUBLE")
+    users = small_frame(
+        spark, [("a", None, 1e9), ("b", None, 1e9 + 1)], "user_id STRING, x DOUBLE, y DOUBLE"
+    )
     values = rated_feature_values(ratings, {"user_id": users})
     assert_same_rows(label_correlations(values, ["x", "y"]), [("x", 0, None), ("y", 2, 1.0)])
     empty = feature_percentiles(values, ["x", "y"]).where("feature = 'x'")
@@ -122,22 +155,29 @@ def test_a_feature_without_values_is_still_reported(spark):
 def test_distinct_counts_are_close(spark, folder):
     exact = run_sql(
         folder,
-        f"""SELECT IF(grouping(segment), 'all', 'state') AS scope, coalesce(segment, '') AS state, count(*),
-                   count(DISTINCT user_id), count(DISTINCT business_id), count(DISTINCT (user_id, business_id))
+        f"""SELECT IF(grouping(segment), 'all', 'state') AS scope, coalesce(segment, '') AS state,
+                   count(*), count(DISTINCT user_id), count(DISTINCT business_id),
+                   count(DISTINCT (user_id, business_id))
             FROM (SELECT user_id, business_id, coalesce(state, '(none)') AS segment
                   FROM ratings LEFT JOIN ({shared_sql.CURRENT_BUSINESSES}) USING (business_id))
             GROUP BY ROLLUP (segment) ORDER BY 1, 2""",
-    ).df()
+    )
     found = local(exploration.approx_distinct_raters(spark, folder), "scope", "state")
     np.testing.assert_array_equal(found.iloc[:, :3], exact.iloc[:, :3])
     np.testing.assert_allclose(found.iloc[:, 3:], exact.iloc[:, 3:], rtol=0.03)
 
 
 def test_distinct_counts_ignore_repeats_and_layout(spark):
-    ratings = spark.range(90_000, numPartitions=1).selectExpr("string(id) AS user_id", "'b' AS business_id")
-    businesses = small_frame(spark, [(1, "b", "ZZ")], "line_no BIGINT, business_id STRING, state STRING")
+    ratings = spark.range(90_000, numPartitions=1).selectExpr(
+        "string(id) AS user_id", "'b' AS business_id"
+    )
+    businesses = small_frame(
+        spark, [(1, "b", "ZZ")], "line_no BIGINT, business_id STRING, state STRING"
+    )
     once = distinct_counts_by_state(ratings, businesses).drop("n")
-    assert_same_rows(distinct_counts_by_state(ratings.union(ratings).repartition(7), businesses).drop("n"), once)
+    assert_same_rows(
+        distinct_counts_by_state(ratings.union(ratings).repartition(7), businesses).drop("n"), once
+    )
 
 
 def test_heavy_ids_are_found_and_counted_exactly(spark, folder):

@@ -8,9 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.cluster import small_frame
-from starcast.operators import factor_fit, tuning
+from starcast.operators import factor_fit, factor_stages, tuning
 from starcast.operators.factor_fit import FitRequest, fit_factor_models
-from starcast.operators.factor_model import FactorBank, FactorModel, average_factors, predict_factors
+from starcast.operators.factor_model import (
+    FactorBank,
+    FactorModel,
+    average_factors,
+    predict_factors,
+)
 from starcast.operators.ordering import assign_folds
 from starcast.plans.upsert import add_new_users
 from starcast.queries import factors, shared_sql
@@ -60,16 +65,26 @@ def test_the_fit_covers_every_id_and_its_curve_describes_it(spark, data_dir, fit
     mean = ratings.stars.mean()
     np.testing.assert_allclose(fitted.global_mean, mean)
     for side, key in SIDES.items():
-        assert dict(fitted[fitted.side == side][["id", "n"]].to_numpy()) == dict(ratings[key].value_counts())
+        assert dict(fitted[fitted.side == side][["id", "n"]].to_numpy()) == dict(
+            ratings[key].value_counts()
+        )
     train = estimates(fitted, mean, ratings)
-    sizes = sum((weights(fitted, side, ratings[key]) ** 2).sum(axis=1) for side, key in SIDES.items())
+    sizes = sum(
+        (weights(fitted, side, ratings[key]) ** 2).sum(axis=1) for side, key in SIDES.items()
+    )
     loss = ((ratings.stars - train) ** 2 + 0.1 * sizes).mean()
     assert loss < 0.65 * ratings.stars.var()
-    assert rmse(ratings.stars, train) < rmse(ratings.stars, estimates(fitted.assign(factors=fitted.factors * 0), mean, ratings))
+    assert rmse(ratings.stars, train) < rmse(
+        ratings.stars, estimates(fitted.assign(factors=fitted.factors * 0), mean, ratings)
+    )
 
     curve = local(factors.factor_loss_curve(spark, data_dir), "pass_no")
-    errors = [rmse(rows.stars, estimates(fitted, mean, rows).clip(1, 5)) for rows in (ratings, holdout)]
-    assert list(curve.iloc[-1]) == pytest.approx([50, len(ratings), holdout.stars.count(), loss, *errors])
+    errors = [
+        rmse(rows.stars, estimates(fitted, mean, rows).clip(1, 5)) for rows in (ratings, holdout)
+    ]
+    assert list(curve.iloc[-1]) == pytest.approx(
+        [50, len(ratings), holdout.stars.count(), loss, *errors]
+    )
     assert len(curve) == 50 and curve.mean_loss.is_monotonic_decreasing
     assert errors[1] < 0.9 * mean_rmse(data_dir)
 
@@ -77,12 +92,16 @@ def test_the_fit_covers_every_id_and_its_curve_describes_it(spark, data_dir, fit
 def test_holdout_predictions_come_from_the_saved_terms(spark, data_dir, fitted):
     ratings, holdout = table(data_dir, "ratings"), table(data_dir, "holdout_ratings")
     found = local(factors.factor_predictions(spark, data_dir), "line_no")
-    np.testing.assert_allclose(found.prediction, estimates(fitted, ratings.stars.mean(), holdout).clip(1, 5))
+    np.testing.assert_allclose(
+        found.prediction, estimates(fitted, ratings.stars.mean(), holdout).clip(1, 5)
+    )
     assert list(found.user_seen) == list(holdout.user_id.isin(ratings.user_id))
 
 
 def test_terms_of_unseen_ids_are_left_out(spark, hand_made):
-    pairs = small_frame(spark, [("x", "x"), ("x", "X"), ("X", "x"), ("", "")], "user_id STRING, business_id STRING")
+    pairs = small_frame(
+        spark, [("x", "x"), ("x", "X"), ("X", "x"), ("", "")], "user_id STRING, business_id STRING"
+    )
     assert_same_rows(
         predict_factors(pairs, hand_made),
         [
@@ -102,36 +121,46 @@ def test_terms_of_unseen_ids_are_left_out(spark, hand_made):
 def test_biases_reach_the_unique_minimum(spark, odd_dir):
     ratings = table(odd_dir, "ratings")
     found = local(factors.fit_bias_baseline(spark, odd_dir), "side", "id")
-    x = np.column_stack([ratings[SIDES[side]] == value for side, value in zip(found.side, found.id)]).astype(float)
+    x = np.column_stack(
+        [ratings[SIDES[side]] == value for side, value in zip(found.side, found.id)]
+    ).astype(float)
     mean = ratings.stars.mean()
     biases = np.linalg.solve(x.T @ x + 0.1 * np.diag(x.sum(axis=0)), x.T @ (ratings.stars - mean))
     np.testing.assert_allclose(found.adjusted_stars, mean + biases, atol=1e-4)
 
 
-def test_neither_held_out_stars_nor_blocks_nor_other_models_change_a_fit(spark, odd_dir, monkeypatch, request):
+def test_neither_held_out_stars_nor_blocks_nor_other_models_change_a_fit(
+    spark, odd_dir, monkeypatch, request
+):
     ratings = assign_folds(Workspace(spark, odd_dir).ratings(), 3)
     settings = FactorSettings(passes=3)
     alone = fit_factor_models(ratings.where("fold != 1"), [FitRequest(settings)])
 
     request.getfixturevalue("everything_is_large")
-    monkeypatch.setattr(factor_fit, "MAX_BLOCK_VALUES", 5_000)
+    monkeypatch.setattr(factor_stages, "MAX_BLOCK_VALUES", 5_000)
     spoiled = ratings.withColumn("stars", F.expr("IF(fold = 1, 6 - stars, stars)"))
     requests = [FitRequest(FactorSettings(n_factors=4, passes=1), 0), FitRequest(settings, 1)]
     together = fit_factor_models(spoiled, requests)
 
     assert [len(history.reports) for history in together.histories] == [1, 3]
-    assert together.histories[1].after(3).mean_loss == pytest.approx(alone.histories[0].after(3).mean_loss)
-    expected, found = (local(model.terms, "side", "id") for model in (alone.models()[0], together.models()[1]))
+    assert together.histories[1].after(3).mean_loss == pytest.approx(
+        alone.histories[0].after(3).mean_loss
+    )
+    expected, found = (
+        local(model.terms, "side", "id") for model in (alone.models()[0], together.models()[1])
+    )
     assert found[["side", "id", "n"]].equals(expected[["side", "id", "n"]])
     np.testing.assert_allclose(found.bias, expected.bias, atol=1e-6)
     np.testing.assert_allclose(np.stack(found.factors), np.stack(expected.factors), atol=1e-6)
 
 
 def test_one_pair_may_hold_all_ratings_and_leave_blocks_empty(spark, monkeypatch):
-    monkeypatch.setattr(factor_fit, "MAX_BLOCK_VALUES", 100)
+    monkeypatch.setattr(factor_stages, "MAX_BLOCK_VALUES", 100)
     ratings = small_frame(spark, [(line_no, "u", "b", 4.0) for line_no in range(6)], RATINGS)
     model = factor_fit.fit_factors(ratings, FactorSettings(passes=1))
-    assert_same_rows(model.terms, [("user", "u", 6, 0.0, [0.0, 0.0]), ("business", "b", 6, 0.0, [0.0, 0.0])])
+    assert_same_rows(
+        model.terms, [("user", "u", 6, 0.0, [0.0, 0.0]), ("business", "b", 6, 0.0, [0.0, 0.0])]
+    )
     with pytest.raises(ValueError, match="at least one rating"):
         factor_fit.fit_factors(ratings.limit(0))
 
@@ -139,26 +168,41 @@ def test_one_pair_may_hold_all_ratings_and_leave_blocks_empty(spark, monkeypatch
 def test_the_search_reports_what_separate_fits_would_give(spark, odd_dir):
     data = Workspace(spark, odd_dir)
     grid = {"penalty": (0.02, 5.0), "passes": (1, 2)}
-    report = local(tuning.tune_factors(data.ratings(), data.labelled_holdout(), grid, folds=3), "penalty", "passes")
-    assert list(report.is_best) == list(report.index == report.mean_rmse.idxmin()) == list(report.holdout_rmse.notna())
+    report = local(
+        tuning.tune_factors(data.ratings(), data.labelled_holdout(), grid, folds=3),
+        "penalty",
+        "passes",
+    )
+    assert (
+        list(report.is_best)
+        == list(report.index == report.mean_rmse.idxmin())
+        == list(report.holdout_rmse.notna())
+    )
     np.testing.assert_allclose(report.mean_rmse, report.fold_rmse.map(np.mean))
 
     folded = assign_folds(data.ratings(), 3)
-    model = factor_fit.fit_factors(folded.where("fold != 2"), FactorSettings(penalty=0.02, passes=1))
+    model = factor_fit.fit_factors(
+        folded.where("fold != 2"), FactorSettings(penalty=0.02, passes=1)
+    )
     predicted = local(predict_factors(folded.where("fold = 2"), model))
     assert report.fold_rmse[0][2] == pytest.approx(rmse(predicted.stars, predicted.prediction))
     assert len(tuning.expand_grid(FactorSettings(), tuning.FACTOR_GRID)) == 18
 
 
 def test_new_users_get_their_exact_minimum(spark, data_dir, fitted):
-    ratings, delivered = table(data_dir, "ratings"), run_sql(data_dir, shared_sql.DELIVERED_RATINGS).df()
+    ratings, delivered = table(data_dir, "ratings"), run_sql(data_dir, shared_sql.DELIVERED_RATINGS)
     expected = []
     for user_id, rows in delivered[~delivered.user_id.isin(ratings.user_id)].groupby("user_id"):
-        partners, centred = weights(fitted, "business", rows.business_id), rows.stars.to_numpy() - ratings.stars.mean()
+        partners, centred = (
+            weights(fitted, "business", rows.business_id),
+            rows.stars.to_numpy() - ratings.stars.mean(),
+        )
         terms, loss = best_terms(partners, centred)
         n_seen = int(rows.business_id.isin(ratings.business_id).sum())
         before = float(((centred - partners[:, 0]) ** 2).sum())
-        expected.append((user_id, len(rows), n_seen, float(terms[0]), terms[1:].tolist(), before, float(loss)))
+        expected.append(
+            (user_id, len(rows), n_seen, float(terms[0]), terms[1:].tolist(), before, float(loss))
+        )
     assert_same_rows(factors.fold_in_new_users(spark, data_dir), expected)
 
 
@@ -174,13 +218,17 @@ def test_recommendations_are_the_true_top_ten(spark, data_dir, fitted):
     ratings = table(data_dir, "ratings")
     rated = pd.crosstab(ratings.user_id, ratings.business_id) > 0
     p, q = weights(fitted, "user", rated.index), weights(fitted, "business", rated.columns)
-    scores = np.where(rated, -np.inf, ratings.stars.mean() + p[:, :1] + q[:, 0] + p[:, 1:] @ q[:, 1:].T)
+    scores = np.where(
+        rated, -np.inf, ratings.stars.mean() + p[:, :1] + q[:, 0] + p[:, 1:] @ q[:, 1:].T
+    )
 
     found = local(factors.recommend_top_businesses(spark, data_dir), "user_id", "list_rank")
     cells = rated.index.get_indexer(found.user_id), rated.columns.get_indexer(found.business_id)
     np.testing.assert_allclose(found.score, scores[cells])
     np.testing.assert_allclose(found.score, -np.sort(-scores)[:, :10].ravel())
-    assert found.equals(found.sort_values(["user_id", "score", "business_id"], ascending=[True, False, True]))
+    assert found.equals(
+        found.sort_values(["user_id", "score", "business_id"], ascending=[True, False, True])
+    )
     assert not found.duplicated(["user_id", "business_id"]).any()
     assert list(found.n_candidates[::10]) == list((~rated).sum(axis=1))
     assert found.prediction.equals(found.score.clip(1, 5))

@@ -44,12 +44,16 @@ def test_every_piece_counts_as_a_friend(apply):
 
 
 def test_friend_ids_are_distinct_other_users(apply):
-    found = apply(lambda text: profile.friend_ids(text, F.lit("me")), [None, "None", "a, b,, a,me, A "])
+    found = apply(
+        lambda text: profile.friend_ids(text, F.lit("me")), [None, "None", "a, b,, a,me, A "]
+    )
     assert found == [[], [], ["a", "b", "A"]]
 
 
 def test_tokens_keep_spaces_and_repeats(apply):
-    assert apply(profile.category_tokens, ["A, B,, ,A", "", None]) == [["A", " B", " ", "A"], [], []]
+    assert apply(profile.category_tokens, ["A, B,, ,A", "", None]) == [
+        ["A", " B", " ", "A"], [], []
+    ]
 
 
 def test_clamping_does_not_turn_missing_values_into_ratings(apply):

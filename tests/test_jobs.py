@@ -42,11 +42,22 @@ def write_lines(path, lines):
 def home(tmp_path_factory):
     folder, rng = tmp_path_factory.mktemp("jobs"), random.Random(11)
     (folder / "data").mkdir()
-    ratings = [f"u{rng.randrange(22)},b{rng.randrange(16)},{rng.randint(1, 5)}.0" for _ in range(200)]
+    ratings = [
+        f"u{rng.randrange(22)},b{rng.randrange(16)},{rng.randint(1, 5)}.0" for _ in range(200)
+    ]
     write_lines(folder / "data/ratings.csv", ["user_id,business_id,stars", *ratings])
-    write_lines(folder / "data/holdout_ratings.csv", ["user_id,business_id,stars", "u1,b1,5", "u2,b2,", "x,b3,1"])
-    write_lines(folder / "data/user_profiles.jsonl", (json.dumps(user_profile(rng, f"u{n}")) for n in range(20)))
-    write_lines(folder / "data/business_profiles.jsonl", (json.dumps(business_profile(rng, f"b{n}")) for n in range(15)))
+    write_lines(
+        folder / "data/holdout_ratings.csv",
+        ["user_id,business_id,stars", "u1,b1,5", "u2,b2,", "x,b3,1"],
+    )
+    write_lines(
+        folder / "data/user_profiles.jsonl",
+        (json.dumps(user_profile(rng, f"u{n}")) for n in range(20)),
+    )
+    write_lines(
+        folder / "data/business_profiles.jsonl",
+        (json.dumps(business_profile(rng, f"b{n}")) for n in range(15)),
+    )
     return folder
 
 
@@ -63,14 +74,24 @@ def run(data, home):
 def test_training_reports_the_errors_of_the_saved_members(run):
     scored = local(run.version.load().score(run.folded_ratings, run.users))
     expected = [
-        (member, family, split, len(rows), rmse(rows.stars, rows[f"{family}_estimates"].str[member]))
+        (
+            member,
+            family,
+            split,
+            len(rows),
+            rmse(rows.stars, rows[f"{family}_estimates"].str[member]),
+        )
         for member in range(3)
         for family in ("tree", "factor")
-        for split, rows in (("train", scored[scored.fold != member]), ("validation", scored[scored.fold == member]))
+        for split, rows in (
+            ("train", scored[scored.fold != member]), ("validation", scored[scored.fold == member])
+        )
     ]
     assert_same_rows(run.version.report("fold_metrics").read(), expected)
     sweep = local(run.version.report("blend_sweep").read(), "step")
-    assert sweep.rmse[4] == pytest.approx(rmse(scored.stars, 0.2 * scored.factor_mean + 0.8 * scored.tree_mean))
+    assert sweep.rmse[4] == pytest.approx(
+        rmse(scored.stars, 0.2 * scored.factor_mean + 0.8 * scored.tree_mean)
+    )
 
 
 def test_saving_changes_no_estimate(run):
@@ -81,12 +102,23 @@ def test_saving_changes_no_estimate(run):
 
 
 def test_a_member_is_blind_to_the_stars_of_its_fold(data, run, tmp_path):
-    spoiled = run.folded_ratings.selectExpr("line_no", "user_id", "business_id", "IF(fold = 1, 1D, stars) AS stars")
-    other = train.fit_ensemble(replace(data.training_data(), ratings=spoiled), str(tmp_path), SETTINGS, AS_OF)
-    before, after = (local(r.version.load().score(run.folded_ratings, run.users), "line_no") for r in (run, other))
+    spoiled = run.folded_ratings.selectExpr(
+        "line_no", "user_id", "business_id", "IF(fold = 1, 1D, stars) AS stars"
+    )
+    other = train.fit_ensemble(
+        replace(data.training_data(), ratings=spoiled), str(tmp_path), SETTINGS, AS_OF
+    )
+    before, after = (
+        local(r.version.load().score(run.folded_ratings, run.users), "line_no")
+        for r in (run, other)
+    )
     for estimates in ("tree_estimates", "factor_estimates"):
-        assert list(after[estimates].str[1]) == pytest.approx(list(before[estimates].str[1]), abs=1e-12)
-        assert list(after[estimates].str[0]) != pytest.approx(list(before[estimates].str[0]), abs=0.01)
+        assert list(after[estimates].str[1]) == pytest.approx(
+            list(before[estimates].str[1]), abs=1e-12
+        )
+        assert list(after[estimates].str[0]) != pytest.approx(
+            list(before[estimates].str[0]), abs=0.01
+        )
 
 
 def test_a_stopped_run_resumes_where_it_left_off(spark, data, run, tmp_path, monkeypatch):
@@ -111,7 +143,10 @@ def test_a_stopped_run_resumes_where_it_left_off(spark, data, run, tmp_path, mon
     assert left_behind.items() <= finished.items()
     assert not any("/features/" in path for path in finished.keys() - left_behind.keys())
     summary = train.member_summary(resumed)
-    assert_same_rows(summary.select("member", "reused", "n_validation"), [(0, True, 67), (1, True, 67), (2, False, 66)])
+    assert_same_rows(
+        summary.select("member", "reused", "n_validation"),
+        [(0, True, 67), (1, True, 67), (2, False, 66)],
+    )
     assert_same_rows(summary.drop("reused"), train.member_summary(run).drop("reused"))
 
     assert not train.fit_ensemble(data.training_data(), str(tmp_path), SETTINGS).fitted
@@ -132,7 +167,17 @@ def test_scoring_needs_only_the_model_and_the_users(home, run, tmp_path):
     pairs = write_lines(tmp_path / "pairs.csv", ["any header,at all", *asked, "cut off"])
     output, model_files = tmp_path / "output.csv", files_under(home / "model")
 
-    cli.main(["score", str(tmp_path), pairs, str(output), "--model", str(home / "model"), "--single-file"])
+    cli.main(
+        [
+            "score",
+            str(tmp_path),
+            pairs,
+            str(output),
+            "--model",
+            str(home / "model"),
+            "--single-file",
+        ]
+    )
     header, *rows = (line.split(",") for line in output.read_text().splitlines())
     assert header == ["user_id", " business_id", " prediction"]
     assert [row[:2] for row in rows] == [line.split(",")[:2] for line in asked]
@@ -147,7 +192,9 @@ def test_validation_counts_the_labelled_pairs(data, home, run):
     scored = local(run.version.load().score(data.holdout(), user_table(data.users(), AS_OF)))
     assert (report.n_absolute.sum(), report.n_signed.sum(), report.n_total[0]) == (2, 2, 2)
     assert report.rmse[0] == pytest.approx(rmse(scored.stars, scored.prediction))
-    assert report.baseline_rmse[0] == pytest.approx(rmse(scored.stars, local(data.ratings()).stars.mean()))
+    assert report.baseline_rmse[0] == pytest.approx(
+        rmse(scored.stars, local(data.ratings()).stars.mean())
+    )
 
 
 def test_retraining_adds_a_version_and_keeps_the_previous_one(spark, home, run, tmp_path):
@@ -155,13 +202,28 @@ def test_retraining_adds_a_version_and_keeps_the_previous_one(spark, home, run,
     previous_files = files_under(model)
     delivered = [
         write_lines(tmp_path / "ratings.csv", ["u1,b1,5", "u1,b1,5", "new,b2,9"]),
-        write_lines(tmp_path / "users.jsonl", [json.dumps(user_profile(rng, name)) for name in ("u1", "new")]),
+        write_lines(
+            tmp_path / "users.jsonl",
+            [json.dumps(user_profile(rng, name)) for name in ("u1", "new")],
+        ),
         write_lines(tmp_path / "businesses.jsonl", ["{"]),
     ]
-    cli.main(["retrain", str(home / "data"), *delivered, str(tmp_path / "ingested"), "--model", str(model)])
+    cli.main(
+        [
+            "retrain",
+            str(home / "data"),
+            *delivered,
+            str(tmp_path / "ingested"),
+            "--model",
+            str(model),
+        ]
+    )
 
     comparison = ModelFolder(spark, str(model)).current().report("comparison").read()
-    assert_same_rows(comparison.drop("rmse", "baseline_rmse"), [("previous", 200, 20, 15, 2), ("retrained", 202, 21, 15, 2)])
+    assert_same_rows(
+        comparison.drop("rmse", "baseline_rmse"),
+        [("previous", 200, 20, 15, 2), ("retrained", 202, 21, 15, 2)],
+    )
     assert previous_files.items() <= files_under(model).items()
     quarantine = StoredTable(spark, str(tmp_path / "ingested/ratings/quarantine"))
     assert_same_rows(quarantine.read(), [(3, "bad_stars", "new,b2,9")])

@@ -22,12 +22,16 @@ def names(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("max_salted_keys", [2, 100])
-def test_salting_changes_no_result(spark, everything_is_large, monkeypatch, facts, names, how, max_salted_keys):
+def test_salting_changes_no_result(
+    spark, everything_is_large, monkeypatch, facts, names, how, max_salted_keys
+):
     monkeypatch.setattr(lookup_module, "MAX_SALTED_KEYS", max_salted_keys)
     pairs = spark.range(3).selectExpr("'hot' AS a", "id AS b", "-id AS note")
     joined = lookup(facts, (names, "a"), (pairs, ["a", "b"]), how=how)
     assert joined.columns == ["line_no", "a", "b", "name", "note"]
-    assert_same_rows(joined, facts.join(names, "a", how).join(pairs, ["a", "b"], how).select(joined.columns))
+    assert_same_rows(
+        joined, facts.join(names, "a", how).join(pairs, ["a", "b"], how).select(joined.columns)
+    )
 
 
 def test_a_hot_key_is_spread_over_the_tasks(everything_is_large, spark_conf, facts, names):

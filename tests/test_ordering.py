@@ -1,6 +1,12 @@
 """Numbering rows and drawing folds."""
 
-from starcast.operators.ordering import append_rows, assign_folds, consecutive_folds, fingerprint, number_rows
+from starcast.operators.ordering import (
+    append_rows,
+    assign_folds,
+    consecutive_folds,
+    fingerprint,
+    number_rows,
+)
 from starcast.queries import features
 from tests.support import local, table
 
@@ -47,4 +53,6 @@ def test_appended_rows_come_after_all_earlier_ones(spark):
 
 def test_a_fingerprint_sees_content_only(spark):
     assert fingerprint(lines(spark, 50, 1)) == fingerprint(lines(spark, 50, 5))
-    assert fingerprint(lines(spark, 50)) != fingerprint(lines(spark, 50).selectExpr("line_no + 1 AS line_no"))
+    assert fingerprint(lines(spark, 50)) != fingerprint(
+        lines(spark, 50).selectExpr("line_no + 1 AS line_no")
+    )

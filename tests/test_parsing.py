@@ -26,7 +26,8 @@ def outcomes(parsed):
 def test_rating_lines(lines):
     bad_fields = ["", "u,b", "u,b,4,0", "u;b;4", '"u,1",b,4']
     bad_stars = ["user_id, business_id, stars"] + [
-        f"u,b,{stars}" for stars in ("", "0.9", "5.01", "4.", ".5", "+4", "4e0", "NaN", "\t4", "٤", "10")
+        f"u,b,{stars}"
+        for stars in ("", "0.9", "5.01", "4.", ".5", "+4", "4e0", "NaN", "\t4", "٤", "10")
     ]
     expected = {
         "u,b,4.5": ("ok", "u", "b", 4.5),
@@ -68,9 +69,13 @@ def _refuse(text):
 
 def _read_field(field, record):
     if record.get(field.name) is None:
-        return None if (field.nullable if field.name in record else field.optional) else _refuse(field)
+        return (
+            None if (field.nullable if field.name in record else field.optional) else _refuse(field)
+        )
     value = record[field.name]
-    if field.type == "DATE" and isinstance(value, str) and re.fullmatch(r"\d{4}-\d\d?-\d\d?", value):
+    if field.type == "DATE" and isinstance(value, str) and re.fullmatch(
+        r"\d{4}-\d\d?-\d\d?", value
+    ):
         return date(*map(int, value.split("-")))
     if field.type == "DOUBLE" and type(value) in (int, float):
         return float(value)
@@ -96,10 +101,21 @@ def judge_in_python(line, fields):
 def awkward_json(profile, rng):
     valid = json.dumps(profile)
     values = [
-        *"null true 7 -0 7.0 1e2 1e999 07 NaN [7] {} 9223372036854775807 9223372036854775808".split(),
-        *('"7"', '"NaN"', '""', "'x'", '"\\u00e9\\ud83d\\ude00\\n"', '"2016-2-29"', '"2015-2-29"', '{"a":1,"a":2}'),
+        *f"null true 7 -0 7.0 1e2 1e999 07 NaN [7] {{}} {2**63 - 1} {2**63}".split(),
+        *(
+            '"7"',
+            '"NaN"',
+            '""',
+            "'x'",
+            '"\\u00e9\\ud83d\\ude00\\n"',
+            '"2016-2-29"',
+            '"2015-2-29"',
+            '{"a":1,"a":2}',
+        ),
     ]
-    yield from (valid, f" {valid}\t", valid + "x", valid + "]", valid + "]}", f"{valid},{valid}", valid * 2)
+    yield from (
+        valid, f" {valid}\t", valid + "x", valid + "]", valid + "]}", f"{valid},{valid}", valid * 2
+    )
     yield from (f"[{valid}]", json.dumps(valid), "", " ", "null", "7", "{}", valid.upper())
     yield from (valid[:-1] + ",}", valid[:-1] + f',"nested":{valid}}}', valid[:-1] + ',"_seal":1}')
     for key in profile:
@@ -107,7 +123,11 @@ def awkward_json(profile, rng):
         yield f'{{"{key}":[true],{valid[1:]}'
     for _ in range(600):
         place = rng.randrange(len(valid))
-        yield valid[:place] + rng.choice(['"', "\\", ",", ":", "{", "}", "[", "]", "1", ""]) + valid[place + rng.randrange(2) :]
+        yield (
+            valid[:place]
+            + rng.choice(['"', "\\", ",", ":", "{", "}", "[", "]", "1", ""])
+            + valid[place + rng.randrange(2) :]
+        )
         yield valid[:place]
 
 
@@ -118,6 +138,8 @@ def awkward_json(profile, rng):
 def test_profiles_are_judged_as_a_strict_json_reader_would(lines, fields, make_profile):
     rng = random.Random(3)
     texts = list(awkward_json(make_profile(rng, "id"), rng))
-    expected = [(number, text, *judge_in_python(text, fields)) for number, text in enumerate(texts, start=1)]
+    expected = [
+        (number, text, *judge_in_python(text, fields)) for number, text in enumerate(texts, start=1)
+    ]
     assert {row[2] for row in expected} == {"ok", "bad_json", "bad_field"}
     assert_same_rows(parsing.parse_records(lines(texts), fields), expected)

@@ -20,27 +20,43 @@ from tests.support import assert_same_rows, local, table
     ],
     ids=["distance", "dot product"],
 )
-def test_the_search_is_exact_with_ties_copies_and_exclusions(spark, everything_is_large, monkeypatch, metric, cost):
-    for name, value in {"CELL_POINTS": 1, "TILE_POINTS": 25, "TILE_QUERIES": 10, "SPARE_COPIES": 4}.items():
+def test_the_search_is_exact_with_ties_copies_and_exclusions(
+    spark, everything_is_large, monkeypatch, metric, cost
+):
+    for name, value in {
+        "CELL_POINTS": 1, "TILE_POINTS": 25, "TILE_QUERIES": 10, "SPARE_COPIES": 4
+    }.items():
         monkeypatch.setattr(nearest, name, value)
     rng = np.random.default_rng(5)
     vectors = np.vstack([np.full((200, 3), 7.0), rng.integers(-6, 7, (400, 3))])
     points = {f"p{number:03}": vector for number, vector in enumerate(vectors)}
-    queries = {f"q{number}": vector for number, vector in enumerate(vectors[196:260])} | {"zero": np.zeros(3)}
+    queries = {f"q{number}": vector for number, vector in enumerate(vectors[196:260])} | {
+        "zero": np.zeros(3)
+    }
     ids = list(points)
-    excluded = {"q0": ids[:150], "q1": ids[2:], "q2": ids, "q3": ids[:4], "q9": ids[::2], "absent": ["p000"]}
+    excluded = {
+        "q0": ids[:150], "q1": ids[2:], "q2": ids, "q3": ids[:4], "q9": ids[::2], "absent": ["p000"]
+    }
 
     found = nearest.nearest(
         small_frame(spark, queries.items(), "query_id STRING, vector ARRAY<DOUBLE>"),
         small_frame(spark, points.items(), "point_id STRING, vector ARRAY<DOUBLE>"),
         3,
         metric,
-        small_frame(spark, ((q, p) for q in excluded for p in excluded[q]), "query_id STRING, point_id STRING"),
+        small_frame(
+            spark,
+            ((q, p) for q in excluded for p in excluded[q]),
+            "query_id STRING, point_id STRING",
+        ),
     )
     expected = []
     for query_id, query in queries.items():
-        costs = sorted((float(cost(query, points[p])), p) for p in set(ids) - set(excluded.get(query_id, ())))
-        expected += [(query_id, p, value, rank) for rank, (value, p) in enumerate(costs[:3], start=1)]
+        costs = sorted(
+            (float(cost(query, points[p])), p) for p in set(ids) - set(excluded.get(query_id, ()))
+        )
+        expected += [
+            (query_id, p, value, rank) for rank, (value, p) in enumerate(costs[:3], start=1)
+        ]
     assert_same_rows(found, expected)
 
 
@@ -52,16 +68,27 @@ def test_similar_businesses_are_the_true_nearest_five(spark, data_dir, monkeypat
     np.fill_diagonal(distances, np.inf)
 
     found = local(exploration.similar_businesses(spark, data_dir), "business_id", "list_rank")
-    cells = stored.business_id.searchsorted(found.business_id), stored.business_id.searchsorted(found.neighbor_id)
+    cells = (
+        stored.business_id.searchsorted(found.business_id),
+        stored.business_id.searchsorted(found.neighbor_id),
+    )
     np.testing.assert_allclose(found.distance, distances[cells])
     np.testing.assert_allclose(found.distance, np.sort(distances)[:, :5].ravel())
     assert not found.duplicated(["business_id", "neighbor_id"]).any()
 
 
 def test_a_few_businesses_list_all_the_others(spark):
-    businesses = small_frame(spark, [("a", [0.0]), ("b", [0.0]), ("c", [2.0])], "business_id STRING, embedding ARRAY<DOUBLE>")
-    lists = {"a": [("b", 0.0), ("c", 2.0)], "b": [("a", 0.0), ("c", 2.0)], "c": [("a", 2.0), ("b", 2.0)]}
-    expected = [(name, rank, *entry) for name in lists for rank, entry in enumerate(lists[name], start=1)]
+    businesses = small_frame(
+        spark,
+        [("a", [0.0]), ("b", [0.0]), ("c", [2.0])],
+        "business_id STRING, embedding ARRAY<DOUBLE>",
+    )
+    lists = {
+        "a": [("b", 0.0), ("c", 2.0)], "b": [("a", 0.0), ("c", 2.0)], "c": [("a", 2.0), ("b", 2.0)]
+    }
+    expected = [
+        (name, rank, *entry) for name in lists for rank, entry in enumerate(lists[name], start=1)
+    ]
     assert_same_rows(similar_businesses(businesses), expected)
 
 
@@ -78,14 +105,21 @@ def components_by_flooding(pairs):
             members += reached
             unvisited -= reached
         users = [node for node in members if node[0] == "user"]
-        summary = min(users)[1], len(users), len(members) - len(users), sum(len(neighbours[u]) for u in users)
+        summary = (
+            min(users)[1],
+            len(users),
+            len(members) - len(users),
+            sum(len(neighbours[u]) for u in users),
+        )
         rows += [(*node, *summary) for node in members]
     return rows
 
 
 def test_components_of_the_sample_ratings(spark, data_dir):
     pairs = table(data_dir, "ratings")[["user_id", "business_id"]].to_numpy()
-    assert_same_rows(exploration.rating_graph_components(spark, data_dir), components_by_flooding(pairs))
+    assert_same_rows(
+        exploration.rating_graph_components(spark, data_dir), components_by_flooding(pairs)
+    )
 
 
 def test_components_of_a_long_chain_a_hub_and_shared_names(spark, everything_is_large):

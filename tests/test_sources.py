@@ -1,4 +1,4 @@
-"""Input files, stored tables and the predictions CSV. All file contents are made up for the tests."""
+"""Input files, stored tables and the predictions CSV. The contents are made up for the tests."""
 
 import json
 import random
@@ -25,7 +25,9 @@ def test_plain_lines_are_numbered_across_files_and_splits(spark, spark_conf, tmp
     texts = [f"line {number}" if number % 7 else "" for number in range(900)]
     for part, name in enumerate(("part-2.txt", "part-10.txt", "tail.txt")):
         ending = "\r\n" if part == 1 else "\n"
-        (tmp_path / name).write_bytes("".join(t + ending for t in texts[300 * part :][:300]).encode())
+        (tmp_path / name).write_bytes(
+            "".join(t + ending for t in texts[300 * part :][:300]).encode()
+        )
     (tmp_path / "empty.txt").touch()
     assert_same_rows(read_lines(spark, str(tmp_path)), list(enumerate(texts, start=1)))
 
@@ -42,7 +44,9 @@ def test_numbered_lines_keep_their_numbers(spark, tmp_path):
 def test_ratings_lose_their_headers_and_stop_at_a_bad_record(spark, tmp_path):
     path = tmp_path / "ratings.csv"
     path.write_text("u1,b1,5.0\nuser_id,business_id,stars\nu2,b2,3\n")
-    assert_same_rows(inputs.read_ratings(spark, str(path)), [(1, "u1", "b1", 5.0), (3, "u2", "b2", 3.0)])
+    assert_same_rows(
+        inputs.read_ratings(spark, str(path)), [(1, "u1", "b1", 5.0), (3, "u2", "b2", 3.0)]
+    )
     path.write_text("u1,b1,5.0\nu2,b2,many\n")
     with pytest.raises(PySparkException, match="line 2: bad_stars"):
         inputs.read_ratings(spark, str(path))
@@ -56,7 +60,9 @@ def test_a_layout_names_other_files_and_json_keys(spark, tmp_path):
     names = {"user_profiles": "people.json"}
     with pytest.raises(PySparkException, match="line 1: bad_field"):
         inputs.DataFolder(spark, str(tmp_path), inputs.Layout(names)).users()
-    folder = inputs.DataFolder(spark, str(tmp_path), inputs.Layout(names, {"member_since": "joined"}))
+    folder = inputs.DataFolder(
+        spark, str(tmp_path), inputs.Layout(names, {"member_since": "joined"})
+    )
     assert_same_rows(folder.users(), [(1, *profile.values())])
 
 
@@ -64,7 +70,9 @@ def test_a_failed_write_leaves_the_old_table_readable(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(3), source="first")
     with pytest.raises(PySparkException):
-        table.replace(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()), source="broken")
+        table.replace(
+            spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()), source="broken"
+        )
     assert (table.read().count(), table.notes()) == (3, {"source": "first"})
     table.replace(table.read().where("id > 5"))
     assert (table.read().columns, table.read().count()) == (["id"], 0)
@@ -74,7 +82,9 @@ def test_batches_count_once_and_are_compacted(spark, tmp_path):
     def rows(key):
         return small_frame(spark, [(key, 1), ("all", 1)], "key STRING, n BIGINT")
 
-    table = BatchTable(spark, str(tmp_path), lambda r: r.groupBy("key").agg(F.sum("n").alias("n")), max_parts=2)
+    table = BatchTable(
+        spark, str(tmp_path), lambda r: r.groupBy("key").agg(F.sum("n").alias("n")), max_parts=2
+    )
     table.initialise(rows("a"))
     for batch_id, key in [(0, "a"), (0, "a"), (1, "b"), (0, "a"), (2, "b")]:
         table.add(batch_id, rows(key))
@@ -99,10 +109,14 @@ def test_a_single_predictions_file_has_the_exact_format_and_is_replaced(spark, t
 
 def test_prediction_parts_keep_input_order_under_one_header(spark, spark_conf, tmp_path):
     spark_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    scored = [(number, f"u{number}", "b", 2.0) for number in random.Random(0).sample(range(1, 500), 499)]
+    scored = [
+        (number, f"u{number}", "b", 2.0) for number in random.Random(0).sample(range(1, 500), 499)
+    ]
     write_predictions(small_frame(spark, scored, SCORED), str(tmp_path))
     assert len(list(tmp_path.glob("*/parts/part-*"))) > 1
-    expected = [(0, "user_id, business_id, prediction"), *((n, f"u{n},b,2.0") for n in range(1, 500))]
+    expected = [
+        (0, "user_id, business_id, prediction"), *((n, f"u{n},b,2.0") for n in range(1, 500))
+    ]
     assert_same_rows(read_prediction_lines(spark, str(tmp_path)), expected)
 
     write_predictions(small_frame(spark, [], SCORED), str(tmp_path))
@@ -121,7 +135,9 @@ def test_an_uncommitted_version_is_invisible(spark, tmp_path):
 
 def _cluster_session(settings):
     chosen = [None]
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 

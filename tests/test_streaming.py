@@ -53,7 +53,9 @@ def test_text_streams_must_carry_line_numbers(spark, tmp_path):
     (inbox / "a.txt").write_text("8\tu,b,2\n3\tu,b,5\n8\tu,b,2\n")
     job = LatestRatings(spark, str(tmp_path / "job"))
     job.catch_up(read_line_stream(spark, str(inbox)))
-    assert_same_rows(job.read().where("sent_at IS NOT NULL").drop("sent_at"), [("u", "b", 8, 2.0, 2)])
+    assert_same_rows(
+        job.read().where("sent_at IS NOT NULL").drop("sent_at"), [("u", "b", 8, 2.0, 2)]
+    )
     with pytest.raises(ValueError, match="numbered"):
         read_line_stream(spark, str(inbox / "a.txt"))
 

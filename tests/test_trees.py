@@ -28,14 +28,20 @@ def design(spark):
     for line_no in range(600):
         level, is_missing = rng.random(), rng.random() < 0.3
         stars = 1 + 3 * level + is_missing + rng.normal(0, 0.1)
-        rows.append((line_no, [level, math.nan if is_missing else rng.normal(), 7.0], stars, line_no % 2))
+        rows.append(
+            (line_no, [level, math.nan if is_missing else rng.normal(), 7.0], stars, line_no % 2)
+        )
     return small_frame(spark, rows, "line_no BIGINT, features ARRAY<FLOAT>, stars DOUBLE, fold INT")
 
 
 @pytest.fixture(scope="module")
 def models(design):
     trainer = TreeTrainer(design, 600, n_fits=3)
-    return [trainer.fit(SMALL), trainer.fit(SMALL, held_out_fold=0), trainer.fit(TreeSettings(trees=1, max_depth=0))]
+    return [
+        trainer.fit(SMALL),
+        trainer.fit(SMALL, held_out_fold=0),
+        trainer.fit(TreeSettings(trees=1, max_depth=0)),
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +55,9 @@ def nodes(spark, models, tmp_path_factory):
 def test_bulk_scoring_of_saved_trees_equals_spark_ml(design, models, nodes):
     expected = np.stack(local(FittedTrees(models).with_estimates(design), "line_no").tree_estimates)
     forest = Forest.of(nodes)
-    found = local(forest.with_estimates(design).withColumn("parts", forest.contributions()), "line_no")
+    found = local(
+        forest.with_estimates(design).withColumn("parts", forest.contributions()), "line_no"
+    )
     np.testing.assert_allclose(np.stack(found.tree_estimates), expected, rtol=1e-12)
     parts = np.stack(found.parts)
     np.testing.assert_allclose(forest.base_value() + parts.sum(axis=1), expected.mean(axis=1))
@@ -62,7 +70,10 @@ def test_bulk_scoring_of_saved_trees_equals_spark_ml(design, models, nodes):
 
 def test_later_trees_step_by_the_learning_rate(design, nodes):
     rows = local(design)
-    first, both = (Forest.of([nodes[0][nodes[0].tree < n]]).estimate(np.stack(rows.features))[:, 0] for n in (1, 2))
+    first, both = (
+        Forest.of([nodes[0][nodes[0].tree < n]]).estimate(np.stack(rows.features))[:, 0]
+        for n in (1, 2)
+    )
     leaves = (rows.stars - first).groupby((both - first).round(10)).mean()
     np.testing.assert_allclose(leaves.index, SMALL.learning_rate * leaves, atol=1e-6)
 
@@ -74,30 +85,46 @@ def test_importances_are_shares_of_the_real_fall_in_error(spark, design, models,
     assert (ranked.n_splits[2], ranked.importance[2]) == (0, 0)
 
     falls = -np.diff(np.square([local(design).stars.std(ddof=0), *staged_rmse(design, models[0])]))
-    by_tree = feature_importance(spark, nodes[0].assign(feature=nodes[0].tree), ["first", "second", "third"])
-    np.testing.assert_allclose(local(by_tree, "feature_no").importance, falls / falls.sum(), rtol=1e-5)
+    by_tree = feature_importance(
+        spark, nodes[0].assign(feature=nodes[0].tree), ["first", "second", "third"]
+    )
+    np.testing.assert_allclose(
+        local(by_tree, "feature_no").importance, falls / falls.sum(), rtol=1e-5
+    )
 
 
 def test_the_learning_curve_ends_at_the_whole_model(design, models):
     holdout = design.where("line_no < 100")
     curve = local(tuning.tree_learning_curve(design, holdout, SMALL), "trees")
-    errors = [rmse(rows.stars, rows.prediction) for rows in (local(predict_trees(d, models[0])) for d in (design, holdout))]
+    errors = [
+        rmse(rows.stars, rows.prediction)
+        for rows in (local(predict_trees(d, models[0])) for d in (design, holdout))
+    ]
     assert list(curve.iloc[-1])[:5] == pytest.approx([3, 600, 100, *errors])
     assert curve.train_rmse.is_monotonic_decreasing
     assert list(curve.index[curve.is_best]) == [curve.holdout_rmse.idxmin()]
 
 
 def test_the_search_reports_what_separate_fits_would_give(design, models):
-    report = local(tuning.tune_trees(design, design, {"max_depth": (1, 3), "trees": (1, 3)}, SMALL), "max_depth", "trees")
+    report = local(
+        tuning.tune_trees(design, design, {"max_depth": (1, 3), "trees": (1, 3)}, SMALL),
+        "max_depth",
+        "trees",
+    )
     assert list(report.is_best) == list(report.holdout_rmse.notna()) == [False, False, False, True]
-    on_fold, refitted = local(predict_trees(design.where("fold = 0"), models[1])), local(predict_trees(design, models[0]))
+    on_fold, refitted = (
+        local(predict_trees(design.where("fold = 0"), models[1])),
+        local(predict_trees(design, models[0])),
+    )
     assert report.fold_mse[3][0] == pytest.approx(rmse(on_fold.stars, on_fold.prediction) ** 2)
     assert report.holdout_rmse[3] == pytest.approx(rmse(refitted.stars, refitted.prediction))
     assert len(tuning.expand_grid(TreeSettings(), tuning.TREE_GRID)) == 729
 
 
 def test_sampling_rows_and_columns_gives_another_model(design, models):
-    sampled = fit_trees(design, TreeSettings(trees=3, max_depth=3, row_sample=0.8, column_sample=0.5))
+    sampled = fit_trees(
+        design, TreeSettings(trees=3, max_depth=3, row_sample=0.8, column_sample=0.5)
+    )
     assert staged_rmse(design, sampled) != staged_rmse(design, models[0])
 
 
@@ -113,9 +140,13 @@ def test_each_side_adds_to_the_trees(spark, data_dir):
     store = data.saved_store()
     vocabulary = store.projection().vocabulary
     designs = data.designs(data.ratings(), data.labelled_holdout())
-    report = local(ablate_feature_blocks(*designs, vocabulary, store.businesses.read(), TreeSettings(trees=2)))
+    report = local(
+        ablate_feature_blocks(*designs, vocabulary, store.businesses.read(), TreeSettings(trees=2))
+    )
     report = report.set_index("variant")
     widths = {"all": 42, "user_only": 8, "business_only": 34, "no_embedding": 12}
     assert dict(report.n_features) == {**widths, "raw_indicators": 12 + vocabulary.entries.count()}
     assert (report.rmse_change[["user_only", "business_only"]] > 0).all()
-    assert (report.rmse[["all", "no_embedding", "raw_indicators"]] < 0.9 * mean_rmse(data_dir)).all()
+    assert (
+        report.rmse[["all", "no_embedding", "raw_indicators"]] < 0.9 * mean_rmse(data_dir)
+    ).all()
