@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +14,30 @@ from starcast.operators.lookup import lookup
 from starcast.schemas import PAIR, SIDES
 
 
+def _cells(table_name: str, rows: DataFrame) -> DataFrame:
+    """A row per cell, with its value in ``as_string``, ``as_bigint`` or ``as_double``."""
+
+    def cell(name: str, own_type: str) -> str:
+        slots = {"string": "NULL", "bigint": "NULL", "double": "NULL", own_type: name}
+        values = ", ".join(f"{kind}({value}) AS as_{kind}" for kind, value in slots.items())
+        return f"struct('{table_name}' AS table_name, '{name}' AS column_name, {values})"
+
+    cells = ", ".join(starmap(cell, rows.drop("line_no").dtypes))
+    return rows.selectExpr(f"inline(array({cells}))")
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, empty text, exact distinct counts and ranges for each column but ``line_no``.
 
     Text is measured by its length. Cells are counted by value first, so a frequent value reaches
     the shuffle once per task.
     """
-
-    def cells(table_name: str, rows: DataFrame) -> DataFrame:
-        structs = [
-            f"struct('{name}' AS column_name, "
-            + ", ".join(
-                f"{t}({name if t == kind else 'NULL'}) AS as_{t}"
-                for t in ("string", "bigint", "double")
-            )
-            + ")"
-            for name, kind in rows.drop("line_no").dtypes
-        ]
-        return rows.selectExpr(
-            f"'{table_name}' AS table_name", f"inline(array({', '.join(structs)}))"
-        )
-
-    stacked = reduce(DataFrame.union, (cells(name, rows) for name, rows in tables.items()))
-    values = stacked.groupBy(*stacked.columns).agg(F.count("*").alias("n"))
+    cells = reduce(DataFrame.union, starmap(_cells, tables.items()))
+    size = F.coalesce("as_double", "as_bigint", F.length("as_string"))
     return (
-        values.selectExpr(
-            "*", "coalesce(as_double, double(as_bigint), double(length(as_string))) AS size"
-        )
+        cells.groupBy(*cells.columns)
+        .agg(F.count("*").alias("n"))
+        .withColumn("size", size)
         .groupBy("table_name", "column_name")
         .agg(
             F.expr("sum(n) AS n_rows"),

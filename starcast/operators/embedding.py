@@ -11,17 +11,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import materialize, small_frame, spread_over_cores
+from starcast.cluster import map_concurrently, materialize, small_frame, spread_over_cores
 from starcast.functions.literals import double_sql
 from starcast.operators.vocabulary import Vocabulary
 from starcast.schemas import BLOCKS
 from starcast.settings import SEED
 
-# A wider block's covariance matrix stays on the cluster and is only ever multiplied by.
+# A wider block's covariance matrix is never built, only multiplied by.
 MAX_DENSE_WIDTH = 3_000
 # A direction with less variance than this is numerical noise.
 MIN_VARIANCE = 1e-12
@@ -50,24 +49,24 @@ def embedding_names(components: int) -> list[str]:
     return [f"{block}_{number}" for block in BLOCKS for number in range(1, components + 1)]
 
 
-def _co_occurrences(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The non-zero cells ``(block, i, j, n)`` of each block's Gram matrix.
+def _token_co_occurrences(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The non-zero cells ``(i, j, n)`` of the category block's Gram matrix.
 
-    A profile has one state and one city, so there the vocabulary's counts are the whole matrix. Its
-    few tokens add to the cells that they share, and tasks sum these before the shuffle.
+    A profile adds to the cells of its own few tokens, and tasks sum these before the shuffle.
     """
-    diagonal = vocabulary.entries.where("block != 'category'").selectExpr(
-        "block", "idx AS i", "idx AS j", "n"
-    )
-    return diagonal.union(
-        vocabulary.encode(profiles, "line_no")
+    return (
+        vocabulary.encode(spread_over_cores(profiles), "line_no")
         .selectExpr("explode(category) AS i", "category")
-        .selectExpr("'category' AS block", "i", "explode(category) AS j")
-        .groupBy("block", "i", "j")
-        .count()
+        .selectExpr("i", "explode(category) AS j")
+        .groupBy("i", "j")
+        .agg(F.count("*").alias("n"))
     )
 
 
+def _collect_cells(cells: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in cells.select("i", "j", "n").toArrow().columns]
+
+
 def _gram_product(cells: DataFrame, vectors: np.ndarray) -> np.ndarray:
     """The Gram matrix in ``cells`` times ``vectors``, as a join and a sum."""
     factor = small_frame(cells.sparkSession, enumerate(vectors), "j INT, v ARRAY<DOUBLE>")
@@ -97,22 +96,27 @@ def _krylov_eigenpairs(
 
 
 def _block_components(
-    cells: DataFrame, local_cells: pd.DataFrame, width: int, n_rows: int, count: int
+    cells: DataFrame, width: int, n_rows: int, count: int, is_diagonal: bool
 ) -> Components:
-    """Decompose one block. ``local_cells`` holds all its cells, or only a wide one's diagonal."""
-    i, j, n = (local_cells[name].to_numpy() for name in ("i", "j", "n"))
+    """Decompose one block, given the non-zero cells ``(i, j, n)`` of its Gram matrix."""
+    stays_distributed = width > MAX_DENSE_WIDTH and not is_diagonal
+    if stays_distributed:
+        cells = materialize(cells)
+    i, j, n = _collect_cells(cells.where("i = j") if stays_distributed else cells)
     totals = np.bincount(i[i == j], n[i == j], width)
     means, divisor = totals / max(n_rows, 1), max(n_rows - 1, 1)
-    if width <= MAX_DENSE_WIDTH:
+
+    def covariance_times(vectors: np.ndarray) -> np.ndarray:
+        product = totals[:, None] * vectors if is_diagonal else _gram_product(cells, vectors)
+        return (product - np.outer(totals, means @ vectors)) / divisor
+
+    if width > MAX_DENSE_WIDTH:
+        values, vectors = _krylov_eigenpairs(covariance_times, width, count)
+    else:
         gram = np.zeros((width, width))
         gram[i, j] = n
         values, vectors = np.linalg.eigh((gram - np.outer(totals, means)) / divisor)
-    else:
-        values, vectors = _krylov_eigenpairs(
-            lambda v: (_gram_product(cells, v) - np.outer(totals, means @ v)) / divisor,
-            width,
-            count,
-        )
+
     variances, loadings = np.zeros(count), np.zeros((width, count))
     for number, (value, vector) in enumerate(zip(values[::-1][:count], vectors.T[::-1])):
         if value >= MIN_VARIANCE:
@@ -127,18 +131,19 @@ def fit_components(
     profiles: DataFrame, vocabulary: Vocabulary, count: int
 ) -> dict[str, Components]:
     """Each block's first ``count`` components over all rows of ``profiles``: centred, unscaled."""
-    narrow = [block for block in BLOCKS if vocabulary.widths[block] <= MAX_DENSE_WIDTH]
-    cells = _co_occurrences(spread_over_cores(profiles), vocabulary)
-    if len(narrow) < len(BLOCKS):
-        cells = materialize(cells)
-    local = cells.where(F.col("block").isin(narrow) | F.expr("i = j")).toArrow().to_pandas()
-    n_rows = int(local.n[local.block == "state"].sum())
-    return {
-        block: _block_components(
-            cells.where(f"block = '{block}'"), local[local.block == block], width, n_rows, count
-        )
-        for block, width in vocabulary.widths.items()
-    }
+    n_rows = profiles.count()
+
+    def fit(block: str) -> Components:
+        # A profile has one state and one city, so there the counts are the whole Gram matrix.
+        is_diagonal = block != "category"
+        if is_diagonal:
+            entries = vocabulary.entries.where(f"block = '{block}'")
+            cells = entries.selectExpr("idx AS i", "idx AS j", "n")
+        else:
+            cells = _token_co_occurrences(profiles, vocabulary)
+        return _block_components(cells, vocabulary.widths[block], n_rows, count, is_diagonal)
+
+    return dict(zip(BLOCKS, map_concurrently(profiles.sparkSession, fit, BLOCKS)))
 
 
 @dataclass(frozen=True)

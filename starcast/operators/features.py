@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import materialize
+from starcast.cluster import materialize, spread_over_cores
 from starcast.functions.literals import double_sql
 from starcast.functions.profile import friend_count, tenure_days
 from starcast.operators.lookup import lookup
@@ -71,8 +71,8 @@ class FeatureTable:
     def of(cls, side: str, rows: DataFrame) -> FeatureTable:
         """Take the means of ``rows``, which hold the side's id column and its features."""
         names = [name for name in rows.columns if name != SIDES[side]]
-        means = {row.feature: row.mean_value for row in column_means(rows, names).collect()}
-        return cls(side, rows, means)
+        means = rows.selectExpr(*(f"avg({name}) AS {name}" for name in names)).first()
+        return cls(side, rows, means.asDict())
 
     @property
     def names(self) -> list[str]:
@@ -127,4 +127,5 @@ def design_matrix(
 ) -> DataFrame:
     """``enrich_pairs`` plus ``features``, the array that the trees read."""
     features = feature_array(users.names + businesses.names)
-    return enrich_pairs(pairs, users, businesses, extras).withColumn("features", features)
+    enriched = enrich_pairs(spread_over_cores(pairs), users, businesses, extras)
+    return enriched.withColumn("features", features)

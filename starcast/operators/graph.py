@@ -19,7 +19,7 @@ from starcast.schemas import PAIR
 _STEPS_PER_ORDER = 4
 
 
-def _leaders(links: DataFrame) -> DataFrame | None:
+def _leaders(links: DataFrame) -> DataFrame:
     """``(node, leader)`` with one leader per connected component of the links ``(a, b)``.
 
     Every node joins the first of itself and its neighbours in a random order, and the links between
@@ -28,8 +28,6 @@ def _leaders(links: DataFrame) -> DataFrame | None:
     """
     steps, table = [], ScratchTable(links)
     for step in count():
-        if table.rows.isEmpty():
-            break
         a, b = (f"xxhash64({step // _STEPS_PER_ORDER}, {end})" for end in "ab")
         ends = table.rows.selectExpr(
             "explode(array(a, b)) AS node",
@@ -45,9 +43,11 @@ def _leaders(links: DataFrame) -> DataFrame | None:
         )
         table.drop()
         table = contracted
+        if table.rows.isEmpty():
+            break
     table.drop()
 
-    final = steps.pop() if steps else None
+    final = steps.pop()
     for earlier in reversed(steps):
         followed = lookup(earlier, (final.toDF("leader", "final"), "leader"))
         final = followed.selectExpr("node", "coalesce(final, leader) AS leader")
@@ -68,9 +68,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
         .count()
         .selectExpr("*", "concat(left(side, 1), id) AS node")
     )
-    nodes = materialize(
-        nodes.join(leaders, "node") if leaders else nodes.withColumnRenamed("node", "leader")
-    )
+    nodes = materialize(nodes.join(leaders, "node"))
     components = nodes.groupBy("leader").agg(
         F.expr("min(id) FILTER (WHERE side = 'user') AS component"),
         F.expr("count_if(side = 'user') AS n_users"),

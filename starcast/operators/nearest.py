@@ -3,31 +3,30 @@
 The points are divided into cells of about equal size, each with a bounding box. A query is first
 answered in its most promising cell. The k-th best cost there is a limit, and the query then visits
 only those other cells whose box could hold a point within the limit. A visit is an equi-join on the
-cell; cells with very many points or visitors are cut into tiles, so that no task grows with the
-data.
+cell. Cells with very many points or visitors are cut into tiles, so no group grows with the data.
 """
 
 from __future__ import annotations
 
 import math
-from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starcast.cluster import materialize, small_frame
 from starcast.functions.arrays import to_matrix
+from starcast.operators.cells import Cells, Metric, Router
 from starcast.operators.lookup import lookup
 from starcast.settings import SEED
 
 CELL_POINTS = 2_048
-# This bounds the sample and the boxes, which are all that leaves the cluster. Beyond it, cells
-# grow.
+# Only a small sample and a few numbers per cell are collected. Beyond this many, cells grow.
 MAX_CELLS = 32_768
 TILE_POINTS = 20_000
 TILE_QUERIES = 10_000
@@ -36,174 +35,63 @@ SPARE_COPIES = 100
 
 _SAMPLE_PER_CELL = 32
 _CHUNK_QUERIES = 256
-# More than the rounding error of a cost, so that rounding never prunes a true answer.
+# More than the rounding error of a matrix of costs, so that rounding never drops a true answer.
 _SLACK = 1e-9
 
-_FOUND = "query_id STRING, point_id STRING, cost DOUBLE"
+_FOUND = pa.schema([("query_id", pa.string()), ("point_id", pa.string()), ("cost", pa.float64())])
 
 
-@dataclass(frozen=True)
-class Metric:
-    """A cost, lower being better.
+def with_vector_key(rows: DataFrame) -> DataFrame:
+    """Add ``vector_key``, a 128-bit digest that is cheaper to sort and join on than the vector."""
+    halves = (F.hex(F.xxhash64(F.lit(seed), "vector")) for seed in (0, 1))
+    return rows.withColumn("vector_key", F.concat_ws("-", *halves))
 
-    ``matrix(queries, points)`` gives it for all combinations, up to rounding. ``bound(queries, low,
-    high)`` gives, row by row, the least cost within a box, and so the exact cost of a single point.
-    """
 
-    matrix: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    bound: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
-
-def _squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    left = np.column_stack([queries, (queries**2).sum(axis=1), np.ones(len(queries))])
-    right = np.column_stack([-2 * points, np.ones(len(points)), (points**2).sum(axis=1)])
-    return left @ right.T
-
-
-SQUARED_DISTANCE = Metric(
-    matrix=_squared_distances,
-    bound=lambda queries, low, high: ((queries - queries.clip(low, high)) ** 2).sum(axis=1),
-)
-NEGATIVE_DOT_PRODUCT = Metric(
-    matrix=lambda queries, points: -queries @ points.T,
-    bound=lambda queries, low, high: -np.maximum(queries * low, queries * high).sum(axis=1),
-)
-
-
-def _best_cut(points: np.ndarray, min_size: float) -> tuple[int, float] | None:
-    """The best threshold on the widest axis that can leave ``min_size`` points on each side."""
-    below = np.arange(1, len(points))
-    above = below[::-1]
-    for axis in np.argsort(-points.var(axis=0)):
-        values = np.sort(points[:, axis])
-        allowed = (np.diff(values) > 0) & (np.minimum(below, above) >= min_size)
-        if allowed.any():
-            gain = np.cumsum(values - values.mean())[:-1] ** 2 / (below * above)
-            return axis, values[np.where(allowed, gain, -1).argmax()]
-    return None
-
-
-@dataclass(frozen=True)
-class _Splits:
-    """A k-d tree whose leaves are the cells. Node i's children are ``child[i]`` and the next."""
-
-    axis: np.ndarray
-    threshold: np.ndarray
-    child: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, leaf_size: float) -> _Splits:
-        """Cut nodes until they hold no more than ``leaf_size`` of the sampled points."""
-        waiting, nodes = deque([sample]), []
-        while waiting:
-            points = waiting.popleft()
-            cut = _best_cut(points, leaf_size / 4) if len(points) > leaf_size else None
-            if cut is None:
-                nodes.append((0, 0.0, -1))
-                continue
-            axis, threshold = cut
-            nodes.append((axis, threshold, len(nodes) + len(waiting) + 1))
-            waiting += [points[points[:, axis] <= threshold], points[points[:, axis] > threshold]]
-        return cls(*map(np.array, zip(*nodes)))
-
-    def descend(
-        self, n_rows: int, goes_high: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    ) -> np.ndarray:
-        """The cell that each row reaches when ``goes_high(rows, nodes)`` picks its way."""
-        nodes = np.zeros(n_rows, np.int32)
-        while (rows := np.flatnonzero(self.child[nodes] >= 0)).size:
-            nodes[rows] = self.child[nodes[rows]] + goes_high(rows, nodes[rows])
-        return nodes
-
-    def cells_of(self, points: np.ndarray) -> np.ndarray:
-        """The cell that holds each point."""
-        return self.descend(
-            len(points), lambda rows, at: points[rows, self.axis[at]] > self.threshold[at]
-        )
+def _first_rows(rows: DataFrame, group: str, order: list[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group; tasks trim their share before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("list_rank", rank).where(f"list_rank <= {count}")
 
 
-@dataclass(frozen=True)
-class _Boxes:
-    """The exact bounding box of all points below each node of ``splits``."""
+def _tile_counts(spark: SparkSession, sizes: dict[int, int], per_tile: int, name: str) -> DataFrame:
+    """Each cell's number of tiles, in a table that ``MAX_CELLS`` keeps small."""
+    counts = ((cell, math.ceil(size / per_tile)) for cell, size in sizes.items())
+    return F.broadcast(small_frame(spark, counts, f"cell INT, {name} INT"))
 
-    splits: _Splits
-    metric: Metric
-    low: np.ndarray
-    high: np.ndarray
 
-    def _bound(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return self.metric.bound(queries, self.low[nodes], self.high[nodes])
+def _add_cells(batches: Iterator[pa.RecordBatch], route: Callable) -> Iterator[pa.RecordBatch]:
+    """Add the list of ``cells`` that each query visits."""
+    for batch in batches:
+        for chunk in pa.Table.from_batches([batch]).to_batches(_CHUNK_QUERIES):
+            rows, cells = route(to_matrix(chunk["vector"]), chunk["limit"].to_numpy())
+            ends = np.cumsum(np.bincount(rows, minlength=len(chunk)))
+            lists = pa.ListArray.from_arrays([0, *ends], cells[np.argsort(rows)])
+            yield chunk.append_column("cells", lists)
 
-    def first_cells(self, queries: np.ndarray) -> np.ndarray:
-        """A promising cell for each query: at every node, the child with the better bound."""
 
-        def goes_high(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            low_child = self.splits.child[nodes]
-            return self._bound(queries[rows], low_child + 1) < self._bound(queries[rows], low_child)
+def _best_points(
+    visits: pa.RecordBatch, point_ids: pa.ChunkedArray, points: np.ndarray, metric: Metric, k: int
+) -> pa.Table:
+    """Each visitor's best ``k`` points within its limit; ties go to the earlier point."""
+    queries = to_matrix(visits["vector"])
+    costs = metric.matrix(queries, points)
+    if "excluded" in visits.schema.names:
+        rows = pc.list_parent_indices(visits["excluded"])
+        columns = pc.index_in(pc.list_flatten(visits["excluded"]), point_ids)
+        costs[rows.to_numpy(), columns.to_numpy()] = np.inf
 
-        return self.splits.descend(len(queries), goes_high)
+    # Cheap costs narrow the field, with a partial sort only where the limit leaves too many.
+    within = costs < visits["limit"].to_numpy()[:, None] + _SLACK
+    if (crowded := np.flatnonzero(np.count_nonzero(within, axis=1) > 4 * k)).size:
+        kth_cost = np.partition(costs[crowded], k - 1, axis=1)[:, k - 1 : k]
+        within[crowded] = costs[crowded] < kth_cost + _SLACK
+    rows, columns = np.divmod(np.flatnonzero(within), len(points))
 
-    def other_cells(self, queries: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(rows, cells)`` for each further cell that may hold a cost within a query's limit."""
-        rows, nodes, reached = np.arange(len(queries)), np.zeros(len(queries), int), []
-        while rows.size:
-            within = self._bound(queries[rows], nodes) <= limits[rows] + _SLACK
-            rows, nodes, children = rows[within], nodes[within], self.splits.child[nodes[within]]
-            reached.append(np.stack([rows, nodes])[:, children < 0])
-            rows, nodes = (
-                rows[children >= 0].repeat(2), (children[children >= 0, None] + [0, 1]).ravel()
-            )
-        rows, cells = np.hstack(reached)
-        unvisited = cells != self.first_cells(queries)[rows]
-        return rows[unvisited], cells[unvisited].astype(np.int32)
-
-
-def _search_tile(visits: pa.Table, points: pa.Table, metric: Metric, k: int) -> pa.Table:
-    """Each visitor's best ``k`` points within its limit; ties go to the lower id."""
-    found = [
-        pa.table(
-            {
-                "query_id": visits["query_id"][:0],
-                "point_id": points["point_id"][:0],
-                "cost": np.empty(0),
-            }
-        )
-    ]
-    if not points.num_rows:
-        return found[0]
-    points = points.sort_by("point_id")
-    vectors = to_matrix(points["vector"])
-    for chunk in visits.to_batches(_CHUNK_QUERIES):
-        queries = to_matrix(chunk["vector"])
-        costs = metric.matrix(queries, vectors)
-        if "excluded" in chunk.schema.names:
-            columns = pc.index_in(pc.list_flatten(chunk["excluded"]), points["point_id"])
-            costs[pc.list_parent_indices(chunk["excluded"]).to_numpy(), columns.to_numpy()] = np.inf
-        within = costs < chunk["limit"].to_numpy()[:, None] + _SLACK
-        if (crowded := np.flatnonzero(np.count_nonzero(within, axis=1) > 4 * k)).size:
-            kth_cost = np.partition(costs[crowded], k - 1, axis=1)[:, k - 1 : k]
-            within[crowded] = costs[crowded] < kth_cost + _SLACK
-        rows, columns = np.divmod(np.flatnonzero(within), len(vectors))
-        exact = metric.bound(queries[rows], vectors[columns], vectors[columns])
-        best = np.lexsort((exact, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        matches = [
-            chunk["query_id"].take(rows[best]), points["point_id"].take(columns[best]), exact[best]
-        ]
-        found.append(pa.table(matches, schema=found[0].schema))
-    return pa.concat_tables(found)
-
-
-def with_vector_key(rows: DataFrame) -> DataFrame:
-    """Add ``vector_key``, a 128-bit digest that is cheaper to sort and join on than the vector."""
-    return rows.selectExpr(
-        "*", "concat(hex(xxhash64(vector)), '-', hex(xxhash64(1, vector))) AS vector_key"
-    )
-
-
-def _first_rows(rows: DataFrame, group: str, order: list[str], count: int) -> DataFrame:
-    """The first ``count`` rows of each group; tasks trim their share before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("list_rank", rank).where(f"list_rank <= {count}")
+    exact = metric.bound(queries[rows], points[columns], points[columns])
+    place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    best = np.lexsort((exact, rows))[place_in_row < k]
+    ids = visits["query_id"].take(rows[best]), point_ids.take(columns[best])
+    return pa.table([*ids, exact[best]], schema=_FOUND)
 
 
 class _CellSearch:
@@ -212,94 +100,90 @@ class _CellSearch:
     def __init__(
         self, points: DataFrame, n_points: int, k: int, metric: Metric, excluded: DataFrame | None
     ):
-        self.k = k
-        # A first cell with fewer than k points would set no limit.
-        cell_size = max(CELL_POINTS, 16 * k, n_points / MAX_CELLS)
-        share = min(1.0, _SAMPLE_PER_CELL / cell_size)
-        sample = points.sample(share, SEED).select("vector").toArrow()["vector"]
-        splits = _Splits.fit(
-            to_matrix(sample) if len(sample) else np.empty((0, 0)), share * cell_size
-        )
+        self._k = k
+        cells = self._fit_cells(points, n_points)
 
         @F.arrow_udf("INT")
         def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(splits.cells_of(to_matrix(vectors)))
+            return pa.array(cells.locate(to_matrix(vectors)))
 
         placed = materialize(points.select("point_id", "vector", cell_of("vector").alias("cell")))
-        extents = (
-            placed.selectExpr("cell", "posexplode(vector)")
-            .groupBy("cell", "pos")
-            .agg(F.count("*"), F.min("col"), F.max("col"))
-            .toArrow()
-        )
-        cells, axes, sizes, lows, highs = (column.to_numpy() for column in extents.columns)
-        low, high = np.zeros((2, len(splits.child), axes.max() + 1))
-        low[cells, axes], high[cells, axes] = lows, highs
-        for node in np.flatnonzero(splits.child >= 0)[::-1]:
-            children = slice(splits.child[node], splits.child[node] + 2)
-            low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
-
-        self.boxes = _Boxes(splits, metric, low, high)
-        self.point_tiles = self._tiles(points, dict(zip(cells, sizes)), TILE_POINTS, "point_tiles")
-        self.points = placed.join(self.point_tiles, "cell").selectExpr(
+        self._router, sizes = self._measure_cells(placed, cells, metric)
+        self._point_tiles = _tile_counts(points.sparkSession, sizes, TILE_POINTS, "point_tiles")
+        self._points = placed.join(self._point_tiles, "cell").selectExpr(
             "cell", "int(pmod(xxhash64(point_id), point_tiles)) AS point_tile", "point_id", "vector"
         )
-        self.excluded = None
+        self._excluded = None
         if excluded is not None:
-            located = lookup(excluded, (self.points.drop("vector"), "point_id"), how="inner")
-            lists = located.groupBy("query_id", "cell", "point_tile")
-            self.excluded = materialize(lists.agg(F.collect_set("point_id").alias("excluded")))
+            located = lookup(excluded, (self._points.drop("vector"), "point_id"), how="inner")
+            per_tile = located.groupBy("query_id", "cell", "point_tile")
+            self._excluded = materialize(per_tile.agg(F.collect_set("point_id").alias("excluded")))
+
+    def _fit_cells(self, points: DataFrame, n_points: int) -> Cells:
+        """The sample only places the cells' borders, so it can't change an answer."""
+        # A first cell with fewer than k points would set no limit.
+        cell_size = max(CELL_POINTS, 16 * self._k, n_points / MAX_CELLS)
+        share = min(1.0, _SAMPLE_PER_CELL / cell_size)
+        sample = points.sample(share, SEED).select("vector").toArrow()["vector"]
+        return Cells.fit(to_matrix(sample) if len(sample) else np.empty((0, 0)), share * cell_size)
 
     @staticmethod
-    def _tiles(like: DataFrame, sizes: dict[int, int], tile_size: int, name: str) -> DataFrame:
-        """Each cell's number of tiles, in a table that ``MAX_CELLS`` keeps small."""
-        counts = ((cell, math.ceil(size / tile_size)) for cell, size in sizes.items())
-        return F.broadcast(small_frame(like.sparkSession, counts, f"cell INT, {name} INT"))
+    def _measure_cells(placed: DataFrame, cells: Cells, metric: Metric) -> tuple[Router, dict]:
+        """A router with the cells' exact boxes, and each cell's number of points."""
+        extents = (
+            placed.select("cell", F.posexplode("vector"))
+            .groupBy("cell", "pos")
+            .agg(F.count("*"), F.min("col"), F.max("col"))
+            .toArrow()
+        )
+        numbers, axes, sizes, lows, highs = (column.to_numpy() for column in extents.columns)
+        low, high = np.zeros((2, len(cells.child), axes.max() + 1))
+        low[numbers, axes], high[numbers, axes] = lows, highs
+        return Router.from_leaves(cells, metric, low, high), dict(zip(numbers, sizes))
 
     def _visit(self, queries: DataFrame, route: Callable) -> DataFrame:
-        """Search for each query in the cells that ``route(vectors, limits)`` gives it."""
-        metric, k = self.boxes.metric, self.k
-
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for chunk in pa.Table.from_batches([batch]).to_batches(_CHUNK_QUERIES):
-                    rows, cells = route(to_matrix(chunk["vector"]), chunk["limit"].to_numpy())
-                    ends = np.cumsum(np.bincount(rows, minlength=len(chunk)))
-                    lists = pa.ListArray.from_arrays([0, *ends], cells[np.argsort(rows)])
-                    yield chunk.append_column("cells", lists)
-
-        routed = materialize(
-            queries.mapInArrow(expand, f"{queries.schema.toDDL()}, cells ARRAY<INT>")
-        )
-        visits = routed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+        """Search for each query in the cells that ``route`` gives it."""
+        metric, k = self._router.metric, self._k
+
+        def search_tile(visits: pa.Table, points: pa.Table) -> pa.Table:
+            if not (visits.num_rows and points.num_rows):
+                return _FOUND.empty_table()
+            points = points.sort_by("point_id")
+            ids, vectors = points["point_id"], to_matrix(points["vector"])
+            chunks = visits.to_batches(_CHUNK_QUERIES)
+            return pa.concat_tables([_best_points(c, ids, vectors, metric, k) for c in chunks])
+
+        schema = f"{queries.schema.toDDL()}, cells ARRAY<INT>"
+        routed = materialize(queries.mapInArrow(partial(_add_cells, route=route), schema))
+        visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
         visitors = dict(visits.groupBy("cell").count().collect())
-        query_tiles = self._tiles(visits, visitors, TILE_QUERIES, "query_tiles")
-        visits = visits.join(query_tiles, "cell").join(self.point_tiles, "cell").selectExpr(
-            "* EXCEPT (query_tiles, point_tiles)",
-            "int(pmod(xxhash64(query_id), query_tiles)) AS query_tile",
-            "explode(sequence(0, point_tiles - 1)) AS point_tile",
+        query_tiles = _tile_counts(queries.sparkSession, visitors, TILE_QUERIES, "query_tiles")
+        visits = (
+            visits.join(query_tiles, "cell")
+            .join(self._point_tiles, "cell")
+            .selectExpr(
+                *visits.columns,
+                "int(pmod(xxhash64(query_id), query_tiles)) AS query_tile",
+                "explode(sequence(0, point_tiles - 1)) AS point_tile",
+            )
         )
-        if self.excluded is not None:
-            visits = visits.join(self.excluded, ["query_id", "cell", "point_tile"], "left")
-        points = self.points.join(query_tiles, "cell").selectExpr(
-            "* EXCEPT (query_tiles)", "explode(sequence(0, query_tiles - 1)) AS query_tile"
+        if self._excluded is not None:
+            visits = visits.join(self._excluded, ["query_id", "cell", "point_tile"], "left")
+        points = self._points.join(query_tiles, "cell").selectExpr(
+            *self._points.columns, "explode(sequence(0, query_tiles - 1)) AS query_tile"
         )
         tile = ["cell", "point_tile", "query_tile"]
         tiles = visits.groupBy(*tile).cogroup(points.groupBy(*tile))
-        return tiles.applyInArrow(lambda left, right: _search_tile(left, right, metric, k), _FOUND)
+        return tiles.applyInArrow(search_tile, from_arrow_schema(_FOUND))
 
     def candidates(self, queries: DataFrame) -> DataFrame:
         """For each query, distinct points with their costs, among them its true best ``k``."""
-        boxes, k = self.boxes, self.k
         unlimited = queries.withColumn("limit", F.lit(math.inf))
-        first = materialize(
-            self._visit(unlimited, lambda v, _: (np.arange(len(v)), boxes.first_cells(v)))
-        )
-        limits = first.groupBy("query_id").agg(
-            F.expr(f"IF(count(*) >= {k}, max(cost), NULL) AS limit")
-        )
+        first = materialize(self._visit(unlimited, self._router.first_visits))
+        kth_cost = F.when(F.count("*") >= self._k, F.max("cost"))
+        limits = first.groupBy("query_id").agg(kth_cost.alias("limit"))
         limited = queries.join(limits, "query_id", "left").fillna(math.inf, "limit")
-        return first.union(self._visit(limited, boxes.other_cells))
+        return first.union(self._visit(limited, self._router.further_visits))
 
 
 def nearest(
@@ -314,26 +198,21 @@ def nearest(
     Of many points with one vector only the first few can ever be chosen, so the rest sit out. The
     rare query that excludes more of them than were spared is answered from all points instead.
     """
-    spare = 0 if excluded is None else SPARE_COPIES
-    shortlist = materialize(
-        _first_rows(with_vector_key(points), "vector_key", ["point_id"], k + spare)
-    )
+    search = partial(_CellSearch, k=k, metric=metric, excluded=excluded)
+    copies = k if excluded is None else k + SPARE_COPIES
+    keyed = with_vector_key(points)
+    shortlist = materialize(_first_rows(keyed, "vector_key", ["point_id"], copies))
     n_points, most_copies = shortlist.agg(F.count("*"), F.max("list_rank")).first()
-    found = small_frame(points.sparkSession, [], _FOUND)
-    if excluded is not None and most_copies == k + spare:
-        uses = (
-            lookup(excluded, (shortlist, "point_id"), how="inner")
-            .groupBy("query_id", "vector_key")
-            .count()
-        )
-        demanding = materialize(
-            queries.join(uses.where(f"count > {spare}"), "query_id", "left_semi")
-        )
+
+    found = points.sparkSession.createDataFrame(_FOUND.empty_table())
+    if excluded is not None and most_copies == copies:
+        excluded_copies = lookup(excluded, (shortlist, "point_id"), how="inner")
+        counts = excluded_copies.groupBy("query_id", "vector_key").count()
+        too_many = counts.where(f"count > {SPARE_COPIES}")
+        demanding = materialize(queries.join(too_many, "query_id", "left_semi"))
         if not demanding.isEmpty():
-            found = _CellSearch(points, points.count(), k, metric, excluded).candidates(demanding)
+            found = search(points, points.count()).candidates(demanding)
             queries = queries.join(demanding, "query_id", "left_anti")
     if n_points:
-        found = found.union(
-            _CellSearch(shortlist, n_points, k, metric, excluded).candidates(queries)
-        )
+        found = found.union(search(shortlist, n_points).candidates(queries))
     return _first_rows(found, "query_id", ["cost", "point_id"], k)

@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from starcast.cluster import materialize
 from starcast.functions.literals import double_sql
 from starcast.functions.scores import clamp_rating
+from starcast.operators.cells import NEGATIVE_DOT_PRODUCT, SQUARED_DISTANCE
 from starcast.operators.factor_model import FactorModel
 from starcast.operators.lookup import lookup
-from starcast.operators.nearest import (
-    NEGATIVE_DOT_PRODUCT,
-    SQUARED_DISTANCE,
-    nearest,
-    with_vector_key,
-)
+from starcast.operators.nearest import nearest, with_vector_key
 
 
 def top_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:

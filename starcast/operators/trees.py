@@ -63,9 +63,8 @@ class TreeTrainer:
         tasks = _task_count(design.sparkSession, n_rows, n_fits)
         # Split candidates come from a sample per partition, so repeatable fits need a fixed layout.
         fold = ["fold"] if "fold" in design.columns else []
-        rows = design.select("line_no", "features", "stars", *fold)
-        laid_out = rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
-        self._rows = checkpoint(_labelled_vectors(laid_out, *fold))
+        rows = _labelled_vectors(design, "line_no", *fold)
+        self._rows = checkpoint(rows.repartition(tasks, "line_no").sortWithinPartitions("line_no"))
 
     def fit(self, settings: TreeSettings, held_out_fold: int | None = None) -> GBTRegressionModel:
         """Fit on all rows, or on those outside one fold."""

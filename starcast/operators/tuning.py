@@ -5,10 +5,11 @@ Holdout stars only ever judge a choice that has already been made.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 from statistics import fmean
+from typing import TypeVar, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from starcast.operators.ordering import assign_folds
 from starcast.operators.trees import TreeTrainer, predict_trees, run_fits, staged_rmse
 from starcast.settings import SEED, FactorSettings, TreeSettings
 
+Settings = TypeVar("Settings", TreeSettings, FactorSettings)
+
 TUNING_FOLDS = 5
 
 # The values that a full search tries for each setting.
@@ -35,7 +38,7 @@ TREE_GRID = {
 FACTOR_GRID = {"penalty": (0.02, 0.1), "n_factors": (2, 5, 10), "passes": (5, 20, 50)}
 
 
-def expand_grid(base, grid: Mapping[str, Sequence]) -> list:
+def expand_grid(base: Settings, grid: Mapping[str, Sequence]) -> list[Settings]:
     """A copy of the settings ``base`` for every distinct combination of the grid's values."""
     combinations = product(*grid.values())
     return list(dict.fromkeys(replace(base, **dict(zip(grid, values))) for values in combinations))
@@ -43,18 +46,18 @@ def expand_grid(base, grid: Mapping[str, Sequence]) -> list:
 
 def _search_report(
     spark: SparkSession,
-    fold_errors: Mapping[object, list[float]],
-    full_grid: Mapping[str, Sequence],
+    fold_errors: Mapping[Settings, list[float]],
+    shown: Collection[str],
     metric: str,
     n_rows: int,
-    refit_and_predict: Callable[[object], DataFrame],
+    refit_and_predict: Callable[[Settings], DataFrame],
 ) -> DataFrame:
-    """A row per candidate; the first with the least mean error is refitted and tested."""
+    """Each candidate's ``shown`` settings and errors; the first best one is refitted and tested."""
     best = min(fold_errors, key=lambda candidate: fmean(fold_errors[candidate]))
     holdout_rmse = refit_and_predict(best).agg(rmse(F.col("prediction"))).first()[0]
     rows = [
         (
-            *(getattr(candidate, name) for name in full_grid),
+            *(getattr(candidate, name) for name in shown),
             n_rows,
             errors,
             fmean(errors),
@@ -63,14 +66,13 @@ def _search_report(
         )
         for candidate, errors in fold_errors.items()
     ]
-    settings = ", ".join(
-        f"{name} {'INT' if isinstance(values[0], int) else 'DOUBLE'}"
-        for name, values in full_grid.items()
-    )
-    results = (
-        f"fold_{metric} ARRAY<DOUBLE>, mean_{metric} DOUBLE, is_best BOOLEAN, holdout_rmse DOUBLE"
-    )
-    return small_frame(spark, rows, f"{settings}, n BIGINT, {results}")
+    types = get_type_hints(type(best))
+    columns = [
+        *(f"{name} {'INT' if types[name] is int else 'DOUBLE'}" for name in shown),
+        f"n BIGINT, fold_{metric} ARRAY<DOUBLE>, mean_{metric} DOUBLE",
+        "is_best BOOLEAN, holdout_rmse DOUBLE",
+    ]
+    return small_frame(spark, rows, ", ".join(columns))
 
 
 def tune_trees(
@@ -86,9 +88,8 @@ def tune_trees(
     candidates = expand_grid(base, grid)
     most_trees = max(candidate.trees for candidate in candidates)
     fold_sizes = dict(sorted(design.groupBy("fold").count().collect()))
-    fits = list(
-        product(dict.fromkeys(replace(c, trees=most_trees) for c in candidates), fold_sizes)
-    )
+    longest = dict.fromkeys(replace(c, trees=most_trees) for c in candidates)
+    fits = list(product(longest, fold_sizes))
     n_rows = sum(fold_sizes.values())
     trainer = TreeTrainer(design, n_rows, len(fits))
 
@@ -104,7 +105,7 @@ def tune_trees(
     return _search_report(
         design.sparkSession,
         fold_errors,
-        TREE_GRID,
+        {**TREE_GRID, **grid},
         "mse",
         n_rows,
         lambda best: predict_trees(holdout_design, TreeTrainer(design, n_rows).fit(best)),
@@ -142,7 +143,7 @@ def tune_factors(
     return _search_report(
         ratings.sparkSession,
         fold_errors,
-        FACTOR_GRID,
+        {**FACTOR_GRID, **grid},
         "rmse",
         histories[0].n_ratings,
         lambda best: predict_factors(holdout, fit_factors(ratings, best)),

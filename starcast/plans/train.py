@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,14 +38,20 @@ class TrainingRun:
     fitted: dict[int, Member]
 
 
-def _feature_store(version: ModelVersion, businesses: DataFrame) -> FeatureStore:
-    if VersionedFolder(version.spark, version.features_path).exists():
-        return version.feature_store()
-    return FeatureStore.build(businesses, version.features_path, version.settings.embedding)
+def _feature_tables(version: ModelVersion, data: TrainingData) -> list[FeatureTable]:
+    """The user features, and the business features from the store, building that if need be."""
+
+    def businesses() -> FeatureTable:
+        if not VersionedFolder(version.spark, version.features_path).exists():
+            FeatureStore.build(data.businesses, version.features_path, version.settings.embedding)
+        return version.feature_store().feature_table()
+
+    users = partial(user_table, data.users, version.as_of)
+    return run_concurrently(version.spark, users, businesses)
 
 
 def _fit_members(
-    version: ModelVersion, folded: DataFrame, design: DataFrame, numbers: list[int]
+    version: ModelVersion, folded: DataFrame, tables: Future, numbers: list[int]
 ) -> dict[int, Member]:
     """Fit all factor models in one job beside the trees, saving each member as it finishes."""
     spark, settings = version.spark, version.settings
@@ -52,7 +60,7 @@ def _fit_members(
     if n_ratings < 2:
         raise ValueError("training needs at least two ratings, since each member omits a fold")
     with in_background(spark, lambda: fit_factor_models(folded, requests).models()) as factors:
-        trainer = TreeTrainer(design, n_ratings, settings.members)
+        trainer = TreeTrainer(design_matrix(folded, *tables.result()), n_ratings, settings.members)
 
         def fit_member(number: int) -> Member:
             tree = trainer.fit(settings.tree, held_out_fold=number)
@@ -85,18 +93,14 @@ def fit_ensemble(
     version = folder.resumable(settings, as_of, fingerprints) if resume else None
     version = version or folder.begin(settings, as_of or date.today(), fingerprints)
 
-    businesses, users, folded = run_concurrently(
-        spark,
-        lambda: _feature_store(version, data.businesses).feature_table(),
-        lambda: user_table(data.users, version.as_of),
-        lambda: assign_folds(data.ratings, settings.members, settings.seed),
-    )
     missing = version.missing_members()
     wanted = [number for number in missing if only_members is None or number in only_members]
     log.info("fitting members %s of %s", wanted, version.path)
-    fitted = {}
-    if wanted:
-        fitted = _fit_members(version, folded, design_matrix(folded, users, businesses), wanted)
+    # Features come from all profiles and never see a fold. Only the trees have to wait for them.
+    with in_background(spark, partial(_feature_tables, version, data)) as tables:
+        folded = assign_folds(data.ratings, settings.members, settings.seed)
+        fitted = _fit_members(version, folded, tables, wanted) if wanted else {}
+        users, _ = tables.result()
     if wanted == missing:
         version.gather_factors()
         folder.versions.commit(version.path)

@@ -91,10 +91,11 @@ class DataFolder:
         self.layout = layout or Layout()
 
     def locate(self, name: str) -> str:
-        """The path of one input."""
+        """The path of one input. A Parquet table goes before any text of the same name."""
         if name in self.layout.file_names:
             return f"{self.path}/{self.layout.file_names[name]}"
         found = files.glob(self.spark, f"{self.path}/{name}.*")
+        found = [path for path in found if path.endswith(f"/{name}.parquet")] or found
         if len(found) != 1:
             raise FileNotFoundError(f"expected one {name}.* in {self.path}, found {len(found)}")
         return found[0]

@@ -92,6 +92,23 @@ def test_a_block_too_wide_to_collect_gets_the_same_components(spark, data_dir, m
     assert iterated.total_variance == pytest.approx(dense.total_variance)
 
 
+def test_wide_blocks_with_many_equal_variances_settle(spark):
+    profiles = spark.range(20_000).selectExpr(
+        "id AS line_no",
+        "string(IF(id % 3 = 0, -1, id % 4001)) AS state",
+        "string(id % 5000) AS city",
+        "string(NULL) AS categories",
+    )
+    vocabulary = fit_vocabulary(profiles, EmbeddingSettings(min_city_count=1))
+    assert min(vocabulary.widths["state"], vocabulary.widths["city"]) > embedding.MAX_DENSE_WIDTH
+    fitted = embedding.fit_components(profiles, vocabulary, 10)
+    np.testing.assert_allclose(fitted["city"].variances, 4 / 19_999)
+    np.testing.assert_allclose(fitted["state"].variances[1:], 4 / 19_999)
+    np.testing.assert_allclose(
+        fitted["state"].loadings.T @ fitted["state"].loadings, np.eye(10), atol=1e-9
+    )
+
+
 def test_a_store_of_one_business_has_an_embedding_of_zeros(spark, odd_dir, tmp_path):
     profile = Workspace(spark, odd_dir).businesses().where("business_id = 'b77'")
     store = FeatureStore.build(profile, str(tmp_path))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starcast.cluster import small_frame
-from starcast.operators import nearest
+from starcast.operators import cells, nearest
 from starcast.operators.graph import rating_components
 from starcast.operators.recommendation import similar_businesses
 from starcast.queries import exploration
@@ -15,8 +15,8 @@ from tests.support import assert_same_rows, local, table
 @pytest.mark.parametrize(
     ("metric", "cost"),
     [
-        (nearest.SQUARED_DISTANCE, lambda query, point: ((query - point) ** 2).sum()),
-        (nearest.NEGATIVE_DOT_PRODUCT, lambda query, point: -query @ point),
+        (cells.SQUARED_DISTANCE, lambda query, point: ((query - point) ** 2).sum()),
+        (cells.NEGATIVE_DOT_PRODUCT, lambda query, point: -query @ point),
     ],
     ids=["distance", "dot product"],
 )
@@ -68,11 +68,11 @@ def test_similar_businesses_are_the_true_nearest_five(spark, data_dir, monkeypat
     np.fill_diagonal(distances, np.inf)
 
     found = local(exploration.similar_businesses(spark, data_dir), "business_id", "list_rank")
-    cells = (
+    places = (
         stored.business_id.searchsorted(found.business_id),
         stored.business_id.searchsorted(found.neighbor_id),
     )
-    np.testing.assert_allclose(found.distance, distances[cells])
+    np.testing.assert_allclose(found.distance, distances[places])
     np.testing.assert_allclose(found.distance, np.sort(distances)[:, :5].ravel())
     assert not found.duplicated(["business_id", "neighbor_id"]).any()
 
