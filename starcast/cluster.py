@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from starcast.sources import files
 
-# By default, Spark cuts files into pieces no smaller than this.
-MIN_SPLIT_BYTES = 4 << 20
+# Spark cuts files and shuffles into pieces of about this size at the least.
+MIN_SPLIT_BYTES = 2 << 20
 # Where rows are costly, a far smaller piece is already worth a task.
 MIN_TASK_BYTES = 64 << 10
 
@@ -153,10 +153,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return scanned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small for Spark to split, ahead of costly work per row."""
+def spread_over_cores(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deal out rows that are too few for Spark to split up, ahead of costly work per row.
+
+    Their number is judged by the size of ``source``, if they were joined from that.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = scanned_bytes(rows)
+    size = scanned_bytes(rows if source is None else source)
     if not MIN_TASK_BYTES < size < cores * MIN_SPLIT_BYTES:
         return rows
     return rows.repartition(min(cores, math.ceil(size / MIN_TASK_BYTES)), "line_no")

@@ -55,9 +55,12 @@ def _token_co_occurrences(profiles: DataFrame, vocabulary: Vocabulary) -> DataFr
     A profile adds to the cells of its own few tokens, and tasks sum these before the shuffle.
     """
     return (
-        vocabulary.encode(spread_over_cores(profiles), "line_no")
-        .selectExpr("explode(category) AS i", "category")
-        .selectExpr("i", "explode(category) AS j")
+        vocabulary.match(spread_over_cores(profiles), "line_no")
+        .where("block = 'category' AND idx IS NOT NULL")
+        .groupBy("line_no")
+        .agg(F.collect_list("idx").alias("ones"))
+        .selectExpr("explode(ones) AS i", "ones")
+        .selectExpr("i", "explode(ones) AS j")
         .groupBy("i", "j")
         .agg(F.count("*").alias("n"))
     )

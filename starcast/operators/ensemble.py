@@ -9,6 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.cluster import spread_over_cores
 from starcast.functions.scores import array_mean, blend, clamp_rating
 from starcast.operators.factor_model import FactorBank, FactorModel
 from starcast.operators.features import FeatureTable, design_matrix
@@ -53,7 +54,7 @@ class Ensemble:
         The plan is two joins and a projection; whatever the caller doesn't select is pruned.
         """
         design = design_matrix(pairs, users, self.businesses, self.factors.tables())
-        design = design.drop(*users.names, *self.businesses.names)
+        design = spread_over_cores(design.drop(*users.names, *self.businesses.names), source=pairs)
         blended = blend(F.col("factor_mean"), F.col("tree_mean"), self.settings.blend_weight)
         return (
             self.trees.with_estimates(design)

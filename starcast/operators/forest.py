@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from starcast.functions.arrays import to_lists, to_matrix
 
 # Rows and trees are walked in tiles of this size, which stay within the processor's cache.
-_TILE_ROWS = 512
-_TILE_TREES = 32
+_TILE_ROWS = 1024
+_TILE_TREES = 8
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,8 @@
 """DuckDB SQL that the other ``*_sql`` modules build on: current profiles and parsed lines."""
 
 
-def _date_or_null(text: str) -> str:
+def date_or_null(text: str) -> str:
+    """The year-month-day date that ``text`` holds, if it holds just that."""
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
                      AND NOT starts_with({text}, '0000') THEN try_cast({text} AS DATE) END"""
 
@@ -12,7 +13,7 @@ def last_per(key: str, rows: str) -> str:
 
 
 CURRENT_USERS = f"""
-SELECT * REPLACE ({_date_or_null("member_since")} AS member_since)
+SELECT * REPLACE ({date_or_null("member_since")} AS member_since)
 FROM ({last_per("user_id", "user_profiles")})
 """
 
@@ -78,7 +79,7 @@ def _parsed_json(
     values, checks = [], []
     for name, sql_type in fields.items():
         text, json_type = f"(doc ->> '$.{name}')", f"coalesce(json_type(doc, '$.{name}'), 'ABSENT')"
-        value = _date_or_null(text) if sql_type == "DATE" else f"try_cast({text} AS {sql_type})"
+        value = date_or_null(text) if sql_type == "DATE" else f"try_cast({text} AS {sql_type})"
         readable = numbers.get(sql_type, "'VARCHAR'")
         values.append(f"CASE WHEN {json_type} IN ({readable}) THEN {value} END AS {name}")
         if name in may_be_absent.split():
