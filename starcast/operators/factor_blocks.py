@@ -189,9 +189,23 @@ def pack(ratings: pa.Table, side: str, problems: Sequence[Problem]) -> list[pa.R
 
 
 def solve_ridge(moments: np.ndarray, penalty: float) -> np.ndarray:
-    """Each id's terms from its moments; zeros for an id without ratings."""
-    ridge = penalty * np.maximum(moments[:, :1, :1], 1) * np.eye(moments.shape[1])
-    return np.linalg.solve(moments[:, :, :-1] + ridge, moments[:, :, -1:])[:, :, 0]
+    """Each id's terms from its moments; zeros for an id without ratings.
+
+    The systems are tiny, so eliminating in all of them at once beats a solver call for each. They
+    are positive definite, which spares the pivoting and everything below the diagonal.
+    """
+    system = moments.transpose(1, 2, 0).copy()
+    size = len(system)
+    system[range(size), range(size)] += penalty * np.maximum(system[0, 0], 1)
+    for i in range(size):
+        scaled = system[i, i + 1 :] / system[i, i]
+        for j in range(i + 1, size):
+            system[j, j:] -= system[i, j] * scaled[j - i - 1 :]
+        system[i, i + 1 :] = scaled
+    terms = system[:, -1]
+    for i in reversed(range(size)):
+        terms[:i] -= system[:i, i] * terms[i]
+    return terms.T
 
 
 def _moments(block: Block, problem: Problem, partners: np.ndarray, learn: np.ndarray) -> np.ndarray:
@@ -199,9 +213,8 @@ def _moments(block: Block, problem: Problem, partners: np.ndarray, learn: np.nda
     size = len(partners)
     columns = np.vstack([learn, partners[1:], block.stars - problem.global_mean - partners[0]])
     columns *= learn
-    moments = np.empty((size, size + 1, len(block.starts)))
+    moments = np.zeros((size, size + 1, len(block.starts)))
     for i in range(size):
-        moments[i, :i] = moments[:i, i]
         moments[i, i:] = np.add.reduceat(columns[i] * columns[i:], block.starts, axis=1)
     return moments.transpose(2, 0, 1)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,22 @@ class UserFeatures(LineStreamJob):
     wins whenever it arrives. ``delivered_line_no`` is that number, or null for a starting profile.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        profiles: DataFrame,
+        json_keys: Mapping[str, str] | None = None,
+    ):
         super().__init__(spark, folder)
+        self._json_keys = json_keys
         start = user_features(profiles, _TENURE_EPOCH)
         self.table.initialise(
             start.selectExpr("user_id", "bigint(NULL) AS delivered_line_no", *USER_FEATURES)
         )
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        return parsing.parse_users(lines)
+        return parsing.parse_users(lines, self._json_keys)
 
     def changes(self, records: DataFrame) -> DataFrame:
         line_no = F.col("line_no").alias("delivered_line_no")

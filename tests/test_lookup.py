@@ -39,3 +39,10 @@ def test_a_hot_key_is_spread_over_the_tasks(everything_is_large, spark_conf, fac
     joined = lookup(facts, (names.where("name > 0"), "a"))
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000 and max(sizes) < 600
+
+
+def test_only_a_dimension_within_the_limit_is_broadcast(spark_conf, capsys, facts, names):
+    for limit, join in (("1MB", "BroadcastHashJoin"), ("100", "SortMergeJoin")):
+        spark_conf("spark.sql.autoBroadcastJoinThreshold", limit)
+        lookup(facts, (names, "a")).explain()
+        assert join in capsys.readouterr().out

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast import cluster
 from starcast.cluster import small_frame
-from starcast.sources import inputs
+from starcast.sources import files, inputs
 from starcast.sources.lines import read_distinct_lines, read_lines
 from starcast.sources.predictions import read_prediction_lines, write_predictions
 from starcast.sources.tables import BatchTable, StoredTable, VersionedFolder
@@ -133,6 +133,14 @@ def test_an_uncommitted_version_is_invisible(spark, tmp_path):
     assert folder.current() == version
 
 
+def test_a_scope_frees_only_the_scratch_space_taken_inside_it(spark):
+    earlier = cluster.materialize(spark.range(2))
+    with cluster.scratch_scope():
+        inside = cluster.materialize(spark.range(2)).inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert earlier.count() == 2
+
+
 def _cluster_session(settings):
     chosen = [None]
     context = SimpleNamespace(

@@ -22,15 +22,14 @@ SMALL = TreeSettings(trees=3, max_depth=3)
 
 @pytest.fixture(scope="module")
 def design(spark):
-    """Stars rise with feature 0 and where feature 1 is missing; feature 2 is constant."""
+    """Stars rise with feature 0 and where feature 1 isn't finite; feature 2 is constant."""
     rng = np.random.default_rng(0)
     rows = []
     for line_no in range(600):
         level, is_missing = rng.random(), rng.random() < 0.3
         stars = 1 + 3 * level + is_missing + rng.normal(0, 0.1)
-        rows.append(
-            (line_no, [level, math.nan if is_missing else rng.normal(), 7.0], stars, line_no % 2)
-        )
+        gap = rng.choice([math.nan, math.inf, -math.inf]) if is_missing else rng.normal()
+        rows.append((line_no, [level, gap, 7.0], stars, line_no % 2))
     return small_frame(spark, rows, "line_no BIGINT, features ARRAY<FLOAT>, stars DOUBLE, fold INT")
 
 
