@@ -53,9 +53,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(
-                spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark)
-            )
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            context.setCheckpointDir(configured or _local_folder(spark))
     return context.getCheckpointDir()
 
 

@@ -1,27 +1,33 @@
 """Reduce each indicator block to its principal components.
 
-The covariance of 0/1 columns follows from how often two of them are set together, which Spark
-counts exactly. Only matrices that are sized by the
-vocabulary are collected, never anything that is sized by the number of businesses.
+The covariance of an indicator matrix X follows from its column totals and its Gram matrix X'X,
+which Spark adds up exactly. Only matrices that are sized by the vocabulary are collected, never
+anything that is sized by the number of businesses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.cluster import map_concurrently, materialize, small_frame, spread_over_cores
 from starcast.functions.literals import double_sql
+from starcast.operators.lookup import lookup
 from starcast.operators.vocabulary import Vocabulary
 from starcast.schemas import BLOCKS
 from starcast.settings import SEED
 
 # A wider block's covariance matrix is never built, only multiplied by.
 MAX_DENSE_WIDTH = 3_000
+# How many rows of indicators a task spells out at a time.
+DENSE_ROWS = 4_096
 # A direction with less variance than this is numerical noise.
 MIN_VARIANCE = 1e-12
 
@@ -49,35 +55,70 @@ def embedding_names(components: int) -> list[str]:
     return [f"{block}_{number}" for block in BLOCKS for number in range(1, components + 1)]
 
 
-def _token_co_occurrences(profiles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The non-zero cells ``(i, j, n)`` of the category block's Gram matrix.
+def _collect_matrix(rows: DataFrame, width: int) -> np.ndarray:
+    """A matrix from rows that start with their row number; absent rows are zeros."""
+    numbers, *columns = rows.toArrow().columns
+    matrix = np.zeros((width, len(columns)))
+    matrix[numbers.to_numpy()] = np.column_stack(columns)
+    return matrix
+
+
+class _OneHot:
+    """A block with at most one 1 per row, whose Gram matrix is just its totals on the diagonal."""
+
+    def __init__(self, vocabulary: Vocabulary, block: str):
+        counts = vocabulary.entries.where(F.col("block") == block).select("idx", "n")
+        self.totals = _collect_matrix(counts, vocabulary.widths[block]).ravel()
+
+    def gram(self) -> np.ndarray:
+        return np.diag(self.totals)
+
+    def gram_times(self, vectors: np.ndarray) -> np.ndarray:
+        return self.totals[:, None] * vectors
 
-    A profile adds to the cells of its own few tokens, and tasks sum these before the shuffle.
-    """
-    return (
-        vocabulary.match(spread_over_cores(profiles), "line_no")
-        .where("block = 'category' AND idx IS NOT NULL")
-        .groupBy("line_no")
-        .agg(F.collect_list("idx").alias("ones"))
-        .selectExpr("explode(ones) AS i", "ones")
-        .selectExpr("i", "explode(ones) AS j")
-        .groupBy("i", "j")
-        .agg(F.count("*").alias("n"))
-    )
 
+class _MultiHot:
+    """A block with any number of ones per row, held by Spark as a row ``(line_no, idx)`` each."""
 
-def _collect_cells(cells: DataFrame) -> list[np.ndarray]:
-    return [column.to_numpy() for column in cells.select("i", "j", "n").toArrow().columns]
+    def __init__(self, profiles: DataFrame, vocabulary: Vocabulary, block: str):
+        self._width = vocabulary.widths[block]
+        matched = vocabulary.match(spread_over_cores(profiles), "line_no")
+        ones = matched.where(F.col("block") == block).select("line_no", "idx").dropna()
+        self._ones = materialize(ones) if self._width > MAX_DENSE_WIDTH else ones
 
+    @property
+    def totals(self) -> np.ndarray:
+        return _collect_matrix(self._ones.groupBy("idx").count(), self._width).ravel()
 
-def _gram_product(cells: DataFrame, vectors: np.ndarray) -> np.ndarray:
-    """The Gram matrix in ``cells`` times ``vectors``, as a join and a sum."""
-    factor = small_frame(cells.sparkSession, enumerate(vectors), "j INT, v ARRAY<DOUBLE>")
-    sums = [F.expr(f"sum(n * v[{column}])") for column in range(vectors.shape[1])]
-    rows, *columns = cells.join(factor, "j").groupBy("i").agg(*sums).toArrow().columns
-    product = np.zeros_like(vectors)
-    product[rows.to_numpy()] = np.column_stack(columns)
-    return product
+    def gram(self) -> np.ndarray:
+        """Each task multiplies out its own rows, and Spark adds up the tasks' matrices."""
+        rows = self._ones.groupBy("line_no").agg(F.collect_list("idx").alias("ones"))
+        parts = rows.mapInArrow(partial(_task_gram, width=self._width), "cell BIGINT, n DOUBLE")
+        cells = _collect_matrix(parts.groupBy("cell").sum("n"), self._width**2)
+        return cells.reshape(self._width, self._width)
+
+    def gram_times(self, vectors: np.ndarray) -> np.ndarray:
+        """X'(X V) as a join and two sums, first by profile and then by indicator."""
+        table = small_frame(self._ones.sparkSession, enumerate(vectors), "idx INT, v ARRAY<DOUBLE>")
+        columns = range(vectors.shape[1])
+        scores = lookup(self._ones, (table, "idx")).groupBy("line_no").agg(
+            F.collect_list("idx").alias("ones"), *(F.expr(f"sum(v[{c}]) AS s{c}") for c in columns)
+        )
+        spread = scores.withColumn("idx", F.explode("ones"))
+        return _collect_matrix(spread.groupBy("idx").sum(*(f"s{c}" for c in columns)), self._width)
+
+
+def _task_gram(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The non-zero cells of the Gram matrix of one task's rows."""
+    gram = np.zeros((width, width))
+    for batch in batches:
+        for start in range(0, len(batch), DENSE_ROWS):
+            ones = batch["ones"][start : start + DENSE_ROWS]
+            dense = np.zeros((len(ones), width), np.float32)
+            dense[pc.list_parent_indices(ones).to_numpy(), pc.list_flatten(ones).to_numpy()] = 1
+            gram += dense.T @ dense
+    cells = np.flatnonzero(gram)
+    yield pa.record_batch({"cell": cells, "n": gram.ravel()[cells]})
 
 
 def _krylov_eigenpairs(
@@ -99,25 +140,18 @@ def _krylov_eigenpairs(
 
 
 def _block_components(
-    cells: DataFrame, width: int, n_rows: int, count: int, is_diagonal: bool
+    block: _OneHot | _MultiHot, width: int, n_rows: int, count: int
 ) -> Components:
-    """Decompose one block, given the non-zero cells ``(i, j, n)`` of its Gram matrix."""
-    stays_distributed = width > MAX_DENSE_WIDTH and not is_diagonal
-    if stays_distributed:
-        cells = materialize(cells)
-    i, j, n = _collect_cells(cells.where("i = j") if stays_distributed else cells)
-    totals = np.bincount(i[i == j], n[i == j], width)
+    gram = block.gram() if width <= MAX_DENSE_WIDTH else None
+    totals = block.totals if gram is None else gram.diagonal()
     means, divisor = totals / max(n_rows, 1), max(n_rows - 1, 1)
 
     def covariance_times(vectors: np.ndarray) -> np.ndarray:
-        product = totals[:, None] * vectors if is_diagonal else _gram_product(cells, vectors)
-        return (product - np.outer(totals, means @ vectors)) / divisor
+        return (block.gram_times(vectors) - np.outer(totals, means @ vectors)) / divisor
 
-    if width > MAX_DENSE_WIDTH:
+    if gram is None:
         values, vectors = _krylov_eigenpairs(covariance_times, width, count)
     else:
-        gram = np.zeros((width, width))
-        gram[i, j] = n
         values, vectors = np.linalg.eigh((gram - np.outer(totals, means)) / divisor)
 
     variances, loadings = np.zeros(count), np.zeros((width, count))
@@ -137,18 +171,32 @@ def fit_components(
     n_rows = profiles.count()
 
     def fit(block: str) -> Components:
-        # A profile has one state and one city, so there the counts are the whole Gram matrix.
-        is_diagonal = block != "category"
-        if is_diagonal:
-            entries = vocabulary.entries.where(f"block = '{block}'")
-            cells = entries.selectExpr("idx AS i", "idx AS j", "n")
+        if block == "category":
+            indicators = _MultiHot(profiles, vocabulary, block)
         else:
-            cells = _token_co_occurrences(profiles, vocabulary)
-        return _block_components(cells, vocabulary.widths[block], n_rows, count, is_diagonal)
+            indicators = _OneHot(vocabulary, block)
+        return _block_components(indicators, vocabulary.widths[block], n_rows, count)
 
     return dict(zip(BLOCKS, map_concurrently(profiles.sparkSession, fit, BLOCKS)))
 
 
+def describe_components(spark: SparkSession, components: dict[str, Components]) -> DataFrame:
+    """A row per block and component, with its variance, its share of the block's, and loadings."""
+    rows = []
+    for block, fit in components.items():
+        for number, (variance, loadings) in enumerate(zip(fit.variances, fit.loadings.T), start=1):
+            if variance:
+                rows.append((block, number, variance, variance / fit.total_variance, loadings))
+            else:
+                rows.append((block, number, 0.0, 0.0, []))
+    return small_frame(
+        spark,
+        rows,
+        "block STRING, component INT, explained_variance DOUBLE, explained_share DOUBLE, "
+        "loadings ARRAY<DOUBLE>",
+    )
+
+
 @dataclass(frozen=True)
 class Projection:
     """All that it takes to embed a business, also one that wasn't there at fitting time.

@@ -15,7 +15,7 @@ from starcast.operators.baselines import by_side
 from starcast.operators.lookup import lookup
 from starcast.operators.ordering import latest_rows
 from starcast.operators.vocabulary import occurrences
-from starcast.schemas import SIDES
+from starcast.schemas import PAIR, SIDES
 
 # How reports show a missing state or city.
 NO_VALUE = "(none)"
@@ -28,9 +28,8 @@ _SKETCHES_PER_MERGE = 1_000
 
 def current_states(businesses: DataFrame) -> DataFrame:
     """``(business_id, state)`` from each current profile."""
-    return latest_rows(businesses.select("line_no", "business_id", "state"), "business_id").drop(
-        "line_no"
-    )
+    states = businesses.select("line_no", "business_id", "state")
+    return latest_rows(states, "business_id").drop("line_no")
 
 
 def or_no_value(name: str) -> Column:
@@ -63,8 +62,7 @@ def rated_feature_values(ratings: DataFrame, features: Mapping[str, DataFrame])
 def label_correlations(values: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of each feature with the stars, from ``rated_feature_values``.
 
-    Means come first and deviations second, which stays accurate for large values with little
-    spread.
+    Means come first and deviations second, which stays accurate for large, similar values.
     """
     means = values.groupBy("feature").agg(
         F.expr("sum(n * value) / sum(n)"), F.expr("sum(n * stars_avg) / sum(n)")
@@ -105,24 +103,20 @@ def feature_percentiles(values: DataFrame, features: Sequence[str]) -> DataFrame
         ((*row, totals[row[0]]) for row in offsets),
         "feature STRING, run INT, below BIGINT, n BIGINT",
     )
-    # A value is percentile p if p% of the ratings lie beyond those below it but within its own.
+    up_to = "below + sum(weight) OVER (PARTITION BY feature, run ORDER BY value) AS up_to"
+    # A value is percentile p if the ratings below it are under p% and those up to it reach p%.
+    first = "int((up_to - weight) * 100 DIV n) + 1 AS first"
+    last = "least(int(up_to * 100 DIV n), 99) AS last"
     found = (
         runs.join(places, ["feature", "run"])
-        .selectExpr(
-            "*", "below + sum(weight) OVER (PARTITION BY feature, run ORDER BY value) AS up_to"
-        )
-        .selectExpr(
-            "*", "(up_to - weight) * 100 DIV n + 1 AS first", "least(up_to * 100 DIV n, 99) AS last"
-        )
+        .selectExpr("*", up_to)
+        .selectExpr("*", first, last)
         .where("first <= last")
-        .selectExpr(
-            "feature", "explode(sequence(int(first), int(last))) AS percentile", "n", "value"
-        )
+        .selectExpr("feature", "explode(sequence(first, last)) AS percentile", "n", "value")
     )
     absent = ((name, p, 0, None) for name in features if not totals[name] for p in range(1, 100))
-    return found.union(
-        small_frame(spark, absent, "feature STRING, percentile INT, n BIGINT, value DOUBLE")
-    )
+    schema = "feature STRING, percentile INT, n BIGINT, value DOUBLE"
+    return found.union(small_frame(spark, absent, schema))
 
 
 def star_distribution(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -180,33 +174,20 @@ def distinct_counts_by_state(ratings: DataFrame, businesses: DataFrame) -> DataF
     A theta sketch keeps the smallest hashes, so neither order nor repeats change an estimate. The
     overall figures are the union of the states' sketches.
     """
-    keys = {"n_users": "user_id", "n_businesses": "business_id", "n_pairs": "user_id, business_id"}
-    per_state = (
+    keys = {"n_users": ["user_id"], "n_businesses": ["business_id"], "n_pairs": PAIR}
+    sketches, estimates = [], []
+    for name, key in keys.items():
+        sketches.append(F.theta_sketch_agg(F.xxhash64(*key), _SKETCH_LOG_SIZE).alias(name))
+        merged = F.theta_union_agg(name, _SKETCH_LOG_SIZE)
+        estimates.append(F.theta_sketch_estimate(merged).alias(name))
+    return (
         lookup(ratings, (current_states(businesses), "business_id"))
-        .selectExpr("*", f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS merge")
+        .withColumn("merge", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .groupBy(or_no_value("state").alias("state"), "merge")
-        .agg(
-            F.expr("count(*) AS n"),
-            *(
-                F.expr(f"theta_sketch_agg(xxhash64({key}), {_SKETCH_LOG_SIZE}) AS {name}")
-                for name, key in keys.items()
-            ),
-        )
-    )
-    return (
-        per_state.selectExpr(
-            "explode(map('state', state, 'all', '')) AS (scope, state)", "n", *keys
-        )
+        .agg(F.count("*").alias("n"), *sketches)
+        .selectExpr("explode(map('state', state, 'all', '')) AS (scope, state)", "n", *keys)
         .groupBy("scope", "state")
-        .agg(
-            F.expr("sum(n) AS n"),
-            *(
-                F.expr(
-                    f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_LOG_SIZE})) AS {name}"
-                )
-                for name in keys
-            ),
-        )
+        .agg(F.sum("n").alias("n"), *estimates)
     )
 
 

@@ -91,8 +91,7 @@ def fit_vocabulary(
 def threshold_coverage(profiles: DataFrame, min_counts: Sequence[int]) -> DataFrame:
     """For cities and tokens, how many values each threshold keeps and how many rows they cover.
 
-    A row is covered exactly when its most frequent value is kept, so one join serves all
-    thresholds.
+    A row is covered if its most frequent value is kept, so one join serves all thresholds.
     """
     values = (
         occurrences(profiles, "line_no")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.cluster import small_frame
 from starcast.operators import features, ordering
-from starcast.operators.embedding import fit_components
+from starcast.operators.embedding import describe_components, fit_components
 from starcast.operators.vocabulary import fit_vocabulary, threshold_coverage
 from starcast.queries.workspace import AS_OF, SETTINGS, Workspace
 from starcast.schemas import BUSINESS_FEATURES, NUMERIC_FEATURES, USER_FEATURES
@@ -58,10 +57,8 @@ def vocabulary_threshold_coverage(spark: SparkSession, sf_dir: str) -> DataFrame
 def _current_indicators(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, dict[str, int]]:
     profiles = Workspace(spark, sf_dir).businesses()
     vocabulary = fit_vocabulary(profiles, SETTINGS.embedding)
-    return (
-        vocabulary.encode(ordering.latest_rows(profiles, "business_id"), "business_id"),
-        vocabulary.widths,
-    )
+    current = ordering.latest_rows(profiles, "business_id")
+    return vocabulary.encode(current, "business_id"), vocabulary.widths
 
 
 def location_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,30 +85,16 @@ def indicator_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each indicator block's principal components, and how much of its variance they keep."""
     profiles = Workspace(spark, sf_dir).businesses()
     vocabulary = fit_vocabulary(profiles, SETTINGS.embedding)
-    rows = (
-        (block, number, variance, variance / fit.total_variance, loadings)
-        if variance
-        else (block, number, 0.0, 0.0, [])
-        for block, fit in fit_components(
-            profiles, vocabulary, SETTINGS.embedding.components
-        ).items()
-        for number, (variance, loadings) in enumerate(zip(fit.variances, fit.loadings.T), start=1)
-    )
-    return small_frame(
-        spark,
-        rows,
-        "block STRING, component INT, explained_variance DOUBLE, explained_share DOUBLE, "
-        "loadings ARRAY<DOUBLE>",
-    )
+    components = fit_components(profiles, vocabulary, SETTINGS.embedding.components)
+    return describe_components(spark, components)
 
 
 def embed_new_businesses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Embed delivered businesses with the saved projection, so they needn't wait for retraining."""
     data = Workspace(spark, sf_dir)
     store = data.saved_store()
-    delivered = parsing.accepted(
-        parsing.parse_businesses(read_lines(spark, data.locate("business_lines")))
-    )
+    lines = read_lines(spark, data.locate("business_lines"))
+    delivered = parsing.accepted(parsing.parse_businesses(lines))
     embedded = store.projection().embed(ordering.latest_rows(delivered, "business_id"))
     stored = store.businesses.read().selectExpr("business_id", "false AS is_new")
     return stored.join(embedded, "business_id", "right").fillna({"is_new": True})
@@ -130,6 +113,5 @@ def design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assign_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ratings with the shuffled folds of equal size that both model families share."""
-    return ordering.assign_folds(
-        Workspace(spark, sf_dir).ratings(), SETTINGS.members, SETTINGS.seed
-    )
+    ratings = Workspace(spark, sf_dir).ratings()
+    return ordering.assign_folds(ratings, SETTINGS.members, SETTINGS.seed)

@@ -42,21 +42,17 @@ class FeatureStore:
         """Fit vocabularies, components and means on ``profiles``, superseding any earlier store."""
         spark = profiles.sparkSession
         vocabulary = fit_vocabulary(profiles, settings)
-        projection = Projection.of(
-            vocabulary, fit_components(profiles, vocabulary, settings.components)
-        )
+        components = fit_components(profiles, vocabulary, settings.components)
+        projection = Projection.of(vocabulary, components)
         rows = current_businesses(profiles)
         embeddings = projection.embed(rows).select("business_id", "embedding")
         with VersionedFolder(spark, path).new_version() as folder:
             write_parquet(projection.vocabulary.entries, f"{folder}/projection")
             businesses = StoredTable(spark, f"{folder}/businesses")
             businesses.replace(rows.join(embeddings, "business_id"))
-            table = FeatureTable.of(
-                "business", _model_columns(businesses.read(), settings.components)
-            )
-            saved = {
-                "widths": vocabulary.widths, "origins": projection.origins, "means": table.means
-            }
+            columns = _model_columns(businesses.read(), settings.components)
+            means = FeatureTable.of("business", columns).means
+            saved = {"widths": vocabulary.widths, "origins": projection.origins, "means": means}
             files.write_json(spark, f"{folder}/store.json", saved)
         return cls(spark, path)
 

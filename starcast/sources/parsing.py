@@ -171,13 +171,11 @@ def parse_records(
         if field.type == "DATE":
             values[name] = parse_date(values[name])
             checks.append(values[name].isNotNull())
-    records = _computed_once(
-        _json_objects(lines, keys), "_record", F.expr(f"struct({', '.join(decoded)})")
-    )
+    record = F.expr(f"struct({', '.join(decoded)})")
+    records = _computed_once(_json_objects(lines, keys), "_record", record)
     status = F.when(~F.col("_record.is_object"), "bad_json").when(reduce(and_, checks), OK)
-    return _judge(records, status.otherwise("bad_field"), values).drop(
-        "_object", "_intact", "_record"
-    )
+    judged = _judge(records, status.otherwise("bad_field"), values)
+    return judged.drop("_object", "_intact", "_record")
 
 
 def parse_users(lines: DataFrame, json_keys: Mapping[str, str] | None = None) -> DataFrame:

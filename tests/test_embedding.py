@@ -84,6 +84,7 @@ def test_components_and_embeddings_match_a_dense_decomposition(spark, folder):
 def test_a_block_too_wide_to_collect_gets_the_same_components(spark, data_dir, monkeypatch):
     profiles = Workspace(spark, data_dir).businesses()
     vocabulary = fit_vocabulary(profiles, EmbeddingSettings(min_category_count=1))
+    monkeypatch.setattr(embedding, "DENSE_ROWS", 100)
     dense = embedding.fit_components(profiles, vocabulary, 5)["category"]
     monkeypatch.setattr(embedding, "MAX_DENSE_WIDTH", vocabulary.widths["category"] - 1)
     iterated = embedding.fit_components(profiles, vocabulary, 5)["category"]
