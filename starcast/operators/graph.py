@@ -19,7 +19,7 @@ from starcast.schemas import PAIR
 _STEPS_PER_ORDER = 4
 
 
-def _leaders(links: DataFrame) -> DataFrame:
+def component_leaders(links: DataFrame) -> DataFrame:
     """``(node, leader)`` with one leader per connected component of the links ``(a, b)``.
 
     Every node joins the first of itself and its neighbours in a random order, and the links between
@@ -61,7 +61,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     have nothing in common, so they can't be compared.
     """
     links = ratings.selectExpr("concat('u', user_id) AS a", "concat('b', business_id) AS b")
-    leaders = _leaders(links.distinct())
+    leaders = component_leaders(links.distinct())
     nodes = (
         by_side(ratings)
         .groupBy("side", "id")

@@ -24,9 +24,23 @@ SMALL_INPUT_BYTES = 8 << 20
 MAX_SALTED_KEYS = 2_000
 MAX_SALTS = 2_000
 
+Key = str | Sequence[str]
+# The number of rows that each hot value of a key brings into a join, by the value's hash.
+HotKeys = dict[int, int]
 
-def _hot_keys(facts: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple, dict[int, int]]:
-    """For each key, the row count of its hot values by their hash, all from one scan."""
+
+def _columns(key: Key) -> tuple[str, ...]:
+    return (key,) if isinstance(key, str) else tuple(key)
+
+
+def hot_keys(loads: DataFrame, key: Key, load: str) -> HotKeys:
+    """The hot values of ``key``, from a table whose column ``load`` already counts their rows."""
+    heavy = loads.where(F.col(load) > HOT_KEY_ROWS).orderBy(F.desc(load))
+    return dict(heavy.select(F.xxhash64(*_columns(key)), load).take(MAX_SALTED_KEYS))
+
+
+def _find_hot_keys(facts: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple, HotKeys]:
+    """The hot values of each key, all from one scan."""
     hot = {key: {} for key in keys}
     if keys and scanned_bytes(facts) > SMALL_INPUT_BYTES:
         hashes = facts.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))))
@@ -46,7 +60,7 @@ def _salted(
     facts: DataFrame,
     dimension: DataFrame,
     key: tuple[str, ...],
-    hot: dict[int, int],
+    hot: HotKeys,
     spread: Column,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt``: one of many for a hot fact, and all of them for its match."""
@@ -60,18 +74,19 @@ def _salted(
 
 
 def lookup(
-    facts: DataFrame, *dimensions: tuple[DataFrame, str | Sequence[str]], how: str = "left"
+    facts: DataFrame,
+    *dimensions: tuple[DataFrame, Key] | tuple[DataFrame, Key, HotKeys],
+    how: str = "left",
 ) -> DataFrame:
     """Join ``facts`` to each ``(dimension, key)`` in turn; ``how`` is ``left`` or ``inner``.
 
-    Keys are columns of ``facts`` with the same name and type in the dimension. The result has the
-    columns of ``facts`` first.
+    Keys are columns of ``facts`` with the same name and type in the dimension. A caller that knows
+    a key's hot values, or that it has none, gives them as a third item and saves a scan of the
+    facts. The result has the columns of ``facts`` first.
     """
-    steps = [
-        (dimension, (key,) if isinstance(key, str) else tuple(key), fits_broadcast(dimension))
-        for dimension, key in dimensions
-    ]
-    hot = _hot_keys(facts, [key for _, key, is_small in steps if not is_small])
+    steps = [(rows, _columns(key), fits_broadcast(rows)) for rows, key, *_ in dimensions]
+    hot = {_columns(key): known[0] for _, key, *known in dimensions if known}
+    hot |= _find_hot_keys(facts, [key for _, key, small in steps if not small and key not in hot])
     joined = facts
     for dimension, key, is_small in steps:
         if is_small:

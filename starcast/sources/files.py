@@ -22,6 +22,12 @@ def resolve(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = resolve(spark, path)
