@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,10 +26,9 @@ MIN_SPLIT_BYTES = 2 << 20
 # Where rows are costly, a far smaller piece is already worth a task.
 MIN_TASK_BYTES = 64 << 10
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 _SETUP_LOCK = threading.Lock()
-_SCRATCH_FOLDERS: set[_ScratchFolder] = set()
+# The scratch folders of the job that is running in this context, if it wants them freed.
+_SCOPE: ContextVar[set[_ScratchFolder]] = ContextVar("scratch_scope")
 
 
 def session_builder(app_name: str = "starcast") -> SparkSession.Builder:
@@ -39,12 +39,24 @@ def session_builder(app_name: str = "starcast") -> SparkSession.Builder:
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         }
     )
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting this value for one ``with`` block, unless the session has set it already."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -72,12 +84,13 @@ class _ScratchFolder:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self.path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-        _SCRATCH_FOLDERS.add(self)
+        self._scope = _SCOPE.get(set())
+        self._scope.add(self)
 
     def drop(self) -> None:
         filesystem, own_folder = files.resolve(self._spark, self.path)
         filesystem.delete(own_folder, True)
-        _SCRATCH_FOLDERS.discard(self)
+        self._scope.discard(self)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -87,12 +100,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch space that a job takes inside the ``with`` block, once the block ends."""
-    earlier = set(_SCRATCH_FOLDERS)
+    """Free the scratch space that a job takes inside the ``with`` block, once the block ends.
+
+    That covers the steps which the job runs side by side, but no other job of the process.
+    """
+    folders = set()
+    token = _SCOPE.set(folders)
     try:
         yield
     finally:
-        for folder in _SCRATCH_FOLDERS - earlier:
+        _SCOPE.reset(token)
+        for folder in list(folders):
             folder.drop()
 
 
@@ -169,6 +187,11 @@ def task_count(n_rows: int, min_rows: float, max_rows: float, cores: int) -> int
     return max(math.ceil(n_rows / max_rows), min(math.ceil(n_rows / min_rows), cores), 1)
 
 
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, function: Callable, *args) -> Future:
+    """Start a step with the caller's Spark properties and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(function), *args)
+
+
 def map_concurrently(
     spark: SparkSession, function: Callable, items: Iterable, workers: int | None = None
 ) -> list:
@@ -176,7 +199,7 @@ def map_concurrently(
     items = list(items)
     pool = ThreadPoolExecutor(workers or max(len(items), 1))
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+        futures = [_submit(pool, spark, function, item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
@@ -191,4 +214,4 @@ def run_concurrently(spark: SparkSession, *steps: Callable) -> list:
 def in_background(spark: SparkSession, step: Callable) -> Iterator[Future]:
     """Run ``step`` beside the ``with`` block, which can wait for its result when it needs it."""
     with ThreadPoolExecutor(1) as pool:
-        yield pool.submit(inheritable_thread_target(spark)(step))
+        yield _submit(pool, spark, step)

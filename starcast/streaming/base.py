@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast import schemas
-from starcast.cluster import materialized, run_concurrently, small_frame
+from starcast.cluster import materialized, run_concurrently, session_setting, small_frame
 from starcast.sources import files, parsing
 from starcast.sources.lines import is_numbered, is_parquet, split_numbered
 from starcast.sources.tables import BatchTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_line_stream(
     spark: SparkSession, path: str, max_files_per_batch: int | None = None
@@ -48,7 +51,7 @@ class LineStreamJob(ABC):
     the tables skip a number that they already hold.
     """
 
-    # Whether a line may be delivered again. Its number is then remembered without a time limit.
+    # Whether a line may be delivered again. Its number is then remembered for good, on disk.
     redelivered = False
     # A method that reduces table rows to one per key, in a way that their order and grouping don't
     # affect. Jobs that only append have none.
@@ -89,7 +92,8 @@ class LineStreamJob(ABC):
         writer = self.parse(lines).writeStream.option("checkpointLocation", self._checkpoint)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(self.process).start()
+        with session_setting(self.spark, _STATE_STORE, _STATE_ON_DISK):
+            return writer.foreachBatch(self.process).start()
 
     def catch_up(self, lines: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
