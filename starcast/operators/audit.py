@@ -9,6 +9,7 @@ from itertools import starmap
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.cluster import materialize
 from starcast.operators.baselines import by_side, published_averages
 from starcast.operators.lookup import lookup
 from starcast.schemas import PAIR, SIDES
@@ -94,7 +95,7 @@ def cold_start_coverage(
     ]
     rated_pairs = ratings.selectExpr(*PAIR, "true AS pair_seen").distinct()
     return (
-        lookup(pairs, (rated_pairs, PAIR), *known)
+        lookup(materialize(pairs), (rated_pairs, PAIR, {}), *known)
         .fillna(False)
         .groupBy("user_seen", "business_seen", "pair_seen", "has_user", "has_business")
         .agg(

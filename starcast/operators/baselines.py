@@ -11,7 +11,7 @@ from starcast.cluster import materialize
 from starcast.functions.literals import double_sql
 from starcast.functions.scores import clamp_rating
 from starcast.operators.evaluation import mean_stars, summarise_folds
-from starcast.operators.lookup import lookup
+from starcast.operators.lookup import lookup, narrowed
 from starcast.operators.ordering import latest_rows
 from starcast.schemas import PAIR, SIDES
 
@@ -65,7 +65,8 @@ class MeanModel:
 
         An id without ratings, as told by ``user_seen`` or ``business_seen``, gets the global mean.
         """
-        joined = lookup(pairs, *((self.means[side], key) for side, key in SIDES.items()))
+        means = ((narrowed(self.means[side], pairs, key), key) for side, key in SIDES.items())
+        joined = lookup(pairs, *means)
         columns = {"global_mean": self.global_mean}
         for side in SIDES:
             columns[f"{side}_seen"] = F.col(f"{side}_mean").isNotNull()

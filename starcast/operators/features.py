@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.cluster import materialize, spread_over_cores
 from starcast.functions.literals import double_sql
 from starcast.functions.profile import friend_count, tenure_days
-from starcast.operators.lookup import lookup
+from starcast.operators.lookup import lookup, narrowed
 from starcast.operators.ordering import latest_rows
 from starcast.schemas import BUSINESS_FEATURES, SIDES, USER_FEATURES
 
@@ -95,14 +95,15 @@ def enrich_pairs(
 
     Means replace a missing id, never a missing value: a known business without a latitude keeps
     its null. ``extras`` may hold one more table per side, keyed like that side's features. Its
-    columns are added as they are, without another shuffle of the pairs.
+    columns are added as they are, without another shuffle of the pairs. For a small batch of pairs,
+    only the rows that it needs of any table are shuffled.
     """
     dimensions, flags, values, carried = [], [], [], []
     for table in (users, businesses):
         key, flag = SIDES[table.side], f"has_{table.side}"
-        rows = table.rows.withColumn(flag, F.lit(True))
+        rows = narrowed(table.rows, pairs, key).withColumn(flag, F.lit(True))
         if extras:
-            rows = rows.join(extras[table.side], key, "full")
+            rows = rows.join(narrowed(extras[table.side], pairs, key), key, "full")
             carried += [name for name in extras[table.side].columns if name != key]
         dimensions.append((rows, key))
         flags.append(f"{flag} IS NOT NULL AS {flag}")

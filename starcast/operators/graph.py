@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.cluster import ScratchTable, materialize
 from starcast.functions.profile import friend_ids
 from starcast.operators.baselines import by_side
-from starcast.operators.lookup import lookup
+from starcast.operators.lookup import hot_keys, lookup
 from starcast.operators.ordering import latest_rows
 from starcast.schemas import PAIR
 
@@ -33,9 +33,14 @@ def component_leaders(links: DataFrame) -> DataFrame:
             "explode(array(a, b)) AS node",
             f"least(struct({a} AS place, a AS name), struct({b} AS place, b AS name)) AS first",
         )
-        leaders = materialize(ends.groupBy("node").agg(F.expr("min(first).name AS leader")))
-        steps.append(leaders)
-        led = lookup(table.rows, *((leaders.toDF(end, f"leader_{end}"), end) for end in "ab"))
+        leaders = materialize(
+            ends.groupBy("node").agg(F.expr("min(first).name AS leader"), F.expr("count(*) AS n"))
+        )
+        steps.append(leaders.drop("n"))
+        led = lookup(
+            table.rows,
+            *((leaders.toDF(end, f"leader_{end}", f"n_{end}"), end, f"n_{end}") for end in "ab"),
+        )
         contracted = ScratchTable(
             led.where("leader_a != leader_b")
             .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
@@ -102,17 +107,23 @@ def friend_ratings(pairs: DataFrame, ratings: DataFrame, users: DataFrame) -> Da
         )
     )
 
-    def walk(
-        condition: str, short: DataFrame, short_key: str, long: DataFrame, long_key: str
-    ) -> DataFrame:
-        chosen = sized.where(condition).select(*PAIR)
+    friends, raters = (friendships, "user_id", "n_friends"), (opinions, "business_id", "n_raters")
+
+    def walk(condition: str, shorter: tuple, longer: tuple) -> DataFrame:
+        (short, short_key, length), (long, long_key, _) = shorter, longer
+        chosen = sized.where(condition)
+        # A key's load is its pairs times the length of its list, so a few pairs can make it hot.
+        loads = materialize(
+            chosen.groupBy(short_key, length).agg(F.expr(f"count(*) * {length} AS load"))
+        )
         # Dropping the lists that nobody walks keeps the longest ones out of the join on their key.
-        walked = lookup(short, (chosen.select(short_key).distinct(), short_key), how="inner")
-        entries = lookup(chosen, (walked, short_key), how="inner")
+        walked = lookup(short, (loads, short_key, length), how="inner").select(short.columns)
+        hot = hot_keys(loads, short_key, "load")
+        entries = materialize(lookup(chosen.select(*PAIR), (walked, short_key, hot), how="inner"))
         return lookup(entries, (long, [long_key, "friend_id"]), how="inner").select(*PAIR, "stars")
 
-    matches = walk("n_friends <= n_raters", friendships, "user_id", opinions, "business_id").union(
-        walk("n_raters < n_friends", opinions, "business_id", friendships, "user_id")
+    matches = walk("n_friends <= n_raters", friends, raters).union(
+        walk("n_raters < n_friends", raters, friends)
     )
     features = (
         matches.unionByName(sized.drop("n_raters"), allowMissingColumns=True)

@@ -73,19 +73,30 @@ def _salted(
     )
 
 
+def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """A large dimension cut down to the keys of a few facts, so that the rest is never shuffled."""
+    if fits_broadcast(dimension) or not fits_broadcast(facts):
+        return dimension
+    return dimension.join(F.broadcast(facts.select(key)), key, "semi")
+
+
 def lookup(
     facts: DataFrame,
-    *dimensions: tuple[DataFrame, Key] | tuple[DataFrame, Key, HotKeys],
+    *dimensions: tuple[DataFrame, Key] | tuple[DataFrame, Key, HotKeys | str],
     how: str = "left",
 ) -> DataFrame:
     """Join ``facts`` to each ``(dimension, key)`` in turn; ``how`` is ``left`` or ``inner``.
 
-    Keys are columns of ``facts`` with the same name and type in the dimension. A caller that knows
-    a key's hot values, or that it has none, gives them as a third item and saves a scan of the
-    facts. The result has the columns of ``facts`` first.
+    Keys are columns of ``facts`` with the same name and type in the dimension. A third item saves
+    the scan of the facts for hot keys: either the hot keys themselves, or the name of a column in
+    which the dimension counts each key's facts. The result has the columns of ``facts`` first.
     """
-    steps = [(rows, _columns(key), fits_broadcast(rows)) for rows, key, *_ in dimensions]
-    hot = {_columns(key): known[0] for _, key, *known in dimensions if known}
+    steps, hot = [], {}
+    for dimension, key, *known in dimensions:
+        key, is_small = _columns(key), fits_broadcast(dimension)
+        steps.append((dimension, key, is_small))
+        if known and not is_small:
+            hot[key] = hot_keys(dimension, key, *known) if isinstance(known[0], str) else known[0]
     hot |= _find_hot_keys(facts, [key for _, key, small in steps if not small and key not in hot])
     joined = facts
     for dimension, key, is_small in steps:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.cluster import materialize
 from starcast.functions.profile import category_tokens
 from starcast.operators.lookup import lookup
 from starcast.operators.ordering import number_rows
@@ -50,8 +51,8 @@ class Vocabulary:
     def match(self, profiles: DataFrame, *keep: str) -> DataFrame:
         """Each profile's distinct values with their entries; ``idx`` is null without one."""
         values = occurrences(profiles, *keep, once_per_row=True).selectExpr(*keep, "block", _ENTRY)
-        known = self.entries.selectExpr(_ENTRY, "* EXCEPT (block, value, n)")
-        return lookup(values, (known, "entry"))
+        known = self.entries.selectExpr(_ENTRY, "* EXCEPT (block, value)")
+        return lookup(values, (known, "entry", "n")).drop("n")
 
     def encode(self, profiles: DataFrame, key: str) -> DataFrame:
         """One row per profile, identified by ``key``, with ``n_tokens`` and an array per block.
@@ -98,9 +99,9 @@ def threshold_coverage(profiles: DataFrame, min_counts: Sequence[int]) -> DataFr
         .where("block != 'state'")
         .selectExpr("line_no", "block", _ENTRY)
     )
-    counts = values.groupBy("block", "entry").agg(F.expr("count(*) AS n"))
+    counts = materialize(values.groupBy("block", "entry").agg(F.expr("count(*) AS n")))
     rows = (
-        lookup(values, (counts.drop("block"), "entry"))
+        lookup(values, (counts.drop("block"), "entry", "n"))
         .groupBy("block", "line_no")
         .agg(F.expr("max(n) AS n"))
     )
