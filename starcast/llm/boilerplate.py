@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.frames import ROW_KEY, row_key, settle, stow, text_of, unstow
-from starcast.operators.lookup import hot_keys, lookup
+from starcast.operators.lookup import lookup
 
 _BLANKS = " \t\r\v\f"
 
@@ -62,13 +62,13 @@ def remove_boilerplate(
     counted = page_lines.groupBy("host", "line").agg(F.count("*").alias("n_pages"))
     frequent = counted.where(F.col("n_pages") >= min_pages)
     boilerplate = settle(
-        lookup(frequent, (hosts, "host", hot_keys(hosts, "host", "host_pages")), how="inner")
+        lookup(frequent, (hosts, "host", "host_pages"), how="inner")
         .where(F.col("n_pages") / F.col("host_pages") > max_ratio)
         .drop("host_pages")
     )
 
     key = ["host", "line"]
-    found = lookup(page_lines, (boilerplate, key, hot_keys(boilerplate, key, "n_pages")), how="inner")
+    found = lookup(page_lines, (boilerplate, key, "n_pages"), how="inner")
     unwanted = settle(found.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("unwanted")))
 
     def is_wanted(_: Column, place: Column) -> Column:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.cluster import materialize, scanned_bytes
+from starcast.cluster import materialize, scanned_bytes, session_setting
 from starcast.llm.words import SLICE_BYTES, slices
 
 # Together these two columns identify a document, even if its id is null or was used twice.
@@ -83,15 +83,9 @@ def with_text_results(
     return unstow(stowed, **{name: F.col("result")[name] for name in names})
 
 
-@contextmanager
-def transient_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def transient_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    return session_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.frames import settle
 from starcast.operators.graph import component_leaders
-from starcast.operators.lookup import hot_keys, lookup
+from starcast.operators.lookup import lookup
 
 # Up to this many links are resolved in memory; more are contracted by the cluster, step by step.
 LINKS_IN_MEMORY = 1 << 20
@@ -116,7 +116,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, block_weight: in
     place = "if(label = core, n_outer + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_outer))"
     partners = "sequence(0L, n_outer + if(label = core, 0, n_core) - 1)"
     return (
-        lookup(labelled, (broken, "group", hot_keys(broken, "group", "n_members")), how="inner")
+        lookup(labelled, (broken, "group", "n_members"), how="inner")
         .selectExpr("*", f"{place} AS own", f"explode({partners}) AS other")
         # Every block meets another one, and its own members are compared on that occasion.
         .where("own != other")

@@ -69,7 +69,7 @@ def _confirmed(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFram
     )
     members = lookup(
         candidates.select("group", "node", "weight"),
-        (groups, "group", hot_keys(groups, "group", "n_members")),
+        (groups, "group", "n_members"),
         how="inner",
     )
     shingles = text_function(minhash.full_sets, "binary")(F.col("text"))
@@ -97,7 +97,7 @@ def _grouped_rows(docs: DataFrame, minhash: MinHash, id_column: str, text_column
     heads = settle(
         linked.groupBy("component").agg(F.min("first").alias("head"), F.count("*").alias("n"))
     )
-    led = lookup(linked, (heads, "component", hot_keys(heads, "component", "n")), how="inner")
+    led = lookup(linked, (heads, "component", "n"), how="inner")
     sets = nodes.join(led.select("node", "head"), "node", "left").selectExpr(
         "fingerprint", "coalesce(head, first) AS head"
     )
@@ -139,5 +139,5 @@ def drop_near_duplicates(
     rows = _grouped_rows(docs, minhash, id_column, text_column)
     kept = settle(rows.where("kept").groupBy(*ROW_KEY).count())
     keyed = stow(docs, **row_key(id_column, text_column))
-    chosen = lookup(keyed, (kept, ROW_KEY, hot_keys(kept, ROW_KEY, "count")), how="inner")
+    chosen = lookup(keyed, (kept, ROW_KEY, "count"), how="inner")
     return unstow(chosen if kept.where("count > 1").isEmpty() else chosen.dropDuplicates(ROW_KEY))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.frames import ROW_KEY, row_key, settle, stow, text_of, unstow
-from starcast.operators.lookup import hot_keys, lookup
+from starcast.operators.lookup import lookup
 
 # The base rules, which hold for every group: at least this many words, and at most this share of
 # them in windows of this many words that the text repeats.
@@ -179,7 +179,7 @@ class QualityFilter:
             for rule in self.rules
         )
         return (
-            lookup(measured, (groups, "group", hot_keys(groups, "group", "n_rows")))
+            lookup(measured, (groups, "group", "n_rows"))
             .withColumn("broken_rules", F.concat_ws(",", *broken))
             .withColumn("kept", F.expr("NOT base_failed AND broken_rules = ''"))
         )

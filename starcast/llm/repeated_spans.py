@@ -19,7 +19,7 @@ from starcast.cluster import materialized
 from starcast.llm.arrays import GOLDEN, distinct, hash_columns, objects
 from starcast.llm.frames import ROW_KEY, row_key, settle, stow, text_of, unstow
 from starcast.llm.words import Words, slices
-from starcast.operators.lookup import hot_keys, lookup
+from starcast.operators.lookup import lookup
 
 _SENTENCE_MARKS = list(b".!?")
 _CLOSING_MARKS = list(b"\"')]")
@@ -168,7 +168,7 @@ def remove_repeated_spans(
         counted = spans.groupBy("span").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
         repeated = settle(counted.where("n > 1"))
         cuts = settle(
-            lookup(spans, (repeated, "span", hot_keys(repeated, "span", "n")), how="inner")
+            lookup(spans, (repeated, "span", "n"), how="inner")
             .where("again OR NOT id <=> first_id")
             .groupBy(*ROW_KEY)
             .agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
