@@ -13,6 +13,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,11 +38,14 @@ FURNITURE_WORDS = set(
 # The density measures a node's links against the page's, and stops rewarding length on a page with
 # hardly any. So a page counts as having at least this share of its characters in links.
 _LEAST_LINK_SHARE = 0.2
-# A dense part away from the heart of the article needs this share of its density sum.
+# A plain div continues the article only with this share of the density sum of its heart.
 _LEAST_PART_SHARE = 0.35
 # A part of the article is a list of links if it has several, with this share of its characters.
 _LINK_LIST_SHARE = 0.75
 
+# Beside a heart that has no title of its own, these belong to the article however short they are.
+_PROSE_TAGS = {"p", "h2", "h3", "h4", "blockquote", "pre"}
+
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Class names such as has-sidebar or tag-social describe a page or its topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
@@ -74,8 +78,10 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
     for node in reversed(nodes):
         chars[node] += node.chars
         chars[node.parent] += chars[node]
-    landmarks = {node.tag: node for node in reversed(nodes)}
-    wrappers = {node for tag in ("main", "article", "h1") for node in _path(landmarks.get(tag))}
+    landmarks = [next((node for node in nodes if node.tag == tag), None) for tag in ("main", "h1")]
+    if len(articles := [node for node in nodes if node.tag == "article"]) == 1:
+        landmarks += articles
+    wrappers = {node for landmark in landmarks for node in _path(landmark)}
     in_article = {nodes[0]: False}
     for node in nodes[1:]:
         if node.parent not in in_article:
@@ -108,32 +114,55 @@ def _densities(nodes: list[Node]) -> tuple[dict[Node, float], dict[Node, float]]
     return density, density_sum
 
 
+def _is_link_list(node: Node) -> bool:
+    return node.links > 1 and node.link_chars > _LINK_LIST_SHARE * node.chars
+
+
+def _opening(nodes: list[Node], heart: Node) -> list[Node]:
+    """The nodes from a title outside ``heart`` up to it, unless a menu stands between the two."""
+    before = nodes[: nodes.index(heart)]
+    for place, node in reversed(list(enumerate(before))):
+        if node.tag == "h1":
+            return before[place:]
+        if _is_link_list(node):
+            break
+    return []
+
+
 def _content_roots(nodes: list[Node]) -> set[Node]:
     """The subtrees that make up the article."""
     density, density_sum = _densities(nodes)
-    peaks = {node: node for node in nodes}
+    peaks, densest_child = {node: node for node in nodes}, {}
     for node in reversed(nodes[1:]):
         if density_sum[peaks[node]] > density_sum[peaks[node.parent]]:
             peaks[node.parent] = peaks[node]
+        densest_child[node.parent] = max(node, densest_child.get(node.parent, node), key=density.get)
     heart = peaks[nodes[0]]
     path = dict.fromkeys(_path(heart))
     if article := next((node for node in path if node.tag == "article"), None):
         return {article}
 
+    def build(node: Node) -> tuple:
+        return node.tag, re.sub(r"\d", "", node.attributes), densest_child.get(node, node).tag
+
+    def continues(part: Node) -> bool:
+        """Whether a dense part is built like the heart, as a further section would be."""
+        telling = heart.attributes or heart.tag == "section"
+        weighty = density_sum[part] >= _LEAST_PART_SHARE * density_sum[heart]
+        return build(part) == build(heart) and bool(telling or weighty)
+
+    has_title = any(node.tag == "h1" and node.parent is heart for node in nodes)
+    opening = dict.fromkeys([] if has_title else _opening(nodes, heart))
     threshold = min(density[node] for node in path)
-    roots, reached = {heart}, set(path)
+    roots, reached = {heart, *islice(opening, 1)}, set(path)
     for node in nodes:
-        if node not in path and node.parent in reached and density[node] >= threshold:
+        if node.parent is heart.parent and node.tag in _PROSE_TAGS and not has_title:
+            roots.add(node)
+        elif node not in path and node.parent in reached and density[node] >= threshold:
             reached.add(node)
-            # Paragraphs and sections right beside the heart continue it, however short they are.
-            if node.parent is heart.parent and node.tag not in (None, "div", "td", "table"):
-                roots.add(node)
-            elif density_sum[peaks[node]] >= _LEAST_PART_SHARE * density_sum[heart]:
+            if node in opening or continues(peaks[node]):
                 roots.add(peaks[node])
-    # The title is too short to be dense, and often stands just outside the text.
-    titles = [node for node in nodes[: nodes.index(heart)] if node.tag == "h1" and not node.links]
-    has_title = any(node.tag == "h1" and node.parent is heart for node in nodes)
-    return roots if has_title else roots | set(titles[-1:])
+    return roots
 
 
 def main_text(html: str) -> str:
@@ -141,8 +170,7 @@ def main_text(html: str) -> str:
     nodes = _without_furniture(parse_blocks(html, _is_furniture))
     content, blocks = _content_roots(nodes), []
     for node in nodes:
-        link_list = node.links > 1 and node.link_chars > _LINK_LIST_SHARE * node.chars
-        if node.parent in content and not link_list:
+        if node.parent in content and not _is_link_list(node):
             content.add(node)
             if node.pieces:
                 blocks.append(" ".join("".join(node.pieces).split()))
