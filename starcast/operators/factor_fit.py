@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -118,17 +119,9 @@ def _pose(ratings: DataFrame, requests: Sequence[FitRequest]) -> dict[Problem, F
     return histories
 
 
-def fit_factor_models(ratings: DataFrame, requests: Sequence[FitRequest]) -> FactorFits:
-    """Fit one model per request, all in the same passes over ``ratings``.
-
-    ``ratings`` needs a ``fold`` column if a request holds a fold out. Each model has its own global
-    mean and known ids and stops by its own loss, so held-out stars have no influence on it at all.
-    """
-    if "fold" not in ratings.columns:
-        ratings = ratings.withColumn("fold", F.lit(0))
-    histories = _pose(ratings, requests)
+def _run_passes(packed: PackedRatings, histories: dict[Problem, FitHistory]) -> DataFrame:
+    """Advance the models until each is finished, recording their histories; gives their terms."""
     before = active = list(histories)
-    packed = PackedRatings(ratings, histories[active[0]].n_ratings, active)
     state, passes_done, terms = packed.start(), 0, []
     while active:
         next_check = (passes_done // PASSES_PER_JOB + 1) * PASSES_PER_JOB
@@ -140,7 +133,21 @@ def fit_factor_models(ratings: DataFrame, requests: Sequence[FitRequest]) -> Fac
         if finished := [p for p in active if histories[p].is_finished(p.settings)]:
             terms.append(packed.unpack(state, active, finished))
         before, active, passes_done = active, [p for p in active if p not in finished], passes[-1]
-    return FactorFits(list(histories.values()), list(histories), reduce(DataFrame.union, terms))
+    return reduce(DataFrame.union, terms)
+
+
+def fit_factor_models(ratings: DataFrame, requests: Sequence[FitRequest]) -> FactorFits:
+    """Fit one model per request, all in the same passes over ``ratings``.
+
+    ``ratings`` needs a ``fold`` column if a request holds a fold out. Each model has its own global
+    mean and known ids and stops by its own loss, so held-out stars have no influence on it at all.
+    """
+    if "fold" not in ratings.columns:
+        ratings = ratings.withColumn("fold", F.lit(0))
+    histories = _pose(ratings, requests)
+    problems = list(histories)
+    with closing(PackedRatings(ratings, histories[problems[0]].n_ratings, problems)) as packed:
+        return FactorFits(list(histories.values()), problems, _run_passes(packed, histories))
 
 
 def fit_factors(ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> FactorModel:

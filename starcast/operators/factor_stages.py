@@ -1,9 +1,9 @@
 """The Spark stages of the factor fit.
 
-The ratings are packed twice, into blocks by user and into blocks by business. Each half of a pass
-is one shuffle, which brings a block its ratings and the terms of their partners, and one task per
-block that solves its ids. An id with too many ratings for a block is split over several; two more
-shuffles then add up its partial sums and hand back the total.
+The ratings are packed twice, into blocks by user and into blocks by business, which then stay
+cached where they are. Each half of a pass is one shuffle, which brings a block the terms of its
+partners, and one task per block that solves its ids. An id with too many ratings for a block is
+split over several; two more shuffles then add up its partial sums and hand back the total.
 """
 
 from __future__ import annotations
@@ -44,7 +44,10 @@ def _freeze_imports() -> None:
 
 
 class PackedRatings:
-    """The ratings in checkpointed blocks by each side, and the stages that work on them."""
+    """The ratings in blocks by each side, and the stages that work on them.
+
+    The blocks are cached until ``close``; one that is lost comes back from its checkpoint.
+    """
 
     def __init__(self, ratings: DataFrame, n_ratings: int, problems: Sequence[Problem]):
         spark = ratings.sparkSession
@@ -58,7 +61,21 @@ class PackedRatings:
             placed = self._place(placed, side, self._heavy_ids(ratings, side, n_ratings))
         packed = map_concurrently(spark, lambda side: self._pack(placed, side, problems), SIDES)
         self._packed = dict(zip(SIDES, packed))
-        self._ratings = {side: rows.where("kind = 'ratings'") for side, rows in zip(SIDES, packed)}
+        self._ratings = dict(zip(SIDES, map_concurrently(spark, self._cache_blocks, packed)))
+
+    def _cache_blocks(self, packed: DataFrame) -> DataFrame:
+        blocks = self._by_block(packed.where("kind = 'ratings'")).persist()
+        # Only a filled cache tells the planner how it is partitioned.
+        blocks.write.format("noop").mode("append").save()
+        return blocks
+
+    def close(self) -> None:
+        """Free the cached blocks."""
+        for blocks in self._ratings.values():
+            blocks.unpersist()
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_blocks, "block")
 
     def _heavy_ids(self, ratings: DataFrame, side: str, n_ratings: int) -> DataFrame | None:
         """The ids that would fill over half a block, if any, with their number of ``pieces``."""
@@ -66,7 +83,7 @@ class PackedRatings:
         if n_ratings <= limit:
             return None
         counts = ratings.groupBy(key).count().where(f"count > {limit}")
-        heavy = materialize(counts.selectExpr(key, f"ceil(2 * count / {limit}) AS pieces"))
+        heavy = materialize(counts.selectExpr(key, "count", f"ceil(2 * count / {limit}) AS pieces"))
         return None if heavy.isEmpty() else heavy
 
     def _place(self, rows: DataFrame, side: str, heavy: DataFrame | None) -> DataFrame:
@@ -74,7 +91,7 @@ class PackedRatings:
         if heavy is None:
             rows = rows.selectExpr("*", "bigint(NULL) AS pieces")
         else:
-            rows = lookup.lookup(rows, (heavy, SIDES[side]))
+            rows = lookup.lookup(rows, (heavy, SIDES[side], "count")).drop("count")
             self._split_sides.add(side)
         piece = "pmod(xxhash64(line_no), coalesce(pieces, 1))"
         return rows.selectExpr(
@@ -96,7 +113,7 @@ class PackedRatings:
             if received := list(batches):
                 yield from work(pa.Table.from_batches(received))
 
-        return rows.repartitionById(self._n_blocks, "block").mapInArrow(run, schema)
+        return self._by_block(rows).mapInArrow(run, schema)
 
     def _pack(self, placed: DataFrame, side: str, problems: Sequence[Problem]) -> DataFrame:
         other = _OTHER_SIDE[side]
@@ -122,17 +139,23 @@ class PackedRatings:
     ) -> DataFrame:
         """Deliver ``messages``, then run ``first`` everywhere and ``steps`` on a side's blocks."""
 
-        def work(table: pa.Table) -> list[pa.RecordBatch]:
-            box = Mailbox.of(table)
+        def work(delivered: pa.Table, ratings: pa.Table) -> pa.Table:
+            _freeze_imports()
+            box = Mailbox.of(pa.concat_tables(t.cast(MESSAGES) for t in (delivered, ratings)))
             if first:
                 first(box)
             if box.has("ratings"):
                 block = box.take_block()
                 for step in steps:
                     step(box, block)
-            return box.rows.to_batches()
-
-        return self._per_block(messages.union(self._ratings[side]) if side else messages, work)
+            return box.rows
+
+        if side is None:
+            return self._per_block(messages, lambda table: work(table, table[:0]).to_batches())
+        # Fresh names keep the blocks apart from their earlier uses within the same plan.
+        blocks = self._ratings[side].toDF(*MESSAGES.names).groupBy("block")
+        delivered = self._by_block(messages).groupBy("block")
+        return delivered.cogroup(blocks).applyInArrow(work, _MESSAGE_ROWS)
 
     def _half_pass(self, messages: DataFrame, update: Update, is_last: bool) -> DataFrame:
         side = update.side
