@@ -224,10 +224,11 @@ class Projection:
         origins = {name: (0.0 - c.means @ c.loadings).tolist() for name, c in components.items()}
         return cls(Vocabulary(entries, vocabulary.widths), origins)
 
-    def embed(self, businesses: DataFrame) -> DataFrame:
+    def embed(self, businesses: DataFrame, *keep: str) -> DataFrame:
         """The ``embedding`` of each distinct business, and how many of its values were known.
 
         Equal indicators give identical scores, whichever other businesses are embedded with them.
+        The columns ``keep`` are carried along, which saves joining them back.
         """
         scores = ", ".join(
             f"{double_sql(origin)} + coalesce(sum(IF(block = '{block}', loading[{i}], NULL)), 0)"
@@ -236,8 +237,8 @@ class Projection:
         )
         known = {block: f"count(IF(block = '{block}', idx, NULL))" for block in BLOCKS}
         return (
-            self.vocabulary.match(businesses, "business_id")
-            .groupBy("business_id")
+            self.vocabulary.match(businesses, "business_id", *keep)
+            .groupBy("business_id", *keep)
             .agg(
                 F.expr(f"{known['state']} > 0 AS state_known"),
                 F.expr(f"{known['city']} > 0 AS city_known"),

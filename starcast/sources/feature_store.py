@@ -45,11 +45,11 @@ class FeatureStore:
         components = fit_components(profiles, vocabulary, settings.components)
         projection = Projection.of(vocabulary, components)
         rows = current_businesses(profiles)
-        embeddings = projection.embed(rows).select("business_id", "embedding")
+        embedded = projection.embed(rows, *rows.drop("business_id").columns)
         with VersionedFolder(spark, path).new_version() as folder:
             write_parquet(projection.vocabulary.entries, f"{folder}/projection")
             businesses = StoredTable(spark, f"{folder}/businesses")
-            businesses.replace(rows.join(embeddings, "business_id"))
+            businesses.replace(embedded.select(*rows.columns, "embedding"))
             columns = _model_columns(businesses.read(), settings.components)
             means = FeatureTable.of("business", columns).means
             saved = {"widths": vocabulary.widths, "origins": projection.origins, "means": means}
