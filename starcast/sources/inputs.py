@@ -1,13 +1,14 @@
 """The inputs of training and scoring, from text files or from Parquet tables.
 
-Text is parsed strictly and once: a record with a missing or unreadable field stops the job before
-anything is fitted. Deliveries that may be dirty, or repeat line numbers, go through
-``starcast.plans.ingest`` instead.
+Either kind is read strictly: a record with a missing or unreadable field stops the job before
+anything is fitted. With ``strict`` off, as for reports that describe the data, Parquet tables are
+taken as they are, and an unreadable sign-up date is let through to become a null tenure.
+Deliveries that may be dirty, or repeat line numbers, go through ``starcast.plans.ingest`` instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -15,45 +16,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starcast import schemas
-from starcast.cluster import materialize, run_concurrently, spread_over_cores
+from starcast.cluster import run_concurrently
 from starcast.sources import files, parsing
-from starcast.sources.lines import is_parquet, read_lines
+from starcast.sources.lines import Parser, is_parquet, read_lines, store_parsed_lines
 
 
 def _read_records(
-    spark: SparkSession, path: str, schema: str, parse: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, path: str, schema: str, parse: Parser, judge: Parser, strict: bool
 ) -> DataFrame:
     if is_parquet(path):
-        return spark.read.schema(schema).parquet(path)
-    records = parsing.require_valid(parse(spread_over_cores(read_lines(spark, path))), path)
-    return materialize(records.to(StructType.fromDDL(schema)))
+        rows = spark.read.schema(schema).parquet(path)
+        if strict:
+            parsing.require_valid(judge(rows), path)
+        return rows
+    parsed = store_parsed_lines(spark, path, parse)
+    parsing.require_valid(parsed, path)
+    return parsing.accepted(parsed).to(StructType.fromDDL(schema))
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+def read_ratings(
+    spark: SparkSession, path: str, strict: bool = True, require_stars: bool = True
+) -> DataFrame:
     """Training ratings, from CSV with or without header lines."""
-    return _read_records(spark, path, schemas.RATINGS, parsing.parse_ratings)
+    parse = partial(parsing.parse_ratings, require_stars=require_stars, keep_headers=True)
+    judge = partial(parsing.judge_ratings, require_stars=require_stars)
+    return _read_records(spark, path, schemas.RATINGS, parse, judge, strict)
 
 
-def read_labelled_pairs(spark: SparkSession, path: str) -> DataFrame:
+def read_labelled_pairs(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Validation pairs: like ratings, but a pair may come without its stars."""
-    parse = partial(parsing.parse_ratings, require_stars=False)
-    return _read_records(spark, path, schemas.RATINGS, parse)
+    return read_ratings(spark, path, strict, require_stars=False)
 
 
 def read_users(
-    spark: SparkSession, path: str, json_keys: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, json_keys: Mapping[str, str] | None = None, strict: bool = True
 ) -> DataFrame:
     """User profiles, from JSON Lines."""
-    parse = partial(parsing.parse_users, json_keys=json_keys)
-    return _read_records(spark, path, schemas.USER_PROFILES, parse)
+    parse = partial(parsing.parse_users, json_keys=json_keys, require_date=strict)
+    judge = partial(parsing.judge_rows, fields=parsing.USER_FIELDS)
+    return _read_records(spark, path, schemas.USER_PROFILES, parse, judge, strict)
 
 
 def read_businesses(
-    spark: SparkSession, path: str, json_keys: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, json_keys: Mapping[str, str] | None = None, strict: bool = True
 ) -> DataFrame:
     """Business profiles, from JSON Lines."""
     parse = partial(parsing.parse_businesses, json_keys=json_keys)
-    return _read_records(spark, path, schemas.BUSINESS_PROFILES, parse)
+    judge = partial(parsing.judge_rows, fields=parsing.BUSINESS_FIELDS)
+    return _read_records(spark, path, schemas.BUSINESS_PROFILES, parse, judge, strict)
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
@@ -85,10 +95,13 @@ class Layout:
 class DataFolder:
     """A folder with one entry per input, such as ``ratings.csv`` or ``ratings.parquet``."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout | None = None, strict: bool = True
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout or Layout()
+        self.strict = strict
 
     def locate(self, name: str) -> str:
         """The path of one input. A Parquet table goes before any text of the same name."""
@@ -102,11 +115,11 @@ class DataFolder:
 
     def ratings(self) -> DataFrame:
         """The training ratings."""
-        return read_ratings(self.spark, self.locate("ratings"))
+        return read_ratings(self.spark, self.locate("ratings"), self.strict)
 
     def holdout(self) -> DataFrame:
         """The validation pairs, labelled or not."""
-        return read_labelled_pairs(self.spark, self.locate("holdout_ratings"))
+        return read_labelled_pairs(self.spark, self.locate("holdout_ratings"), self.strict)
 
     def labelled_holdout(self) -> DataFrame:
         """The validation pairs that have stars."""
@@ -114,11 +127,13 @@ class DataFolder:
 
     def users(self) -> DataFrame:
         """Every user profile, superseded ones included."""
-        return read_users(self.spark, self.locate("user_profiles"), self.layout.json_keys)
+        path = self.locate("user_profiles")
+        return read_users(self.spark, path, self.layout.json_keys, self.strict)
 
     def businesses(self) -> DataFrame:
         """Every business profile, superseded ones included."""
-        return read_businesses(self.spark, self.locate("business_profiles"), self.layout.json_keys)
+        path = self.locate("business_profiles")
+        return read_businesses(self.spark, path, self.layout.json_keys, self.strict)
 
     def training_data(self) -> TrainingData:
         """Ratings and both kinds of profiles."""

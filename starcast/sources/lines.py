@@ -10,13 +10,19 @@ A path, be it a file or a folder, says by its suffix how the lines are kept:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcast import schemas
+from starcast.cluster import materialize, spread_over_cores
 from starcast.operators.ordering import number_runs
 from starcast.sources import files
 
+# Adds columns to lines, keeping every row and their order.
+Parser = Callable[[DataFrame], DataFrame]
+
 
 def is_parquet(path: str) -> bool:
     """Whether ``path`` names a Parquet table."""
@@ -28,6 +34,11 @@ def is_numbered(path: str) -> bool:
     return path.rstrip("/").endswith(".numbered")
 
 
+def carries_numbers(path: str) -> bool:
+    """Whether the lines under ``path`` have the sender's numbers rather than their positions."""
+    return is_parquet(path) or is_numbered(path)
+
+
 def split_numbered(text: DataFrame) -> DataFrame:
     """Take the sender's number off each ``value``; a line without one stops the job."""
     pieces = F.split("value", "\t", 2)
@@ -41,20 +52,35 @@ def _split_order(split: Row) -> tuple:
     return files.natural_order(split.file_path), split.file_path, split.file_block_start
 
 
+def _read_plain(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
+    placed = spark.read.text(path).select(
+        F.col("value").alias("raw_line"), "_metadata.file_path", "_metadata.file_block_start"
+    )
+    rows = number_runs(parse(placed), ["file_path", "file_block_start"], "line_no", _split_order)
+    return rows.selectExpr("line_no", "* EXCEPT (line_no)")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under ``path``, redeliveries included."""
     if is_parquet(path):
         return spark.read.schema(schemas.LINES).parquet(path)
     if is_numbered(path):
         return split_numbered(spark.read.text(path, lineSep="\n"))
-    placed = spark.read.text(path).select(
-        F.col("value").alias("raw_line"), "_metadata.file_path", "_metadata.file_block_start"
-    )
-    numbered = number_runs(placed, ["file_path", "file_block_start"], "line_no", _split_order)
-    return numbered.select("line_no", "raw_line")
+    return _read_plain(spark, path, lambda lines: lines)
+
+
+def store_parsed_lines(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
+    """A stored copy of what ``parse`` makes of each line; the text itself is never copied."""
+
+    def without_text(lines: DataFrame) -> DataFrame:
+        return parse(lines).drop("raw_line")
+
+    if carries_numbers(path):
+        return materialize(without_text(spread_over_cores(read_lines(spark, path))))
+    return _read_plain(spark, path, without_text)
 
 
 def read_distinct_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line under ``path`` once, however often it was delivered."""
     lines = read_lines(spark, path)
-    return lines.distinct() if is_parquet(path) or is_numbered(path) else lines
+    return lines.distinct() if carries_numbers(path) else lines

@@ -8,7 +8,7 @@ a bad line means. All of it is plain column expressions, so it works on streams
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.profile import parse_date
+from starcast.settings import MAX_STARS, MIN_STARS
 
 OK = "ok"
+HEADER = "header"
 
 # The header lines of rating files and of pair files.
 RATINGS_HEADER = "user_id,business_id,stars"
@@ -81,19 +83,24 @@ def _judge(lines: DataFrame, status: Column, values: Mapping[str, Column]) -> Da
     )
 
 
-def parse_ratings(lines: DataFrame, require_stars: bool = True) -> DataFrame:
+def parse_ratings(
+    lines: DataFrame, require_stars: bool = True, keep_headers: bool = False
+) -> DataFrame:
     """Parse ``user_id,business_id,stars`` lines, dropping headers wherever they stand.
 
     Quotes are ordinary characters and ids are kept verbatim. The status is ``bad_fields``,
-    ``bad_stars`` or ``ok``. With ``require_stars`` off, the stars may be blank or left out.
+    ``bad_stars`` or ``ok``. With ``require_stars`` off, the stars may be blank or left out. With
+    ``keep_headers``, header lines stay, with the status ``header``.
     """
     fields = F.split("raw_line", ",")
     stars = F.get(fields, 2)
     readable = stars.rlike(_STARS_PATTERN)
     if not require_stars:
         readable = readable | stars.isNull() | (F.trim(stars) == "")
+    is_header = F.col("raw_line") == RATINGS_HEADER
     status = (
-        F.when(~F.size(fields).between(3 if require_stars else 2, 3), "bad_fields")
+        F.when(is_header, HEADER)
+        .when(~F.size(fields).between(3 if require_stars else 2, 3), "bad_fields")
         .when(~readable, "bad_stars")
         .otherwise(OK)
     )
@@ -102,7 +109,7 @@ def parse_ratings(lines: DataFrame, require_stars: bool = True) -> DataFrame:
         "business_id": F.get(fields, 1),
         "stars": stars.try_cast("double"),
     }
-    return _judge(lines.where(F.col("raw_line") != RATINGS_HEADER), status, values)
+    return _judge(lines if keep_headers else lines.where(~is_header), status, values)
 
 
 def parse_pairs(lines: DataFrame, header: str | None = None) -> DataFrame:
@@ -178,9 +185,12 @@ def parse_records(
     return judged.drop("_object", "_intact", "_record")
 
 
-def parse_users(lines: DataFrame, json_keys: Mapping[str, str] | None = None) -> DataFrame:
-    """Parse user profiles."""
-    return parse_records(lines, USER_FIELDS, json_keys)
+def parse_users(
+    lines: DataFrame, json_keys: Mapping[str, str] | None = None, require_date: bool = True
+) -> DataFrame:
+    """Parse user profiles. With ``require_date`` off, ``member_since`` may be any text."""
+    as_text = [replace(f, type="STRING") if f.type == "DATE" else f for f in USER_FIELDS]
+    return parse_records(lines, USER_FIELDS if require_date else as_text, json_keys)
 
 
 def parse_businesses(lines: DataFrame, json_keys: Mapping[str, str] | None = None) -> DataFrame:
@@ -198,8 +208,26 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).select("line_no", "status", "raw_line")
 
 
-def require_valid(parsed: DataFrame, source: str) -> DataFrame:
-    """The typed records of all lines; reading them fails at the first bad one, naming it."""
-    complaint = F.format_string("%s, line %d: %s", F.lit(source), "line_no", "status")
-    checked = F.when(F.col("status") == OK, True).otherwise(F.raise_error(complaint))
-    return parsed.where(checked).drop("status", "raw_line")
+def judge_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add the ``status`` that typed profiles would get as JSON Lines."""
+    checks = [F.col(field.name).isNotNull() for field in fields if not field.nullable]
+    checks += [parse_date(F.col(f.name)).isNotNull() for f in fields if f.type == "DATE"]
+    return rows.withColumn("status", F.when(reduce(and_, checks), OK).otherwise("bad_field"))
+
+
+def judge_ratings(rows: DataFrame, require_stars: bool = True) -> DataFrame:
+    """Add the ``status`` that typed ratings would get as CSV lines."""
+    on_scale = F.coalesce(F.col("stars").between(MIN_STARS, MAX_STARS), F.lit(not require_stars))
+    status = F.when(F.isnull("user_id") | F.isnull("business_id"), "bad_fields").when(on_scale, OK)
+    return rows.withColumn("status", status.otherwise("bad_stars"))
+
+
+class BadRecordError(ValueError):
+    """An input that has to be clean holds a record with a missing or unreadable field."""
+
+
+def require_valid(judged: DataFrame, source: str) -> None:
+    """Raise an error that names the first bad line, if there is one."""
+    bad = judged.where(~F.col("status").isin(OK, HEADER)).select("line_no", "status")
+    if first := bad.orderBy("line_no").first():
+        raise BadRecordError(f"{source}, line {first.line_no}: {first.status}")
