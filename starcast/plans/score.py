@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import materialize, run_concurrently
+from starcast.cluster import run_concurrently
 from starcast.operators.ensemble import Ensemble
 from starcast.operators.evaluation import mean_stars, validation_report
 from starcast.operators.features import FeatureTable, user_table
@@ -47,9 +47,8 @@ def score(
     """
     ensemble, users = load_for_scoring(data, model_dir, as_of)
     scored = ensemble.score(read_pairs(data.spark, pairs_path), users)
-    kept = materialize(scored.select("line_no", *PAIR, "factor_mean", "tree_mean", "prediction"))
-    write_predictions(kept, output_path, single_file)
-    return kept
+    kept = scored.select("line_no", *PAIR, "factor_mean", "tree_mean", "prediction")
+    return write_predictions(kept, output_path, single_file)
 
 
 def validate(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
-from contextlib import closing
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -95,3 +96,26 @@ def concatenate(spark: SparkSession, parts: Iterable[str], target: str) -> None:
             part_filesystem, part_location = resolve(spark, part)
             with closing(part_filesystem.open(part_location)) as source:
                 io_utils.copyBytes(source, sink, _COPY_BUFFER_BYTES, False)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path beside ``path`` to write to, which takes its place if the block ends well.
+
+    What was there before is never removed: it stays beside the result as ``.NAME.previous-*``.
+    """
+    filesystem, location = resolve(spark, path)
+    target, mark = filesystem.makeQualified(location), uuid.uuid4().hex
+    draft, previous = (
+        resolve(spark, f"{target.getParent()}/.{target.getName()}.{state}-{mark}")[1]
+        for state in ("draft", "previous")
+    )
+    try:
+        yield draft.toString()
+        if filesystem.exists(target) and not filesystem.rename(target, previous):
+            raise OSError(f"could not set {path} aside")
+        if not filesystem.rename(draft, target):
+            filesystem.rename(previous, target)
+            raise OSError(f"could not put the new {path} in place")
+    finally:
+        filesystem.delete(draft, True)
