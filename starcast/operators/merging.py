@@ -65,20 +65,40 @@ def merge_businesses(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """Each pair's last ``stars``, and in ``n_versions`` how often it was rated."""
-    return ratings.groupBy(*PAIR).agg(
+def rating_log(ratings: DataFrame) -> DataFrame:
+    """The first entries of a log of ratings: each pair's last stars, and how often it was rated."""
+    current = ratings.groupBy(*PAIR).agg(
         F.expr("max_by(stars, line_no) AS stars"), F.expr("count(*) AS n_versions")
     )
+    return current.selectExpr(
+        "*", "bigint(NULL) AS line_no", "-1L AS delivery_no", "string(NULL) AS fingerprint"
+    )
+
+
+def log_entries(delivery: DataFrame, number: int, fingerprint: str) -> DataFrame:
+    """Delivered ratings as further entries of a ``rating_log``."""
+    return delivery.selectExpr(
+        *PAIR, "stars", "1L AS n_versions", "line_no", f"{number}L AS delivery_no"
+    ).withColumn("fingerprint", F.lit(fingerprint))
 
 
-def merge_ratings(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Keep each pair's last stars; ``action`` is inserted, kept, unchanged or updated."""
-    return _old_and_new(stored, current_ratings(delivery), PAIR).selectExpr(
-        *PAIR,
-        "coalesce(new.stars, old.stars) AS stars",
-        "old.stars AS previous_stars",
-        "coalesce(old.n_versions, 0) + coalesce(new.n_versions, 0) AS n_versions",
-        """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
-                WHEN old.stars = new.stars THEN 'unchanged' ELSE 'updated' END AS action""",
+def latest_ratings(log: DataFrame, since_delivery: int = 0) -> DataFrame:
+    """Each pair's stars from its highest delivered line, beside those before ``since_delivery``.
+
+    ``action`` is inserted, kept, unchanged or updated.
+    """
+    is_new, last = f"delivery_no >= {since_delivery}", "max_by(stars, coalesce(line_no, -1))"
+    return (
+        log.groupBy(*PAIR)
+        .agg(
+            F.expr(f"{last} AS stars"),
+            F.expr(f"{last} FILTER (WHERE NOT {is_new}) AS previous_stars"),
+            F.expr("sum(n_versions) AS n_versions"),
+            F.expr(f"bool_or({is_new}) AS is_delivered"),
+        )
+        .selectExpr(
+            "* EXCEPT (is_delivered)",
+            """CASE WHEN previous_stars IS NULL THEN 'inserted' WHEN NOT is_delivered THEN 'kept'
+                    WHEN stars = previous_stars THEN 'unchanged' ELSE 'updated' END AS action""",
+        )
     )

@@ -11,19 +11,22 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.cluster import materialize
 from starcast.operators import merging
 from starcast.operators.fold_in import fold_in_users
+from starcast.operators.lookup import narrowed
 from starcast.operators.ordering import fingerprint
 from starcast.plans.ingest import ingest_businesses, ingest_ratings, ingest_users
 from starcast.settings import FactorSettings
 from starcast.sources.feature_store import FeatureStore
+from starcast.sources.lines import carries_numbers
 from starcast.sources.model_store import load_factor_model, save_factor_model
-from starcast.sources.tables import StoredTable
+from starcast.sources.tables import BatchTable, StoredTable
 
 
-def _delivery_folder(table: StoredTable) -> str:
+def _delivery_folder(table: StoredTable | BatchTable) -> str:
     return f"{table.versions.path}/last_delivery"
 
 
@@ -45,31 +48,34 @@ def upsert_businesses(
     table.replace(merging.merge_businesses(table.read(), delivery))
 
 
-def upsert_ratings(table: StoredTable, source: str) -> None:
-    """Merge delivered CSV lines into a table that started from ``merging.current_ratings``.
+def upsert_ratings(table: BatchTable, source: str) -> None:
+    """Add delivered CSV lines to a ``merging.rating_log``, which ``merging.latest_ratings`` reads.
 
-    Counting versions isn't repeatable by itself, so the table notes a fingerprint of each delivery
-    in the same commit as its rows, and skips one that it has seen.
+    Only new lines are written. Lines that carry the sender's numbers count once and keep their
+    order, however deliveries overlap. Plain text follows all earlier lines, and is skipped if the
+    same text came before. A table should be fed with one of the two kinds.
     """
     delivery = ingest_ratings(table.spark, source, _delivery_folder(table)).accepted.read()
-    stored, notes = table.read_with_notes()
-    merged, digest = notes.get("deliveries", []), fingerprint(delivery)
-    if digest not in merged:
-        table.replace(merging.merge_ratings(stored, delivery), deliveries=[*merged, digest])
+    log, digest = table.read(), fingerprint(delivery)
+    if carries_numbers(source):
+        applied = narrowed(log.select("line_no"), delivery, "line_no")
+        delivery = delivery.join(applied, "line_no", "anti")
+    elif log.where(F.col("fingerprint") == digest).isEmpty():
+        last = log.agg(F.max("line_no")).first()[0] or 0
+        delivery = delivery.withColumn("line_no", F.col("line_no") + last)
+    else:
+        return
+    number = table.last_batch() + 1
+    table.add(number, merging.log_entries(delivery, number, digest))
 
 
 def refresh_embeddings(store: FeatureStore) -> None:
     """Embed the businesses that an upsert flagged, with the saved projection and no refitting."""
     rows = store.businesses.read()
-    flagged = rows.where("needs_embedding").drop("embedding", "needs_embedding")
-    embedded = (
-        store.projection()
-        .embed(flagged)
-        .selectExpr("business_id", "embedding", "false AS needs_embedding")
-    )
-    store.businesses.replace(
-        rows.where("NOT needs_embedding").unionByName(flagged.join(embedded, "business_id"))
-    )
+    kept = rows.drop("business_id", "embedding", "needs_embedding").columns
+    embedded = store.projection().embed(rows.where("needs_embedding"), *kept)
+    refreshed = embedded.withColumn("needs_embedding", F.lit(False)).select(rows.columns)
+    store.businesses.replace(rows.where("NOT needs_embedding").union(refreshed))
 
 
 def add_new_users(

@@ -1,16 +1,15 @@
 """Results that readers see whole or not at all, wherever a writer stops.
 
 Every write goes to a new numbered folder, which counts only once a marker file is in it. Nothing is
-renamed, overwritten or removed, so this holds on object stores too and old versions stay available
-for a rollback. Each folder expects one writer at a time.
+renamed or overwritten, so this holds on object stores too, and the versions of earlier runs stay
+available for a rollback. Each folder expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -114,11 +113,13 @@ class StoredTable:
 
 
 class BatchTable:
-    """A table that a stream adds to exactly once per batch.
+    """A table that grows by numbered batches, each of which is added exactly once.
 
-    A batch writes only its own rows. ``combine`` reduces the rows of several batches to one per key
-    when the table is read, and must accept its own output. After ``max_parts`` batches the combined
-    rows are written out, which keeps reads short. Without ``combine`` the rows simply add up.
+    A batch writes only its own rows, as one more part. ``combine`` reduces the rows of several
+    parts to one per key when the table is read, and must accept its own output; without it the rows
+    simply add up. To stay within ``max_parts``, a batch takes in the newest parts, but leaves a
+    much larger one alone. Of the parts that this object has written and then taken in, it keeps the
+    last ``max_parts`` for readers that are still at work, and removes the others.
     """
 
     def __init__(
@@ -128,36 +129,60 @@ class BatchTable:
         combine: Callable[[DataFrame], DataFrame] | None = None,
         max_parts: int = 32,
     ):
-        self._parts = StoredTable(spark, path)
+        self.spark = spark
+        self.versions = VersionedFolder(spark, path)
         self._combine = combine
         self._max_parts = max_parts
+        self._written = []
+
+    def _notes(self) -> dict:
+        """The last ``batch_id``, and the sizes of the ``parts`` by version, oldest first."""
+        return StoredTable(self.spark, self.versions.path).notes() or {"batch_id": -1, "parts": {}}
+
+    def _rows(self, parts: Iterable[str]) -> DataFrame:
+        return read_parquet(self.spark, *(f"{self.versions.path}/{name}/rows" for name in parts))
+
+    def _commit(self, batch_id: int, rows: DataFrame, other_parts: dict[str, int]) -> None:
+        with self.versions.new_version() as version:
+            write_parquet(rows, f"{version}/rows")
+            size, _ = files.signature(self.spark, f"{version}/rows")
+            parts = other_parts | {posixpath.basename(version): size}
+            notes = {"batch_id": batch_id, "parts": parts}
+            files.write_json(self.spark, f"{version}/notes.json", notes)
+        self._written.append(version)
+        superseded = [own for own in self._written if posixpath.basename(own) not in parts]
+        for own in superseded[: -self._max_parts]:
+            filesystem, own_folder = files.resolve(self.spark, own)
+            filesystem.delete(own_folder, True)
+            self._written.remove(own)
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return self._parts.exists()
+        return self.versions.exists()
+
+    def last_batch(self) -> int:
+        """The number of the last finished batch; -1 before the first."""
+        return self._notes()["batch_id"]
 
     def initialise(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, unless an earlier run already did."""
         if not self.exists():
-            self._parts.replace(rows, batch_id=-1, parts=1)
+            self._commit(-1, rows, {})
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        spark, versions = self._parts.spark, self._parts.versions
-        newest = versions.current()
-        n_parts = files.read_json(spark, f"{newest}/notes.json")["parts"]
-        parts = islice((v for v in versions.newest_first() if v <= newest), n_parts)
-        rows = read_parquet(spark, *(f"{part}/rows" for part in parts))
-        return self._combine(rows) if self._combine and n_parts > 1 else rows
+        parts = files.read_json(self.spark, f"{self.versions.current()}/notes.json")["parts"]
+        rows = self._rows(parts)
+        return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Add one batch's rows. A batch that is replayed after a stop is skipped."""
-        notes = self._parts.notes()
-        if batch_id <= notes.get("batch_id", -1):
+        notes = self._notes()
+        if batch_id <= notes["batch_id"]:
             return
-        n_parts = notes.get("parts", 0) + 1
-        if self._combine and n_parts > self._max_parts:
-            rows, n_parts = self.read().unionByName(rows), 1
-        self._parts.replace(
-            self._combine(rows) if self._combine else rows, batch_id=batch_id, parts=n_parts
-        )
+        parts, taken = list(notes["parts"].items()), {}
+        if len(parts) >= self._max_parts:
+            while parts and (not taken or parts[-1][1] <= 2 * sum(taken.values())):
+                taken.update([parts.pop()])
+            rows = self._rows(taken).unionByName(rows)
+        self._commit(batch_id, self._combine(rows) if self._combine else rows, dict(parts))
