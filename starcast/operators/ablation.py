@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,30 +14,49 @@ from starcast.cluster import materialize, small_frame
 from starcast.functions.literals import double_array
 from starcast.functions.scores import rmse
 from starcast.operators.lookup import lookup
-from starcast.operators.trees import TreeTrainer, predict_trees, run_fits
+from starcast.operators.trees import TreeTrainer, predict_trees, run_fits, with_vector
 from starcast.operators.vocabulary import Vocabulary
 from starcast.schemas import BLOCKS, NUMERIC_FEATURES, USER_FEATURES
 from starcast.settings import TreeSettings
 
+Variant = Callable[[DataFrame], DataFrame]
+
+
+def _features_from(start: int, length: int | Column) -> Variant:
+    return lambda design: design.withColumn("features", F.slice("features", start + 1, length))
+
 
-def _raw_indicators(vocabulary: Vocabulary, businesses: DataFrame) -> tuple[DataFrame, Column]:
-    """Each business's ``ones`` across all blocks, and a column that spells them out as 0s and 1s.
+def _raw_indicators(vocabulary: Vocabulary, businesses: DataFrame, numeric: Variant) -> Variant:
+    """The ``numeric`` features, and then a 0 or 1 for each entry of the vocabulary.
 
-    They are joined in sparse form. A pair whose business has no profile gets the indicators' means.
+    These are built once per business, as a sparse vector. A pair whose business has no profile gets
+    the indicators' means.
     """
     shifted, width = [], 0
     for block in BLOCKS:
         shifted.append(f"transform({block}, idx -> idx + {width})")
         width += vocabulary.widths[block]
+    if not width:
+        return numeric
     encoded = vocabulary.encode(businesses, "business_id")
-    sparse = materialize(encoded.selectExpr("business_id", f"concat({', '.join(shifted)}) AS ones"))
+    ones = F.expr(f"concat({', '.join(shifted)})").cast("array<string>").alias("ones")
+    places = [str(place) for place in range(width)]
+    vectorizer = CountVectorizerModel.from_vocabulary(places, "ones", "indicators")
+    sparse = materialize(vectorizer.transform(encoded.select("business_id", ones)))
     counts = dict(sparse.select(F.explode("ones")).groupBy("col").count().collect())
     n_businesses = sparse.count()
-    dense = F.transform(
-        double_array(counts.get(place, 0) / n_businesses for place in range(width)),
-        lambda mean, place: F.coalesce(F.array_contains("ones", place).cast("double"), mean),
-    )
-    return sparse, dense.cast("array<float>")
+    means = array_to_vector(double_array(counts.get(place, 0) / n_businesses for place in places))
+
+    def variant(design: DataFrame) -> DataFrame:
+        rows = lookup(design, (sparse.drop("ones"), "business_id"))
+        rows = with_vector(numeric(rows)).withColumnRenamed("vector", "numeric")
+        rows = rows.withColumn("indicators", F.coalesce("indicators", means))
+        sizes = {"numeric": len(NUMERIC_FEATURES), "indicators": width}
+        for name, size in sizes.items():
+            rows = VectorSizeHint(inputCol=name, size=size).transform(rows)
+        return VectorAssembler(inputCols=list(sizes), outputCol="vector").transform(rows)
+
+    return variant
 
 
 def ablate_feature_blocks(
@@ -41,28 +65,28 @@ def ablate_feature_blocks(
     vocabulary: Vocabulary,
     businesses: DataFrame,
     settings: TreeSettings,
+    full_model: Callable[[], GBTRegressionModel],
 ) -> DataFrame:
     """The holdout error of five variants of the features, and its change against using them all.
 
     ``businesses`` has each business once, with the text that ``vocabulary`` encodes.
+    ``full_model`` fetches the model of all features, which has usually been fitted before.
     """
-    sparse, dense = _raw_indicators(vocabulary, businesses)
-    train, holdout = (
-        materialize(lookup(rows, (sparse, "business_id"))) for rows in (design, holdout_design)
-    )
-    numeric = F.slice("features", 1, len(NUMERIC_FEATURES))
+    train, holdout = materialize(design), materialize(holdout_design)
+    numeric = _features_from(0, len(NUMERIC_FEATURES))
     variants = {
-        "all": F.col("features"),
-        "user_only": F.slice("features", 1, len(USER_FEATURES)),
-        "business_only": F.slice("features", len(USER_FEATURES) + 1, F.size("features")),
+        "all": lambda rows: rows,
+        "user_only": _features_from(0, len(USER_FEATURES)),
+        "business_only": _features_from(len(USER_FEATURES), F.size("features")),
         "no_embedding": numeric,
-        "raw_indicators": F.concat(numeric, dense),
+        "raw_indicators": _raw_indicators(vocabulary, businesses, numeric),
     }
     n_rows = train.count()
 
     def evaluate(name: str) -> tuple:
-        model = TreeTrainer(train.withColumn("features", variants[name]), n_rows).fit(settings)
-        predicted = predict_trees(holdout.withColumn("features", variants[name]), model)
+        variant = variants[name]
+        model = full_model() if name == "all" else TreeTrainer(variant(train), n_rows).fit(settings)
+        predicted = predict_trees(variant(holdout), model)
         return (
             name,
             model.numFeatures,

@@ -46,6 +46,10 @@ class Ensemble:
         factors = FactorBank.of([member.factors for member in members])
         return cls(settings, businesses, FittedTrees([member.tree for member in members]), factors)
 
+    def _design(self, pairs: DataFrame, users: FeatureTable) -> DataFrame:
+        design = design_matrix(pairs, users, self.businesses, self.factors.tables())
+        return spread_over_cores(design.drop(*users.names, *self.businesses.names), source=pairs)
+
     def score(self, pairs: DataFrame, users: FeatureTable) -> DataFrame:
         """Add the ``prediction`` to each pair, with everything that leads up to it.
 
@@ -53,11 +57,9 @@ class Ensemble:
         member's ``tree_estimates`` and ``factor_estimates``, and ``factor_mean`` and ``tree_mean``.
         The plan is two joins and a projection; whatever the caller doesn't select is pruned.
         """
-        design = design_matrix(pairs, users, self.businesses, self.factors.tables())
-        design = spread_over_cores(design.drop(*users.names, *self.businesses.names), source=pairs)
         blended = blend(F.col("factor_mean"), F.col("tree_mean"), self.settings.blend_weight)
         return (
-            self.trees.with_estimates(design)
+            self.trees.with_estimates(self._design(pairs, users))
             .withColumn("factor_estimates", self.factors.estimates())
             .withColumns(
                 {
@@ -68,6 +70,15 @@ class Ensemble:
             .withColumn("prediction", clamp_rating(blended))
         )
 
+    def score_out_of_fold(self, ratings: DataFrame, users: FeatureTable) -> DataFrame:
+        """Add the two estimates of the saved member that omitted each rating's ``fold``."""
+        fold = F.col("fold")
+        return self._design(ratings, users).select(
+            *ratings.columns,
+            self.trees.estimate_of(fold).alias("tree_estimate"),
+            self.factors.estimates()[fold].alias("factor_estimate"),
+        )
+
 
 def with_spread(scored: DataFrame, blend_weight: float) -> DataFrame:
     """Add ``spread``, the population standard deviation of the members' own blends."""
@@ -85,14 +96,3 @@ def with_estimate_gap(scored: DataFrame, other: DataFrame, name: str) -> DataFra
     both = scored.join(other.select("line_no", estimates.alias("_other")), "line_no")
     gaps = F.zip_with(estimates, "_other", lambda a, b: F.abs(a - b))
     return both.withColumn(name, F.array_max(gaps)).drop("_other")
-
-
-def out_of_fold(scored: DataFrame) -> DataFrame:
-    """Add ``tree_estimate`` and ``factor_estimate`` from the member that omitted the row's fold."""
-    fold = F.col("fold")
-    return scored.withColumns(
-        {
-            "tree_estimate": F.col("tree_estimates")[fold],
-            "factor_estimate": F.col("factor_estimates")[fold],
-        }
-    )

@@ -8,7 +8,7 @@ times faster. The arrays are sized by the settings, not by the data: about 10 MB
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -107,6 +107,19 @@ class Forest:
         """Add ``tree_estimates``, each model's unclipped estimate from ``features``."""
         return design.withColumn("tree_estimates", _per_batch(self.estimate))
 
+    def estimate_of(self, model_number: Column) -> Column:
+        """The estimate from ``features`` of just one model per row; no other one is walked."""
+
+        @F.arrow_udf("DOUBLE")
+        def walk_own_trees(features: pa.Array, numbers: pa.Array) -> pa.Array:
+            inputs, estimates = to_matrix(features), np.full(len(numbers), np.nan)
+            for number, roots in enumerate(self.roots):
+                own = numbers.to_numpy() == number
+                estimates[own] = replace(self, roots=[roots]).estimate(inputs[own])[:, 0]
+            return pa.array(estimates)
+
+        return walk_own_trees("features", model_number)
+
     def contributions(self) -> Column:
         """``attribute`` as a column over ``features``."""
         return _per_batch(self.attribute)

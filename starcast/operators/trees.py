@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.cluster import checkpoint, map_concurrently, task_count
@@ -22,27 +22,28 @@ MISSING_VALUE = -1e300
 RESIDUAL_SCALE = 2.0
 
 # Each task sends a full set of histograms per tree level, which small tasks don't repay.
-MIN_TASK_ROWS = 50_000
+MIN_TASK_ROWS = 200_000
 MAX_TASK_ROWS = 500_000
+# Up to this many tasks are kept small. It is a constant rather than the number of cores, because
+# Spark samples split candidates per task, and the trees must not depend on the cluster.
+SMALL_TASKS = 256
 MAX_CONCURRENT_FITS = 16
 
 
-def _tree_inputs() -> Column:
-    """The ``features`` array as the trees read it."""
-    return F.expr(f"transform(features, x -> IF(abs(x) < float('inf'), x, {MISSING_VALUE}D))")
+def with_vector(design: DataFrame) -> DataFrame:
+    """Add ``vector``, the ``features`` as the trees read them, unless the rows bring their own."""
+    if "vector" in design.columns:
+        return design
+    finite = F.expr(f"transform(features, x -> IF(abs(x) < float('inf'), x, {MISSING_VALUE}D))")
+    return design.withColumn("vector", array_to_vector(finite))
 
 
 def _labelled_vectors(design: DataFrame, *keep: str) -> DataFrame:
-    return design.select(
-        array_to_vector(_tree_inputs()).alias("vector"),
-        F.col("stars").cast("float").cast("double").alias("label"),
-        *keep,
-    )
+    return with_vector(design).selectExpr("vector", "double(float(stars)) AS label", *keep)
 
 
-def _task_count(spark: SparkSession, n_rows: int, n_fits: int) -> int:
-    cores = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
-    return task_count(n_rows, MIN_TASK_ROWS, MAX_TASK_ROWS, cores)
+def _task_count(n_rows: int) -> int:
+    return task_count(n_rows, MIN_TASK_ROWS, MAX_TASK_ROWS, SMALL_TASKS)
 
 
 def run_fits(spark: SparkSession, fit: Callable, items: Sequence, n_rows: int) -> list:
@@ -51,16 +52,15 @@ def run_fits(spark: SparkSession, fit: Callable, items: Sequence, n_rows: int) -
     Boosting is a long chain of short jobs, so one fit of ``n_rows`` rows may not fill the cluster.
     Large fits do, and run one by one, since each caches its own copy of the rows.
     """
-    tasks = _task_count(spark, n_rows, len(items))
-    at_a_time = math.ceil(2 * spark.sparkContext.defaultParallelism / tasks)
+    at_a_time = math.ceil(2 * spark.sparkContext.defaultParallelism / _task_count(n_rows))
     return map_concurrently(spark, fit, items, min(at_a_time, MAX_CONCURRENT_FITS))
 
 
 class TreeTrainer:
-    """A design matrix of ``n_rows`` rows, laid out once for ``n_fits`` fits."""
+    """A design matrix of ``n_rows`` rows, laid out once for any number of fits."""
 
-    def __init__(self, design: DataFrame, n_rows: int, n_fits: int = 1):
-        tasks = _task_count(design.sparkSession, n_rows, n_fits)
+    def __init__(self, design: DataFrame, n_rows: int):
+        tasks = _task_count(n_rows)
         # Split candidates come from a sample per partition, so repeatable fits need a fixed layout.
         fold = ["fold"] if "fold" in design.columns else []
         rows = _labelled_vectors(design, "line_no", *fold)
@@ -105,7 +105,7 @@ class FittedTrees:
     def with_estimates(self, design: DataFrame) -> DataFrame:
         """Add ``tree_estimates``, each model's unclipped estimate from ``features``."""
         names = [f"_tree_{number}" for number in range(len(self.models))]
-        rows = design.withColumn("vector", array_to_vector(_tree_inputs()))
+        rows = with_vector(design)
         for model, name in zip(self.models, names):
             rows = model.transform(rows).withColumnRenamed("_estimate", name)
         return rows.withColumn("tree_estimates", F.array(*names)).drop("vector", *names)
