@@ -6,23 +6,26 @@ Holdout stars only ever judge a choice that has already been made.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from statistics import fmean
-from typing import TypeVar, get_type_hints
+from typing import Generic, TypeVar, get_type_hints
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.cluster import small_frame
 from starcast.functions.scores import rmse
 from starcast.operators.factor_fit import FitRequest, fit_factor_models, fit_factors
-from starcast.operators.factor_model import predict_factors
+from starcast.operators.factor_model import FactorModel, predict_factors
 from starcast.operators.ordering import assign_folds
 from starcast.operators.trees import TreeTrainer, predict_trees, run_fits, staged_rmse
 from starcast.settings import SEED, FactorSettings, TreeSettings
 
 Settings = TypeVar("Settings", TreeSettings, FactorSettings)
+Model = TypeVar("Model", GBTRegressionModel, FactorModel)
 
 TUNING_FOLDS = 5
 
@@ -38,23 +41,34 @@ TREE_GRID = {
 FACTOR_GRID = {"penalty": (0.02, 0.1), "n_factors": (2, 5, 10), "passes": (5, 20, 50)}
 
 
+@dataclass(frozen=True)
+class Search(Generic[Settings, Model]):
+    """A row per candidate, the settings that won, and their model refitted on all ratings."""
+
+    candidates: DataFrame
+    winner: Settings
+    model: Model
+
+
 def expand_grid(base: Settings, grid: Mapping[str, Sequence]) -> list[Settings]:
     """A copy of the settings ``base`` for every distinct combination of the grid's values."""
     combinations = product(*grid.values())
     return list(dict.fromkeys(replace(base, **dict(zip(grid, values))) for values in combinations))
 
 
-def _search_report(
+def _conclude(
     spark: SparkSession,
     fold_errors: Mapping[Settings, list[float]],
     shown: Collection[str],
     metric: str,
     n_rows: int,
-    refit_and_predict: Callable[[Settings], DataFrame],
-) -> DataFrame:
+    refit: Callable[[Settings], Model],
+    predict_holdout: Callable[[Model], DataFrame],
+) -> Search[Settings, Model]:
     """Each candidate's ``shown`` settings and errors; the first best one is refitted and tested."""
     best = min(fold_errors, key=lambda candidate: fmean(fold_errors[candidate]))
-    holdout_rmse = refit_and_predict(best).agg(rmse(F.col("prediction"))).first()[0]
+    model = refit(best)
+    holdout_rmse = predict_holdout(model).agg(rmse(F.col("prediction"))).first()[0]
     rows = [
         (
             *(getattr(candidate, name) for name in shown),
@@ -72,7 +86,7 @@ def _search_report(
         f"n BIGINT, fold_{metric} ARRAY<DOUBLE>, mean_{metric} DOUBLE",
         "is_best BOOLEAN, holdout_rmse DOUBLE",
     ]
-    return small_frame(spark, rows, ", ".join(columns))
+    return Search(small_frame(spark, rows, ", ".join(columns)), best, model)
 
 
 def tune_trees(
@@ -80,7 +94,7 @@ def tune_trees(
     holdout_design: DataFrame,
     grid: Mapping[str, Sequence] = TREE_GRID,
     base: TreeSettings = TreeSettings(),
-) -> DataFrame:
+) -> Search[TreeSettings, GBTRegressionModel]:
     """Cross-validate every candidate on the ``fold`` column of ``design``, by mean squared error.
 
     Candidates that differ only in their number of trees share one fit, of which they are prefixes.
@@ -91,7 +105,7 @@ def tune_trees(
     longest = dict.fromkeys(replace(c, trees=most_trees) for c in candidates)
     fits = list(product(longest, fold_sizes))
     n_rows = sum(fold_sizes.values())
-    trainer = TreeTrainer(design, n_rows, len(fits))
+    trainer = TreeTrainer(design, n_rows)
 
     def validate(fit: tuple[TreeSettings, int]) -> list[float]:
         settings, fold = fit
@@ -102,13 +116,14 @@ def tune_trees(
         c: [staged[replace(c, trees=most_trees), fold][c.trees - 1] for fold in fold_sizes]
         for c in candidates
     }
-    return _search_report(
+    return _conclude(
         design.sparkSession,
         fold_errors,
         {**TREE_GRID, **grid},
         "mse",
         n_rows,
-        lambda best: predict_trees(holdout_design, TreeTrainer(design, n_rows).fit(best)),
+        trainer.fit,
+        partial(predict_trees, holdout_design),
     )
 
 
@@ -119,7 +134,7 @@ def tune_factors(
     base: FactorSettings = FactorSettings(),
     folds: int = TUNING_FOLDS,
     seed: int = SEED,
-) -> DataFrame:
+) -> Search[FactorSettings, FactorModel]:
     """Cross-validate every candidate on shuffled folds, by root mean squared error.
 
     All candidates and folds advance in the same passes over the ratings, which also measure them.
@@ -140,22 +155,22 @@ def tune_factors(
         ]
         for c in candidates
     }
-    return _search_report(
+    return _conclude(
         ratings.sparkSession,
         fold_errors,
         {**FACTOR_GRID, **grid},
         "rmse",
         histories[0].n_ratings,
-        lambda best: predict_factors(holdout, fit_factors(ratings, best)),
+        partial(fit_factors, ratings),
+        partial(predict_factors, holdout),
     )
 
 
 def tree_learning_curve(
-    design: DataFrame, holdout_design: DataFrame, settings: TreeSettings
+    design: DataFrame, holdout_design: DataFrame, model: GBTRegressionModel
 ) -> DataFrame:
     """Training and holdout error of one model, cut off after each of its trees."""
     n_train, n_holdout = design.count(), holdout_design.count()
-    model = TreeTrainer(design, n_train).fit(settings)
     train = staged_rmse(design, model)
     holdout = staged_rmse(holdout_design, model) if n_holdout else [None] * len(train)
     best = holdout.index(min(holdout)) if n_holdout else None

@@ -1,4 +1,4 @@
-"""Train the ensemble: from ratings and profiles to saved features, members and their errors."""
+"""Train models: from ratings and profiles to saved features, members and their errors."""
 
 from __future__ import annotations
 
@@ -19,10 +19,10 @@ from starcast.operators.factor_fit import FitRequest, fit_factor_models
 from starcast.operators.features import FeatureTable, design_matrix, user_table
 from starcast.operators.ordering import assign_folds, fingerprint
 from starcast.operators.trees import TreeTrainer, run_fits
-from starcast.settings import EnsembleSettings
+from starcast.settings import EnsembleSettings, TreeSettings
 from starcast.sources.feature_store import FeatureStore
 from starcast.sources.inputs import DataFolder, TrainingData
-from starcast.sources.model_store import ModelFolder, ModelVersion
+from starcast.sources.model_store import ModelFolder, ModelVersion, SavedTreeModel
 from starcast.sources.tables import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def _fit_members(
     if n_ratings < 2:
         raise ValueError("training needs at least two ratings, since each member omits a fold")
     with in_background(spark, lambda: fit_factor_models(folded, requests).models()) as factors:
-        trainer = TreeTrainer(design_matrix(folded, *tables.result()), n_ratings, settings.members)
+        trainer = TreeTrainer(design_matrix(folded, *tables.result()), n_ratings)
 
         def fit_member(number: int) -> Member:
             tree = trainer.fit(settings.tree, held_out_fold=number)
@@ -130,6 +130,21 @@ def train(
     return run
 
 
+def train_tree_model(
+    data: DataFolder,
+    store: FeatureStore,
+    path: str,
+    settings: TreeSettings = TreeSettings(),
+    as_of: date | None = None,
+) -> SavedTreeModel:
+    """Fit a single boosted model on all ratings and save it at ``path``."""
+    ratings, businesses = data.ratings(), store.feature_table()
+    design = design_matrix(ratings, user_table(data.users(), as_of), businesses)
+    n_ratings = ratings.count()
+    model = TreeTrainer(design, n_ratings).fit(settings)
+    return SavedTreeModel.save(model, settings, n_ratings, businesses, path)
+
+
 def member_summary(run: TrainingRun) -> DataFrame:
     """Per member, whether ``run`` found it finished, and its errors on the fold that it omitted."""
     validation = run.version.report("fold_metrics").read().where("split = 'validation'")

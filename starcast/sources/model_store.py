@@ -1,6 +1,6 @@
-"""Saved factor models and ensembles.
+"""Saved tree models, factor models and ensembles.
 
-A model folder holds numbered versions, each of which is one training run:
+An ensemble's folder holds numbered versions, each of which is one training run:
 
     v00000001/
         run.json       settings, as-of date and fingerprints of the inputs
@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.ensemble import Ensemble, Member
 from starcast.operators.factor_model import FactorBank, FactorModel
+from starcast.operators.features import FeatureTable
 from starcast.operators.forest import Forest
-from starcast.settings import EnsembleSettings
+from starcast.settings import EnsembleSettings, TreeSettings
 from starcast.sources import files
 from starcast.sources.feature_store import FeatureStore
-from starcast.sources.tables import StoredTable, VersionedFolder
+from starcast.sources.tables import StoredTable, VersionedFolder, read_parquet, write_parquet
 
 # The part of Spark ML's saved tree format that is read here.
 _SAVED_NODES = (
@@ -74,6 +75,49 @@ def load_tree_nodes(spark: SparkSession, folders: Sequence[str]) -> list[pd.Data
     ]
 
 
+class SavedTreeModel:
+    """One boosted model at ``path``, with its settings and the business features that it saw."""
+
+    MANIFEST = "trees.json"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = VersionedFolder(spark, path).current()
+        saved = files.read_json(spark, f"{self._folder}/{self.MANIFEST}")
+        self.settings = TreeSettings(**saved["settings"])
+        self.n_train = saved["n_train"]
+        rows = read_parquet(spark, f"{self._folder}/businesses")
+        self.businesses = FeatureTable("business", rows, saved["business_means"])
+
+    @classmethod
+    def save(
+        cls,
+        model: GBTRegressionModel,
+        settings: TreeSettings,
+        n_train: int,
+        businesses: FeatureTable,
+        path: str,
+    ) -> SavedTreeModel:
+        """Save a model that learned from ``n_train`` ratings, superseding any earlier one."""
+        spark = businesses.rows.sparkSession
+        notes = {
+            "settings": asdict(settings), "n_train": n_train, "business_means": businesses.means
+        }
+        with VersionedFolder(spark, path).new_version() as folder:
+            save_trees(spark, model, f"{folder}/tree")
+            write_parquet(businesses.rows, f"{folder}/businesses")
+            files.write_json(spark, f"{folder}/{cls.MANIFEST}", notes)
+        return cls(spark, path)
+
+    def nodes(self) -> pd.DataFrame:
+        """A row per node of the trees."""
+        return load_tree_nodes(self._spark, [f"{self._folder}/tree"])[0]
+
+    def load(self) -> GBTRegressionModel:
+        """The model as Spark ML knows it."""
+        return GBTRegressionModel.read().session(self._spark).load(f"{self._folder}/tree")
+
+
 def save_factor_model(model: FactorModel, path: str) -> None:
     """Save one factor model, superseding any earlier one at ``path``."""
     table = StoredTable(model.terms.sparkSession, path)
@@ -101,12 +145,14 @@ def load_factor_bank(spark: SparkSession, path: str) -> FactorBank:
 class ModelVersion:
     """The folder of one training run, finished or not."""
 
+    MANIFEST = "run.json"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.features_path = f"{path}/features"
         self._bank_path = f"{path}/factors"
-        run = files.read_json(spark, f"{path}/run.json")
+        run = files.read_json(spark, f"{path}/{self.MANIFEST}")
         self.settings = EnsembleSettings.from_dict(run["settings"])
         self.as_of = date.fromisoformat(run["as_of"])
         self.fingerprints = run["fingerprints"]
@@ -127,13 +173,14 @@ class ModelVersion:
             save_trees(self.spark, member.tree, f"{folder}/tree")
             save_factor_model(member.factors, f"{folder}/factors")
 
+    def factor_models(self) -> list[FactorModel]:
+        """Each member's factor model."""
+        return [load_factor_model(self.spark, f"{m}/factors") for m in self._finished_members()]
+
     def gather_factors(self) -> None:
         """Put the saved members' factor terms side by side, once, so that scoring need not."""
         if not StoredTable(self.spark, self._bank_path).exists():
-            models = [
-                load_factor_model(self.spark, f"{m}/factors") for m in self._finished_members()
-            ]
-            save_factor_bank(FactorBank.of(models), self._bank_path)
+            save_factor_bank(FactorBank.of(self.factor_models()), self._bank_path)
 
     def feature_store(self) -> FeatureStore:
         """The business features that this run saved."""
@@ -171,7 +218,7 @@ class ModelFolder:
         run = {
             "settings": asdict(settings), "as_of": as_of.isoformat(), "fingerprints": fingerprints
         }
-        files.write_json(self.spark, f"{path}/run.json", run)
+        files.write_json(self.spark, f"{path}/{ModelVersion.MANIFEST}", run)
         return ModelVersion(self.spark, path)
 
     def resumable(
