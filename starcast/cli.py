@@ -7,12 +7,14 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.cluster import scratch_folder, scratch_scope, session_builder
-from starcast.plans import ingest, retrain, score, train, tune
+from starcast.operators.tuning import FACTOR_GRID, TREE_GRID
+from starcast.plans import evaluate, ingest, retrain, score, train, tune
 from starcast.queries import (
     baselines,
     deliveries,
@@ -23,7 +25,8 @@ from starcast.queries import (
     streams,
     trees,
 )
-from starcast.settings import EnsembleSettings
+from starcast.queries.workspace import DEFAULTS, Options
+from starcast.settings import EnsembleSettings, FactorSettings, TreeSettings
 from starcast.sources.feature_store import FeatureStore
 from starcast.sources.inputs import DataFolder, Layout
 from starcast.sources.model_store import ModelFolder
@@ -35,24 +38,49 @@ REPORTS = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_SHOWN_ROWS = 100
+_PREVIEW_ROWS = 100
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print all of a result whose length the settings bound."""
+    print(rows.toArrow().to_pandas().to_string(index=False))
+
+
+def _layout(args: argparse.Namespace) -> Layout:
+    return Layout(dict(args.file), dict(args.json_key))
 
 
 def _data(spark: SparkSession, args: argparse.Namespace) -> DataFolder:
-    return DataFolder(spark, args.data, Layout(dict(args.file), dict(args.json_key)))
+    return DataFolder(spark, args.data, _layout(args))
+
+
+def _feature_store(data: DataFolder, args: argparse.Namespace) -> FeatureStore:
+    folder = scratch_folder(data.spark, "features")
+    return FeatureStore.build(data.businesses(), folder, args.settings.embedding)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train an ensemble, or finish a run that stopped, and print its errors."""
-    run = train.train(_data(spark, args), args.model, args.settings, args.as_of, not args.restart)
+    settings = args.settings
+    if args.winners:
+        settings = tune.winning_settings(spark, args.model, settings)
+    run = train.train(_data(spark, args), args.model, settings, args.as_of, not args.restart)
     _show(run.version.report("fold_metrics").read().orderBy("member", "family", "split"))
     _show(run.version.report("blend_sweep").read().orderBy("step"))
 
 
+def _train_trees(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a single tree model on all ratings."""
+    data = _data(spark, args)
+    store = _feature_store(data, args)
+    train.train_tree_model(data, store, args.tree_model, args.settings.tree, args.as_of)
+
+
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the error of each saved model or ensemble member on a file of labelled pairs."""
+    _show(evaluate.evaluate(_data(spark, args), args.labelled, args.models, args.as_of))
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict the stars of every pair in a file and write them as CSV."""
     score.score(
@@ -73,19 +101,20 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cross-validate one model family's settings and print the best candidates."""
-    data, grid = _data(spark, args), {"grid": args.grid} if args.grid else {}
+    """Cross-validate one family's settings; save and print all candidates, and save the winner."""
+    data, (tree_grid, factor_grid) = _data(spark, args), args.grid
     if args.family == "factors":
-        _show(tune.search_factors(data, base=args.settings.factor, **grid).orderBy("mean_rmse"))
-        return
-    store = FeatureStore.build(
-        data.businesses(), scratch_folder(spark, "features"), args.settings.embedding
-    )
-    _show(
-        tune.search_trees(data, store, base=args.settings.tree, as_of=args.as_of, **grid).orderBy(
-            "mean_mse"
-        )
-    )
+        search = tune.search_factors(data, args.model, factor_grid, args.settings.factor)
+        _show(search.candidates.orderBy("mean_rmse"))
+    else:
+        store, base = _feature_store(data, args), args.settings.tree
+        search = tune.search_trees(data, store, args.model, tree_grid, base, args.as_of)
+        _show(search.candidates.orderBy("mean_mse"))
+
+
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run and save both searches, then train the ensemble with their winners."""
+    _show(tune.adopt_winners(_data(spark, args), args.model, *args.grid, args.settings, args.as_of))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,11 +130,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made report; print its first rows, or write all of them as Parquet."""
-    rows = REPORTS[args.name](spark, args.data)
+    tree_grid, factor_grid = args.grid
+    options = Options(
+        settings=args.settings,
+        tree_grid=tree_grid,
+        factor_grid=factor_grid,
+        model_dir=args.model,
+        as_of=args.as_of,
+        layout=_layout(args),
+    )
+    rows = REPORTS[args.name](spark, args.data, options)
     if args.output:
         rows.write.parquet(args.output)
     else:
-        _show(rows)
+        rows.show(_PREVIEW_ROWS, truncate=False)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -120,6 +158,18 @@ def _settings(text: str) -> EnsembleSettings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _grids(text: str) -> list[dict]:
+    """The values to search for the trees and for the factors; the full grid if none is named."""
+    values = json.loads(text)
+    grids = [
+        {field.name: values[field.name] for field in fields(family) if field.name in values}
+        for family in (TreeSettings, FactorSettings)
+    ]
+    if unknown := set(values).difference(*grids):
+        raise argparse.ArgumentTypeError(f"no such setting: {', '.join(sorted(unknown))}")
+    return [named or full for named, full in zip(grids, (TREE_GRID, FACTOR_GRID))]
+
+
 _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": []}
 
 _ARGUMENTS = {
@@ -132,19 +182,25 @@ _ARGUMENTS = {
     "businesses": {"help": "delivered business profiles"},
     "source": {"help": "the delivered file or folder"},
     "destination": {"help": "folder for the accepted records and the quarantine"},
+    "models": {"nargs": "+", "help": "folders of ensembles, tree models or factor models"},
+    "tree_model": {"help": "folder for the tree model"},
     "kind": {"choices": ["ratings", "pairs", "users", "businesses"]},
     "family": {"choices": ["trees", "factors"]},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "--model": {"default": "model", "help": "the model folder (default: %(default)s)"},
     "--as-of": {
-        "type": date.fromisoformat, "help": "day up to which tenure counts (default: today)"
+        "type": date.fromisoformat,
+        "help": "last day of tenure (default: today; 2020-01-01 in reports)",
     },
     "--settings": {
         "type": _settings, "default": "{}", "help": 'JSON such as {"tree": {"trees": 100}}'
     },
     "--grid": {
-        "type": json.loads, "help": 'JSON such as {"max_depth": [3, 5]} (default: the full grid)'
+        "type": _grids,
+        "default": "{}",
+        "help": 'JSON such as {"max_depth": [3, 5], "passes": [5, 20]} (default: the full grids)',
     },
+    "--winners": {"action": "store_true", "help": "use the winners of the two saved searches"},
     "--file": {**_ASSIGNMENTS, "metavar": "INPUT=NAME", "help": "another file name for an input"},
     "--json-key": {**_ASSIGNMENTS, "metavar": "FIELD=KEY", "help": "another JSON key for a field"},
     "--restart": {
@@ -157,18 +213,22 @@ _ARGUMENTS = {
 }
 
 _DATA_OPTIONS = ["--as-of", "--file", "--json-key"]
+_SEARCH_OPTIONS = ["--model", "--grid", "--settings", *_DATA_OPTIONS]
 
 _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
-    "train": (_train, ["data", "--model", "--settings", "--restart", *_DATA_OPTIONS]),
+    "train": (_train, ["data", "--model", "--settings", "--winners", "--restart", *_DATA_OPTIONS]),
+    "train-trees": (_train_trees, ["data", "tree_model", "--settings", *_DATA_OPTIONS]),
     "score": (_score, ["data", "pairs", "output", "--model", "--single-file", *_DATA_OPTIONS]),
     "validate": (_validate, ["data", "labelled", "--model", *_DATA_OPTIONS]),
+    "evaluate": (_evaluate, ["data", "labelled", "models", *_DATA_OPTIONS]),
     "retrain": (
         _retrain,
         ["data", "ratings", "users", "businesses", "destination", "--model", *_DATA_OPTIONS],
     ),
-    "tune": (_tune, ["family", "data", "--grid", "--settings", *_DATA_OPTIONS]),
+    "tune": (_tune, ["family", "data", *_SEARCH_OPTIONS]),
+    "adopt": (_adopt, ["data", *_SEARCH_OPTIONS]),
     "ingest": (_ingest, ["kind", "source", "destination", "--json-key"]),
-    "report": (_report, ["name", "data", "--output"]),
+    "report": (_report, ["name", "data", "--output", *_SEARCH_OPTIONS]),
 }
 
 
@@ -181,6 +241,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+    commands.choices["report"].set_defaults(model=DEFAULTS.model_dir, as_of=DEFAULTS.as_of)
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import starmap
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import materialize, small_frame
+from starcast.cluster import small_frame
 from starcast.operators.audit import id_activity
 from starcast.operators.baselines import by_side
 from starcast.operators.lookup import lookup
-from starcast.operators.ordering import latest_rows
+from starcast.operators.ordering import latest_rows, running_totals
 from starcast.operators.vocabulary import occurrences
 from starcast.schemas import PAIR, SIDES
 
@@ -59,6 +59,16 @@ def rated_feature_values(ratings: DataFrame, features: Mapping[str, DataFrame])
     return reduce(DataFrame.union, starmap(one_side, features.items())).where("value IS NOT NULL")
 
 
+def pair_feature_values(pairs: DataFrame, features: Mapping[str, DataFrame]) -> DataFrame:
+    """For each ``(feature, value)`` of each id of ``pairs``, its ``n`` pairs; null if unknown."""
+
+    def one_side(key: str, rows: DataFrame) -> DataFrame:
+        counts = pairs.groupBy(key).agg(F.expr("count(*) AS n")).join(rows, key, "left")
+        return counts.unpivot("n", rows.drop(key).columns, "feature", "value")
+
+    return reduce(DataFrame.union, starmap(one_side, features.items()))
+
+
 def label_correlations(values: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of each feature with the stars, from ``rated_feature_values``.
 
@@ -89,34 +99,53 @@ def feature_percentiles(values: DataFrame, features: Sequence[str]) -> DataFrame
     """Percentiles 1 to 99 of each feature over the ratings, from ``rated_feature_values``.
 
     A distributed sort of the distinct values, weighted by their ratings, finds them exactly and
-    costs less than a sketch of every rating would. One total per sorted run is collected.
+    costs less than a sketch of every rating would.
     """
-    spark = values.sparkSession
-    counts = values.groupBy("feature", "value").agg(F.expr("sum(n) AS weight"))
-    runs = materialize(counts.orderBy("feature", "value").withColumn("run", F.spark_partition_id()))
-    totals, offsets = dict.fromkeys(features, 0), []
-    for feature, run, weight in sorted(runs.groupBy("feature", "run").sum("weight").collect()):
-        offsets.append((feature, run, totals[feature]))
-        totals[feature] += weight
-    places = small_frame(
-        spark,
-        ((*row, totals[row[0]]) for row in offsets),
-        "feature STRING, run INT, below BIGINT, n BIGINT",
-    )
-    up_to = "below + sum(weight) OVER (PARTITION BY feature, run ORDER BY value) AS up_to"
+    counts = values.groupBy("feature", "value").agg(F.expr("sum(n) AS n"))
     # A value is percentile p if the ratings below it are under p% and those up to it reach p%.
-    first = "int((up_to - weight) * 100 DIV n) + 1 AS first"
-    last = "least(int(up_to * 100 DIV n), 99) AS last"
+    first = "int((n_so_far - n) * 100 DIV n_total) + 1 AS first"
+    last = "least(int(n_so_far * 100 DIV n_total), 99) AS last"
     found = (
-        runs.join(places, ["feature", "run"])
-        .selectExpr("*", up_to)
+        running_totals(counts, "feature", "value", "n")
         .selectExpr("*", first, last)
         .where("first <= last")
-        .selectExpr("feature", "explode(sequence(first, last)) AS percentile", "n", "value")
+        .selectExpr("feature", "explode(sequence(first, last)) AS percentile", "n_total", "value")
+    )
+    wanted = small_frame(
+        values.sparkSession, product(features, range(1, 100)), "feature STRING, percentile INT"
+    )
+    return wanted.join(found, wanted.columns, "left").selectExpr(
+        *wanted.columns, "coalesce(n_total, 0) AS n", "value"
+    )
+
+
+def feature_drift(training: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How far each feature has moved between two sets of rows, given by ``pair_feature_values``.
+
+    ``distance`` is the exact Kolmogorov-Smirnov statistic: the widest gap between the two sets'
+    shares of values up to any point. Missing values are counted, but take no part in it.
+    """
+    sets = {"train": training, "score": scoring}
+    tagged = (rows.withColumn("set", F.lit(name)) for name, rows in sets.items())
+    counts = reduce(DataFrame.union, tagged).groupBy("feature", "value").agg(
+        *(
+            F.expr(f"sum(IF(set = '{name}' AND value IS {state}, n, 0)) AS n_{name}{suffix}")
+            for state, suffix in (("NOT NULL", ""), ("NULL", "_missing"))
+            for name in sets
+        )
+    )
+    gap = " - ".join(f"try_divide(n_{name}_so_far, n_{name}_total)" for name in sets)
+    every_feature = small_frame(training.sparkSession, zip(features), "feature STRING")
+    return (
+        running_totals(counts, "feature", "value", "n_train", "n_score")
+        .unionByName(every_feature, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns[2:]),
+            *(F.expr(f"try_divide(sum(n_{s} * value), sum(n_{s})) AS {s}_mean") for s in sets),
+            F.expr(f"max(abs({gap})) AS distance"),
+        )
     )
-    absent = ((name, p, 0, None) for name in features if not totals[name] for p in range(1, 100))
-    schema = "feature STRING, percentile INT, n BIGINT, value DOUBLE"
-    return found.union(small_frame(spark, absent, schema))
 
 
 def star_distribution(ratings: DataFrame, businesses: DataFrame) -> DataFrame:

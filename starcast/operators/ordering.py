@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,27 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     )
 
 
+def running_totals(rows: DataFrame, group: str, order: str, *weights: str) -> DataFrame:
+    """Add ``{weight}_so_far``, summed by ``order`` within each of a few groups, and its ``_total``.
+
+    The rows are sorted across the cluster, and only one sum per group and sorted run is collected.
+    """
+    runs = materialize(rows.orderBy(group, order).withColumn("_run", F.spark_partition_id()))
+    totals, starts = Counter(), []
+    for name, run, *sums in sorted(runs.groupBy(group, "_run").sum(*weights).collect()):
+        starts.append((name, run, *(totals[name, weight] for weight in weights)))
+        totals.update({(name, weight): total for weight, total in zip(weights, sums)})
+    sums = ", ".join(f"{weight}_{kind} BIGINT" for kind in ("so_far", "total") for weight in weights)
+    places = small_frame(
+        rows.sparkSession,
+        ((*start, *(totals[start[0], weight] for weight in weights)) for start in starts),
+        f"{runs.select(group, '_run').schema.toDDL()}, {sums}",
+    )
+    in_run = f"OVER (PARTITION BY {group}, _run ORDER BY {order})"
+    so_far = {f"{w}_so_far": F.expr(f"{w}_so_far + sum({w}) {in_run}") for w in weights}
+    return runs.join(places, [group, "_run"]).withColumns(so_far).drop("_run")
+
+
 def latest_rows(rows: DataFrame, *keys: str, order: str = "line_no") -> DataFrame:
     """Each key's row with the highest ``order``; tasks reduce their share before the shuffle."""
     others = [name for name in rows.columns if name not in keys]

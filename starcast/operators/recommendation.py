@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.cluster import materialize
-from starcast.functions.literals import double_sql
+from starcast.functions.literals import double_array, double_sql
 from starcast.functions.scores import clamp_rating
 from starcast.operators.cells import NEGATIVE_DOT_PRODUCT, SQUARED_DISTANCE
+from starcast.operators.evaluation import aggregate_rows
 from starcast.operators.factor_model import FactorModel
 from starcast.operators.lookup import lookup
 from starcast.operators.nearest import nearest, with_vector_key
+from starcast.operators.ordering import latest_rows
+from starcast.schemas import PAIR, SIDES
+
+# A user likes a business from this many stars up.
+LIKED_STARS = 4
 
 
 def top_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -45,6 +54,58 @@ def top_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataF
     )
 
 
+def popular_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """Lists like those of ``top_businesses`` that go by the number of ratings alone."""
+    terms = model.terms.selectExpr(
+        "side", "id", "n", "IF(side = 'business', n, 0D) AS bias", "slice(factors, 1, 0) AS factors"
+    )
+    return top_businesses(FactorModel(0.0, 0, terms), ratings, k).drop("prediction")
+
+
+def liked_candidates(model: FactorModel, ratings: DataFrame, holdout: DataFrame) -> DataFrame:
+    """The pairs that could be recommended and whose last stars in ``holdout`` show a liking."""
+    last = latest_rows(holdout.where("stars IS NOT NULL"), *PAIR)
+    liked = last.where(F.col("stars") >= LIKED_STARS).select(*PAIR)
+    unrated = materialize(liked.join(ratings.select(*PAIR).distinct(), list(PAIR), "anti"))
+    known = ((model.side(side).select(key), key) for side, key in SIDES.items())
+    return materialize(lookup(unrated, *known, how="inner"))
+
+
+def ranking_quality(lists: DataFrame, liked: DataFrame, n_businesses: int, k: int = 10) -> DataFrame:
+    """``precision``, ``recall``, ``ndcg`` and ``coverage`` of the lists' first 1 to ``k`` places.
+
+    The first three are means over the ``n_users`` who have a ``liked`` business. Coverage is the
+    share of all businesses that are recommended to anybody.
+    """
+    places = range(1, k + 1)
+    wanted = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
+    n_users = F.lit(wanted.count()).cast("bigint")
+    best_gains = double_array(accumulate(1 / math.log2(1 + place) for place in places))
+    rank, n_liked = F.col("list_rank"), F.col("n_liked")
+
+    def per_user(place: int, credit: Column) -> Column:
+        return F.try_divide(F.coalesce(F.sum(F.when(rank <= place, credit)), F.lit(0.0)), n_users)
+
+    def accuracy(place: int) -> dict:
+        best_gain = best_gains[F.least(n_liked, F.lit(place)) - 1]
+        return {
+            "k": place,
+            "n_users": n_users,
+            "precision": per_user(place, F.lit(1 / place)),
+            "recall": per_user(place, 1 / n_liked),
+            "ndcg": per_user(place, 1 / F.log2(1 + rank) / best_gain),
+        }
+
+    def coverage(place: int) -> dict:
+        return {"k": place, "coverage": F.count_if(rank <= place) / n_businesses}
+
+    hits = lists.join(liked, list(PAIR)).join(wanted, "user_id")
+    best_ranks = lists.groupBy("business_id").agg(F.min(rank).alias("list_rank"))
+    return aggregate_rows(hits, list(map(accuracy, places))).join(
+        aggregate_rows(best_ranks, list(map(coverage, places))), "k"
+    )
+
+
 def similar_businesses(businesses: DataFrame, k: int = 5) -> DataFrame:
     """For each business, the ``k`` others whose ``embedding`` is nearest, exactly.
 

@@ -1,6 +1,7 @@
 """Ready-made reports. Each takes a session and ``sf_dir``, a data folder, and returns a DataFrame.
 
-They need no other paths: what they save goes to the application's shared folder. Beside each module
-lies a ``*_sql`` module that states in DuckDB SQL what its exactly defined reports return, and the
-tests hold the two against each other.
+They need no other paths: what they save goes to the application's shared folder. An optional
+``workspace.Options`` changes their settings or names a saved ensemble. Beside each module lies a
+``*_sql`` module that states in DuckDB SQL what its exactly defined reports return, and the tests
+hold the two against each other.
 """

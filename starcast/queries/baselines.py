@@ -7,54 +7,62 @@ from pyspark.sql import functions as F
 
 from starcast.operators import baselines, evaluation
 from starcast.operators.ordering import cyclic_folds
+from starcast.queries.workspace import DEFAULTS, Options, Workspace
 from starcast.settings import EnsembleSettings
-from starcast.sources.inputs import DataFolder
 
 # What a published average is taken to be where there is no profile.
 NEUTRAL_STARS = 3.5
 FOLDS = EnsembleSettings.members
 
 
-def rating_matrix_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rating_matrix_stats(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Ratings, distinct pairs and mean stars per user, per business and overall."""
-    return baselines.rating_matrix_stats(DataFolder(spark, sf_dir).ratings())
+    return baselines.rating_matrix_stats(Workspace(spark, sf_dir, options).ratings())
 
 
-def baseline_holdout_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
+def baseline_holdout_rmse(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The holdout errors of the overall, the user's and the business's mean, and of their mix."""
-    data = DataFolder(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     scored = baselines.MeanModel.fit(data.ratings()).predict(data.labelled_holdout())
     names = ("global_mean", "user_mean", "business_mean", "additive")
     return evaluation.model_errors(scored, {name: F.col(name) for name in names})
 
 
-def baseline_fold_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def baseline_fold_metrics(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Training and validation errors of mean predictors, with ratings dealt to folds in turn."""
-    ratings = DataFolder(spark, sf_dir).ratings()
+    ratings = Workspace(spark, sf_dir, options).ratings()
     return baselines.mean_fold_metrics(cyclic_folds(ratings, FOLDS), FOLDS)
 
 
 def _published_stars(spark: SparkSession, sf_dir: str, default: float | None) -> DataFrame:
-    data = DataFolder(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     return baselines.with_published_stars(
         data.labelled_holdout(), data.users(), data.businesses(), default
     )
 
 
-def baseline_blend_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+def baseline_blend_sweep(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The holdout error of blends of the user's and the business's published averages."""
     return evaluation.blend_sweep(
         _published_stars(spark, sf_dir, None), "user_stars", "business_stars"
     )
 
 
-def error_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+def error_histogram(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The holdout errors of the business's published stars, in five buckets."""
     scored = _published_stars(spark, sf_dir, NEUTRAL_STARS)
     return evaluation.error_histogram(scored.withColumnRenamed("business_stars", "prediction"))
 
 
-def rmse_confidence_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rmse_confidence_interval(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Whether the two published averages really differ in holdout error, by a paired bootstrap."""
     predictors = {"user": F.col("user_stars"), "business": F.col("business_stars")}
     return evaluation.bootstrap_rmse(_published_stars(spark, sf_dir, NEUTRAL_STARS), predictors)

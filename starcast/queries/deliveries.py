@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.cluster import scratch_folder
 from starcast.operators import merging
 from starcast.plans import upsert
-from starcast.queries.workspace import SETTINGS, Workspace
+from starcast.queries.workspace import DEFAULTS, Options, Workspace
 from starcast.schemas import EMBEDDED_TEXT
 from starcast.sources.feature_store import FeatureStore
-from starcast.sources.tables import StoredTable
+from starcast.sources.tables import BatchTable, StoredTable
 
 
 def _new_table(rows: DataFrame, name: str) -> StoredTable:
@@ -19,36 +19,43 @@ def _new_table(rows: DataFrame, name: str) -> StoredTable:
     return table
 
 
-def upsert_user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def upsert_user_profiles(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The table of current user profiles after the delivery, with what happened to each."""
-    data = Workspace(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     table = _new_table(merging.current_users(data.users()), "users")
-    upsert.upsert_users(table, data.locate("user_lines"))
+    upsert.upsert_users(table, data.locate("user_lines"), data.layout.json_keys)
     return table.read()
 
 
-def upsert_business_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def upsert_business_features(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The business features after the delivery, flagged where the embedding is missing or stale."""
-    data = Workspace(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     table = _new_table(merging.current_businesses(data.businesses()), "businesses")
-    upsert.upsert_businesses(table, data.locate("business_lines"))
+    upsert.upsert_businesses(table, data.locate("business_lines"), data.layout.json_keys)
     return table.read().drop(*EMBEDDED_TEXT)
 
 
-def refresh_business_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+def refresh_business_store(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The feature store after the delivery, with its new and changed businesses embedded too."""
-    data = Workspace(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     store = FeatureStore.build(
-        data.businesses(), scratch_folder(spark, "features"), SETTINGS.embedding
+        data.businesses(), scratch_folder(spark, "features"), options.settings.embedding
     )
-    upsert.upsert_businesses(store.businesses, data.locate("business_lines"))
+    upsert.upsert_businesses(store.businesses, data.locate("business_lines"), data.layout.json_keys)
     upsert.refresh_embeddings(store)
     return store.businesses.read().drop(*EMBEDDED_TEXT)
 
 
-def merge_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def merge_ratings(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each user's latest rating of each business after the delivery, beside the one before."""
-    data = Workspace(spark, sf_dir)
-    table = _new_table(merging.current_ratings(data.ratings()), "ratings")
+    data = Workspace(spark, sf_dir, options)
+    table = BatchTable(spark, scratch_folder(spark, "ratings"))
+    table.initialise(merging.rating_log(data.ratings()))
     upsert.upsert_ratings(table, data.locate("rating_lines"))
-    return table.read()
+    return merging.latest_ratings(table.read())

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.cluster import materialize
 from starcast.operators import audit, exploration, graph, recommendation
 from starcast.operators.features import business_features, user_features
-from starcast.queries.workspace import AS_OF, Workspace
+from starcast.operators.ordering import append_rows
+from starcast.queries.workspace import DEFAULTS, Options, Workspace
 from starcast.schemas import NUMERIC_FEATURES, PAIR
-from starcast.sources.inputs import DataFolder
+from starcast.sources import parsing
+from starcast.sources.inputs import read_pairs
+from starcast.sources.lines import read_lines
 
 
-def input_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def input_column_profile(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Nulls, empty text, distinct values and ranges of every column of the training inputs."""
-    data = DataFolder(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     return audit.column_profile(
         {
             "ratings": data.ratings(),
@@ -24,9 +29,9 @@ def input_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def repeated_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def repeated_key_audit(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Repeated profile ids and rated pairs, which overwrite features or leak between folds."""
-    data = DataFolder(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     return (
         audit.repeated_keys("ratings", data.ratings(), PAIR)
         .union(audit.repeated_keys("user_profiles", data.users(), ["user_id"]))
@@ -34,79 +39,108 @@ def repeated_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def cold_start_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cold_start_coverage(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """How many validation pairs will hit each fallback, and how many leak from training."""
-    data = DataFolder(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     return audit.cold_start_coverage(
         data.holdout(), data.ratings(), data.users(), data.businesses()
     )
 
 
-def profile_rating_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
+def profile_rating_gap(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Published averages against the ratings on file, to spot stale and leaking profiles."""
-    data = DataFolder(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     return audit.profile_rating_gap(data.ratings(), data.holdout(), data.users(), data.businesses())
 
 
-def _rated_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    data = DataFolder(spark, sf_dir)
+def _rated_values(spark: SparkSession, sf_dir: str, options: Options) -> DataFrame:
+    data = Workspace(spark, sf_dir, options)
     features = {
-        "user_id": user_features(data.users(), AS_OF),
+        "user_id": user_features(data.users(), options.as_of),
         "business_id": business_features(data.businesses()),
     }
     return exploration.rated_feature_values(data.ratings(), features)
 
 
-def feature_label_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_label_correlation(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """How strongly each numeric feature goes with the stars given, with no means filled in."""
     return exploration.label_correlations(
-        materialize(_rated_values(spark, sf_dir)), NUMERIC_FEATURES
+        materialize(_rated_values(spark, sf_dir, options)), NUMERIC_FEATURES
     )
 
 
-def approx_feature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_feature_quantiles(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Each numeric feature's percentiles over the training rows, to expose long tails."""
-    return exploration.feature_percentiles(_rated_values(spark, sf_dir), NUMERIC_FEATURES)
+    return exploration.feature_percentiles(_rated_values(spark, sf_dir, options), NUMERIC_FEATURES)
 
 
-def star_distribution_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """How far the requested pairs' features, with fresh user profiles, are from training's."""
+    data = Workspace(spark, sf_dir, options)
+    users, businesses = data.users(), business_features(data.businesses())
+    lines = read_lines(spark, data.locate("user_lines"))
+    delivered = parsing.accepted(parsing.parse_users(lines, data.layout.json_keys))
+
+    def values(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+        features = {"user_id": user_features(profiles, options.as_of), "business_id": businesses}
+        return exploration.pair_feature_values(pairs, features)
+
+    scoring = values(read_pairs(spark, data.locate("pair_lines")), append_rows(users, delivered))
+    return exploration.feature_drift(values(data.ratings(), users), scoring, NUMERIC_FEATURES)
+
+
+def star_distribution_by_segment(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """How the stars given differ between states, cities and categories."""
-    data = DataFolder(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     return exploration.star_distribution(data.ratings(), data.businesses())
 
 
-def rating_activity_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rating_activity_histogram(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """How sparse and skewed the rating matrix is: ids by their number of ratings."""
-    data = DataFolder(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     return exploration.activity_histogram(data.ratings(), data.users(), data.businesses())
 
 
-def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_distinct_raters(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The estimated size of the rating matrix per state and overall."""
-    data = DataFolder(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     return exploration.distinct_counts_by_state(data.ratings(), data.businesses())
 
 
-def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The users and businesses that hold so many ratings that they dominate training."""
-    return exploration.heavy_ids(DataFolder(spark, sf_dir).ratings())
+    return exploration.heavy_ids(Workspace(spark, sf_dir, options).ratings())
 
 
-def rating_graph_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rating_graph_components(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The islands of the rating matrix: groups of users and businesses that share no rating."""
-    return graph.rating_components(DataFolder(spark, sf_dir).ratings())
+    return graph.rating_components(Workspace(spark, sf_dir, options).ratings())
 
 
-def friend_rating_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def friend_rating_features(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """For each holdout pair, how the user's friends rated that business in the training file."""
-    data = DataFolder(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     return graph.friend_ratings(
         data.holdout().select("line_no", *PAIR), data.ratings(), data.users()
     )
 
 
-def similar_businesses(spark: SparkSession, sf_dir: str) -> DataFrame:
+def similar_businesses(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Each business's five nearest neighbours by its embedding, whether it was rated or not."""
     return recommendation.similar_businesses(
-        Workspace(spark, sf_dir).saved_store().businesses.read()
+        Workspace(spark, sf_dir, options).saved_store().businesses.read()
     )

@@ -6,9 +6,11 @@ from starcast.queries.shared_sql import (
     CATEGORY_TOKENS,
     CURRENT_BUSINESSES,
     CURRENT_USERS,
+    PARSED_PAIRS,
     USER_FEATURES,
     last_per,
 )
+from starcast.queries.streams_sql import FRESH_USER_FEATURES
 
 _TABLES = {
     "ratings": schemas.RATINGS,
@@ -140,3 +142,31 @@ FROM holdout_ratings
 LEFT JOIN friendships USING (user_id) LEFT JOIN opinions USING (friend, business_id)
 GROUP BY ALL
 """
+
+FEATURE_DRIFT = f"""
+WITH pairs AS (
+    SELECT true AS is_train, business_id, users.*
+    FROM ratings LEFT JOIN ({USER_FEATURES}) users ON users.user_id = ratings.user_id
+    UNION ALL BY NAME
+    SELECT false AS is_train, business_id, users.*
+    FROM ({PARSED_PAIRS}) asked
+    LEFT JOIN ({FRESH_USER_FEATURES}) users ON users.user_id = asked.user_id
+    WHERE status = 'ok'
+),
+cells AS (
+    SELECT is_train, unnest({list(schemas.NUMERIC_FEATURES)}) AS feature,
+           unnest([{", ".join(schemas.NUMERIC_FEATURES)}]) AS x
+    FROM pairs LEFT JOIN ({BUSINESS_FEATURES}) USING (business_id)
+),
+split AS (SELECT *, IF(is_train, x, NULL) AS train, IF(is_train, NULL, x) AS score FROM cells),
+gaps AS (
+    SELECT *, count(train) OVER up_to / nullif(count(train) OVER whole, 0)
+            - count(score) OVER up_to / nullif(count(score) OVER whole, 0) AS gap
+    FROM split WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x)
+)
+SELECT feature, count(train) AS n_train, count(score) AS n_score,
+       count(*) FILTER (is_train AND x IS NULL) AS n_train_missing,
+       count(*) FILTER (NOT is_train AND x IS NULL) AS n_score_missing,
+       avg(train) AS train_mean, avg(score) AS score_mean, max(abs(gap)) AS distance
+FROM gaps GROUP BY feature
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.operators import features, ordering
 from starcast.operators.embedding import describe_components, fit_components
 from starcast.operators.vocabulary import fit_vocabulary, threshold_coverage
-from starcast.queries.workspace import AS_OF, SETTINGS, Workspace
+from starcast.queries.workspace import DEFAULTS, Options, Workspace
 from starcast.schemas import BUSINESS_FEATURES, NUMERIC_FEATURES, USER_FEATURES
 from starcast.sources import parsing
 from starcast.sources.lines import read_lines
@@ -16,54 +16,60 @@ from starcast.sources.lines import read_lines
 COVERAGE_THRESHOLDS = (1, 10, 50, 100, 200, 500, 1000)
 
 
-def user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def user_features(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The eight numeric features of every user, as training and each scoring run need them."""
-    return features.user_features(Workspace(spark, sf_dir).users(), AS_OF)
+    return features.user_features(Workspace(spark, sf_dir, options).users(), options.as_of)
 
 
-def business_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def business_features(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The four numeric features of every business."""
-    return features.business_features(Workspace(spark, sf_dir).businesses())
+    return features.business_features(Workspace(spark, sf_dir, options).businesses())
 
 
-def fallback_means(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fallback_means(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The feature means that stand in for users and businesses without a profile."""
-    means = features.column_means(user_features(spark, sf_dir), USER_FEATURES).union(
-        features.column_means(business_features(spark, sf_dir), BUSINESS_FEATURES)
+    means = features.column_means(user_features(spark, sf_dir, options), USER_FEATURES).union(
+        features.column_means(business_features(spark, sf_dir, options), BUSINESS_FEATURES)
     )
     place = F.array_position(F.lit(list(NUMERIC_FEATURES)), F.col("feature")) - 1
     return means.select(place.cast("int").alias("feature_no"), "*")
 
 
-def enrich_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def enrich_pairs(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The holdout pairs with both sides' numeric features, or their means for unknown ids."""
-    data = Workspace(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     businesses = features.FeatureTable.of("business", features.business_features(data.businesses()))
-    return features.enrich_pairs(
-        data.holdout().drop("stars"), features.user_table(data.users(), AS_OF), businesses
-    )
+    users = features.user_table(data.users(), options.as_of)
+    return features.enrich_pairs(data.holdout().drop("stars"), users, businesses)
 
 
-def business_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
+def business_vocabularies(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """The states, frequent cities and frequent category tokens that get an indicator."""
-    return fit_vocabulary(Workspace(spark, sf_dir).businesses(), SETTINGS.embedding).entries
+    profiles = Workspace(spark, sf_dir, options).businesses()
+    return fit_vocabulary(profiles, options.settings.embedding).entries
 
 
-def vocabulary_threshold_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def vocabulary_threshold_coverage(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """How the count thresholds trade the number of indicators against the businesses they cover."""
-    return threshold_coverage(Workspace(spark, sf_dir).businesses(), COVERAGE_THRESHOLDS)
+    return threshold_coverage(Workspace(spark, sf_dir, options).businesses(), COVERAGE_THRESHOLDS)
 
 
-def _current_indicators(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, dict[str, int]]:
-    profiles = Workspace(spark, sf_dir).businesses()
-    vocabulary = fit_vocabulary(profiles, SETTINGS.embedding)
+def _current_indicators(
+    spark: SparkSession, sf_dir: str, options: Options
+) -> tuple[DataFrame, dict[str, int]]:
+    profiles = Workspace(spark, sf_dir, options).businesses()
+    vocabulary = fit_vocabulary(profiles, options.settings.embedding)
     current = ordering.latest_rows(profiles, "business_id")
     return vocabulary.encode(current, "business_id"), vocabulary.widths
 
 
-def location_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
+def location_one_hot(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The position of the 1 in each business's state and city indicators; null for a rare city."""
-    indicators, widths = _current_indicators(spark, sf_dir)
+    indicators, widths = _current_indicators(spark, sf_dir, options)
     return indicators.selectExpr(
         "business_id",
         f"{widths['state']} AS state_width",
@@ -73,36 +79,40 @@ def location_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def category_multi_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
+def category_multi_hot(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The positions of the ones in each business's category indicators."""
-    indicators, widths = _current_indicators(spark, sf_dir)
+    indicators, widths = _current_indicators(spark, sf_dir, options)
     return indicators.selectExpr(
         "business_id", f"{widths['category']} AS width", "n_tokens", "category AS ones"
     )
 
 
-def indicator_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+def indicator_components(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Each indicator block's principal components, and how much of its variance they keep."""
-    profiles = Workspace(spark, sf_dir).businesses()
-    vocabulary = fit_vocabulary(profiles, SETTINGS.embedding)
-    components = fit_components(profiles, vocabulary, SETTINGS.embedding.components)
+    profiles = Workspace(spark, sf_dir, options).businesses()
+    vocabulary = fit_vocabulary(profiles, options.settings.embedding)
+    components = fit_components(profiles, vocabulary, options.settings.embedding.components)
     return describe_components(spark, components)
 
 
-def embed_new_businesses(spark: SparkSession, sf_dir: str) -> DataFrame:
+def embed_new_businesses(
+    spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
     """Embed delivered businesses with the saved projection, so they needn't wait for retraining."""
-    data = Workspace(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     store = data.saved_store()
     lines = read_lines(spark, data.locate("business_lines"))
-    delivered = parsing.accepted(parsing.parse_businesses(lines))
+    delivered = parsing.accepted(parsing.parse_businesses(lines, data.layout.json_keys))
     embedded = store.projection().embed(ordering.latest_rows(delivered, "business_id"))
     stored = store.businesses.read().selectExpr("business_id", "false AS is_new")
     return stored.join(embedded, "business_id", "right").fillna({"is_new": True})
 
 
-def design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def design_matrix(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Every rating's label and 42 single-precision features, the numeric ones also by name."""
-    data = Workspace(spark, sf_dir)
+    data = Workspace(spark, sf_dir, options)
     return features.design_matrix(data.ratings(), *data.feature_tables()).selectExpr(
         "line_no",
         "float(stars) AS label",
@@ -111,7 +121,7 @@ def design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def assign_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
+def assign_folds(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The ratings with the shuffled folds of equal size that both model families share."""
-    ratings = Workspace(spark, sf_dir).ratings()
-    return ordering.assign_folds(ratings, SETTINGS.members, SETTINGS.seed)
+    ratings = Workspace(spark, sf_dir, options).ratings()
+    return ordering.assign_folds(ratings, options.settings.members, options.settings.seed)

@@ -1,88 +1,133 @@
-"""The settings of the ready-made reports, and the saved models that they share."""
+"""The options of the ready-made reports, and the saved models that they share."""
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starcast.cluster import run_concurrently, shared_folder
 from starcast.operators.ensemble import Ensemble
 from starcast.operators.factor_fit import fit_factors
 from starcast.operators.features import FeatureTable, design_matrix, user_table
+from starcast.operators.tuning import FACTOR_GRID, TREE_GRID
 from starcast.plans.score import load_for_scoring
-from starcast.plans.train import fit_ensemble
-from starcast.settings import EnsembleSettings, TreeSettings
+from starcast.plans.train import fit_ensemble, train_tree_model
+from starcast.settings import EnsembleSettings
 from starcast.sources import files
 from starcast.sources.feature_store import FeatureStore
-from starcast.sources.inputs import DataFolder
-from starcast.sources.model_store import save_factor_model
+from starcast.sources.inputs import DataFolder, Layout
+from starcast.sources.model_store import SavedTreeModel, save_factor_model
 from starcast.sources.tables import VersionedFolder
 
-# Reports count tenure up to a fixed day, so that they can be repeated.
-AS_OF = date(2020, 1, 1)
+_TRAINING_INPUTS = ("ratings", "user_profiles", "business_profiles")
 
-# Reports use the production settings, except that they boost 20 trees per model instead of 500:
-# training time is proportional to that number, and the first trees bring nearly all of the
-# accuracy.
-SETTINGS = EnsembleSettings(tree=TreeSettings(trees=20))
+
+@dataclass(frozen=True)
+class Options:
+    """What reports work with; by default the production settings and the full grids.
+
+    ``model_dir`` names a saved ensemble to report on. Without it one is trained, whose members
+    boost ``member_trees`` trees each if that is given. Tenure counts up to a fixed day, so that
+    reports can be repeated.
+    """
+
+    settings: EnsembleSettings = EnsembleSettings()
+    member_trees: int | None = None
+    tree_grid: Mapping[str, Sequence] = field(default_factory=TREE_GRID.copy)
+    factor_grid: Mapping[str, Sequence] = field(default_factory=FACTOR_GRID.copy)
+    model_dir: str | None = None
+    as_of: date = date(2020, 1, 1)
+    layout: Layout = field(default_factory=Layout)
+
+
+DEFAULTS = Options()
 
 
 class Workspace(DataFolder):
-    """A data folder, with the models that this application has fitted on it.
+    """A data folder, read as it is, with the models that this application has fitted on it.
 
     A report that uses a saved model fits and saves it first if no earlier report has. Models are
-    filed under the size and time of their inputs, so changed data never meets an old model.
+    filed under their settings and the size and time of their inputs, so neither a change of
+    settings nor one of data ever meets an old model.
     """
 
-    def _folder_for(self, kind: str, *inputs: str) -> str:
+    def __init__(self, spark: SparkSession, path: str, options: Options = DEFAULTS):
+        super().__init__(spark, path, options.layout, strict=False)
+        self._options = options
+        self._settings = options.settings
+
+    def _folder_for(self, kind: str, inputs: Sequence[str], *settings) -> str:
         state = [(path, files.signature(self.spark, path)) for path in map(self.locate, inputs)]
-        digest = hashlib.sha256(repr((state, SETTINGS, AS_OF)).encode()).hexdigest()[:16]
+        digest = hashlib.sha256(repr((state, self.layout, settings)).encode()).hexdigest()[:16]
         return f"{shared_folder(self.spark)}/{kind}-{digest}"
 
     def _is_missing(self, path: str) -> bool:
         return not VersionedFolder(self.spark, path).exists()
 
+    @property
+    def ensemble_settings(self) -> EnsembleSettings:
+        """The settings of an ensemble that is trained here."""
+        trees = self._options.member_trees or self._settings.tree.trees
+        return replace(self._settings, tree=replace(self._settings.tree, trees=trees))
+
     @property
     def store_path(self) -> str:
         """Where the business feature store goes."""
-        return self._folder_for("features", "business_profiles")
+        return self._folder_for("features", ["business_profiles"], self._settings.embedding)
 
     @property
     def factors_path(self) -> str:
         """Where the factor model of all ratings goes."""
-        return self._folder_for("factors", "ratings")
+        return self._folder_for("factors", ["ratings"], self._settings.factor)
+
+    @property
+    def trees_path(self) -> str:
+        """Where the tree model of all ratings goes."""
+        return self._folder_for("trees", _TRAINING_INPUTS, self._settings, self._options.as_of)
 
     @property
     def ensemble_path(self) -> str:
-        """Where the ensemble goes."""
-        return self._folder_for("ensemble", "ratings", "user_profiles", "business_profiles")
+        """Where an ensemble that is trained here goes."""
+        settings = self.ensemble_settings, self._options.as_of
+        return self._folder_for("ensemble", _TRAINING_INPUTS, *settings)
 
     def saved_store(self) -> FeatureStore:
         """The business feature store."""
         path = self.store_path
         if self._is_missing(path):
-            return FeatureStore.build(self.businesses(), path, SETTINGS.embedding)
+            return FeatureStore.build(self.businesses(), path, self._settings.embedding)
         return FeatureStore(self.spark, path)
 
     def saved_factors(self) -> str:
         """``factors_path``, with the model in it."""
         path = self.factors_path
         if self._is_missing(path):
-            save_factor_model(fit_factors(self.ratings(), SETTINGS.factor), path)
+            save_factor_model(fit_factors(self.ratings(), self._settings.factor), path)
         return path
 
+    def saved_trees(self) -> SavedTreeModel:
+        """The model at ``trees_path``."""
+        path, as_of = self.trees_path, self._options.as_of
+        if self._is_missing(path):
+            return train_tree_model(self, self.saved_store(), path, self._settings.tree, as_of)
+        return SavedTreeModel(self.spark, path)
+
     def saved_ensemble(self) -> str:
-        """``ensemble_path``, with the ensemble in it."""
+        """The folder that the options name, or else ``ensemble_path`` with the ensemble in it."""
+        if self._options.model_dir:
+            return self._options.model_dir
         path = self.ensemble_path
         if self._is_missing(path):
-            fit_ensemble(self.training_data(), path, SETTINGS, AS_OF)
+            fit_ensemble(self.training_data(), path, self.ensemble_settings, self._options.as_of)
         return path
 
     def scorer(self) -> tuple[Ensemble, FeatureTable]:
         """The ensemble as loaded from its folder, and fresh user features."""
-        return load_for_scoring(self, self.saved_ensemble(), AS_OF)
+        return load_for_scoring(self, self.saved_ensemble(), self._options.as_of)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` scored by the saved ensemble."""
@@ -93,7 +138,7 @@ class Workspace(DataFolder):
         """The user features and the business features."""
         return run_concurrently(
             self.spark,
-            lambda: user_table(self.users(), AS_OF),
+            lambda: user_table(self.users(), self._options.as_of),
             lambda: self.saved_store().feature_table(),
         )
 
