@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starcast.cluster import session_builder
 from starcast.operators import lookup
 from tests.odd_data import write_odd_tables
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """Tables that are large enough for the models to learn something."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -59,3 +63,16 @@ def everything_is_large(monkeypatch, spark_conf):
     spark_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(lookup, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 20)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that a test writes as Parquet, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

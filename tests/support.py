@@ -12,8 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from starcast.queries.workspace import Options
+from starcast.settings import EnsembleSettings, TreeSettings
 from starcast.streaming.base import read_line_stream
 
+FEW_TREES = Options(settings=EnsembleSettings(tree=TreeSettings(trees=20)))
+
 
 def _sort_key(row: tuple) -> list:
     return [repr(value) for value in row if not isinstance(value, float)]
@@ -67,6 +71,11 @@ def local(rows: DataFrame, *order: str) -> pd.DataFrame:
     return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one, if the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rmse(stars: pd.Series, predictions) -> float:
     """The root mean squared error over the rows that have stars."""
     return float(np.sqrt(((stars - predictions) ** 2).mean()))

@@ -2,13 +2,15 @@
 
 import pytest
 
+from starcast.cluster import small_frame
 from starcast.operators import merging
 from starcast.plans import ingest, upsert
 from starcast.queries import shared_sql
+from starcast.queries.workspace import Workspace
+from starcast.schemas import RATINGS
 from starcast.sources.feature_store import FeatureStore
-from starcast.sources.inputs import DataFolder
-from starcast.sources.tables import StoredTable
-from tests.support import assert_matches_sql, assert_same_rows
+from starcast.sources.tables import BatchTable, StoredTable
+from tests.support import assert_matches_sql, assert_same_rows, files_under
 
 
 @pytest.mark.parametrize(
@@ -37,21 +39,20 @@ def test_every_line_ends_up_in_one_table_even_after_a_rerun(
 @pytest.mark.parametrize(
     ("read", "start", "merge", "lines"),
     [
-        (DataFolder.users, merging.current_users, upsert.upsert_users, "user_lines"),
+        (Workspace.users, merging.current_users, upsert.upsert_users, "user_lines"),
         (
-            DataFolder.businesses,
+            Workspace.businesses,
             merging.current_businesses,
             upsert.upsert_businesses,
             "business_lines",
         ),
-        (DataFolder.ratings, merging.current_ratings, upsert.upsert_ratings, "rating_lines"),
     ],
-    ids=["users", "businesses", "ratings"],
+    ids=["users", "businesses"],
 )
 def test_merging_a_delivery_again_changes_nothing(
     spark, odd_dir, tmp_path, read, start, merge, lines
 ):
-    data, table = DataFolder(spark, odd_dir), StoredTable(spark, str(tmp_path))
+    data, table = Workspace(spark, odd_dir), StoredTable(spark, str(tmp_path))
     table.replace(start(read(data)))
     merge(table, data.locate(lines))
     merged_once = table.read()
@@ -59,8 +60,42 @@ def test_merging_a_delivery_again_changes_nothing(
     assert_same_rows(table.read().drop("action"), merged_once.drop("action"))
 
 
+def test_merging_ratings_again_changes_nothing_and_rewrites_nothing(spark, odd_dir, tmp_path):
+    data, table = Workspace(spark, odd_dir), BatchTable(spark, str(tmp_path))
+    table.initialise(merging.rating_log(data.ratings()))
+    first_files = files_under(tmp_path)
+    upsert.upsert_ratings(table, data.locate("rating_lines"))
+    merged_once = table.read()
+    upsert.upsert_ratings(table, data.locate("rating_lines"))
+    assert_same_rows(merging.latest_ratings(table.read()), merging.latest_ratings(merged_once))
+    assert first_files.items() <= files_under(tmp_path).items()
+    assert set(merged_once.inputFiles()) <= set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("suffix", "deliveries"),
+    [
+        ("numbered", ["10\tu,b,5", "11\tu,b,1", "10\tu,b,5\n12\tv,b,4"]),
+        ("numbered", ["11\tu,b,1", "10\tu,b,5", "12\tv,b,4"]),
+        ("csv", ["u,b,5", "u,b,1", "u,b,5", "v,b,4"]),
+    ],
+    ids=["overlapping", "late", "plain text"],
+)
+def test_an_old_line_never_overwrites_a_newer_one(spark, tmp_path, suffix, deliveries):
+    # These ratings are made up for the test.
+    table = BatchTable(spark, str(tmp_path / "ratings"))
+    table.initialise(merging.rating_log(small_frame(spark, [(99, "u", "b", 3.0)], RATINGS)))
+    for number, lines in enumerate(deliveries):
+        (tmp_path / f"{number}.{suffix}").write_text(lines)
+        upsert.upsert_ratings(table, str(tmp_path / f"{number}.{suffix}"))
+    assert_same_rows(
+        merging.latest_ratings(table.read(), since_delivery=table.last_batch()),
+        [("u", "b", 1.0, 1.0, 3, "kept"), ("v", "b", 4.0, None, 1, "inserted")],
+    )
+
+
 def test_a_business_that_awaits_its_embedding_gets_the_mean_one(spark, odd_dir, tmp_path):
-    data = DataFolder(spark, odd_dir)
+    data = Workspace(spark, odd_dir)
     store = FeatureStore.build(data.businesses(), str(tmp_path))
     upsert.upsert_businesses(store.businesses, data.locate("business_lines"))
     features = FeatureStore(spark, str(tmp_path)).feature_table()

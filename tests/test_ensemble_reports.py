@@ -13,6 +13,7 @@ from starcast.sources.inputs import read_pairs
 from starcast.sources.model_store import ModelFolder
 from starcast.streaming.scoring import PairScoring
 from tests.support import (
+    FEW_TREES,
     assert_same_rows,
     files_under,
     local,
@@ -26,7 +27,7 @@ from tests.support import (
 
 @pytest.fixture(scope="module")
 def data(spark, data_dir):
-    return Workspace(spark, data_dir)
+    return Workspace(spark, data_dir, FEW_TREES)
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +47,11 @@ def test_predictions_blend_ten_members_of_each_family(data_dir, holdout):
         assert rmse(holdout.stars, holdout[name]) < 0.9 * mean_rmse(data_dir)
 
 
-def test_out_of_fold_estimates_are_honest(spark, data_dir):
-    rows = local(ensemble.out_of_fold_predictions(spark, data_dir), "line_no")
+def test_out_of_fold_estimates_are_honest(spark, data_dir, data):
+    rows = local(ensemble.out_of_fold_predictions(spark, data_dir, FEW_TREES), "line_no")
     assert rows.iloc[:, :4].equals(table(data_dir, "ratings"))
+    by_all_members = np.stack(local(data.score(data.ratings()), "line_no").tree_estimates)
+    np.testing.assert_array_equal(rows.tree_estimate, by_all_members[rows.index, rows.fold])
     alone = [rows.groupby(key).fold.transform("nunique") == 1 for key in SIDES.values()]
     unseen = rows[alone[0] & alone[1]]
     assert len(unseen) > 0
@@ -56,7 +59,7 @@ def test_out_of_fold_estimates_are_honest(spark, data_dir):
         unseen.factor_estimate, [rows.stars[rows.fold != f].mean() for f in unseen.fold]
     )
 
-    best = ensemble.out_of_fold_blend_weight(spark, data_dir).first()
+    best = ensemble.out_of_fold_blend_weight(spark, data_dir, FEW_TREES).first()
     errors = [
         rmse(rows.stars, w * rows.factor_estimate + (1 - w) * rows.tree_estimate)
         for w in np.linspace(0, 1, 1001)
@@ -64,7 +67,7 @@ def test_out_of_fold_estimates_are_honest(spark, data_dir):
     assert best.weight == pytest.approx(np.argmin(errors) / 1000, abs=0.001)
     assert (best.rmse, best.default_rmse) == pytest.approx((min(errors), errors[200]))
     assert max(errors) < 0.9 * rows.stars.std()
-    in_sample = local(ensemble.select_blend_weight(spark, data_dir), "step")
+    in_sample = local(ensemble.select_blend_weight(spark, data_dir, FEW_TREES), "step")
     assert (in_sample.rmse < errors[:501:50]).all() and in_sample.is_best.sum() == 1
 
 
@@ -95,18 +98,18 @@ def test_segments_split_the_holdout_error(spark, data_dir, holdout):
         for dimension, segments in dimensions.items()
         for segment, own in rows.groupby(segments, observed=True)
     ]
-    assert_same_rows(ensemble.error_by_segment(spark, data_dir), expected)
+    assert_same_rows(ensemble.error_by_segment(spark, data_dir, FEW_TREES), expected)
 
 
 def test_higher_predictions_get_more_stars(spark, data_dir, holdout):
-    bands = local(ensemble.prediction_calibration(spark, data_dir), "band")
+    bands = local(ensemble.prediction_calibration(spark, data_dir, FEW_TREES), "band")
     labelled = holdout.dropna(subset="stars")
     assert list(bands.n) == list(np.histogram(labelled.prediction, np.linspace(1, 5, 9))[0])
     assert bands.mean_stars[bands.n >= 200].is_monotonic_increasing
 
 
 def test_explanations_add_up_to_the_predictions(spark, data_dir, holdout):
-    parts = local(ensemble.explain_predictions(spark, data_dir), "line_no")
+    parts = local(ensemble.explain_predictions(spark, data_dir, FEW_TREES), "line_no")
     features = parts.filter(like="_effect").rename(columns=lambda c: c.removesuffix("_effect"))
     total = parts[["base_value", "user_bias", "business_bias", "interaction", "clipping"]].sum(
         axis=1
@@ -133,7 +136,7 @@ def test_published_averages_matter_most_to_the_trees(spark, data):
 
 
 def test_every_learned_model_beats_the_mean(spark, data_dir, holdout):
-    report = local(ensemble.compare_models_on_holdout(spark, data_dir)).set_index("model")
+    report = local(ensemble.compare_models_on_holdout(spark, data_dir, FEW_TREES)).set_index("model")
     assert report.rmse["mean"] == pytest.approx(mean_rmse(data_dir))
     assert report.rmse["ensemble"] == pytest.approx(rmse(holdout.stars, holdout.prediction))
     assert (report.reduction[["tree", "factor", "ensemble"]] > 0.1).all()
@@ -141,7 +144,7 @@ def test_every_learned_model_beats_the_mean(spark, data_dir, holdout):
 
 def test_fresh_profiles_move_only_their_own_users(spark, data_dir, data, holdout):
     model_files = files_under(data.ensemble_path)
-    rows = local(ensemble.score_with_fresh_users(spark, data_dir), "line_no")
+    rows = local(ensemble.score_with_fresh_users(spark, data_dir, FEW_TREES), "line_no")
     delivered, loaded = (
         run_sql(data_dir, sql).set_index("user_id").average_stars
         for sql in (shared_sql.DELIVERED_USERS, shared_sql.CURRENT_USERS)
@@ -161,7 +164,7 @@ def test_fresh_profiles_move_only_their_own_users(spark, data_dir, data, holdout
 
 
 def test_streamed_predictions_equal_batch_ones(spark, data_dir, data, tmp_path):
-    streamed = streams.stream_score_pairs(spark, data_dir)
+    streamed = streams.stream_score_pairs(spark, data_dir, FEW_TREES)
     assert_same_rows(
         streamed, data.score(read_pairs(spark, data.locate("pair_lines"))).select(streamed.columns)
     )

@@ -1,5 +1,6 @@
 """The factor model against NumPy: its loss, its minimum and what may not influence it."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -23,7 +24,7 @@ from starcast.queries.workspace import Workspace
 from starcast.schemas import RATINGS, SIDES
 from starcast.settings import FactorSettings
 from starcast.sources.model_store import load_factor_model, save_factor_model
-from tests.support import assert_same_rows, local, mean_rmse, rmse, run_sql, table
+from tests.support import assert_same_rows, local, mean_rmse, plan_of, rmse, run_sql, table
 
 TERMS = "side STRING, id STRING, n BIGINT, bias DOUBLE, factors ARRAY<DOUBLE>"
 
@@ -165,11 +166,24 @@ def test_one_pair_may_hold_all_ratings_and_leave_blocks_empty(spark, monkeypatch
         factor_fit.fit_factors(ratings.limit(0))
 
 
+def test_passes_shuffle_the_terms_but_not_the_ratings(spark, odd_dir, monkeypatch):
+    plans, checkpoint = [], factor_stages.checkpoint
+    monkeypatch.setattr(factor_stages, "MAX_BLOCK_VALUES", 10_000)
+    monkeypatch.setattr(
+        factor_stages, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)
+    )
+    factor_fit.fit_factors(Workspace(spark, odd_dir).ratings(), FactorSettings(passes=1))
+    # Each step has one exchange, for its messages. The plan that once filled a cache is left out.
+    plan = re.sub(r"== Final Plan ==.*?== Initial Plan ==.*?Scan", "", plans[-1], flags=re.DOTALL)
+    assert [plan.count(node) for node in ("CoGroups", "InMemoryTableScan", "Exchange")] == [4, 4, 4]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_the_search_reports_what_separate_fits_would_give(spark, odd_dir):
     data = Workspace(spark, odd_dir)
     grid = {"penalty": (0.02, 5.0), "passes": (1, 2)}
     report = local(
-        tuning.tune_factors(data.ratings(), data.labelled_holdout(), grid, folds=3),
+        tuning.tune_factors(data.ratings(), data.labelled_holdout(), grid, folds=3).candidates,
         "penalty",
         "passes",
     )
@@ -232,3 +246,34 @@ def test_recommendations_are_the_true_top_ten(spark, data_dir, fitted):
     assert not found.duplicated(["user_id", "business_id"]).any()
     assert list(found.n_candidates[::10]) == list((~rated).sum(axis=1))
     assert found.prediction.equals(found.score.clip(1, 5))
+
+
+def test_ranking_quality_of_learned_and_popular_lists(spark, odd_dir):
+    ratings, holdout = table(odd_dir, "ratings"), table(odd_dir, "holdout_ratings").dropna()
+    rated, counts = ratings.groupby("user_id").business_id.agg(set), ratings.business_id.value_counts()
+    last = holdout.drop_duplicates(["user_id", "business_id"], keep="last").query("stars >= 4")
+    liked = {
+        user: wanted
+        for user, own in rated.items()
+        if (wanted := set(last.business_id[last.user_id == user]) & set(counts.index) - own)
+    }
+    ranked = sorted(counts.index, key=lambda business: (-counts[business], business))
+    learned = local(factors.recommend_top_businesses(spark, odd_dir), "list_rank")
+    both_lists = (
+        dict(learned.groupby("user_id").business_id.agg(list)),
+        {user: [business for business in ranked if business not in own] for user, own in rated.items()},
+    )
+
+    def quality(lists: dict, k: int) -> list[float]:
+        gains, per_user = 1 / np.log2(np.arange(k) + 2), []
+        for user, wanted in liked.items():
+            hits = [gain for gain, business in zip(gains, lists[user]) if business in wanted]
+            best = gains[: len(wanted)].sum()
+            per_user.append((len(hits) / k, len(hits) / len(wanted), sum(hits) / best))
+        shown = {business for own in lists.values() for business in own[:k]}
+        return [*np.mean(per_user, axis=0).tolist(), len(shown) / len(counts)]
+
+    expected = [
+        (k, len(liked), *quality(both_lists[0], k), *quality(both_lists[1], k)) for k in range(1, 11)
+    ]
+    assert_same_rows(factors.recommendation_quality(spark, odd_dir), expected)

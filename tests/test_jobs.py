@@ -10,16 +10,16 @@ from dataclasses import asdict, replace
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 
 from starcast import cli
 from starcast.operators.ensemble import Ensemble, with_estimate_gap
 from starcast.operators.features import user_table
-from starcast.plans import score, train
+from starcast.plans import evaluate, score, train, tune
 from starcast.settings import EmbeddingSettings, EnsembleSettings, FactorSettings, TreeSettings
 from starcast.sources import model_store
 from starcast.sources.inputs import DataFolder
 from starcast.sources.model_store import ModelFolder
+from starcast.sources.parsing import BadRecordError
 from starcast.sources.tables import StoredTable
 from tests.odd_data import business_profile, user_profile
 from tests.support import assert_same_rows, files_under, local, rmse
@@ -156,7 +156,7 @@ def test_a_stopped_run_resumes_where_it_left_off(spark, data, run, tmp_path, mon
 def test_a_bad_record_stops_training_before_anything_is_saved(spark, home, tmp_path):
     shutil.copytree(home / "data", tmp_path / "data")
     write_lines(tmp_path / "data/business_profiles.jsonl", ['{"business_id": "b1"}'])
-    with pytest.raises(PySparkException, match="business_profiles.jsonl, line 1: bad_field"):
+    with pytest.raises(BadRecordError, match="business_profiles.jsonl, line 1: bad_field"):
         train.train(DataFolder(spark, str(tmp_path / "data")), str(tmp_path / "model"), SETTINGS)
     assert not (tmp_path / "model").exists()
 
@@ -229,17 +229,61 @@ def test_retraining_adds_a_version_and_keeps_the_previous_one(spark, home, run,
     assert_same_rows(quarantine.read(), [(3, "bad_stars", "new,b2,9")])
 
 
+def test_saved_models_are_judged_without_being_touched(data, home, run, tmp_path):
+    single = tmp_path / "single"
+    cli.main(["train-trees", data.path, str(single), "--settings", '{"tree": {"trees": 3}}'])
+    saved_files = files_under(single) | files_under(home / "model")
+    folders = [str(single), str(home / "model")]
+    report = evaluate.evaluate(data, data.locate("holdout_ratings"), folders, AS_OF)
+
+    scored = local(run.version.load().score(data.holdout(), run.users))
+    baseline = rmse(scored.stars, local(data.ratings()).stars.mean())
+    members = [
+        (member, family, n_train, n_trees, 2, rmse(scored.stars, estimates.str[member]), baseline)
+        for member, n_train in enumerate([133, 133, 134])
+        for family, n_trees, estimates in (
+            ("tree", 2, scored.tree_estimates), ("factor", None, scored.factor_estimates)
+        )
+    ]
+    assert_same_rows(report.where("member >= 0"), members)
+    assert_same_rows(report.where("member < 0").drop("rmse"), [(-1, "tree", 200, 3, 2, baseline)])
+    assert files_under(single) | files_under(home / "model") == saved_files
+    with pytest.raises(BadRecordError, match="line 2: bad_stars"):
+        evaluate.evaluate(data, write_lines(tmp_path / "bad.csv", ["u,b,", "u,b,six"]), folders)
+
+
+def test_the_winners_of_both_searches_are_saved_and_adopted(spark, data, tmp_path):
+    grids = {"max_depth": (1, 3), "trees": (1,)}, {"penalty": (0.02, 0.5, 5.0)}
+    report = local(tune.adopt_winners(data, str(tmp_path), *grids, SETTINGS, AS_OF))
+    report, adopted = report.set_index("model"), ModelFolder(spark, str(tmp_path)).current().settings
+    for model, metric, setting in (("tree", "mse", "max_depth"), ("factor", "rmse", "penalty")):
+        search = tune.SavedSearch(spark, str(tmp_path), f"{model}s")
+        candidates, row = local(search.candidates, f"mean_{metric}"), report.loc[model]
+        assert (row.n_candidates, row.cv_error) == (len(candidates), candidates[f"mean_{metric}"][0])
+        assert row.rmse == pytest.approx(candidates.holdout_rmse[0], abs=1e-9)
+        assert candidates[setting][0] == row[setting] == report[setting]["ensemble"]
+        assert asdict(getattr(adopted, model)) == search.winner
+    assert report.loc["ensemble"].isna().sum() == 2 and report.n["ensemble"] == 2
+
+    searches, settings = files_under(tmp_path / "searches"), json.dumps(asdict(SETTINGS))
+    cli.main(["train", data.path, "--model", str(tmp_path), "--winners", "--settings", settings])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["searches", "v00000001"]
+    assert files_under(tmp_path / "searches") == searches
+
+
 def test_the_command_line_trains_tunes_ingests_and_reports(home, run, tmp_path, capsys):
-    data, settings = str(home / "data"), ["--settings", json.dumps(asdict(SETTINGS))]
-    model = shutil.copytree(home / "model", tmp_path / "model")
+    data, model = str(home / "data"), shutil.copytree(home / "model", tmp_path / "model")
+    options = ["--model", str(model), "--settings", json.dumps(asdict(SETTINGS))]
     commands = {
-        "validation": ["train", data, "--model", str(model), *settings],
-        "mean_mse": ["tune", "trees", data, "--grid", '{"trees": [1, 2]}', *settings],
-        "mean_rmse": ["tune", "factors", data, "--grid", '{"passes": [1, 2]}'],
-        "|ok    |20 ": ["ingest", "users", f"{data}/user_profiles.jsonl", str(tmp_path / "users")],
+        "validation": ["train", data, *options],
+        "mean_mse": ["tune", "trees", data, "--grid", '{"trees": [1, 2]}', *options],
+        "mean_rmse": ["tune", "factors", data, "--grid", '{"passes": [1, 2]}', *options],
+        "ok     20": ["ingest", "users", f"{data}/user_profiles.jsonl", str(tmp_path / "users")],
+        "n_holdout": ["evaluate", data, f"{data}/holdout_ratings.csv", str(model)],
         "additive": ["report", "baseline_holdout_rmse", data],
+        "|200": ["report", "out_of_fold_blend_weight", data, "--model", str(model)],
     }
     for printed, command in commands.items():
         cli.main(command)
         assert printed in capsys.readouterr().out
-    assert [version.name for version in model.iterdir()] == ["v00000001"]
+    assert sorted(path.name for path in model.iterdir()) == ["searches", "v00000001"]

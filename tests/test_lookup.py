@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.cluster import materialize, small_frame
+from starcast.operators import graph
 from starcast.operators import lookup as lookup_module
+from starcast.operators.features import FeatureTable, enrich_pairs
 from starcast.operators.lookup import lookup
-from tests.support import assert_same_rows
+from starcast.schemas import RATINGS
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -46,3 +50,44 @@ def test_only_a_dimension_within_the_limit_is_broadcast(spark_conf, capsys, fact
         spark_conf("spark.sql.autoBroadcastJoinThreshold", limit)
         lookup(facts, (names, "a")).explain()
         assert join in capsys.readouterr().out
+
+
+def test_a_dimension_with_counts_spares_the_scan_for_hot_keys(everything_is_large, facts):
+    counts = materialize(facts.groupBy("a").count())
+    unreadable = facts.where(F.raise_error(F.lit("the facts were scanned")).isNull())
+    assert "_salt" in plan_of(lookup(unreadable, (counts, "a", "count")))
+
+
+def test_few_pairs_with_a_long_list_are_spread_over_tasks(
+    spark, everything_is_large, spark_conf, monkeypatch
+):
+    spark_conf("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(lookup_module, "HOT_KEY_ROWS", 100)
+    friends = [f"f{number}" for number in range(60)]
+    users = small_frame(
+        spark, [(1, "hub", ",".join(friends))], "line_no BIGINT, user_id STRING, friends STRING"
+    )
+    pairs = small_frame(spark, [(n, "hub", f"b{n}", None) for n in range(16)], RATINGS).drop("stars")
+    ratings = small_frame(spark, [(1, f, f"b{n}", 4.0) for f in friends for n in range(16)], RATINGS)
+    stored = []
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+
+    found = graph.friend_ratings(pairs, ratings, users)
+    assert_same_rows(found.select("n_friends_rated", "friend_mean_stars"), [(60, 4.0)] * 16)
+    entries = next(rows for rows in stored if rows.columns == ["user_id", "business_id", "friend_id"])
+    sizes = [row["count"] for row in entries.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 16 * 60 and max(sizes) < sum(sizes) / 2
+
+
+def test_a_small_batch_shuffles_no_whole_dimension(spark, spark_conf):
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", "1000")
+
+    def by_id(side: str, name: str):
+        return spark.range(10_000).selectExpr(f"string(id) AS {side}_id", f"double(id) AS {name}")
+
+    tables = [FeatureTable.of(side, by_id(side, side)) for side in ("user", "business")]
+    extras = {side: by_id(side, f"{side}_term") for side in ("user", "business")}
+    pairs = small_frame(spark, [("7", "unknown")], "user_id STRING, business_id STRING")
+    enriched = enrich_pairs(pairs, *tables, extras)
+    assert plan_of(enriched).count("LeftSemi, BuildRight") == 4
+    assert_same_rows(enriched, [("7", "unknown", True, False, 7.0, 4999.5, 7.0, None)])

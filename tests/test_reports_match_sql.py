@@ -1,4 +1,4 @@
-"""Every exactly defined report against its statement in SQL, with a look at its plan on the way."""
+"""Every exactly defined report against its statement in SQL, with a look at all its plans."""
 
 import pytest
 
@@ -15,7 +15,7 @@ from starcast.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATEMENTS = {
     features.user_features: shared_sql.USER_FEATURES,
@@ -39,6 +39,7 @@ STATEMENTS = {
     exploration.cold_start_coverage: exploration_sql.COLD_START_COVERAGE,
     exploration.profile_rating_gap: exploration_sql.PROFILE_RATING_GAP,
     exploration.feature_label_correlation: exploration_sql.LABEL_CORRELATIONS,
+    exploration.feature_drift: exploration_sql.FEATURE_DRIFT,
     exploration.star_distribution_by_segment: exploration_sql.STAR_DISTRIBUTION,
     exploration.rating_activity_histogram: exploration_sql.ACTIVITY_HISTOGRAM,
     exploration.friend_rating_features: exploration_sql.FRIEND_RATINGS,
@@ -52,12 +53,11 @@ every_report = pytest.mark.parametrize("report", STATEMENTS, ids=lambda report:
 
 
 @every_report
-def test_on_the_sample_tables(spark, data_dir, capsys, report):
+def test_on_the_sample_tables(spark, data_dir, written_plans, report):
     rows = report(spark, data_dir)
-    rows.explain()
-    plan = capsys.readouterr().out
+    plans = "".join([*written_plans, plan_of(rows)])
     for slow_path in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_path not in plan
+        assert slow_path not in plans
     assert_matches_sql(rows, data_dir, STATEMENTS[report])
 
 

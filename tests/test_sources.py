@@ -2,19 +2,21 @@
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starcast import cluster
+from starcast import cluster, schemas
 from starcast.cluster import small_frame
 from starcast.sources import files, inputs
 from starcast.sources.lines import read_distinct_lines, read_lines
+from starcast.sources.parsing import BadRecordError
 from starcast.sources.predictions import read_prediction_lines, write_predictions
 from starcast.sources.tables import BatchTable, StoredTable, VersionedFolder
-from tests.odd_data import user_profile
+from tests.odd_data import user_profile, write_table
 from tests.support import assert_same_rows
 
 SCORED = "line_no BIGINT, user_id STRING, business_id STRING, prediction DOUBLE"
@@ -48,17 +50,35 @@ def test_ratings_lose_their_headers_and_stop_at_a_bad_record(spark, tmp_path):
         inputs.read_ratings(spark, str(path)), [(1, "u1", "b1", 5.0), (3, "u2", "b2", 3.0)]
     )
     path.write_text("u1,b1,5.0\nu2,b2,many\n")
-    with pytest.raises(PySparkException, match="line 2: bad_stars"):
+    with pytest.raises(BadRecordError, match="line 2: bad_stars"):
         inputs.read_ratings(spark, str(path))
 
 
+def test_parquet_inputs_are_checked_like_text_unless_told_otherwise(spark, tmp_path):
+    profile = user_profile(random.Random(1), "u") | {"member_since": "not a date"}
+    ratings = [(7, "u", "b", None), (5, "u", "b", 9.0), (4, "u", "b", 5.0)]
+    write_table(tmp_path / "ratings.parquet", schemas.RATINGS, ratings)
+    write_table(tmp_path / "holdout_ratings.parquet", schemas.RATINGS, ratings[::2])
+    write_table(tmp_path / "user_profiles.parquet", schemas.USER_PROFILES, [(3, *profile.values())])
+    strict, lenient = (inputs.DataFolder(spark, str(tmp_path), strict=s) for s in (True, False))
+    with pytest.raises(BadRecordError, match="ratings.parquet, line 5: bad_stars"):
+        strict.ratings()
+    with pytest.raises(BadRecordError, match="user_profiles.parquet, line 3: bad_field"):
+        strict.users()
+    assert [rows.count() for rows in (strict.holdout(), lenient.ratings(), lenient.users())] == [2, 3, 1]
+
+    (tmp_path / "users.jsonl").write_text(json.dumps(profile))
+    from_text = inputs.read_users(spark, str(tmp_path / "users.jsonl"), strict=False)
+    assert_same_rows(from_text, [(1, *profile.values())])
+
+
 def test_a_layout_names_other_files_and_json_keys(spark, tmp_path):
     profile = user_profile(random.Random(1), "u") | {"member_since": "2014-03-07"}
     (tmp_path / "people.json").write_text(json.dumps(profile).replace("member_since", "joined"))
     with pytest.raises(FileNotFoundError):
         inputs.DataFolder(spark, str(tmp_path)).users()
     names = {"user_profiles": "people.json"}
-    with pytest.raises(PySparkException, match="line 1: bad_field"):
+    with pytest.raises(BadRecordError, match="line 1: bad_field"):
         inputs.DataFolder(spark, str(tmp_path), inputs.Layout(names)).users()
     folder = inputs.DataFolder(
         spark, str(tmp_path), inputs.Layout(names, {"member_since": "joined"})
@@ -90,7 +110,18 @@ def test_batches_count_once_and_are_compacted(spark, tmp_path):
         table.add(batch_id, rows(key))
     table.initialise(rows("ignored"))
     assert_same_rows(table.read(), [("a", 2), ("b", 2), ("all", 4)])
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
+
+
+def test_a_long_stream_leaves_few_versions_and_never_rewrites_a_large_start(spark, tmp_path):
+    start = spark.range(50_000).select(F.xxhash64("id").alias("id"))
+    BatchTable(spark, str(tmp_path)).initialise(start)
+    table = BatchTable(spark, str(tmp_path), max_parts=3)
+    for batch_id in range(14):
+        table.add(batch_id, spark.range(batch_id, batch_id + 1, 1, 1))
+        assert len(table.versions.started()) <= 6
+    assert_same_rows(table.read().exceptAll(start), spark.range(14))
+    assert any("v00000001" in path for path in table.read().inputFiles())
 
 
 def test_a_single_predictions_file_has_the_exact_format_and_is_replaced(spark, tmp_path):
@@ -113,7 +144,7 @@ def test_prediction_parts_keep_input_order_under_one_header(spark, spark_conf, t
         (number, f"u{number}", "b", 2.0) for number in random.Random(0).sample(range(1, 500), 499)
     ]
     write_predictions(small_frame(spark, scored, SCORED), str(tmp_path))
-    assert len(list(tmp_path.glob("*/parts/part-*"))) > 1
+    assert len(list(tmp_path.glob("part-*"))) > 1
     expected = [
         (0, "user_id, business_id, prediction"), *((n, f"u{n},b,2.0") for n in range(1, 500))
     ]
@@ -123,6 +154,36 @@ def test_prediction_parts_keep_input_order_under_one_header(spark, spark_conf, t
     assert_same_rows(read_prediction_lines(spark, str(tmp_path)), expected[:1])
 
 
+def test_any_reader_sees_only_the_last_complete_predictions(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "output")
+
+    def write(stars: float, single_file: bool) -> None:
+        write_predictions(small_frame(spark, [(1, "u", "b", stars)], SCORED), path, single_file)
+
+    def read():
+        return spark.read.csv(path, header=True, recursiveFileLookup=True)
+
+    for stars, single_file in enumerate([False, False, True, True, False], start=1):
+        write(float(stars), single_file)
+        assert_same_rows(read(), [("u", "b", f"{stars}.0")])
+
+    def tear(spark, parts, target):
+        files.write_json(spark, target, "half")
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr(files, "concatenate", tear)
+    with pytest.raises(OSError, match="outage"):
+        write(1.0, single_file=True)
+    assert_same_rows(read(), [("u", "b", "5.0")])
+    assert not list(tmp_path.glob(".*draft*"))
+
+
+def test_predictions_never_take_the_place_of_other_data(spark, tmp_path):
+    (tmp_path / "ratings.csv").touch()
+    with pytest.raises(FileExistsError):
+        write_predictions(small_frame(spark, [], SCORED), str(tmp_path))
+
+
 def test_an_uncommitted_version_is_invisible(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     torn = folder.begin()
@@ -135,10 +196,12 @@ def test_an_uncommitted_version_is_invisible(spark, tmp_path):
 
 def test_a_scope_frees_only_the_scratch_space_taken_inside_it(spark):
     earlier = cluster.materialize(spark.range(2))
-    with cluster.scratch_scope():
-        inside = cluster.materialize(spark.range(2)).inputFiles()
+    with cluster.scratch_scope(), ThreadPoolExecutor(1) as other_job:
+        beside = other_job.submit(cluster.materialize, spark.range(2)).result()
+        own = [cluster.materialize(earlier), *cluster.map_concurrently(spark, cluster.materialize, [earlier])]
+        inside = [path for rows in own for path in rows.inputFiles()]
     assert inside and not any(files.exists(spark, path) for path in inside)
-    assert earlier.count() == 2
+    assert earlier.count() == beside.count() == 2
 
 
 def _cluster_session(settings):

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from starcast.queries import shared_sql, streams_sql
-from starcast.sources.inputs import DataFolder
+from starcast.queries.workspace import Workspace
 from starcast.streaming.base import read_line_stream
 from starcast.streaming.ratings import ErrorMonitor, LatestRatings, RatingTotals
 from starcast.streaming.users import UserFeatures
@@ -22,7 +22,7 @@ from tests.support import assert_matches_sql, assert_same_rows, run_with_a_stop
     ids=["latest", "totals", "errors"],
 )
 def test_rating_streams_neither_lose_nor_repeat_a_line(spark, odd_dir, tmp_path, job_class, sql):
-    start = [] if job_class is LatestRatings else [DataFolder(spark, odd_dir).ratings()]
+    start = [] if job_class is LatestRatings else [Workspace(spark, odd_dir).ratings()]
     job = run_with_a_stop(
         spark,
         lambda: job_class(spark, str(tmp_path / "job"), *start),
@@ -37,7 +37,7 @@ def test_rating_streams_neither_lose_nor_repeat_a_line(spark, odd_dir, tmp_path,
 def test_the_highest_user_line_wins_whenever_it_arrives(spark, odd_dir, tmp_path):
     job = run_with_a_stop(
         spark,
-        lambda: UserFeatures(spark, str(tmp_path / "job"), DataFolder(spark, odd_dir).users()),
+        lambda: UserFeatures(spark, str(tmp_path / "job"), Workspace(spark, odd_dir).users()),
         f"{odd_dir}/user_lines.parquet",
         tmp_path / "inbox.parquet",
     )
@@ -56,6 +56,7 @@ def test_text_streams_must_carry_line_numbers(spark, tmp_path):
     assert_same_rows(
         job.read().where("sent_at IS NOT NULL").drop("sent_at"), [("u", "b", 8, 2.0, 2)]
     )
+    assert list(tmp_path.glob("job/checkpoint/state/**/*.sst")), "line numbers are kept on disk"
     with pytest.raises(ValueError, match="numbered"):
         read_line_stream(spark, str(inbox / "a.txt"))
 

@@ -4,18 +4,18 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from starcast.cluster import small_frame
 from starcast.operators import tuning
-from starcast.operators.ablation import ablate_feature_blocks
 from starcast.operators.explanation import feature_importance
 from starcast.operators.forest import Forest
 from starcast.operators.trees import FittedTrees, TreeTrainer, fit_trees, predict_trees, staged_rmse
 from starcast.queries import trees
-from starcast.queries.workspace import Workspace
-from starcast.settings import TreeSettings
+from starcast.queries.workspace import Options, Workspace
+from starcast.settings import EnsembleSettings, TreeSettings
 from starcast.sources.model_store import load_tree_nodes, save_trees
-from tests.support import local, mean_rmse, rmse, table
+from tests.support import FEW_TREES, local, mean_rmse, rmse, table
 
 SMALL = TreeSettings(trees=3, max_depth=3)
 
@@ -35,7 +35,7 @@ def design(spark):
 
 @pytest.fixture(scope="module")
 def models(design):
-    trainer = TreeTrainer(design, 600, n_fits=3)
+    trainer = TreeTrainer(design, 600)
     return [
         trainer.fit(SMALL),
         trainer.fit(SMALL, held_out_fold=0),
@@ -94,7 +94,7 @@ def test_importances_are_shares_of_the_real_fall_in_error(spark, design, models,
 
 def test_the_learning_curve_ends_at_the_whole_model(design, models):
     holdout = design.where("line_no < 100")
-    curve = local(tuning.tree_learning_curve(design, holdout, SMALL), "trees")
+    curve = local(tuning.tree_learning_curve(design, holdout, models[0]), "trees")
     errors = [
         rmse(rows.stars, rows.prediction)
         for rows in (local(predict_trees(d, models[0])) for d in (design, holdout))
@@ -105,11 +105,9 @@ def test_the_learning_curve_ends_at_the_whole_model(design, models):
 
 
 def test_the_search_reports_what_separate_fits_would_give(design, models):
-    report = local(
-        tuning.tune_trees(design, design, {"max_depth": (1, 3), "trees": (1, 3)}, SMALL),
-        "max_depth",
-        "trees",
-    )
+    search = tuning.tune_trees(design, design, {"max_depth": (1, 3), "trees": (1, 3)}, SMALL)
+    report = local(search.candidates, "max_depth", "trees")
+    assert search.winner == SMALL
     assert list(report.is_best) == list(report.holdout_rmse.notna()) == [False, False, False, True]
     on_fold, refitted = (
         local(predict_trees(design.where("fold = 0"), models[1])),
@@ -120,6 +118,32 @@ def test_the_search_reports_what_separate_fits_would_give(design, models):
     assert len(tuning.expand_grid(TreeSettings(), tuning.TREE_GRID)) == 729
 
 
+def test_each_of_the_six_searched_settings_changes_the_error(design):
+    base = TreeSettings(trees=2, max_depth=2, max_bins=16)
+    others = dict(zip(tuning.TREE_GRID, (1, 100, 0.5, 0.3, 0.5, 1), strict=True))
+    for name, other in others.items():
+        search = tuning.tune_trees(design, design, {name: (getattr(base, name), other)}, base)
+        assert local(search.candidates).mean_mse.nunique() == 2, name
+
+
+def test_reports_default_to_the_production_sizes(spark, data_dir):
+    assert Workspace(spark, data_dir).ensemble_settings.tree.trees == 500
+    assert Options().tree_grid == tuning.TREE_GRID
+
+
+def test_the_trees_depend_neither_on_the_cores_nor_on_the_input_splits(spark, monkeypatch):
+    def fitted(cores: int) -> list[str]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(0, 450_000, 1, cores).selectExpr(
+            "id AS line_no",
+            "array(float(sin(id)), float(cos(7 * id))) AS features",
+            "round(3 + sin(id) + cos(7 * id)) AS stars",
+        )
+        return fit_trees(rows, TreeSettings(trees=1, max_depth=3)).toDebugString.splitlines()[1:]
+
+    assert fitted(cores=2) == fitted(cores=7)
+
+
 def test_sampling_rows_and_columns_gives_another_model(design, models):
     sampled = fit_trees(
         design, TreeSettings(trees=3, max_depth=3, row_sample=0.8, column_sample=0.5)
@@ -128,21 +152,16 @@ def test_sampling_rows_and_columns_gives_another_model(design, models):
 
 
 def test_trees_beat_the_mean_on_the_holdout(spark, data_dir):
-    found = local(trees.tree_predictions(spark, data_dir), "line_no")
+    found = local(trees.tree_predictions(spark, data_dir, FEW_TREES), "line_no")
     assert found.drop(columns="prediction").equals(table(data_dir, "holdout_ratings"))
     assert np.isfinite(found.prediction).all()
     assert rmse(found.stars, found.prediction) < 0.9 * mean_rmse(data_dir)
 
 
 def test_each_side_adds_to_the_trees(spark, data_dir):
-    data = Workspace(spark, data_dir)
-    store = data.saved_store()
-    vocabulary = store.projection().vocabulary
-    designs = data.designs(data.ratings(), data.labelled_holdout())
-    report = local(
-        ablate_feature_blocks(*designs, vocabulary, store.businesses.read(), TreeSettings(trees=2))
-    )
-    report = report.set_index("variant")
+    options = Options(settings=EnsembleSettings(tree=TreeSettings(trees=2)))
+    vocabulary = Workspace(spark, data_dir, options).saved_store().projection().vocabulary
+    report = local(trees.feature_block_ablation(spark, data_dir, options)).set_index("variant")
     widths = {"all": 42, "user_only": 8, "business_only": 34, "no_embedding": 12}
     assert dict(report.n_features) == {**widths, "raw_indicators": 12 + vocabulary.entries.count()}
     assert (report.rmse_change[["user_only", "business_only"]] > 0).all()
