@@ -39,7 +39,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates; a text without words is its own group."""
+    """Keep the lowest id of each group of near duplicates; texts without words all stay."""
     return drop_near_duplicates(docs)
 
 

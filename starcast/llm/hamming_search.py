@@ -68,7 +68,7 @@ class MultiIndex:
         self._flips = [flips[np.bitwise_count(flips) == r] for r in range(_SEGMENT_BITS + 1)]
 
     def _probe(self, queries: np.ndarray, segment: int, radius: int) -> np.ndarray:
-        """``(query, distance, row)`` of the codes that this segment and radius are first to reach."""
+        """``(query, distance, row)`` of the codes that this step is the first to reach."""
         members, bounds = self._tables[segment]
         buckets = queries[:, segment, None] ^ self._flips[radius]
         sizes = bounds[buckets + 1] - bounds[buckets]

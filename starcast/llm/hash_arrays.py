@@ -132,7 +132,7 @@ class HashArrays:
         return look_up
 
     def histogram(self, spark: SparkSession) -> DataFrame:
-        """Rows ``(count, n_hashes)`` that say, shard by shard, how often each first count occurs."""
+        """Per shard, the ``n_hashes`` whose first count is ``count``."""
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

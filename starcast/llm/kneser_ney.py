@@ -138,7 +138,8 @@ def _summaries(spark: SparkSession, tables: list[HashArrays]) -> list[Row]:
     """Per table: the ``total`` of its counts, how many are ``seen``, and ``n1`` to ``n4``."""
     histograms = (t.histogram(spark).withColumn("place", F.lit(i)) for i, t in enumerate(tables))
     conditions = {"seen": "count > 0"} | {f"n{count}": f"count = {count}" for count in range(1, 5)}
-    sums = {"total": "count * n_hashes"} | {n: f"if({c}, n_hashes, 0)" for n, c in conditions.items()}
+    sums = {name: f"if({condition}, n_hashes, 0)" for name, condition in conditions.items()}
+    sums["total"] = "count * n_hashes"
     summed = reduce(DataFrame.union, histograms).groupBy("place")
     rows = summed.agg(*(F.sum(F.expr(sql)).alias(name) for name, sql in sums.items())).collect()
     found, empty = {row.place: row for row in rows}, Row(**dict.fromkeys(sums, 0))
@@ -236,7 +237,9 @@ def train_language_model(
 
     gram_bits = _shard_bits(corpus.total, TOKENS_PER_SHARD)
     tables = [
-        HashArrays(f"{location}/{n}-grams", gram_bits if n > 1 else word_bits, 5 if n < order else 1)
+        HashArrays(
+            f"{location}/{n}-grams", gram_bits if n > 1 else word_bits, width=5 if n < order else 1
+        )
         for n in range(1, order + 1)
     ]
     _write_ngrams(texts, words, tables)

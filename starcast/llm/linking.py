@@ -113,7 +113,8 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, block_weight: in
         )
         .where("n_outer > 0")
     )
-    place = "if(label = core, n_outer + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_outer))"
+    spread = "xxhash64(node)"
+    place = f"if(label = core, n_outer + pmod({spread}, n_core), pmod({spread}, n_outer))"
     partners = "sequence(0L, n_outer + if(label = core, 0, n_core) - 1)"
     return (
         lookup(labelled, (broken, "group", "n_members"), how="inner")

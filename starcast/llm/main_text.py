@@ -136,7 +136,8 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
     for node in reversed(nodes[1:]):
         if density_sum[peaks[node]] > density_sum[peaks[node.parent]]:
             peaks[node.parent] = peaks[node]
-        densest_child[node.parent] = max(node, densest_child.get(node.parent, node), key=density.get)
+        rival = densest_child.get(node.parent, node)
+        densest_child[node.parent] = max(node, rival, key=density.get)
     heart = peaks[nodes[0]]
     path = dict.fromkeys(_path(heart))
     if article := next((node for node in path if node.tag == "article"), None):

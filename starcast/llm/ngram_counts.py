@@ -61,7 +61,11 @@ class Counts:
         steps[starts] = first[starts]
 
         widths = bytes(column.itemsize for column in (steps, *others))
-        planes = [p for c in (steps, *others) for p in c.view("u1").reshape(-1, c.itemsize).T.copy()]
+        planes = [
+            plane
+            for column in (steps, *others)
+            for plane in column.view("u1").reshape(-1, column.itemsize).T.copy()
+        ]
         compressor, blocks = zstandard.ZstdCompressor(level=1), []
         for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
             stream, pieces = compressor.compressobj((end - start) * len(planes)), [widths]

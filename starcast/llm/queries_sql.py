@@ -2,7 +2,8 @@
 
 HAMMING_NEIGHBOURS = """
 WITH codes AS (
-    SELECT vec_id, array_to_string([IF(x > 0 AND NOT isnan(x), 1, 0) FOR x IN embedding], '') AS bits
+    SELECT vec_id,
+           array_to_string([IF(x > 0 AND NOT isnan(x), 1, 0) FOR x IN embedding], '') AS bits
     FROM embeddings WHERE len(embedding) > 0
 ),
 pairs AS (

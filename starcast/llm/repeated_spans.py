@@ -60,7 +60,8 @@ def _span_words(words: Words, size: SpanSize) -> tuple[np.ndarray, np.ndarray, n
     places = np.arange(len(bounds))
 
     def shortest_runs(bounds: np.ndarray) -> np.ndarray:
-        usual = np.maximum(places + size.sentences, np.searchsorted(bounds, bounds + size.min_words))
+        wordy = np.searchsorted(bounds, bounds + size.min_words)
+        usual = np.maximum(places + size.sentences, wordy)
         return np.minimum(usual, np.searchsorted(bounds, bounds + size.enough_words))
 
     ahead = shortest_runs(bounds)

@@ -105,7 +105,7 @@ def novelty(string: str, primer: str) -> float:
         strategy=zstandard.STRATEGY_LAZY2,
     )
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    # No match can start in the last few bytes, and a frame has a fixed cost; the padding bears both.
+    # The padding lets a match reach the end of the string, and stands for the frame's fixed cost.
     padding = bytes(32)
     added_bytes = len(compress(string.encode() + padding)) - len(compress(padding))
     random_bits = 4 if re.fullmatch("[0-9A-Fa-f-]+", string) else 6
@@ -116,7 +116,7 @@ def novelty(string: str, primer: str) -> float:
 class SecretScanner:
     """Finds secrets as spans ``(kind, start, end)`` in code points, ordered by start and kind.
 
-    * ``assign``: a value of six or more characters assigned to a password, secret, token or API key.
+    * ``assign``: six or more characters assigned to a password, secret, token or API key.
     * ``access``: an access key id, ``AKIA`` and at least sixteen capitals or digits.
     * ``hex``: a run of at least 24 lower-case hexadecimal digits.
     * ``novel``: any other string of ``min_length`` in a sensitive context whose :func:`novelty`
