@@ -52,7 +52,7 @@ def running_totals(rows: DataFrame, group: str, order: str, *weights: str) -> Da
     for name, run, *sums in sorted(runs.groupBy(group, "_run").sum(*weights).collect()):
         starts.append((name, run, *(totals[name, weight] for weight in weights)))
         totals.update({(name, weight): total for weight, total in zip(weights, sums)})
-    sums = ", ".join(f"{weight}_{kind} BIGINT" for kind in ("so_far", "total") for weight in weights)
+    sums = ", ".join(f"{w}_{kind} BIGINT" for kind in ("so_far", "total") for w in weights)
     places = small_frame(
         rows.sparkSession,
         ((*start, *(totals[start[0], weight] for weight in weights)) for start in starts),

@@ -71,7 +71,9 @@ def liked_candidates(model: FactorModel, ratings: DataFrame, holdout: DataFrame)
     return materialize(lookup(unrated, *known, how="inner"))
 
 
-def ranking_quality(lists: DataFrame, liked: DataFrame, n_businesses: int, k: int = 10) -> DataFrame:
+def ranking_quality(
+    lists: DataFrame, liked: DataFrame, n_businesses: int, k: int = 10
+) -> DataFrame:
     """``precision``, ``recall``, ``ndcg`` and ``coverage`` of the lists' first 1 to ``k`` places.
 
     The first three are means over the ``n_users`` who have a ``liked`` business. Coverage is the

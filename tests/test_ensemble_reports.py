@@ -136,7 +136,8 @@ def test_published_averages_matter_most_to_the_trees(spark, data):
 
 
 def test_every_learned_model_beats_the_mean(spark, data_dir, holdout):
-    report = local(ensemble.compare_models_on_holdout(spark, data_dir, FEW_TREES)).set_index("model")
+    report = local(ensemble.compare_models_on_holdout(spark, data_dir, FEW_TREES))
+    report = report.set_index("model")
     assert report.rmse["mean"] == pytest.approx(mean_rmse(data_dir))
     assert report.rmse["ensemble"] == pytest.approx(rmse(holdout.stars, holdout.prediction))
     assert (report.reduction[["tree", "factor", "ensemble"]] > 0.1).all()

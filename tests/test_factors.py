@@ -250,7 +250,8 @@ def test_recommendations_are_the_true_top_ten(spark, data_dir, fitted):
 
 def test_ranking_quality_of_learned_and_popular_lists(spark, odd_dir):
     ratings, holdout = table(odd_dir, "ratings"), table(odd_dir, "holdout_ratings").dropna()
-    rated, counts = ratings.groupby("user_id").business_id.agg(set), ratings.business_id.value_counts()
+    rated = ratings.groupby("user_id").business_id.agg(set)
+    counts = ratings.business_id.value_counts()
     last = holdout.drop_duplicates(["user_id", "business_id"], keep="last").query("stars >= 4")
     liked = {
         user: wanted
@@ -261,7 +262,7 @@ def test_ranking_quality_of_learned_and_popular_lists(spark, odd_dir):
     learned = local(factors.recommend_top_businesses(spark, odd_dir), "list_rank")
     both_lists = (
         dict(learned.groupby("user_id").business_id.agg(list)),
-        {user: [business for business in ranked if business not in own] for user, own in rated.items()},
+        {user: [name for name in ranked if name not in own] for user, own in rated.items()},
     )
 
     def quality(lists: dict, k: int) -> list[float]:
@@ -274,6 +275,7 @@ def test_ranking_quality_of_learned_and_popular_lists(spark, odd_dir):
         return [*np.mean(per_user, axis=0).tolist(), len(shown) / len(counts)]
 
     expected = [
-        (k, len(liked), *quality(both_lists[0], k), *quality(both_lists[1], k)) for k in range(1, 11)
+        (k, len(liked), *quality(both_lists[0], k), *quality(both_lists[1], k))
+        for k in range(1, 11)
     ]
     assert_same_rows(factors.recommendation_quality(spark, odd_dir), expected)

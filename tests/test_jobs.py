@@ -255,11 +255,13 @@ def test_saved_models_are_judged_without_being_touched(data, home, run, tmp_path
 def test_the_winners_of_both_searches_are_saved_and_adopted(spark, data, tmp_path):
     grids = {"max_depth": (1, 3), "trees": (1,)}, {"penalty": (0.02, 0.5, 5.0)}
     report = local(tune.adopt_winners(data, str(tmp_path), *grids, SETTINGS, AS_OF))
-    report, adopted = report.set_index("model"), ModelFolder(spark, str(tmp_path)).current().settings
+    report = report.set_index("model")
+    adopted = ModelFolder(spark, str(tmp_path)).current().settings
     for model, metric, setting in (("tree", "mse", "max_depth"), ("factor", "rmse", "penalty")):
         search = tune.SavedSearch(spark, str(tmp_path), f"{model}s")
         candidates, row = local(search.candidates, f"mean_{metric}"), report.loc[model]
-        assert (row.n_candidates, row.cv_error) == (len(candidates), candidates[f"mean_{metric}"][0])
+        assert row.n_candidates == len(candidates)
+        assert row.cv_error == candidates[f"mean_{metric}"][0]
         assert row.rmse == pytest.approx(candidates.holdout_rmse[0], abs=1e-9)
         assert candidates[setting][0] == row[setting] == report[setting]["ensemble"]
         assert asdict(getattr(adopted, model)) == search.winner

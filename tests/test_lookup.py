@@ -67,14 +67,15 @@ def test_few_pairs_with_a_long_list_are_spread_over_tasks(
     users = small_frame(
         spark, [(1, "hub", ",".join(friends))], "line_no BIGINT, user_id STRING, friends STRING"
     )
-    pairs = small_frame(spark, [(n, "hub", f"b{n}", None) for n in range(16)], RATINGS).drop("stars")
-    ratings = small_frame(spark, [(1, f, f"b{n}", 4.0) for f in friends for n in range(16)], RATINGS)
+    pairs = spark.range(16).selectExpr("'hub' AS user_id", "concat('b', id) AS business_id")
+    rated = [(1, friend, f"b{number}", 4.0) for friend in friends for number in range(16)]
+    ratings = small_frame(spark, rated, RATINGS)
     stored = []
     monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
 
     found = graph.friend_ratings(pairs, ratings, users)
     assert_same_rows(found.select("n_friends_rated", "friend_mean_stars"), [(60, 4.0)] * 16)
-    entries = next(rows for rows in stored if rows.columns == ["user_id", "business_id", "friend_id"])
+    entries = next(rows for rows in stored if rows.columns == [*pairs.columns, "friend_id"])
     sizes = [row["count"] for row in entries.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 16 * 60 and max(sizes) < sum(sizes) / 2
 

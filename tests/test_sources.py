@@ -65,7 +65,8 @@ def test_parquet_inputs_are_checked_like_text_unless_told_otherwise(spark, tmp_p
         strict.ratings()
     with pytest.raises(BadRecordError, match="user_profiles.parquet, line 3: bad_field"):
         strict.users()
-    assert [rows.count() for rows in (strict.holdout(), lenient.ratings(), lenient.users())] == [2, 3, 1]
+    assert strict.holdout().count() == 2
+    assert (lenient.ratings().count(), lenient.users().count()) == (3, 1)
 
     (tmp_path / "users.jsonl").write_text(json.dumps(profile))
     from_text = inputs.read_users(spark, str(tmp_path / "users.jsonl"), strict=False)
@@ -198,7 +199,8 @@ def test_a_scope_frees_only_the_scratch_space_taken_inside_it(spark):
     earlier = cluster.materialize(spark.range(2))
     with cluster.scratch_scope(), ThreadPoolExecutor(1) as other_job:
         beside = other_job.submit(cluster.materialize, spark.range(2)).result()
-        own = [cluster.materialize(earlier), *cluster.map_concurrently(spark, cluster.materialize, [earlier])]
+        own = cluster.map_concurrently(spark, cluster.materialize, [earlier])
+        own.append(cluster.materialize(earlier))
         inside = [path for rows in own for path in rows.inputFiles()]
     assert inside and not any(files.exists(spark, path) for path in inside)
     assert earlier.count() == beside.count() == 2
