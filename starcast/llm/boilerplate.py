@@ -1,8 +1,11 @@
 """Remove the lines that a site repeats on many of its pages. Built-in functions only.
 
 Lines are counted per host as pairs of hashes, summed in each task before the shuffle, so a large
-host or a ubiquitous line burdens no single task. Each page then receives the hashes of its own
+host or a ubiquitous line burdens no single task. Each page is then joined to its host's list of
 boilerplate lines and filters its text in place; texts are never exploded and reassembled.
+
+That list doesn't grow with the host: no more than ``1 / max_ratio`` times the lines of its average
+page can each be on that share of its pages.
 """
 
 from __future__ import annotations
@@ -10,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.frames import ROW_KEY, row_key, settle, stow, text_of, unstow
-from starcast.operators.lookup import lookup
+from starcast.llm.frames import settle, stow, text_of, unstow
+from starcast.operators.lookup import hot_keys, lookup
 
 _BLANKS = " \t\r\v\f"
 
@@ -22,10 +25,19 @@ def url_host(url: str | Column) -> Column:
     return F.regexp_extract(F.lower(url), host, 1)
 
 
-def _line_keys(lines: Column) -> Column:
-    """A hash of each line that ignores blanks around it; null for a blank line."""
-    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_BLANKS)))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+def _line_key(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(_BLANKS)))
+
+
+def _is_among(key: Column, ordered: Column) -> Column:
+    """Whether a sorted array, which may be null, holds ``key``; a binary search."""
+
+    def advance(place: Column, power: Column) -> Column:
+        further = place + F.pow(2, power).cast("int")
+        return F.when(F.get(ordered, further) <= key, further).otherwise(place)
+
+    powers = F.sequence(F.floor(F.log2(F.array_size(ordered))), F.lit(0))
+    return F.get(ordered, F.aggregate(powers, F.lit(0), advance)).eqNullSafe(key)
 
 
 def remove_boilerplate(
@@ -34,50 +46,50 @@ def remove_boilerplate(
     *,
     max_ratio: float = 0.02,
     min_pages: int = 5,
-    id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Drop each line that more than ``max_ratio`` of its host's pages contain.
 
-    A line must also be on ``min_pages`` pages, or a small host would lose everything. Every row
-    stays, with its text rewritten and with ``n_lines`` and ``n_removed_lines`` added.
+    A line must also be on ``min_pages`` pages, or a small host would lose everything. Blanks around
+    a line are ignored. Every row stays, with its text rewritten and with ``n_lines`` and
+    ``n_removed_lines`` added.
 
-    Each row is a page, also if it is repeated or its id is null, and counts once for a line that it
-    has twice. Rows with a null host form one host. A ratio of exactly ``max_ratio`` stays, as do
-    blank lines. A null text stays null; like an empty one, it has no lines.
+    Each row is a page, also a repeated one, and counts once for a line that it has twice. Rows with
+    a null host form one host. A line with a ratio of exactly ``max_ratio`` stays, as do blank
+    lines. A null text stays null; like an empty one, it has no lines.
     """
-    pages = stow(
-        docs,
-        **row_key(id_column, host, text_column),
-        host=F.xxhash64(host),
-        text=F.col(text_column).cast("string"),
-        lines=F.split(text_of(text_column), "\n"),
-    ).withColumn("line_keys", _line_keys(F.col("lines")))
-    # An outer explode keeps the optimizer from computing the keys again for a filter of its own.
-    page_lines = pages.select(
-        *ROW_KEY, "host", F.explode_outer(F.array_distinct("line_keys")).alias("line")
-    ).where("line IS NOT NULL")
-
-    hosts = settle(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
-    counted = page_lines.groupBy("host", "line").agg(F.count("*").alias("n_pages"))
-    frequent = counted.where(F.col("n_pages") >= min_pages)
+    host = F.xxhash64(host).alias("host")
+    hosts = settle(docs.groupBy(host).agg(F.count("*").alias("host_pages")))
+    hot = hot_keys(hosts, "host", "host_pages")
+
+    keys = F.array_distinct(F.transform(F.split(text_of(text_column), "\n"), _line_key))
+    frequent = (
+        docs.select(host, F.explode(F.array_remove(keys, _line_key(F.lit("")))).alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("n_pages"))
+        .where(F.col("n_pages") >= min_pages)
+    )
     boilerplate = settle(
-        lookup(frequent, (hosts, "host", "host_pages"), how="inner")
+        lookup(frequent, (hosts, "host", hot), how="inner")
         .where(F.col("n_pages") / F.col("host_pages") > max_ratio)
-        .drop("host_pages")
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("line")).alias("unwanted"))
     )
 
-    key = ["host", "line"]
-    found = lookup(page_lines, (boilerplate, key, "n_pages"), how="inner")
-    unwanted = settle(found.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("unwanted")))
-
-    def is_wanted(_: Column, place: Column) -> Column:
-        return ~F.array_contains("unwanted", F.col("line_keys")[place]).eqNullSafe(True)
-
-    cleaned = pages.join(unwanted, ROW_KEY, "left").withColumn("wanted", F.filter("lines", is_wanted))
+    # The hash of the text is what spreads the pages of a hot host, should they be shuffled.
+    pages = stow(docs, host=host, spread=F.xxhash64(text_column))
+    text, unwanted = F.col("row")[text_column].cast("string"), F.col("unwanted")
+    cleaned = (
+        lookup(pages, (boilerplate, "host", hot))
+        .withColumn("lines", F.split(F.make_valid_utf8(text), "\n"))
+        .withColumn("wanted", F.filter("lines", lambda line: ~_is_among(_line_key(line), unwanted)))
+    )
+    n_lines, n_wanted = (
+        F.when(text != "", F.size(lines)).otherwise(0).cast("long") for lines in ("lines", "wanted")
+    )
     return unstow(
         cleaned,
-        **{text_column: F.when(F.col("text").isNotNull(), F.array_join("wanted", "\n"))},
-        n_lines=F.when(F.col("text") != "", F.size("lines")).otherwise(0).cast("long"),
-        n_removed_lines=(F.size("lines") - F.size("wanted")).cast("long"),
+        **{text_column: F.array_join("wanted", "\n")},
+        n_lines=n_lines,
+        n_removed_lines=n_lines - n_wanted,
     )
