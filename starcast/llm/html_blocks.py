@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -35,6 +36,8 @@ _MARKUP = re.compile(
     | <(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?""",
     re.DOTALL | re.VERBOSE,
 )
+# A number this long is no character, and Python would refuse to convert a far longer one.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
@@ -54,7 +57,7 @@ class Node:
 class _TreeBuilder:
     """Block elements become nodes; inline ones only add to the counts of their run of text."""
 
-    def __init__(self, is_unwanted):
+    def __init__(self, is_unwanted: Callable[[str, str], bool]):
         self.nodes = [Node("body", None)]
         self._is_unwanted = is_unwanted
         # Each open element's tag, the block it lies in, and whether its text is left out.
@@ -124,11 +127,12 @@ class _TreeBuilder:
         del self._open[place:]
 
 
-def parse_blocks(html: str, is_unwanted) -> list[Node]:
+def parse_blocks(html: str, is_unwanted: Callable[[str, str], bool]) -> list[Node]:
     """The nodes in page order, the body first; as yet only runs of text have counts.
 
     The text of an inline element is left out if ``is_unwanted(tag, attributes)``.
     """
+    html = _OVERLONG_REFERENCE.sub("\ufffd", html)
     tree, place = _TreeBuilder(is_unwanted), 0
     while markup := _MARKUP.search(html, place):
         if markup.start() > place:

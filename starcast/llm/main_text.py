@@ -30,9 +30,9 @@ FURNITURE_TAGS = set(
 )
 FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
-    social sponsor sponsored subscribe""".split()
+    complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sidebar social sponsor sponsored subscribe""".split()
 )
 
 # The density measures a node's links against the page's, and stops rewarding length on a page with
@@ -47,22 +47,23 @@ _LINK_LIST_SHARE = 0.75
 _PROSE_TAGS = {"p", "h2", "h3", "h4", "blockquote", "pre"}
 
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Class names such as has-sidebar or tag-social describe a page or its topic, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+# Class names such as has-sidebar, tag-social or post-header don't make an element furniture.
+_HARMLESS_CLASS = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S+|\b(?:article|entry|post|story)[-_]*[Hh]eader"
+)
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in FURNITURE_TAGS:
-        return True
+def _is_furniture(tag: str, attributes: str, in_article: bool = False) -> bool:
+    marks = {tag} & FURNITURE_TAGS
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
             return True
         if name in ("class", "id", "role"):
-            words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_CLASS.sub("", value))
-            if not FURNITURE_WORDS.isdisjoint(map(str.lower, words)):
-                return True
-    return False
+            words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _HARMLESS_CLASS.sub("", value))
+            marks |= FURNITURE_WORDS.intersection(map(str.lower, words))
+    # An article's own header holds its title.
+    return bool(marks - {"header"} if in_article else marks)
 
 
 def _path(node: Node | None) -> Iterator[Node]:
@@ -73,7 +74,7 @@ def _path(node: Node | None) -> Iterator[Node]:
 
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Drop furniture, except a wrapper around most of the page and the header of an article."""
+    """Drop furniture, except for a wrapper around the title and most of the page."""
     chars = defaultdict(int)
     for node in reversed(nodes):
         chars[node] += node.chars
@@ -87,9 +88,9 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
         if node.parent not in in_article:
             continue
         spared = node in wrappers and 2 * chars[node] > chars[None]
-        tag = "div" if node.tag == "header" and in_article[node.parent] else node.tag
-        if not node.tag or spared or not _is_furniture(tag, node.attributes):
-            in_article[node] = in_article[node.parent] or node.tag == "article"
+        inside = in_article[node.parent]
+        if not node.tag or spared or not _is_furniture(node.tag, node.attributes, inside):
+            in_article[node] = inside or node.tag in ("article", "main")
     return list(in_article)
 
 
