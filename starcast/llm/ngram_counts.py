@@ -3,24 +3,30 @@
 Nearly every trigram of a corpus is unique, so one row each would shuffle several times the size of
 the corpus. Instead a task sums its own counts and sends each shard one compressed, columnar block.
 Shards go by the hash of the whole n-gram, so neither a frequent word nor a frequent context makes
-one of them large.
+one of them large. Where shards are so many that blocks would be tiny, counts travel in several
+hops, each of which tells a few more leading bits of the hashes apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.llm.arrays import bounds_of, hash_columns, narrow, objects, run_heads, sort_order
 from starcast.llm.hash_arrays import HashArrays, leading_bits
 
 BLOCKS_SCHEMA = "shard INT, block BINARY"
 
+# A task splits its counts into at most 2 ** HOP_BITS blocks.
+HOP_BITS = 10
+
 
 @dataclass(frozen=True)
 class Counts:
@@ -45,14 +51,14 @@ class Counts:
         examples = order[lasts]
         return hashes[examples], Counts([column[examples] for column in self.grams], totals)
 
-    def blocks(self, table: HashArrays) -> pa.RecordBatch:
-        """The totals as one block for each shard of ``table`` that they belong to.
+    def blocks(self, table: HashArrays, known_bits: int = 0) -> pa.RecordBatch:
+        """The totals as blocks for the next hop towards their shards of ``table``.
 
         A block is sorted by the first token, which is stored as differences. It holds the width of
         each column and then, column by column, all lowest bytes, all second bytes, and so on.
         """
         hashes, totals = self.summed()
-        shards = narrow(leading_bits(hashes, table.shard_bits))
+        shards = narrow(leading_bits(hashes, min(known_bits + HOP_BITS, table.shard_bits)))
         order = sort_order(totals.grams[0])
         order = order[np.argsort(shards[order], kind="stable")]
         starts = np.flatnonzero(run_heads(shards[order]))
@@ -102,11 +108,23 @@ def sum_by_shard(
     ``finish`` returns.
     """
 
+    def read(rows: pa.Table) -> Counts:
+        return Counts.concat(Counts.from_block(block, *shape) for block in objects(rows["block"]))
+
+    def pass_on(known_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield read(pa.Table.from_batches(received)).blocks(table, known_bits)
+
     def sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches))
-        parts = (Counts.from_block(block, *shape) for block in objects(rows["block"]))
-        yield from finish(rows["shard"][0].as_py(), *Counts.concat(parts).summed())
-
+        yield from finish(rows["shard"][0].as_py(), *read(rows).summed())
+
+    for known_bits in range(HOP_BITS, table.shard_bits, HOP_BITS):
+        # Going by the sender, not by the block, lets a repeated task send its counts the same way.
+        spread = table.n_shards >> known_bits
+        place = F.col("shard") * spread + F.spark_partition_id() % spread
+        arrived = blocks.withColumn("place", place).repartitionById(table.n_shards, "place")
+        blocks = arrived.mapInArrow(partial(pass_on, known_bits), BLOCKS_SCHEMA)
     numbers = blocks.sparkSession.range(table.n_shards, numPartitions=1)
     empty_blocks = numbers.selectExpr("int(id) AS shard", "x'' AS block")
     shards = blocks.union(empty_blocks).repartitionById(table.n_shards, "shard")
