@@ -12,10 +12,8 @@ ones join the dictionary. A second pass scans the texts. Neither shuffles any te
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +42,7 @@ _PATTERNS = {
 _SENSITIVE_NAME = r"(?i:pass|pwd|secret|token|key|auth|bearer|credential|cookie|session|signature)"
 _CONTEXT_CHARS = 40
 _STRING = re.compile(r"[A-Za-z0-9+/_~-]+(?:[.!$%^*#@]+[A-Za-z0-9+/_~-]+)*={0,2}")
-_PLAIN_WORDS = re.compile(r"[A-Z]?[a-z]*(?:[./_-]+[A-Z]?[a-z]*)*|[A-Z_]+|[0-9.-]+")
+_PLAIN_WORDS = re.compile(r"[A-Z]?[a-z]*(?:[./_-][A-Z]?[a-z]*)*|[A-Z_]+|[0-9.-]+")
 _IDENTIFIER_WORD = re.compile(r"[A-Z]?[a-z]{3,15}|[A-Z]{3,15}")
 
 # Common words of identifiers and placeholders, known before anything is learned from a corpus.
@@ -120,7 +118,8 @@ class SecretScanner:
     * ``access``: an access key id, ``AKIA`` and at least sixteen capitals or digits.
     * ``hex``: a run of at least 24 lower-case hexadecimal digits.
     * ``novel``: any other string of ``min_length`` in a sensitive context whose :func:`novelty`
-      reaches ``min_novelty``, unless it is unquoted and only plain words or a number.
+      reaches ``min_novelty``, unless it is unquoted and only plain words or a number. It is
+      reported wherever it occurs in that text.
 
     A null or empty text has no spans. Repeated rows get equal results, and all columns but the text
     may be null. The dictionary holds up to ``dictionary_words`` of the corpus's own.
@@ -139,6 +138,17 @@ class SecretScanner:
         common = "_".join(COMMON_WORDS)
         return "_".join([*reversed(learned), common.upper(), common.title(), common])
 
+    def _is_novel(self, string: re.Match, dictionary: str) -> bool:
+        text, (start, end) = string.string, string.span()
+        if end - start < self.min_length:
+            return False
+        if text[start - 1] not in "\"'" and _PLAIN_WORDS.fullmatch(string[0]):
+            return False
+        before = text[max(start - _SURROUNDING_CHARS, 0) : start]
+        primer = f"{dictionary}\n{text[end : end + _SURROUNDING_CHARS]}\n{before}"
+        # A secret that is written twice must not explain itself.
+        return novelty(string[0], primer.replace(string[0], "")) >= self.min_novelty
+
     def _scan(self, text: str, dictionary: str) -> list[Span]:
         spans = [
             (kind, *match.span(1))
@@ -146,20 +156,17 @@ class SecretScanner:
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least_length
         ]
-        spans.sort(key=lambda span: span[1])
-        starts = [start for _, start, _ in spans]
-        covered_to = [0, *accumulate((end for _, _, end in spans), max)]
-        for string in _sensitive_strings(text):
-            start, end = string.span()
-            if end - start < self.min_length or covered_to[bisect_left(starts, start + 1)] >= end:
-                continue
-            if text[start - 1] not in "\"'" and _PLAIN_WORDS.fullmatch(string[0]):
-                continue
-            before = text[max(start - _SURROUNDING_CHARS, 0) : start]
-            primer = f"{dictionary}\n{text[end : end + _SURROUNDING_CHARS]}\n{before}"
-            # A secret that is written twice must not explain itself.
-            if novelty(string[0], primer.replace(string[0], "")) >= self.min_novelty:
-                spans.append(("novel", start, end))
+        covered = np.zeros(len(text), bool)
+        for _, start, end in spans:
+            covered[start:end] = True
+
+        def uncovered(strings: Iterator[re.Match]) -> Iterator[re.Match]:
+            return (string for string in strings if not covered[slice(*string.span())].all())
+
+        candidates = uncovered(_sensitive_strings(text))
+        if novel := {string[0] for string in candidates if self._is_novel(string, dictionary)}:
+            everywhere = (string for string in _STRING.finditer(text) if string[0] in novel)
+            spans += [("novel", *string.span()) for string in uncovered(everywhere)]
         return sorted(spans, key=lambda span: span[1])
 
     def _scan_all(self, texts: pa.Array, dictionary: str) -> Iterator[tuple[int, str, list[Span]]]:
