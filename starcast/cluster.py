@@ -28,7 +28,7 @@ MIN_TASK_BYTES = 64 << 10
 
 _SETUP_LOCK = threading.Lock()
 # The scratch folders of the job that is running in this context, if it wants them freed.
-_SCOPE: ContextVar[set[_ScratchFolder]] = ContextVar("scratch_scope")
+_SCOPE: ContextVar[set[ScratchFolder]] = ContextVar("scratch_scope")
 
 
 def session_builder(app_name: str = "starcast") -> SparkSession.Builder:
@@ -78,7 +78,7 @@ def _local_folder(spark: SparkSession) -> str:
     return folder
 
 
-class _ScratchFolder:
+class ScratchFolder:
     """A uniquely named folder of this process's own making, inside the shared folder."""
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -88,6 +88,7 @@ class _ScratchFolder:
         self._scope.add(self)
 
     def drop(self) -> None:
+        """Remove the folder with all that was put into it."""
         filesystem, own_folder = files.resolve(self._spark, self.path)
         filesystem.delete(own_folder, True)
         self._scope.discard(self)
@@ -95,7 +96,7 @@ class _ScratchFolder:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return _ScratchFolder(spark, purpose).path
+    return ScratchFolder(spark, purpose).path
 
 
 @contextmanager
@@ -128,7 +129,7 @@ class ScratchTable:
     """
 
     def __init__(self, rows: DataFrame):
-        self._folder = _ScratchFolder(rows.sparkSession, "table")
+        self._folder = ScratchFolder(rows.sparkSession, "table")
         rows.write.parquet(self._folder.path)
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
 
