@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.cluster import ScratchTable
+from starcast.cluster import ScratchFolder, scratch_scope
 from starcast.llm.boilerplate import remove_boilerplate
 from starcast.llm.frames import read_table, stow, transient_shuffles, unstow
 from starcast.llm.near_duplicates import drop_near_duplicates
@@ -65,10 +65,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each result written as Parquet and read again."""
     docs, earlier = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        with transient_shuffles(spark):
-            table = ScratchTable(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = ScratchFolder(spark, name)
+        with scratch_scope(), transient_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(result.path)
         if earlier:
             earlier.drop()
-        docs, earlier = table.rows, table
+        docs, earlier = spark.read.parquet(result.path), result
     return docs
