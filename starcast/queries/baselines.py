@@ -38,8 +38,7 @@ def baseline_fold_metrics(
     return baselines.mean_fold_metrics(cyclic_folds(ratings, FOLDS), FOLDS)
 
 
-def _published_stars(spark: SparkSession, sf_dir: str, default: float | None) -> DataFrame:
-    data = Workspace(spark, sf_dir, options)
+def _published_stars(data: Workspace, default: float | None) -> DataFrame:
     return baselines.with_published_stars(
         data.labelled_holdout(), data.users(), data.businesses(), default
     )
@@ -49,14 +48,13 @@ def baseline_blend_sweep(
     spark: SparkSession, sf_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """The holdout error of blends of the user's and the business's published averages."""
-    return evaluation.blend_sweep(
-        _published_stars(spark, sf_dir, None), "user_stars", "business_stars"
-    )
+    scored = _published_stars(Workspace(spark, sf_dir, options), None)
+    return evaluation.blend_sweep(scored, "user_stars", "business_stars")
 
 
 def error_histogram(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """The holdout errors of the business's published stars, in five buckets."""
-    scored = _published_stars(spark, sf_dir, NEUTRAL_STARS)
+    scored = _published_stars(Workspace(spark, sf_dir, options), NEUTRAL_STARS)
     return evaluation.error_histogram(scored.withColumnRenamed("business_stars", "prediction"))
 
 
@@ -65,4 +63,5 @@ def rmse_confidence_interval(
 ) -> DataFrame:
     """Whether the two published averages really differ in holdout error, by a paired bootstrap."""
     predictors = {"user": F.col("user_stars"), "business": F.col("business_stars")}
-    return evaluation.bootstrap_rmse(_published_stars(spark, sf_dir, NEUTRAL_STARS), predictors)
+    scored = _published_stars(Workspace(spark, sf_dir, options), NEUTRAL_STARS)
+    return evaluation.bootstrap_rmse(scored, predictors)
