@@ -119,15 +119,13 @@ class MinHash:
             [sizes, fingerprints, signatures], ["n_shingles", "fingerprint", "signature"]
         )
 
-    def bucket_keys(self, signatures: pa.Array) -> pa.Array:
-        """Per signature, a hash of every chunk with every choice of erring places left out."""
+    def bucket_keys(self, signatures: pa.Array) -> np.ndarray:
+        """A row per signature, with a hash of each chunk for each choice of places to leave out."""
         exact_places = combinations(range(self.chunk_length), self.chunk_length - self.chunk_errors)
         chunk_starts = self.chunk_length * np.arange(self.n_chunks)
         places = np.concatenate([chunk_starts[:, None] + exact for exact in exact_places])
         symbols, numbers = _symbols(signatures), np.arange(len(places), dtype=np.uint64)
-        keys = hash_columns([numbers, *(symbols[:, column] for column in places.T)])
-        bounds = np.arange(len(signatures) + 1, dtype=np.int32) * len(places)
-        return pa.ListArray.from_arrays(bounds, keys.ravel().view(np.int64))
+        return hash_columns([numbers, *(symbols[:, column] for column in places.T)])
 
     def signature_test(self, rows: pa.StructArray) -> Callable:
         """For rows with a ``signature``: picks those within ``max_distance`` of a given row."""

@@ -10,9 +10,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.arrays import sort_order
 from starcast.llm.frames import ROW_KEY, row_key, settle, stow, text_function, text_of, unstow
 from starcast.llm.linking import link_groups
 from starcast.llm.minhash import SKETCH_SCHEMA, MinHash
@@ -24,10 +29,34 @@ BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 20
 
 
+def _shared_entries(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """``(node, group)`` for every bucket of the index that holds more than one node.
+
+    Two entries from a batch are enough to show that their bucket is shared. Any further ones are
+    salted, so no task receives a hot bucket whole, and the index is shuffled only this once.
+    """
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = minhash.bucket_keys(batch["signature"])
+            order = sort_order(keys.ravel())
+            group, node = keys.ravel()[order], batch["node"].to_numpy()[order // keys.shape[1]]
+            salt = np.zeros_like(node)
+            salt[2:] = np.where(group[2:] == group[:-2], node[2:] + 1, 0)
+            yield pa.record_batch({"node": node, "group": group.view(np.int64), "salt": salt})
+
+    return (
+        nodes.select("node", "signature")
+        .mapInArrow(entries, "node BIGINT, group BIGINT, salt BIGINT")
+        .selectExpr("*", "count(*) OVER (PARTITION BY group, salt) AS n")
+        .where("n > 1 OR salt > 0")
+        .select("node", "group")
+    )
+
+
 def _neighbourhoods(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """The components of all pairs of nodes whose signatures are close."""
-    keys = text_function(minhash.bucket_keys, "array<bigint>")(F.col("signature"))
-    entries = nodes.select("node", F.explode_outer(keys).alias("group"))
+    entries = settle(_shared_entries(nodes, minhash))
     # Similar nodes meet in many buckets; of those with the same members, one is enough.
     buckets = settle(
         entries.groupBy("group")
@@ -36,13 +65,11 @@ def _neighbourhoods(nodes: DataFrame, minhash: MinHash) -> DataFrame:
             F.min("node").alias("pivot"),
             F.bit_xor(F.xxhash64("node")).alias("members"),
         )
-        .where("group_weight > 1")
         .groupBy("group_weight", "pivot", "members")
         .agg(F.min("group").alias("group"))
         .drop("members")
     )
-    hot = hot_keys(buckets, "group", "group_weight")
-    members = settle(lookup(entries, (buckets, "group", hot), how="inner"))
+    members = settle(lookup(entries, (buckets, "group", "group_weight"), how="inner"))
     return link_groups(
         members.withColumn("weight", F.lit(1)),
         nodes.select("node", "signature"),
