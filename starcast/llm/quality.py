@@ -191,4 +191,5 @@ class QualityFilter:
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows that pass, with all their columns."""
         rejected = settle(self._verdicts(docs).where("NOT kept").select(*ROW_KEY).distinct())
-        return unstow(stow(docs, **self._row_key()).join(rejected, ROW_KEY, "anti"))
+        # The rejected rows grow with the corpus, so they are never broadcast.
+        return unstow(stow(docs, **self._row_key()).join(rejected.hint("merge"), ROW_KEY, "anti"))
