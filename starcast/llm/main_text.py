@@ -130,6 +130,17 @@ def _opening(nodes: list[Node], heart: Node) -> list[Node]:
     return []
 
 
+def _titled_part(nodes: list[Node], wrapper: Node) -> Node | None:
+    """The element that holds the first title inside ``wrapper``, which may be that itself."""
+    inside = {wrapper}
+    for node in nodes:
+        if node.parent in inside:
+            if node.tag == "h1":
+                return node.parent
+            inside.add(node)
+    return None
+
+
 def _content_roots(nodes: list[Node]) -> set[Node]:
     """The subtrees that make up the article."""
     density, density_sum = _densities(nodes)
@@ -140,6 +151,10 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
         rival = densest_child.get(node.parent, node)
         densest_child[node.parent] = max(node, rival, key=density.get)
     heart = peaks[nodes[0]]
+    titled = _titled_part(nodes, heart)
+    # Scraps around a very short article can give the body itself the largest sum.
+    if heart is nodes[0] and any(node.parent is titled and node.tag == "p" for node in nodes):
+        heart = peaks[titled]
     path = dict.fromkeys(_path(heart))
     if article := next((node for node in path if node.tag == "article"), None):
         return {article}
@@ -153,12 +168,11 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
         weighty = density_sum[part] >= _LEAST_PART_SHARE * density_sum[heart]
         return build(part) == build(heart) and bool(telling or weighty)
 
-    has_title = any(node.tag == "h1" and node.parent is heart for node in nodes)
-    opening = dict.fromkeys([] if has_title else _opening(nodes, heart))
+    opening = dict.fromkeys([] if titled else _opening(nodes, heart))
     threshold = min(density[node] for node in path)
     roots, reached = {heart, *islice(opening, 1)}, set(path)
     for node in nodes:
-        if node.parent is heart.parent and node.tag in _PROSE_TAGS and not has_title:
+        if node.parent is heart.parent and node.tag in _PROSE_TAGS and not titled:
             roots.add(node)
         elif node not in path and node.parent in reached and density[node] >= threshold:
             reached.add(node)

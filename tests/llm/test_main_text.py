@@ -52,6 +52,11 @@ def test_exactly_the_article_is_extracted(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+def test_a_very_short_article_beats_longer_scraps_around_it():
+    page = f"{MENU}<div>{NOTICE}</div><div>{TITLE}<p>Closed today.</p></div><div>{NOTICE}</div>"
+    assert main_text(page) == "A title\n\nClosed today."
+
+
 def test_inline_markup_references_and_white_space():
     html = """<p title="a>b">  Fish&nbsp;&amp;\n\tch<i>ip</i>s, <a href=x>caf&eacute;</a>
         <b>&#8364;5</b>
