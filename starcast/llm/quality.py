@@ -3,6 +3,10 @@
 One pass measures every document. Mergeable quantile sketches then give the quartiles of each signal
 per language and source, and a document goes if a signal lies far outside its group's quartiles.
 Unlike a cut at a fixed percentile, that takes nothing from a group that has no outliers.
+
+A sketch counts values in buckets of equal relative width (DDSketch; Masson et al., 2019). Sketches
+merge by adding counts, so each bucket is summed on its own, however large its group is, and the
+thresholds don't depend on the order or the partitioning of the documents.
 """
 
 from __future__ import annotations
@@ -24,8 +28,8 @@ REPEAT_WINDOW = 5
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# The sketches' error in rank is at most one part in this many.
-_SKETCH_ACCURACY = 10_000
+# The ratio of the two ends of a sketch's bucket; a quantile is within half a percent of its value.
+_BUCKET_RATIO = 1.01
 
 
 @dataclass(frozen=True)
@@ -104,31 +108,45 @@ def _measure(rows: DataFrame) -> DataFrame:
     )
 
 
+def _sketches(measured: DataFrame, signals: dict[str, str]) -> DataFrame:
+    """``n`` documents per group, ``signal`` and bucket ``value``; null is for the unsound ones."""
+
+    def bucket_value(sql: str) -> Column:
+        middle = F.pow(_BUCKET_RATIO, F.round(F.log(_BUCKET_RATIO, F.expr(sql))))
+        return F.when(~F.col("base_failed"), F.coalesce(middle, F.lit(0.0)))
+
+    group = ["language", "group"]
+    values = measured.select(*group, *(bucket_value(sql).alias(n) for n, sql in signals.items()))
+    cells = values.unpivot(group, list(signals), "signal", "value")
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
+
+
 def _group_quartiles(measured: DataFrame, rules: Sequence[Rule], min_group: int) -> DataFrame:
     """For each ``group``, its ``n_rows`` and the ``quartiles`` of its length and its signals.
 
     A group with too few sound documents takes those of its language, or else of the whole corpus.
     """
     signals = {"n_words": "n_words"} | {rule.name: rule.signal for rule in rules}
-    sound = ~F.col("base_failed")
-    sketches = (
-        F.percentile_approx(F.when(sound, F.expr(sql)), [0.25, 0.5, 0.75], _SKETCH_ACCURACY).alias(n)
-        for n, sql in signals.items()
+    quartiles = (
+        F.expr(f"percentile(value, array(0.25, 0.5, 0.75), n) FILTER (WHERE signal = '{name}')")
+        .alias(name)
+        for name in signals
     )
+    n_sound = F.expr("sum(n) FILTER (WHERE signal = 'n_words' AND value IS NOT NULL)")
+    telling = (n_sound >= min_group) | (F.grouping("language") == 1)
     levels = settle(
-        measured.rollup("language", "group").agg(
-            F.count("*").alias("n_rows"),
-            F.when(
-                (F.count_if(sound) >= min_group) | (F.grouping("language") == 1),
-                F.struct(*sketches),
-            ).alias("quartiles"),
+        _sketches(measured, signals)
+        .rollup("language", "group")
+        .agg(
+            F.expr("sum(n) FILTER (WHERE signal = 'n_words') AS n_rows"),
+            F.when(telling, F.struct(*quartiles)).alias("quartiles"),
         )
     )
     corpus = levels.where("language IS NULL").select("quartiles").scalar()
     languages = levels.where("group IS NULL").selectExpr("language", "quartiles AS wider")
     groups = levels.where("group IS NOT NULL").join(languages, "language", "left")
-    quartiles = F.coalesce("quartiles", "wider", corpus)
-    return settle(groups.select("group", "n_rows", quartiles.alias("quartiles")))
+    nearest = F.coalesce("quartiles", "wider", corpus)
+    return settle(groups.select("group", "n_rows", nearest.alias("quartiles")))
 
 
 def _breaks(rule: Rule, fence: float) -> Column:
