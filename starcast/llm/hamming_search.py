@@ -10,11 +10,12 @@ and searches it for one block, and each query then keeps the best of all shards'
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starcast.cluster import task_count
@@ -135,13 +136,18 @@ def nearest_codes(
     counts = {"shard": task_count(n_rows, *SHARD_ROWS, cores)}
     counts["block"] = task_count(n_queries, *BLOCK_QUERIES, cores // counts["shard"])
 
-    def tiled(frame: DataFrame, one: str, every: str):
-        return frame.select(
-            "id",
-            F.expr(f"rpad(code, {width}, x'00') AS code"),
+    def tiled(frame: DataFrame, one: str, every: str) -> GroupedData:
+        placed = frame.select(
+            "*",
             F.pmod(F.hash("id"), F.lit(counts[one])).alias(one),
             F.explode(F.sequence(F.lit(0), F.lit(counts[every] - 1))).alias(every),
-        ).groupBy("shard", "block")
+        ).selectExpr(
+            "id",
+            f"rpad(code, {width}, x'00') AS code",
+            f"block * {counts['shard']} + shard AS tile",
+        )
+        # A tile is few bytes but much work, so each gets a task, which Spark mustn't merge.
+        return placed.repartitionById(math.prod(counts.values()), "tile").groupBy("tile")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
