@@ -46,7 +46,7 @@ class _Shard:
         sizes = np.bincount(leading_bits(hashes, bucket_bits), minlength=1 << bucket_bits)
         remainders = (hashes << bucket_bits >> (64 - stored_bits)).astype(f"uint{stored_bits}")
         examples, row_places = distinct(hash_columns(counts))
-        rows = np.stack([column[examples] for column in counts], axis=1).astype(np.int64)
+        rows = np.stack([narrow(column[examples]) for column in counts], axis=1)
         return cls(narrow(bounds_of(sizes)), remainders, narrow(row_places), rows.ravel())
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +137,7 @@ class HashArrays:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for shard in map(self._open_shard, batch["id"].to_pylist()):
-                    first_counts = shard.rows[:: self.width][shard.row_places]
+                    first_counts = shard.rows[:: self.width][shard.row_places].astype(np.int64)
                     count, n_hashes = np.unique(first_counts, return_counts=True)
                     yield pa.record_batch({"count": count, "n_hashes": n_hashes})
 
