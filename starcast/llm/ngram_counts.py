@@ -26,6 +26,8 @@ BLOCKS_SCHEMA = "shard INT, block BINARY"
 
 # A task splits its counts into at most 2 ** HOP_BITS blocks.
 HOP_BITS = 10
+# N-grams are hashed this many at a time, which keeps the work in the processor's cache.
+_CACHED_ROWS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -42,13 +44,20 @@ class Counts:
 
     def summed(self) -> tuple[np.ndarray, Counts]:
         """The sorted hashes of the distinct n-grams, and their totals in that order."""
-        hashes = hash_columns(self.grams)
+        hashes = np.empty(len(self.grams[0]), np.uint64)
+        for start in range(0, len(hashes), _CACHED_ROWS):
+            rows = slice(start, start + _CACHED_ROWS)
+            hashes[rows] = hash_columns(column[rows] for column in self.grams)
         order = sort_order(hashes)
-        # The last of each run of equal n-grams is the one before the next run's head.
-        lasts = np.flatnonzero(np.roll(run_heads(hashes[order]), -1))
-        running = (np.cumsum(column[order], dtype=np.int64)[lasts] for column in self.counts)
-        totals = [narrow(np.diff(column, prepend=0)) for column in running]
-        examples = order[lasts]
+        heads = run_heads(hashes[order])
+        # Most n-grams occur once, so only the others are added to the head of their run.
+        later = np.flatnonzero(~heads)
+        examples, repeats, runs = order[heads], order[later], later - np.arange(1, len(later) + 1)
+        totals = []
+        for column in self.counts:
+            total = column.take(examples).astype(np.int64)
+            np.add.at(total, runs, column.take(repeats).astype(np.int64))
+            totals.append(narrow(total))
         return hashes[examples], Counts([column[examples] for column in self.grams], totals)
 
     def blocks(self, table: HashArrays, known_bits: int = 0) -> pa.RecordBatch:
