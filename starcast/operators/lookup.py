@@ -1,53 +1,61 @@
 """Joins from facts to dimensions that stay balanced when one key holds a large share of the facts.
 
 A dimension whose size is checked and small is broadcast. Otherwise both sides are shuffled and hot
-keys are salted: their facts are spread over several tasks, each of which gets a copy of the
-matching dimension rows.
+keys are salted: the facts of each are spread over as many tasks as their number calls for, and each
+of these tasks gets a copy of the matching dimension rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import fits_broadcast, scanned_bytes
+from starcast.cluster import fits_broadcast, materialize, scanned_bytes
 
 # A key with more facts than this is hot.
 HOT_KEY_ROWS = 100_000
 # Facts that come from fewer bytes than this are no burden to one task, and aren't searched.
 SMALL_INPUT_BYTES = 8 << 20
-# These bound the extra dimension rows. Hot keys beyond the heaviest ones hold a tiny share of the
-# facts each; they are joined unsalted, where adaptive execution can still split them.
-MAX_SALTED_KEYS = 2_000
-MAX_SALTS = 2_000
+# This bounds the broadcast list of hot keys to 12 MB. Any key beyond it holds under a millionth of
+# the facts, far less than a task's share, and is joined unsalted.
+MAX_SALTED_KEYS = 1_000_000
+# This bounds the copies of one dimension row.
+MAX_SALTS = 100_000
 
 Key = str | Sequence[str]
-# The number of rows that each hot value of a key brings into a join, by the value's hash.
-HotKeys = dict[int, int]
+# The ``_hash`` of each hot value of a key with its ``_n_salts``, or None if no value is hot.
+HotKeys = DataFrame | None
 
 
 def _columns(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else tuple(key)
 
 
+def _with_salts(loads: DataFrame) -> HotKeys:
+    """The hot ones among the values ``(_hash, load)``, where a hash may occur more than once."""
+    heavy = loads.where(F.col("load") > HOT_KEY_ROWS)
+    if heavy.isEmpty():
+        return None
+    n_salts = f"int(least(ceil(2 * max(load) / {HOT_KEY_ROWS}), {MAX_SALTS})) AS _n_salts"
+    salts = heavy.groupBy("_hash").agg(F.expr(n_salts))
+    return materialize(salts.orderBy(F.desc("_n_salts")).limit(MAX_SALTED_KEYS))
+
+
 def hot_keys(loads: DataFrame, key: Key, load: str) -> HotKeys:
-    """The hot values of ``key``, from a table whose column ``load`` already counts their rows."""
-    heavy = loads.where(F.col(load) > HOT_KEY_ROWS).orderBy(F.desc(load))
-    return dict(heavy.select(F.xxhash64(*_columns(key)), load).take(MAX_SALTED_KEYS))
+    """The hot values of ``key``, from a stored table whose column ``load`` counts their rows."""
+    return _with_salts(loads.select(F.xxhash64(*_columns(key)), load).toDF("_hash", "load"))
 
 
 def _find_hot_keys(facts: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple, HotKeys]:
     """The hot values of each key, all from one scan."""
-    hot = {key: {} for key in keys}
-    if keys and scanned_bytes(facts) > SMALL_INPUT_BYTES:
-        hashes = facts.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))))
-        heavy = hashes.groupBy("pos", "col").count().where(f"count > {HOT_KEY_ROWS}")
-        for key_no, value, count in heavy.orderBy(F.desc("count")).take(MAX_SALTED_KEYS):
-            hot[keys[key_no]][value] = count
-    return hot
+    if not keys or scanned_bytes(facts) <= SMALL_INPUT_BYTES:
+        return dict.fromkeys(keys)
+    hashes = facts.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))))
+    loads = hashes.groupBy("pos", "col").count().toDF("key_no", "_hash", "load")
+    heavy = materialize(loads.where(F.col("load") > HOT_KEY_ROWS))
+    return {key: _with_salts(heavy.where(f"key_no = {no}")) for no, key in enumerate(keys)}
 
 
 def _row_hash(rows: DataFrame) -> Column:
@@ -60,16 +68,19 @@ def _salted(
     facts: DataFrame,
     dimension: DataFrame,
     key: tuple[str, ...],
-    hot: HotKeys,
+    hot: DataFrame,
     spread: Column,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt``: one of many for a hot fact, and all of them for its match."""
-    salts = min(math.ceil(2 * max(hot.values()) / HOT_KEY_ROWS), MAX_SALTS)
-    hashes = ", ".join(f"{value}L" for value in hot)
-    n_salts = F.expr(f"IF(xxhash64({', '.join(key)}) IN ({hashes}), {salts}, 1)")
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        listed = rows.join(F.broadcast(hot), F.xxhash64(*key) == F.col("_hash"), "left")
+        return listed.withColumn("_salt", salt).drop(*hot.columns)
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
     return (
-        facts.withColumn("_salt", F.pmod(spread, n_salts).cast("int")),
-        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
+        with_salt(facts, F.pmod(spread, n_salts).cast("int")),
+        with_salt(dimension, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )
 
 
@@ -102,7 +113,7 @@ def lookup(
     for dimension, key, is_small in steps:
         if is_small:
             joined = joined.join(F.broadcast(dimension), list(key), how)
-        elif hot[key]:
+        elif hot[key] is not None:
             salted, copies = _salted(joined, dimension, key, hot[key], _row_hash(facts))
             joined = salted.join(copies, [*key, "_salt"], how).drop("_salt")
         else:

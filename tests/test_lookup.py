@@ -45,6 +45,15 @@ def test_a_hot_key_is_spread_over_the_tasks(everything_is_large, spark_conf, fac
     assert sum(sizes) == 3000 and max(sizes) < 600
 
 
+def test_each_of_thousands_of_hot_keys_gets_salts_by_its_own_load(spark, everything_is_large):
+    loads = spark.range(6000).selectExpr(
+        "id", "CASE WHEN id = 0 THEN 50000 WHEN id <= 5000 THEN 30 ELSE 20 END AS n"
+    )
+    hot = lookup_module.hot_keys(loads.union(loads), "id", "n")
+    assert_same_rows(hot.groupBy("_n_salts").count(), [(5000, 1), (3, 5000)])
+    assert lookup_module.hot_keys(loads.where("id > 5000"), "id", "n") is None
+
+
 def test_only_a_dimension_within_the_limit_is_broadcast(spark_conf, capsys, facts, names):
     for limit, join in (("1MB", "BroadcastHashJoin"), ("100", "SortMergeJoin")):
         spark_conf("spark.sql.autoBroadcastJoinThreshold", limit)
