@@ -3,6 +3,9 @@
 Every run of a few consecutive sentences is hashed. A global aggregate finds the first document of
 each hash, and every other occurrence is cut out of its text. Only hashes and positions are
 exchanged to decide that; a passage that a third of the corpus shares is one row per task.
+
+A passage that begins and ends inside long sentences may hold no such run. There, and only there, a
+window of words stands in for it, picked by winnowing (Schleimer et al., 2003).
 """
 
 from __future__ import annotations
@@ -34,12 +37,18 @@ class SpanSize:
     """A span is a shortest run that has both ``sentences`` and ``min_words``, or ``enough_words``.
 
     The lower limit keeps a few very short sentences from matching by chance, and the upper one
-    catches a long passage that has few full stops.
+    catches a long passage that has few full stops. Any ``sure_words`` in a row hold a span: if they
+    have no whole run, it is their window of ``enough_words`` with the least hash.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    sure_words: int = 50
+
+    def __post_init__(self):
+        if self.sure_words < self.enough_words:
+            raise ValueError("sure_words must be at least enough_words")
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:
@@ -51,8 +60,8 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _span_words(words: Words, size: SpanSize) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first word and end of the span from each sentence on, and of that up to each one.
+def _sentence_runs(words: Words, size: SpanSize) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of the span from each sentence on, and of that up to each one.
 
     Together these cover every sentence of any run that is at least a span long.
     """
@@ -70,9 +79,7 @@ def _span_words(words: Words, size: SpanSize) -> tuple[np.ndarray, np.ndarray, n
     backwards = (behind >= 0) & (ahead[behind] != places)
     first = bounds[np.concatenate((places[forwards], behind[backwards]))]
     end = bounds[np.concatenate((ahead[forwards], places[backwards]))]
-    text = np.searchsorted(words.bounds, first, side="right") - 1
-    inside = end <= words.bounds[text + 1]
-    return text[inside], first[inside], end[inside]
+    return first, end
 
 
 def _range_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -83,6 +90,38 @@ def _range_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.
     return (sums[end] - sums[first]) * inverse_powers[first]
 
 
+def _stand_ins(words: Words, size: SpanSize, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where the windows start for the stretches that hold none of the runs ``first`` to ``end``.
+
+    A run at the very edge of a stretch doesn't count, since the sentence may go on in another text.
+    So the choice depends on the stretch alone, and is the same in all of its copies.
+    """
+    places = np.arange(len(words.hashes))
+    earliest_end = np.full(len(places) + 1, len(places))
+    np.minimum.at(earliest_end, first, end)
+    earliest_end = np.minimum.accumulate(earliest_end[::-1])[::-1]
+    text_end = np.repeat(words.bounds[1:], np.diff(words.bounds))
+    bare = np.flatnonzero(places + size.sure_words <= np.minimum(earliest_end[1:], text_end))
+
+    windows = np.arange(len(places) - size.enough_words + 1)
+    hashes, least = _range_hashes(words.hashes, windows, windows + size.enough_words), bare
+    for shift in range(1, size.sure_words - size.enough_words + 1):
+        least = np.where(hashes[bare + shift] <= hashes[least], bare + shift, least)
+    return least
+
+
+def _span_words(words: Words, size: SpanSize) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and end of each distinct span, in the order of the texts."""
+    first, end = _sentence_runs(words, size)
+    windows = _stand_ins(words, size, first, end)
+    first, end = np.append(first, windows), np.append(end, windows + size.enough_words)
+    order = distinct((first * (len(words.hashes) + 1) + end).astype(np.uint64))[0]
+    first, end = first[order], end[order]
+    text = np.searchsorted(words.bounds, first, side="right") - 1
+    inside = end <= words.bounds[text + 1]
+    return text[inside], first[inside], end[inside]
+
+
 def _spans(rows: DataFrame, size: SpanSize) -> DataFrame:
     """Each span's hash, its bytes ``start`` to ``end``, and whether its text has had it before."""
 
@@ -92,7 +131,6 @@ def _spans(rows: DataFrame, size: SpanSize) -> DataFrame:
                 words = Words.of(batch["text"][part], lower=False)
                 text, first, end = _span_words(words, size)
                 hashes = _range_hashes(words.hashes, first, end)
-                # Equal spans are of the same direction, so the earlier one is listed first.
                 again = np.ones(len(text), bool)
                 again[distinct(hash_columns([text.astype(np.uint64), hashes]))[0]] = False
                 yield pa.record_batch(
@@ -159,6 +197,9 @@ def remove_repeated_spans(
     ``removed``, the passages that went as ranges of code points in the original, and
     ``n_removed_chars``, their total length.
 
+    No later copy of ``size.sure_words`` words stays intact, wherever it begins and ends. Only a
+    copy that holds too few whole sentences is cut inside a sentence.
+
     Null ids come last. Rows that tie on their id take nothing from each other, so repeated rows get
     equal results. A null text stays null; one that is all repetition becomes empty.
     """

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from starcast.llm.repeated_spans import SpanSize, remove_repeated_spans
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -63,6 +65,35 @@ def test_the_first_occurrence_stays_and_the_rest_keeps_its_lines(spark):
     assert [row.text for row in rows] == [cleaned for _, cleaned in cases]
 
 
+def test_a_long_passage_is_caught_wherever_it_is_spliced_in(spark):
+    rng = random.Random(23)
+
+    def running_words(count: int, longest_sentence: int) -> list[str]:
+        sentences = (prose(rng, rng.randint(1, longest_sentence)) for _ in range(count))
+        return " ".join(sentences).split()[:count]
+
+    cases = []
+    for longest_sentence in (5, 25, 45, 200) * 40:
+        passage = running_words(rng.choice([50, 51, 60, 170]), longest_sentence)
+        for is_first in (True, False):
+            before, after = (running_words(rng.randrange(70), 60) for _ in range(2))
+            cases.append((is_first, [*before, str(is_first)], passage, [str(is_first), *after]))
+    texts = [" ".join(before + passage + after) for _, before, passage, after in cases]
+    rows = sorted(remove_repeated_spans(documents(spark, texts)).collect())
+    for row, text, (is_first, before, passage, after) in zip(rows, texts, cases, strict=True):
+        left = words_of(row.text)
+        assert left[: len(before)] == before and left[-len(after) :] == after
+        n_left = len(left) - len(before) - len(after)
+        assert row.text == text if is_first else n_left <= len(passage) - SpanSize.min_words
+        stretches = (" ".join(passage[start : start + 50]) for start in range(len(passage) - 49))
+        assert all((stretch in row.text) == is_first for stretch in stretches)
+
+
+def test_a_sure_length_that_holds_no_window_is_refused():
+    with pytest.raises(ValueError, match="sure_words"):
+        SpanSize(sure_words=29)
+
+
 def test_odd_rows(spark):
     rng = random.Random(22)
     shared, unnamed = prose(rng, 60), prose(rng, 60)
