@@ -6,6 +6,8 @@ later pieces tend to find one that they fill exactly.
 
 Documents are dealt into shards of bounded size by a hash, and each shard is tokenized and packed
 on its own. Texts are shuffled once, tokens never, and the result doesn't depend on the cluster.
+If a row is repeated so often that it would overfill its shard, one more shuffle first counts its
+copies, which are then dealt out in lots.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from starcast.llm.frames import text_of
 from starcast.llm.words import slices
 
 SHARD_BYTES = 24 << 20
-# Rows that are equal in id and text share a shard, so a shard may have to be packed in parts.
+# The copies of a row that travel together fill at most this share of a shard.
+LOT_SHARE = 0.25
+# Very long texts make shards uneven, so a shard may have to be packed in parts.
 MAX_HELD_TOKENS = 24 << 20
 
 # What a row counts for in the size of a shard, beside its text.
@@ -97,6 +101,32 @@ def _bounded_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _shards(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows ``(doc_id, text)`` with a partition per shard, and the number of shards."""
+    size, lot_bytes = F.octet_length("text") + _ROW_BYTES, LOT_SHARE * SHARD_BYTES
+    total_bytes, repeated_bytes = (
+        rows.groupBy(F.xxhash64(*rows.columns))
+        .agg(F.sum(size).alias("size"), F.count("*").alias("n"))
+        .selectExpr("coalesce(sum(size), 1)", "coalesce(max(size) FILTER (WHERE n > 1), 0)")
+        .first()
+    )
+    n_shards = math.ceil(total_bytes / SHARD_BYTES)
+
+    def dealt(items: DataFrame) -> DataFrame:
+        shard = F.pmod(F.xxhash64(*items.columns), F.lit(n_shards))
+        return items.repartitionById(n_shards, shard.cast("int"))
+
+    if repeated_bytes <= lot_bytes:
+        return dealt(rows), n_shards
+    lots = (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("n"), F.greatest(F.floor(lot_bytes / size), F.lit(1)).alias("step"))
+        .selectExpr("*", "explode(sequence(0L, n - 1, step)) AS earlier")
+    )
+    copies = dealt(lots).selectExpr("*", "explode(sequence(1L, least(step, n - earlier)))")
+    return copies.select(rows.columns), n_shards
+
+
 def pack_documents(
     docs: DataFrame,
     vocabulary_path: str | None = None,
@@ -120,8 +150,7 @@ def pack_documents(
     spark = docs.sparkSession
     shared = Vocabulary.load(spark, vocabulary_path).on_workers(spark)
     rows = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    n_shards = math.ceil(size / SHARD_BYTES)
+    shards, n_shards = _shards(rows)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, shard, n_sequences = shared(), TaskContext.get().partitionId(), 0
@@ -141,6 +170,4 @@ def pack_documents(
         f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece INT, start BIGINT,"
         " length BIGINT, ids BINARY, sequence_id BIGINT, offset BIGINT"
     )
-    place = F.xxhash64("doc_id", "text")
-    shards = rows.repartitionById(n_shards, F.pmod(place, F.lit(n_shards)).cast("int"))
-    return shards.sortWithinPartitions(place).mapInArrow(pack_shard, schema)
+    return shards.sortWithinPartitions(F.xxhash64(*rows.columns)).mapInArrow(pack_shard, schema)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from starcast.llm import packing
 from starcast.llm.packing import pack_documents, sum_of_squares
@@ -74,5 +75,16 @@ def test_a_shard_of_repeated_rows_is_packed_in_parts(spark, spark_conf, monkeypa
     assert (len(pieces), count_gapless_sequences(pieces, 8)) == (100, 50)
 
 
+def test_the_copies_of_a_very_frequent_row_are_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 12_000)
+    rows = [*[(None, " a a a")] * 1001, *[(-1, None)] * 3, *enumerate([" b b"] * 1000)]
+    packed = pack_documents(documents(spark, rows), capacity=8)
+    pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    expected = Counter((doc_id, len(text or "") // 2 + 1) for doc_id, text in rows)
+    assert Counter((piece.doc_id, piece.length) for piece in pieces) == expected
+    assert count_gapless_sequences(pieces, 8) < 1020
+    assert max(Counter(piece.task for piece in pieces).values()) < 400
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
