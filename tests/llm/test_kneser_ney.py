@@ -134,7 +134,12 @@ def test_empty_tables(spark):
 
 @pytest.mark.parametrize("size", [0, 1, 5000])
 @pytest.mark.parametrize("stored_bits", [32, 64])
-def test_hash_arrays_find_their_own_hashes_and_no_others(tmp_path, size, stored_bits):
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["mapped", "fetched"])
+def test_hash_arrays_find_their_own_hashes_and_no_others(
+    tmp_path, monkeypatch, size, stored_bits, is_mounted
+):
+    if not is_mounted:
+        monkeypatch.setattr(HashArrays, "_is_mounted", lambda table: False)
     hashes = np.random.default_rng(3).integers(0, 2**64, size + 500, np.uint64)
     table, own = HashArrays(tmp_path.as_uri(), 2, 2, stored_bits), np.sort(hashes[:size])
     for shard in range(table.n_shards):
