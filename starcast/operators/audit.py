@@ -95,7 +95,7 @@ def cold_start_coverage(
     ]
     rated_pairs = ratings.selectExpr(*PAIR, "true AS pair_seen").distinct()
     return (
-        lookup(materialize(pairs), (rated_pairs, PAIR, {}), *known)
+        lookup(materialize(pairs), (rated_pairs, PAIR, None), *known)
         .fillna(False)
         .groupBy("user_seen", "business_seen", "pair_seen", "has_user", "has_business")
         .agg(
