@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast import schemas
-from starcast.cluster import materialized, run_concurrently, session_setting, small_frame
+from starcast.cluster import (
+    materialized,
+    run_concurrently,
+    scratch_scope,
+    session_setting,
+    small_frame,
+)
 from starcast.sources import files, parsing
 from starcast.sources.lines import is_numbered, is_parquet, split_numbered
 from starcast.sources.tables import BatchTable
@@ -76,9 +82,9 @@ class LineStreamJob(ABC):
         return self.table.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one batch of parsed lines."""
+        """Handle one batch of parsed lines, and free the scratch space that it took."""
         # Reading the batch in full, even a replayed one, is what lets Spark commit its state.
-        with materialized(batch) as parsed:
+        with scratch_scope(), materialized(batch) as parsed:
             run_concurrently(
                 self.spark,
                 lambda: self.quarantine.add(batch_id, parsing.rejected(parsed)),

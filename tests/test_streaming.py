@@ -1,9 +1,11 @@
 """Streams in several batches, with late and redelivered lines and a stop at the worst moment."""
 
+import os
 from datetime import date
 
 import pytest
 
+from starcast.cluster import shared_folder
 from starcast.queries import shared_sql, streams_sql
 from starcast.queries.workspace import Workspace
 from starcast.streaming.base import read_line_stream
@@ -61,6 +63,21 @@ def test_text_streams_must_carry_line_numbers(spark, tmp_path):
         read_line_stream(spark, str(inbox / "a.txt"))
 
 
+def test_batches_with_a_hot_key_leave_no_scratch_tables(spark, everything_is_large, tmp_path):
+    ratings = spark.range(50).selectExpr("string(id) AS user_id", "'b' AS business_id", "4D stars")
+    # These lines are made up for the test.
+    lines = spark.range(50).selectExpr(
+        "id AS line_no", "id || ',b,3' AS raw_line", "TIMESTAMP_NTZ '2019-12-01' AS sent_at"
+    )
+    job = ErrorMonitor(spark, str(tmp_path / "job"), ratings)
+    scratch = shared_folder(spark).removeprefix("file:")
+    before = set(os.listdir(scratch))
+    for batch_id in range(2):
+        job.process(job.parse(lines), batch_id)
+    assert set(os.listdir(scratch)) <= before
+    assert_same_rows(job.read().select("n", "rmse"), [(100, 1.0)])
+
+
 def test_a_stream_is_readable_before_its_first_line(spark, tmp_path):
     (tmp_path / "inbox.parquet").mkdir()
     job = LatestRatings(spark, str(tmp_path / "job"))
