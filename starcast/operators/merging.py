@@ -1,70 +1,78 @@
 """Merge a delivery into what is stored. Anything delivered is newer than anything stored.
 
-Both sides are reduced to one row per key before they meet, so no key can be hot in the join.
+Both sides are reduced to one row per key before they meet, so no key can be hot in the join. Only
+the delivered keys come out of it, and a small delivery shuffles no other stored row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.profile import parse_date
 from starcast.operators.features import business_features
+from starcast.operators.lookup import narrowed
 from starcast.operators.ordering import latest_rows
 from starcast.schemas import BUSINESS_FEATURES, EMBEDDED_TEXT, PAIR
 
 
-def _old_and_new(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row per key with the structs ``old`` and ``new``, either of which may be null."""
+def _old_and_new(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """A row per delivered key with the structs ``new`` and ``old``, which is null for a new key."""
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(name))
+        return rows.select(key, F.struct(*rows.drop(key, "action").columns).alias(name))
 
-    return packed(stored, "old").join(packed(delivered, "new"), list(keys), "full")
+    old = packed(narrowed(stored, delivered, key), "old")
+    return packed(delivered, "new").join(old, key, "left")
 
 
 def current_users(profiles: DataFrame) -> DataFrame:
-    """Each user's last profile, with the sign-up date as a date."""
-    current = latest_rows(profiles, "user_id").drop("line_no")
+    """Each user's last profile, with the sign-up date as a date and ``kept`` as its ``action``."""
+    current = latest_rows(profiles, "user_id").selectExpr(
+        "user_id", "'kept' AS action", "* EXCEPT (user_id, line_no)"
+    )
     return current.withColumn("member_since", parse_date(F.col("member_since")))
 
 
-def merge_users(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Replace whole profiles; ``action`` is inserted, kept, unchanged or updated."""
+def user_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The delivered users' whole new rows; ``action`` is inserted, unchanged or updated."""
     delivered = current_users(delivery)
-    action = """
-        CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
-             WHEN old = new THEN 'unchanged' ELSE 'updated' END AS action"""
-    return (
-        _old_and_new(stored.select(*delivered.columns), delivered, ["user_id"])
-        .selectExpr("user_id", action, "coalesce(new, old) AS profile")
-        .select("user_id", "action", "profile.*")
+    return _old_and_new(stored.select(*delivered.columns), delivered, "user_id").selectExpr(
+        "user_id",
+        "IF(old IS NULL, 'inserted', IF(old = new, 'unchanged', 'updated')) AS action",
+        "new.*",
     )
 
 
 def current_businesses(profiles: DataFrame) -> DataFrame:
     """Each business's numeric features, and the text that its embedding is made from."""
-    return business_features(profiles, *EMBEDDED_TEXT).withColumn("needs_embedding", F.lit(False))
+    return business_features(profiles, *EMBEDDED_TEXT).selectExpr(
+        "business_id", "'kept' AS action", "* EXCEPT (business_id)", "false AS needs_embedding"
+    )
 
 
-def merge_businesses(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Replace whole profiles; ``action`` is ``inserted``, ``kept`` or ``replaced``.
+def business_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The delivered businesses' whole new rows; ``action`` is ``inserted`` or ``replaced``.
 
     A stored embedding is carried along. ``needs_embedding`` turns on when it is missing or its text
     changed, and stays on until the business is embedded again.
     """
     same = " AND ".join(f"old.{name} <=> new.{name}" for name in EMBEDDED_TEXT)
-    return _old_and_new(stored, current_businesses(delivery), ["business_id"]).selectExpr(
+    return _old_and_new(stored, current_businesses(delivery), "business_id").selectExpr(
         "business_id",
-        "IF(old IS NULL, 'inserted', IF(new IS NULL, 'kept', 'replaced')) AS action",
-        *(f"IF(new IS NULL, old.{c}, new.{c}) AS {c}" for c in BUSINESS_FEATURES + EMBEDDED_TEXT),
-        f"old IS NULL OR old.needs_embedding OR NOT (new IS NULL OR {same}) AS needs_embedding",
-        *(["old.embedding AS embedding"] if "embedding" in stored.columns else []),
+        "IF(old IS NULL, 'inserted', 'replaced') AS action",
+        *(f"new.{name}" for name in BUSINESS_FEATURES + EMBEDDED_TEXT),
+        f"old IS NULL OR old.needs_embedding OR NOT ({same}) AS needs_embedding",
+        *(["old.embedding"] if "embedding" in stored.columns else []),
     )
 
 
+def actions_since(rows: DataFrame, batch_id: int = 0) -> DataFrame:
+    """The rows of a keyed table, with ``kept`` as the action of all written before a batch."""
+    action = F.when(F.col("batch_id") >= batch_id, F.col("action")).otherwise("kept")
+    return rows.withColumn("action", action).drop("batch_id")
+
+
 def rating_log(ratings: DataFrame) -> DataFrame:
     """The first entries of a log of ratings: each pair's last stars, and how often it was rated."""
     current = ratings.groupBy(*PAIR).agg(

@@ -1,8 +1,8 @@
 """Keep stored tables and models up to date with deliveries, between two training runs.
 
-Every job writes a new version of its table, so a stop leaves the old one readable, and every job
-can be rerun with the same delivery without changing the result. Rejected lines change nothing; they
-are kept in ``last_delivery`` beside the table's versions.
+A delivery adds a version with just its own rows to a table, so a stop leaves the old table
+readable, and every job can be rerun with the same delivery without changing the result. Rejected
+lines change nothing; they are kept in ``last_delivery`` beside the table's versions.
 """
 
 from __future__ import annotations
@@ -23,29 +23,29 @@ from starcast.settings import FactorSettings
 from starcast.sources.feature_store import FeatureStore
 from starcast.sources.lines import carries_numbers
 from starcast.sources.model_store import load_factor_model, save_factor_model
-from starcast.sources.tables import BatchTable, StoredTable
+from starcast.sources.tables import BatchTable, KeyedTable
 
 
-def _delivery_folder(table: StoredTable | BatchTable) -> str:
+def _delivery_folder(table: BatchTable) -> str:
     return f"{table.versions.path}/last_delivery"
 
 
 def upsert_users(
-    table: StoredTable, source: str, json_keys: Mapping[str, str] | None = None
+    table: KeyedTable, source: str, json_keys: Mapping[str, str] | None = None
 ) -> None:
     """Merge delivered JSON Lines into a table that started from ``merging.current_users``."""
     delivery = ingest_users(table.spark, source, _delivery_folder(table), json_keys).accepted.read()
-    table.replace(merging.merge_users(table.read(), delivery))
+    table.upsert(merging.user_changes(table.read(), delivery))
 
 
 def upsert_businesses(
-    table: StoredTable, source: str, json_keys: Mapping[str, str] | None = None
+    table: KeyedTable, source: str, json_keys: Mapping[str, str] | None = None
 ) -> None:
     """Merge delivered JSON Lines into a feature store's table, or one of ``current_businesses``."""
     delivery = ingest_businesses(
         table.spark, source, _delivery_folder(table), json_keys
     ).accepted.read()
-    table.replace(merging.merge_businesses(table.read(), delivery))
+    table.upsert(merging.business_changes(table.read(), delivery))
 
 
 def upsert_ratings(table: BatchTable, source: str) -> None:
@@ -74,8 +74,8 @@ def refresh_embeddings(store: FeatureStore) -> None:
     rows = store.businesses.read()
     kept = rows.drop("business_id", "embedding", "needs_embedding").columns
     embedded = store.projection().embed(rows.where("needs_embedding"), *kept)
-    refreshed = embedded.withColumn("needs_embedding", F.lit(False)).select(rows.columns)
-    store.businesses.replace(rows.where("NOT needs_embedding").union(refreshed))
+    refreshed = embedded.withColumn("needs_embedding", F.lit(False))
+    store.businesses.upsert(refreshed.select(rows.columns))
 
 
 def add_new_users(

@@ -10,12 +10,12 @@ from starcast.plans import upsert
 from starcast.queries.workspace import DEFAULTS, Options, Workspace
 from starcast.schemas import EMBEDDED_TEXT
 from starcast.sources.feature_store import FeatureStore
-from starcast.sources.tables import BatchTable, StoredTable
+from starcast.sources.tables import BatchTable, KeyedTable
 
 
-def _new_table(rows: DataFrame, name: str) -> StoredTable:
-    table = StoredTable(rows.sparkSession, scratch_folder(rows.sparkSession, name))
-    table.replace(rows)
+def _new_table(rows: DataFrame, key: str) -> KeyedTable:
+    table = KeyedTable(rows.sparkSession, scratch_folder(rows.sparkSession, "profiles"), key)
+    table.initialise(rows)
     return table
 
 
@@ -24,9 +24,9 @@ def upsert_user_profiles(
 ) -> DataFrame:
     """The table of current user profiles after the delivery, with what happened to each."""
     data = Workspace(spark, sf_dir, options)
-    table = _new_table(merging.current_users(data.users()), "users")
+    table = _new_table(merging.current_users(data.users()), "user_id")
     upsert.upsert_users(table, data.locate("user_lines"), data.layout.json_keys)
-    return table.read()
+    return merging.actions_since(table.read())
 
 
 def upsert_business_features(
@@ -34,9 +34,9 @@ def upsert_business_features(
 ) -> DataFrame:
     """The business features after the delivery, flagged where the embedding is missing or stale."""
     data = Workspace(spark, sf_dir, options)
-    table = _new_table(merging.current_businesses(data.businesses()), "businesses")
+    table = _new_table(merging.current_businesses(data.businesses()), "business_id")
     upsert.upsert_businesses(table, data.locate("business_lines"), data.layout.json_keys)
-    return table.read().drop(*EMBEDDED_TEXT)
+    return merging.actions_since(table.read()).drop(*EMBEDDED_TEXT)
 
 
 def refresh_business_store(
@@ -49,7 +49,7 @@ def refresh_business_store(
     )
     upsert.upsert_businesses(store.businesses, data.locate("business_lines"), data.layout.json_keys)
     upsert.refresh_embeddings(store)
-    return store.businesses.read().drop(*EMBEDDED_TEXT)
+    return merging.actions_since(store.businesses.read()).drop(*EMBEDDED_TEXT)
 
 
 def merge_ratings(spark: SparkSession, sf_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -18,7 +18,7 @@ from starcast.operators.vocabulary import Vocabulary, fit_vocabulary
 from starcast.schemas import BLOCKS, BUSINESS_FEATURES
 from starcast.settings import EmbeddingSettings
 from starcast.sources import files
-from starcast.sources.tables import StoredTable, VersionedFolder, read_parquet, write_parquet
+from starcast.sources.tables import KeyedTable, VersionedFolder, read_parquet, write_parquet
 
 
 def _model_columns(businesses: DataFrame, components: int) -> DataFrame:
@@ -33,7 +33,7 @@ class FeatureStore:
         self._spark = spark
         self._folder = VersionedFolder(spark, path).current()
         self._saved = files.read_json(spark, f"{self._folder}/store.json")
-        self.businesses = StoredTable(spark, f"{self._folder}/businesses")
+        self.businesses = KeyedTable(spark, f"{self._folder}/businesses", "business_id")
 
     @classmethod
     def build(
@@ -48,8 +48,8 @@ class FeatureStore:
         embedded = projection.embed(rows, *rows.drop("business_id").columns)
         with VersionedFolder(spark, path).new_version() as folder:
             write_parquet(projection.vocabulary.entries, f"{folder}/projection")
-            businesses = StoredTable(spark, f"{folder}/businesses")
-            businesses.replace(embedded.select(*rows.columns, "embedding"))
+            businesses = KeyedTable(spark, f"{folder}/businesses", "business_id")
+            businesses.initialise(embedded.select(*rows.columns, "embedding"))
             columns = _model_columns(businesses.read(), settings.components)
             means = FeatureTable.of("business", columns).means
             saved = {"widths": vocabulary.widths, "origins": projection.origins, "means": means}

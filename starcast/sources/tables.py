@@ -12,8 +12,10 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.operators.ordering import latest_rows
 from starcast.sources import files
 
 _VERSION_PATTERN = "v" + "[0-9]" * 8
@@ -139,6 +141,9 @@ class BatchTable:
         """The last ``batch_id``, and the sizes of the ``parts`` by version, oldest first."""
         return StoredTable(self.spark, self.versions.path).notes() or {"batch_id": -1, "parts": {}}
 
+    def _current_parts(self) -> list[str]:
+        return list(files.read_json(self.spark, f"{self.versions.current()}/notes.json")["parts"])
+
     def _rows(self, parts: Iterable[str]) -> DataFrame:
         return read_parquet(self.spark, *(f"{self.versions.path}/{name}/rows" for name in parts))
 
@@ -171,7 +176,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        parts = files.read_json(self.spark, f"{self.versions.current()}/notes.json")["parts"]
+        parts = self._current_parts()
         rows = self._rows(parts)
         return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
@@ -186,3 +191,37 @@ class BatchTable:
                 taken.update([parts.pop()])
             rows = self._rows(taken).unionByName(rows)
         self._commit(batch_id, self._combine(rows) if self._combine else rows, dict(parts))
+
+
+class KeyedTable(BatchTable):
+    """A table of one row per ``key``, in which a batch writes only its new and replaced rows.
+
+    Each row carries the ``batch_id`` that wrote it, which is -1 for the starting rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, max_parts: int = 8):
+        super().__init__(spark, path, self._newest, max_parts)
+        self.key = key
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.key, order="batch_id").select(rows.columns)
+
+    def initialise(self, rows: DataFrame) -> None:
+        super().initialise(rows.withColumn("batch_id", F.lit(-1)))
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        super().add(batch_id, rows.withColumn("batch_id", F.lit(batch_id)))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add the next batch: whole rows with distinct keys, which may derive from ``read()``."""
+        self.add(self.last_batch() + 1, rows)
+
+    def read(self) -> DataFrame:
+        """Each key's newest row. The oldest part, the bulk of them, is filtered but not grouped."""
+        oldest, *later = self._current_parts()
+        rows = self._rows([oldest])
+        if not later:
+            return rows
+        changes = self._rows(later)
+        untouched = rows.join(changes.select(self.key), self.key, "anti")
+        return (self._newest(changes) if len(later) > 1 else changes).unionByName(untouched)

@@ -9,8 +9,8 @@ from starcast.queries import shared_sql
 from starcast.queries.workspace import Workspace
 from starcast.schemas import RATINGS
 from starcast.sources.feature_store import FeatureStore
-from starcast.sources.tables import BatchTable, StoredTable
-from tests.support import assert_matches_sql, assert_same_rows, files_under
+from starcast.sources.tables import BatchTable, KeyedTable
+from tests.support import assert_matches_sql, assert_same_rows, files_under, plan_of
 
 
 @pytest.mark.parametrize(
@@ -49,15 +49,49 @@ def test_every_line_ends_up_in_one_table_even_after_a_rerun(
     ],
     ids=["users", "businesses"],
 )
-def test_merging_a_delivery_again_changes_nothing(
+def test_merging_a_delivery_again_changes_nothing_and_rewrites_nothing(
     spark, odd_dir, tmp_path, read, start, merge, lines
 ):
-    data, table = Workspace(spark, odd_dir), StoredTable(spark, str(tmp_path))
-    table.replace(start(read(data)))
+    data = Workspace(spark, odd_dir)
+    table = KeyedTable(spark, str(tmp_path), lines.replace("lines", "id"))
+    table.initialise(start(read(data)))
+    first_files = table.read().inputFiles()
     merge(table, data.locate(lines))
-    merged_once = table.read()
+    merged_once = merging.actions_since(table.read())
     merge(table, data.locate(lines))
-    assert_same_rows(table.read().drop("action"), merged_once.drop("action"))
+    merged_twice = merging.actions_since(table.read(), table.last_batch())
+    assert_same_rows(merged_twice.drop("action"), merged_once.drop("action"))
+    assert merged_twice.where("action IN ('inserted', 'updated')").isEmpty()
+    assert set(first_files) <= set(table.read().inputFiles())
+    written = spark.read.parquet(f"{table.versions.current()}/rows")
+    assert written.count() == merged_once.where("action != 'kept'").count() < merged_once.count()
+
+
+def test_a_keyed_table_keeps_the_newest_rows_through_compactions(spark, tmp_path):
+    def batch(keys: range, action: str):
+        return spark.range(keys.start, keys.stop).selectExpr("id", f"'{action}' AS action")
+
+    table = KeyedTable(spark, str(tmp_path), "id", max_parts=3)
+    table.initialise(batch(range(10), "kept"))
+    expected = dict.fromkeys(range(10), "kept")
+    for number, keys in enumerate([range(2, 6), range(4, 12), range(0), range(5, 7), range(1, 3)]):
+        table.upsert(batch(keys, f"batch {number}"))
+        expected |= dict.fromkeys(keys, f"batch {number}")
+        assert_same_rows(merging.actions_since(table.read()), list(expected.items()))
+    last = merging.actions_since(table.read(), table.last_batch()).where("action != 'kept'")
+    assert_same_rows(last, [(1, "batch 4"), (2, "batch 4")])
+
+
+def test_a_small_delivery_shuffles_only_its_own_stored_rows(spark, spark_conf, data_dir, tmp_path):
+    profiles = Workspace(spark, data_dir).users()
+    table = KeyedTable(spark, str(tmp_path), "user_id")
+    table.initialise(merging.current_users(profiles))
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", "20000")
+    delivery = spark.createDataFrame(profiles.limit(3).toArrow())
+    changes = merging.user_changes(table.read(), delivery)
+    assert "LeftSemi, BuildRight" in plan_of(changes)
+    table.upsert(changes)
+    assert "Exchange hashpartitioning" not in plan_of(table.read())
 
 
 def test_merging_ratings_again_changes_nothing_and_rewrites_nothing(spark, odd_dir, tmp_path):
