@@ -5,26 +5,32 @@ A code is cut into ``m`` segments, each with its own hash table. Two codes that
 radius at a time, and stops once ``k`` verified neighbours lie within the distance that is covered.
 
 Rows are dealt into shards and queries into blocks, both of bounded size. A task indexes one shard
-and searches it for one block, and each query then keeps the best of all shards' answers.
+and searches it for one block, and each query then keeps the best of all shards' answers. Shards are
+searched in growing waves. A query takes its ``k``-th neighbour so far into the next wave, where the
+search widens only up to that distance and reports only rows that beat it. So the answers that are
+shuffled grow with the logarithm of the number of shards.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from starcast.cluster import task_count
+from starcast.cluster import small_frame, task_count
 from starcast.llm.arrays import bounds_of, ranges, raw_bytes, run_heads
 from starcast.llm.frames import settle
 
 # The least and the most rows of a shard, and queries of a block.
 SHARD_ROWS = (1 << 14, 1 << 18)
 BLOCK_QUERIES = (1 << 8, 1 << 18)
+# The first wave has this many shards, and each further one multiplies those searched by as much.
+WAVE_GROWTH = 8
 
 _SEGMENT = np.dtype(np.uint16)
 _SEGMENT_BITS = 8 * _SEGMENT.itemsize
@@ -80,10 +86,10 @@ class MultiIndex:
         distance = errors[new].sum(axis=1, dtype=np.int64)
         return np.stack((query[new], distance, self._rows[found[new]]))
 
-    def search(self, queries: np.ndarray) -> np.ndarray:
-        """The arrays ``(query, distance, row)`` of each query's nearest rows, in that order."""
+    def search(self, queries: np.ndarray, reach: np.ndarray | float = np.inf) -> np.ndarray:
+        """The sorted arrays ``(query, distance, row)`` of the nearest rows within ``reach``."""
         best, active = np.empty((3, 0), np.int64), np.arange(len(queries))
-        kth_distance = np.full(len(queries), np.inf)
+        kth_distance = np.full(len(queries), reach, float)
         steps = product(range(_SEGMENT_BITS + 1), range(len(self._tables)))
         # Whatever the steps up to number d haven't reached is more than d bits away.
         for covered, (radius, segment) in enumerate(steps):
@@ -104,6 +110,59 @@ def _segments(codes: pa.ChunkedArray) -> np.ndarray:
     return raw_bytes(codes.combine_chunks())[0].view(_SEGMENT).reshape(len(codes), -1)
 
 
+def _waves(n_shards: int) -> Iterator[range]:
+    start, stop = 0, WAVE_GROWTH
+    while start < n_shards:
+        yield range(start, min(stop, n_shards))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _answers_schema(rows: DataFrame, queries: DataFrame) -> str:
+    row_id, query_id = (frame.schema["id"].dataType.simpleString() for frame in (rows, queries))
+    return f"query_id {query_id}, neighbor_id {row_id}, distance INT"
+
+
+def _search_wave(
+    rows: DataFrame, queries: DataFrame, k: int, shards: range, n_blocks: int
+) -> DataFrame:
+    """Per query and shard, the ``k`` nearest rows that come before its ``(reach, last_id)``."""
+
+    def tiled(frame: DataFrame, *columns: str) -> GroupedData:
+        tile = f"block * {len(shards)} + shard - {shards.start} AS tile"
+        # A tile is few bytes but much work, so each gets a task, which Spark mustn't merge.
+        placed = frame.selectExpr(*columns, tile).repartitionById(n_blocks * len(shards), "tile")
+        return placed.groupBy("tile")
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        found = [np.empty((3, 0), np.int64)]
+        reach = block["reach"].cast(pa.float64()).fill_null(np.inf).to_numpy()
+        if len(shard) and len(block):
+            shard = shard.sort_by("id")
+            index, codes = MultiIndex(_segments(shard["code"]), k), _segments(block["code"])
+            for first in range(0, len(codes), _QUERIES_IN_STEP):
+                step = slice(first, first + _QUERIES_IN_STEP)
+                found.append(index.search(codes[step], reach[step]))
+                found[-1][0] += first
+        query, distance, row = np.hstack(found)
+        answers = pa.table(
+            [block["id"].take(query), shard["id"].take(row), distance.astype(np.int32)],
+            names=["query_id", "neighbor_id", "distance"],
+        )
+        wins_tie = pc.less(answers["neighbor_id"], block["last_id"].take(query))
+        return answers.filter(pc.or_kleene(distance < reach[query], wins_tie))
+
+    indexed = rows.where(F.col("shard").between(shards[0], shards[-1])).selectExpr(
+        "*", f"explode(sequence(0, {n_blocks - 1})) AS block"
+    )
+    asked = queries.selectExpr(
+        "*",
+        f"pmod(hash(id), {n_blocks}) AS block",
+        f"explode(sequence({shards[0]}, {shards[-1]})) AS shard",
+    )
+    tiles = tiled(indexed, "id", "code").cogroup(tiled(asked, *queries.columns))
+    return tiles.applyInArrow(search, _answers_schema(rows, queries))
+
+
 def nearest_codes(
     rows: DataFrame,
     queries: DataFrame,
@@ -133,38 +192,16 @@ def nearest_codes(
     width = max(row_bytes or 1, query_bytes or 1)
     width += -width % _SEGMENT.itemsize
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    counts = {"shard": task_count(n_rows, *SHARD_ROWS, cores)}
-    counts["block"] = task_count(n_queries, *BLOCK_QUERIES, cores // counts["shard"])
-
-    def tiled(frame: DataFrame, one: str, every: str) -> GroupedData:
-        placed = frame.select(
-            "*",
-            F.pmod(F.hash("id"), F.lit(counts[one])).alias(one),
-            F.explode(F.sequence(F.lit(0), F.lit(counts[every] - 1))).alias(every),
-        ).selectExpr(
-            "id",
-            f"rpad(code, {width}, x'00') AS code",
-            f"block * {counts['shard']} + shard AS tile",
-        )
-        # A tile is few bytes but much work, so each gets a task, which Spark mustn't merge.
-        return placed.repartitionById(math.prod(counts.values()), "tile").groupBy("tile")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if len(shard) and len(block):
-            shard = shard.sort_by("id")
-            index, codes = MultiIndex(_segments(shard["code"]), k), _segments(block["code"])
-            for first in range(0, len(codes), _QUERIES_IN_STEP):
-                found.append(index.search(codes[first : first + _QUERIES_IN_STEP]))
-                found[-1][0] += first
-        query, distance, row = np.hstack(found)
-        return pa.table(
-            [block["id"].take(query), shard["id"].take(row), distance.astype(np.int32)],
-            names=["query_id", "neighbor_id", "distance"],
-        )
+    n_shards, padded = task_count(n_rows, *SHARD_ROWS, cores), f"rpad(code, {width}, x'00') AS code"
+    rows = rows.selectExpr("id", padded, f"pmod(hash(id), {n_shards}) AS shard")
+    queries = queries.selectExpr("id", padded)
 
-    row_id, query_id = (frame.schema["id"].dataType.simpleString() for frame in (rows, queries))
-    tiles = tiled(rows, "shard", "block").cogroup(tiled(queries, "block", "shard"))
-    answers = tiles.applyInArrow(search, f"query_id {query_id}, neighbor_id {row_id}, distance INT")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
-    return answers.withColumn("rank", rank).where(F.col("rank") <= k)
+    best = small_frame(rows.sparkSession, [], f"{_answers_schema(rows, queries)}, rank INT")
+    for shards in _waves(n_shards):
+        known = settle(best) if shards.start else best
+        last = known.where(F.col("rank") == k).drop("rank").toDF("id", "last_id", "reach")
+        n_blocks = task_count(n_queries, *BLOCK_QUERIES, cores // len(shards))
+        found = _search_wave(rows, queries.join(last, "id", "left"), k, shards, n_blocks)
+        best = known.drop("rank").union(found).withColumn("rank", rank).where(F.col("rank") <= k)
+    return best

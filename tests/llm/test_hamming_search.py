@@ -22,9 +22,13 @@ def scanned(rows: dict[int, int], queries: dict[int, int], k: int) -> Counter:
     return found
 
 
-@pytest.mark.parametrize("n_bytes", [3, 8, 16])
-def test_tiles_find_what_a_scan_finds(spark, monkeypatch, n_bytes):
-    monkeypatch.setattr(hamming_search, "SHARD_ROWS", (300, 300))
+@pytest.mark.parametrize(
+    ("n_bytes", "shard_rows", "wave_growth"),
+    [(3, 300, 8), (8, 300, 8), (16, 300, 8), (3, 150, 2), (8, 150, 2)],
+)
+def test_tiles_find_what_a_scan_finds(spark, monkeypatch, n_bytes, shard_rows, wave_growth):
+    monkeypatch.setattr(hamming_search, "SHARD_ROWS", (shard_rows, shard_rows))
+    monkeypatch.setattr(hamming_search, "WAVE_GROWTH", wave_growth)
     monkeypatch.setattr(hamming_search, "BLOCK_QUERIES", (40, 40))
     rng = random.Random(n_bytes)
     common = rng.getrandbits(8 * n_bytes)
@@ -49,6 +53,18 @@ def test_the_search_stops_once_the_last_neighbour_is_covered(monkeypatch):
     )
     assert index.search(codes[:1]).T.tolist() == [[0, 0, 0], [0, 5, 1]]
     assert steps == [(0, 0), (1, 0), (2, 0), (3, 0), (0, 1), (1, 1)]
+    steps.clear()
+    assert index.search(codes[:1], reach=2).T.tolist() == [[0, 0, 0]]
+    assert steps == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_a_query_with_too_few_neighbours_so_far_searches_the_next_wave_whole(spark, monkeypatch):
+    monkeypatch.setattr(hamming_search, "SHARD_ROWS", (3, 3))
+    monkeypatch.setattr(hamming_search, "WAVE_GROWTH", 2)
+    codes = {f"row {number}": number * 37 % 256 for number in range(15)}
+    named = [(name, code.to_bytes(1)) for name, code in codes.items()]
+    rows = small_frame(spark, named, "id STRING, code BINARY")
+    assert Counter(map(tuple, nearest_codes(rows, rows).collect())) == scanned(codes, codes, 10)
 
 
 def test_odd_rows_and_fewer_rows_than_asked_for(spark):
