@@ -11,22 +11,25 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.llm.arrays import bounds_of, distinct, hash_columns, narrow
+from starcast.llm.arrays import bounds_of, distinct, hash_columns, narrow, ranges
 
 # A bucket holds at most about 2 ** _BUCKET_SIZE_BITS hashes on average.
 _BUCKET_SIZE_BITS = 4
 # How many files of a table a task keeps mapped, or keeps in memory if its store can't be mapped.
 _MAPPED_SHARDS = 8192
 _FETCHED_SHARDS = 4
+# Shards are searched together for about this many hashes, which stay in the processor's cache.
+_HASHES_IN_STEP = 1 << 13
 
 
-def leading_bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
+def leading_bits(hashes: np.ndarray, n_bits: int | np.ndarray) -> np.ndarray:
     """The number that the first ``n_bits`` of each hash spell."""
     return (hashes >> 1 >> (63 - n_bits)).view(np.int64)
 
@@ -47,24 +50,35 @@ class _Shard:
         remainders = (hashes << bucket_bits >> (64 - stored_bits)).astype(f"uint{stored_bits}")
         examples, row_places = distinct(hash_columns(counts))
         rows = np.stack([narrow(column[examples]) for column in counts], axis=1)
-        return cls(narrow(bounds_of(sizes)), remainders, narrow(row_places), rows.ravel())
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which hashes are here, and the places of their rows, by a binary search per bucket."""
-        bucket_bits = (len(self.directory) - 1).bit_length() - 1
-        buckets = leading_bits(hashes, bucket_bits)
-        wanted = hashes << bucket_bits >> (64 - 8 * self.remainders.itemsize)
-        wanted = wanted.astype(self.remainders.dtype)
-        first = self.directory[buckets].astype(np.int64)
-        last = self.directory[buckets + 1].astype(np.int64) - 1
-        if not len(self.remainders):
-            return first[:0], first[:0]
-        place = np.minimum(first, last)
-        for bit in reversed(range(int((last - first).max()).bit_length())):
-            probe = np.minimum(place + (1 << bit), last)
-            place += (probe - place) * (self.remainders[probe] <= wanted)
-        found = np.flatnonzero((self.remainders[place] == wanted) & (first <= last))
-        return found, self.row_places[place[found]]
+        return cls(narrow(bounds_of(sizes)), remainders, narrow(row_places), rows)
+
+    @property
+    def bucket_bits(self) -> int:
+        return (len(self.directory) - 1).bit_length() - 1
+
+
+def _find(shards: list[_Shard], sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The row of counts of each hash, or zeros; the next ``sizes[i]`` hashes are of ``shards[i]``.
+
+    Each bucket is searched by bisection. All shards take each step together, so that it costs
+    little more to spread the same lookups over thousands of them.
+    """
+    runs = [slice(*run) for run in pairwise(bounds_of(sizes).tolist())]
+
+    def gather(name: str, places: np.ndarray) -> np.ndarray:
+        return np.concatenate([getattr(s, name).take(places[r], 0) for s, r in zip(shards, runs)])
+
+    bucket_bits = np.array([shard.bucket_bits for shard in shards], np.uint64).repeat(sizes)
+    buckets, stored = leading_bits(hashes, bucket_bits), shards[0].remainders.dtype
+    wanted = (hashes << bucket_bits >> (64 - 8 * stored.itemsize)).astype(stored)
+    first = gather("directory", buckets).astype(np.int64)
+    last = gather("directory", buckets + 1).astype(np.int64) - 1
+    place = np.minimum(first, last)
+    for bit in reversed(range(int((last - first).max()).bit_length())):
+        probe = np.minimum(place + (1 << bit), last)
+        place += (probe - place) * (gather("remainders", probe) <= wanted)
+    found = (gather("remainders", place) == wanted) & (first <= last)
+    return gather("rows", gather("row_places", place).astype(np.int64)) * found[:, None]
 
 
 @dataclass(frozen=True)
@@ -91,8 +105,9 @@ class HashArrays:
     def write_shard(self, number: int, hashes: np.ndarray, counts: list[np.ndarray]) -> None:
         """Store a shard's distinct, sorted hashes; a repeated task replaces it with the same."""
         shard = _Shard.of(hashes << self.shard_bits, counts, self.stored_bits)
+        flat = {name: array.ravel() for name, array in vars(shard).items()}
         batch = pa.record_batch(
-            {n: pa.LargeListArray.from_arrays([0, len(a)], a) for n, a in vars(shard).items()}
+            {name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in flat.items()}
         )
         filesystem, path = self._location(number)
         draft = f"{path}.{uuid.uuid4().hex}"
@@ -107,7 +122,8 @@ class HashArrays:
         opener = pa.memory_map if self._is_mounted() else filesystem.open_input_file
         with opener(path) as source:
             batch = pa.ipc.open_file(source.read_buffer()).get_batch(0)
-        return _Shard(*(column.values.to_numpy() for column in batch.columns))
+        *index, rows = (column.values.to_numpy() for column in batch.columns)
+        return _Shard(*index, rows.reshape(-1, self.width))
 
     def _is_mounted(self) -> bool:
         return isinstance(self._location(0)[0], LocalFileSystem)
@@ -121,12 +137,17 @@ class HashArrays:
             # In sorted order each file is read once, from front to back.
             examples, ranks = distinct(hashes)
             hashes = hashes[examples]
-            bounds = bounds_of(np.bincount(leading_bits(hashes, self.shard_bits)))
+            sizes = np.bincount(leading_bits(hashes, self.shard_bits))
+            starts, needed = bounds_of(sizes), np.flatnonzero(sizes).tolist()
+            together = min(1 + _HASHES_IN_STEP * len(needed) // (len(hashes) + 1), kept_open)
             counts = np.zeros((len(hashes), self.width), np.int64)
-            for number in np.flatnonzero(np.diff(bounds)).tolist():
-                shard, low, high = open_shard(number), bounds[number], bounds[number + 1]
-                found, places = shard.find(hashes[low:high] << self.shard_bits)
-                counts[low + found] = shard.rows.reshape(-1, self.width).take(places, axis=0)
+            for first in range(0, len(needed), together):
+                shards = {n: open_shard(n) for n in needed[first : first + together]}
+                if filled := [n for n, shard in shards.items() if len(shard.remainders)]:
+                    own = ranges(starts[filled], sizes[filled])
+                    counts[own] = _find(
+                        [shards[n] for n in filled], sizes[filled], hashes[own] << self.shard_bits
+                    )
             return counts.take(ranks, axis=0).T
 
         return look_up
@@ -137,7 +158,7 @@ class HashArrays:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for shard in map(self._open_shard, batch["id"].to_pylist()):
-                    first_counts = shard.rows[:: self.width][shard.row_places].astype(np.int64)
+                    first_counts = shard.rows[:, 0][shard.row_places].astype(np.int64)
                     count, n_hashes = np.unique(first_counts, return_counts=True)
                     yield pa.record_batch({"count": count, "n_hashes": n_hashes})
 

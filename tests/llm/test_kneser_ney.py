@@ -147,3 +147,22 @@ def test_hash_arrays_find_their_own_hashes_and_no_others(
         table.write_shard(shard, part, [part % 1000 + 1, part % 7])
     expected = np.stack([hashes % 1000 + 1, hashes % 7]) * (np.arange(len(hashes)) < size)
     np.testing.assert_array_equal(table.reader()(hashes), expected)
+
+
+@pytest.mark.parametrize("hashes_in_step", [1, 100, 10_000])
+def test_shards_of_very_different_sizes_are_searched_together(
+    tmp_path, monkeypatch, hashes_in_step
+):
+    monkeypatch.setattr("starcast.llm.hash_arrays._HASHES_IN_STEP", hashes_in_step)
+    rng = np.random.default_rng(4)
+    stored, absent = rng.integers(0, 2**64, (2, 1000), np.uint64)
+    # The shift crowds the first shard and leaves many of the last ones empty.
+    stored = np.sort(stored >> rng.integers(0, 12, 1000, np.uint64))
+    table = HashArrays(tmp_path.as_uri(), shard_bits=7, width=1)
+    for shard in range(table.n_shards):
+        part = stored[leading_bits(stored, 7) == shard]
+        table.write_shard(shard, part, [(part >> 44) + 1])
+    look_up = table.reader()
+    (counts,) = look_up(np.concatenate([stored, absent]))
+    assert counts.tolist() == ((stored >> 44) + 1).tolist() + [0] * len(absent)
+    assert look_up(stored[:0]).shape == (1, 0)
