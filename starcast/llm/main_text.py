@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -42,6 +42,10 @@ _LEAST_LINK_SHARE = 0.2
 _LEAST_PART_SHARE = 0.35
 # A part of the article is a list of links if it has several, with this share of its characters.
 _LINK_LIST_SHARE = 0.75
+# Up to this length a run of text may be a byline or a tagline, rather than prose.
+_LABEL_CHARS = 60
+# A branch of the page is a thread if posts hold this share of its characters.
+_THREAD_SHARE = 0.75
 
 # Beside a heart that has no title of its own, these belong to the article however short they are.
 _PROSE_TAGS = {"p", "h2", "h3", "h4", "blockquote", "pre"}
@@ -73,12 +77,18 @@ def _path(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Drop furniture, except for a wrapper around the title and most of the page."""
+def _subtree_chars(nodes: list[Node]) -> dict[Node | None, int]:
+    """The characters under each node, and under ``None`` those of the whole page."""
     chars = defaultdict(int)
     for node in reversed(nodes):
         chars[node] += node.chars
         chars[node.parent] += chars[node]
+    return chars
+
+
+def _without_furniture(nodes: list[Node]) -> list[Node]:
+    """Drop furniture, except for a wrapper around the title and most of the page."""
+    chars = _subtree_chars(nodes)
     landmarks = [next((node for node in nodes if node.tag == tag), None) for tag in ("main", "h1")]
     if len(articles := [node for node in nodes if node.tag == "article"]) == 1:
         landmarks += articles
@@ -94,6 +104,47 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
     return list(in_article)
 
 
+def _posts(nodes: list[Node], chars: dict[Node | None, int]) -> Iterator[Node]:
+    """The elements that open with a byline or a linked heading, and go on with more text."""
+    first_runs = {}
+    for node in reversed(nodes):
+        if run := node if node.pieces else first_runs.get(node):
+            first_runs[node.parent] = run
+            is_byline = run.chars <= _LABEL_CHARS and run.parent.tag not in _PROSE_TAGS
+            is_labelled = is_byline or run.link_chars == run.chars
+            if is_labelled and run.chars < chars[node] and node.tag != "section":
+                yield node
+
+
+def _without_threads(nodes: list[Node]) -> list[Node]:
+    """Drop the branches that follow a titled text and consist of posts, as comments and teasers do.
+
+    Whatever they are called, they are as dense as the article and often longer. It takes two posts
+    within a branch to tell, unless an ``article`` element has marked where the text ends.
+    """
+    titles, chars = [node for node in nodes if node.tag == "h1"], _subtree_chars(nodes)
+    if len(titles) != 1:
+        return nodes
+    (title,) = titles
+    titled = next((node for node in _path(title) if node.tag == "article"), title.parent)
+    if not chars[title] + _LABEL_CHARS < chars[titled] < chars[None]:
+        return nodes
+
+    posts, around = list(_posts(nodes, chars)), set(_path(titled.parent))
+    if titled.tag != "article":
+        alike = Counter((post.parent, post.tag) for post in posts if post.parent not in around)
+        posts = [post for post in posts if alike[post.parent, post.tag] > 1]
+    posted = Counter({post: chars[post] for post in posts})
+    for node in reversed(nodes):
+        posted[node.parent] += min(posted[node], chars[node])
+    dropped = set()
+    for node in nodes[nodes.index(title) :]:
+        is_thread = node.parent in around and posted[node] > _THREAD_SHARE * chars[node]
+        if is_thread or node.parent in dropped:
+            dropped.add(node)
+    return [node for node in nodes if node not in dropped]
+
+
 def _densities(nodes: list[Node]) -> tuple[dict[Node, float], dict[Node, float]]:
     """Complete the counts, and give each node's composite density and the sum of its children's."""
     link_share = sum(n.link_chars for n in nodes) / max(sum(n.chars for n in nodes), 1)
@@ -119,6 +170,11 @@ def _is_link_list(node: Node) -> bool:
     return node.links > 1 and node.link_chars > _LINK_LIST_SHARE * node.chars
 
 
+def _is_banner(node: Node) -> bool:
+    """Whether a run of text is one link with a box to itself."""
+    return not node.tag and node.parent.tag == "div" and node.link_chars == node.parent.chars
+
+
 def _opening(nodes: list[Node], heart: Node) -> list[Node]:
     """The nodes from a title outside ``heart`` up to it, unless a menu stands between the two."""
     before = nodes[: nodes.index(heart)]
@@ -141,6 +197,16 @@ def _titled_part(nodes: list[Node], wrapper: Node) -> Node | None:
     return None
 
 
+def _is_chapter(nodes: list[Node], part: Node) -> bool:
+    """Whether the parent of ``part`` holds only like parts with subheadings, and more than two."""
+    headed = {node.parent for node in nodes if node.tag == "h2"}
+    siblings = [node for node in nodes if node.parent is part.parent and node.chars]
+    return len(siblings) > 2 and all(
+        node in headed and (node.tag, node.attributes) == (part.tag, part.attributes)
+        for node in siblings
+    )
+
+
 def _content_roots(nodes: list[Node]) -> set[Node]:
     """The subtrees that make up the article."""
     density, density_sum = _densities(nodes)
@@ -155,6 +221,8 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
     # Scraps around a very short article can give the body itself the largest sum.
     if heart is nodes[0] and any(node.parent is titled and node.tag == "p" for node in nodes):
         heart = peaks[titled]
+    elif not titled and _is_chapter(nodes, heart):
+        heart = heart.parent
     path = dict.fromkeys(_path(heart))
     if article := next((node for node in path if node.tag == "article"), None):
         return {article}
@@ -183,10 +251,10 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
 
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, with an empty line between them."""
-    nodes = _without_furniture(parse_blocks(html, _is_furniture))
+    nodes = _without_threads(_without_furniture(parse_blocks(html, _is_furniture)))
     content, blocks = _content_roots(nodes), []
     for node in nodes:
-        if node.parent in content and not _is_link_list(node):
+        if node.parent in content and not (_is_link_list(node) or _is_banner(node)):
             content.add(node)
             if node.pieces:
                 blocks.append(" ".join("".join(node.pieces).split()))

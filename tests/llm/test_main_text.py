@@ -19,6 +19,8 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(RNG, 3)}</a>' for n in range
 NOTICE = prose(RNG, 20)
 REMARK = f"<div><div>A reader</div><p>{NOTICE * 3}</p></div>"
 COMMENTS = "".join(f"<article><p>{prose(RNG, 120)}</p></article>" for _ in range(8))
+POST = f"<div><b>A reader</b><p>{prose(RNG, 300)}</p></div>"
+TEASER = f"<li><h3><a href=/more>Read this next</a></h3><p>{prose(RNG, 80)}</p>"
 
 SOUP = [*"<>/\"=& x", "<p>", "</p>", "<a href>", "<li>", "<!--", "<h1>", "<br>"]
 
@@ -37,6 +39,11 @@ LAYOUTS = {
     "longer comments": f'<div>{TITLE}{TEXT}</div><section id="readerComments">{COMMENTS}</section>',
     "unnamed comments": f"""{MENU}<div class=c1>{TITLE}{TEXT}</div>
         <div class=k2>{REMARK * 4}</div>""",
+    "longer unnamed comments": f"{MENU}<div>{TITLE}{TEXT}</div><div>{POST * 5}</div>",
+    "one long comment": f"<article>{TITLE}{TEXT}</article><section><h3>One</h3>{POST}</section>",
+    "teasers": f"{MENU}<div>{TITLE}{TEXT}</div><ul>{TEASER * 8}</ul>",
+    "banner": f"<div>{TITLE}{FIRST}<div><a href=/buy>{NOTICE}</a></div>{''.join(OTHERS)}</div>",
+    "linked title": f"<article><div><h1><a href=/this>{BLOCKS[0]}</a></h1></div>{TEXT}</article>",
     "lead": f"{MENU}<div>{TITLE}<div class=lead>{FIRST}</div><div>{''.join(OTHERS)}</div></div>",
     "inserts": f"""<article>{TITLE}{FIRST}<div class="box ad-slot">{NOTICE}</div>{MENU}
         <p hidden>{NOTICE}<form><label>{NOTICE}</label></form><span class=share>Tell all</span>
@@ -57,6 +64,19 @@ def test_a_very_short_article_beats_longer_scraps_around_it():
     assert main_text(page) == "A title\n\nClosed today."
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<div><b>By a writer</b>{''.join(OTHERS)}</div>",
+        "<div>" + "".join(f"<div><h2>Part</h2>{block}</div>" for block in OTHERS) + "</div>",
+        f"<div>{''.join(OTHERS)}<ul>{'<li><b>Step</b><p>Stir well.</p>' * 3}</ul></div>",
+    ],
+    ids=["byline", "headed parts", "labelled list"],
+)
+def test_a_body_after_the_title_and_its_lead_is_no_thread(body):
+    assert set(BLOCKS) <= set(main_text(f"{MENU}<div>{TITLE}{FIRST}</div>{body}").split("\n\n"))
+
+
 def test_inline_markup_references_and_white_space():
     html = """<p title="a>b">  Fish&nbsp;&amp;\n\tch<i>ip</i>s, <a href=x>caf&eacute;</a>
         <b>&#8364;5</b>
