@@ -21,15 +21,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.cluster import task_count
 from starcast.llm.arrays import binary_array, bounds_of, ranges
 from starcast.llm.bpe import Vocabulary
 from starcast.llm.frames import text_of
 from starcast.llm.words import slices
 
+# Beyond this many shards of the usual size, shards grow instead, which keeps the shuffle's blocks
+# from becoming tiny: 100 TB make a hundred thousand tasks rather than four million.
+SMALL_SHARDS = 4096
 SHARD_BYTES = 24 << 20
+MAX_SHARD_BYTES = 1 << 30
 # The copies of a row that travel together fill at most this share of a shard.
 LOT_SHARE = 0.25
-# Very long texts make shards uneven, so a shard may have to be packed in parts.
+# A shard that is large, or has very long texts, is packed in parts of this many tokens.
 MAX_HELD_TOKENS = 24 << 20
 
 # What a row counts for in the size of a shard, beside its text.
@@ -110,7 +115,7 @@ def _shards(rows: DataFrame) -> tuple[DataFrame, int]:
         .selectExpr("coalesce(sum(size), 1)", "coalesce(max(size) FILTER (WHERE n > 1), 0)")
         .first()
     )
-    n_shards = math.ceil(total_bytes / SHARD_BYTES)
+    n_shards = task_count(total_bytes, SHARD_BYTES, MAX_SHARD_BYTES, SMALL_SHARDS)
 
     def dealt(items: DataFrame) -> DataFrame:
         shard = F.pmod(F.xxhash64(*items.columns), F.lit(n_shards))

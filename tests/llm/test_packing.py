@@ -86,5 +86,16 @@ def test_the_copies_of_a_very_frequent_row_are_spread_over_the_tasks(spark, monk
     assert max(Counter(piece.task for piece in pieces).values()) < 400
 
 
+def test_a_large_corpus_gets_larger_shards_rather_than_ever_more(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SMALL_SHARDS", 2)
+    monkeypatch.setattr(packing, "SHARD_BYTES", 700)
+    monkeypatch.setattr(packing, "MAX_SHARD_BYTES", 7000)
+    packed = pack_documents(documents(spark, [" a a a"] * 300), capacity=8)
+    pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(300))
+    assert {piece.task for piece in pieces} == {0, 1, 2}
+    assert count_gapless_sequences(pieces, 8) <= 151
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
