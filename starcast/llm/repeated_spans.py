@@ -197,8 +197,8 @@ def remove_repeated_spans(
     ``removed``, the passages that went as ranges of code points in the original, and
     ``n_removed_chars``, their total length.
 
-    No later copy of ``size.sure_words`` words stays intact, wherever it begins and ends. Only a
-    copy that holds too few whole sentences is cut inside a sentence.
+    No later copy of ``size.sure_words`` words with the same line breaks stays intact, wherever it
+    begins and ends. Only a copy that holds too few whole sentences is cut inside a sentence.
 
     Null ids come last. Rows that tie on their id take nothing from each other, so repeated rows get
     equal results. A null text stays null; one that is all repetition becomes empty.
