@@ -57,10 +57,11 @@ COMMON_WORDS = """
 """.split()
 
 _SURROUNDING_CHARS = 2048
-_SPANS_SCHEMA = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+_SPANS_SCHEMA = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, match_start: BIGINT>>"
+_PLACES = [(name, pa.int64()) for name in ("start", "end", "match_start")]
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), *_PLACES]))
 
-Span = tuple[str, int, int]
+Span = tuple[str, int, int, int]
 
 
 def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
@@ -112,7 +113,10 @@ def novelty(string: str, primer: str) -> float:
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Finds secrets as spans ``(kind, start, end)`` in code points, ordered by start and kind.
+    """Finds secrets as spans ``(kind, start, end, match_start)``, ordered by start and kind.
+
+    Places count code points. The secret runs from ``start`` to ``end``; the whole match begins at
+    ``match_start``, which for an assignment is where the name before the secret begins.
 
     * ``assign``: six or more characters assigned to a password, secret, token or API key.
     * ``access``: an access key id, ``AKIA`` and at least sixteen capitals or digits.
@@ -151,13 +155,13 @@ class SecretScanner:
 
     def _scan(self, text: str, dictionary: str) -> list[Span]:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span(1), match.start())
             for kind, (pattern, least_length) in _PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least_length
         ]
         covered = np.zeros(len(text), bool)
-        for _, start, end in spans:
+        for _, start, end, _ in spans:
             covered[start:end] = True
 
         def uncovered(strings: Iterator[re.Match]) -> Iterator[re.Match]:
@@ -166,7 +170,7 @@ class SecretScanner:
         candidates = uncovered(_sensitive_strings(text))
         if novel := {string[0] for string in candidates if self._is_novel(string, dictionary)}:
             everywhere = (string for string in _STRING.finditer(text) if string[0] in novel)
-            spans += [("novel", *string.span()) for string in uncovered(everywhere)]
+            spans += [("novel", *s.span(), s.start()) for s in uncovered(everywhere)]
         return sorted(spans, key=lambda span: span[1])
 
     def _scan_all(self, texts: pa.Array, dictionary: str) -> Iterator[tuple[int, str, list[Span]]]:
@@ -193,7 +197,7 @@ class SecretScanner:
             masked = [None] * len(texts)
             for place, text, spans in self._scan_all(texts, dictionary):
                 pieces, done = [], 0
-                for _, start, end in spans:
+                for _, start, end, _ in spans:
                     if start >= done:
                         pieces += [text[done:start], mask]
                     done = max(done, end)

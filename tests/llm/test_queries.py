@@ -79,7 +79,7 @@ def test_secret_findings(spark, data_dir):
     assert len(rows) == len(texts) and any(row.n_hex for row in rows)
     for row in rows:
         spans = [
-            f"{kind}:{match.start(1)}:{match.end(1)}"
+            f"{kind}:{match.start(1 if kind == 'hex' else 0)}:{match.end(1)}"
             for match in re.finditer('(?i)token = "([0-9a-f]+)"', texts[row.doc_id])
             for kind in ("assign", "hex")[: 1 + match[1].islower()]
         ]
@@ -87,6 +87,16 @@ def test_secret_findings(spark, data_dir):
         assert row.n_assign + row.n_access + row.n_hex == row.spans.count(":") / 2
 
 
+def test_secret_findings_list_whole_matches_by_their_start(spark, tmp_path):
+    # These credentials are made up for the test. The run of hex digits ends in the name's "a".
+    rows = [(1, "é Token = 'made-up'"), (2, "0" * 24 + "apikey=" + "f" * 24), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    expected = ["assign:2:18", "hex:0:25,assign:24:55,hex:31:55", ""]
+    assert [(row.spans, row.base_sha256) for row in found] == [(s, digest(s)) for s in expected]
+
+
 def test_line_removal_runs_without_python(spark, data_dir, written_plans):
     found = queries.texts_without_boilerplate(spark, data_dir)
     assert_matches_sql(found, data_dir, queries_sql.TEXTS_WITHOUT_BOILERPLATE)
