@@ -10,11 +10,11 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import materialize, small_frame
+from starcast.cluster import map_concurrently, materialize, small_frame
 from starcast.functions.literals import double_array
 from starcast.functions.scores import rmse
 from starcast.operators.lookup import lookup
-from starcast.operators.trees import TreeTrainer, predict_trees, run_fits, with_vector
+from starcast.operators.trees import TreeTrainer, predict_trees, with_vector
 from starcast.operators.vocabulary import Vocabulary
 from starcast.schemas import BLOCKS, NUMERIC_FEATURES, USER_FEATURES
 from starcast.settings import TreeSettings
@@ -93,7 +93,7 @@ def ablate_feature_blocks(
             *predicted.agg(F.count("stars"), rmse(F.col("prediction"))).first(),
         )
 
-    results = run_fits(design.sparkSession, evaluate, list(variants), n_rows)
+    results = map_concurrently(design.sparkSession, evaluate, variants)
     report = small_frame(
         design.sparkSession, results, "variant STRING, n_features INT, n BIGINT, rmse DOUBLE"
     )

@@ -2,13 +2,15 @@
 
 import re
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.cluster import small_frame
+from starcast.cluster import shared_folder, small_frame
 from starcast.operators import factor_fit, factor_stages, tuning
 from starcast.operators.factor_fit import FitRequest, fit_factor_models
 from starcast.operators.factor_model import (
@@ -179,6 +181,27 @@ def test_passes_shuffle_the_terms_but_not_the_ratings(spark, odd_dir, monkeypatc
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_a_long_fit_leaves_no_more_files_than_a_short_one(spark, odd_dir, monkeypatch):
+    # Holding on to each job's rows keeps a garbage collection from doing the cleaning.
+    held, checkpoint = [], factor_stages.checkpoint
+    monkeypatch.setattr(
+        factor_stages, "checkpoint", lambda rows: held.append(rows) or checkpoint(rows)
+    )
+    shared = Path(urlparse(shared_folder(spark)).path)
+    own_folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        shuffles = (file for folder in own_folders for file in Path(folder).glob("*/*.data"))
+        return {*shared.glob("rdd-*"), *shuffles}
+
+    def left_by(passes: int) -> int:
+        before, settings = files(), FactorSettings(passes=passes, tolerance=-1.0)
+        fit_factor_models(Workspace(spark, odd_dir).ratings(), [FitRequest(settings)])
+        return len(files() - before)
+
+    assert left_by(11) < left_by(1) + 10
+
+
 def test_the_search_reports_what_separate_fits_would_give(spark, odd_dir):
     data = Workspace(spark, odd_dir)
     grid = {"penalty": (0.02, 5.0), "passes": (1, 2)}

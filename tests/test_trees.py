@@ -5,12 +5,21 @@ import math
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressor
 
 from starcast.cluster import small_frame
-from starcast.operators import tuning
+from starcast.operators import boosting, tuning
+from starcast.operators.boosting import TreeRequest
 from starcast.operators.explanation import feature_importance
 from starcast.operators.forest import Forest
-from starcast.operators.trees import FittedTrees, TreeTrainer, fit_trees, predict_trees, staged_rmse
+from starcast.operators.trees import (
+    FittedTrees,
+    TreeTrainer,
+    fit_trees,
+    predict_trees,
+    staged_rmse,
+    with_vector,
+)
 from starcast.queries import trees
 from starcast.queries.workspace import Options, Workspace
 from starcast.settings import EnsembleSettings, TreeSettings
@@ -67,6 +76,41 @@ def test_bulk_scoring_of_saved_trees_equals_spark_ml(design, models, nodes):
     np.testing.assert_allclose(Forest.of(nodes[2:]).estimate(inputs), expected[:, 2:])
 
 
+def test_models_fitted_together_equal_those_that_spark_ml_fits_alone(design, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 30)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
+    # The added feature stays the same over runs of rows, as those of a business do.
+    rows = design.selectExpr(
+        "line_no",
+        "fold",
+        "stars + sin(line_no DIV 15) AS stars",
+        "array_append(features, float(sin(line_no DIV 15))) AS features",
+    )
+    settings = TreeSettings(trees=4, max_depth=3, max_bins=32)
+    together = TreeTrainer(rows, 600).fit_all([TreeRequest(settings, fold) for fold in (0, 1)])
+    alone = GBTRegressor(
+        featuresCol="vector", maxIter=4, maxDepth=3, minInstancesPerNode=5, stepSize=0.05
+    )
+    vectors = with_vector(rows).selectExpr("*", "double(float(stars)) AS label")
+    for fold, model in enumerate(together):
+        expected = alone.fit(vectors.where(f"fold != {fold}")).transform(vectors).drop("vector")
+        np.testing.assert_allclose(
+            local(predict_trees(rows, model), "line_no").prediction,
+            local(expected, "line_no").prediction,
+            rtol=1e-9,
+        )
+
+
+def test_further_models_take_no_further_jobs(spark, design):
+    def jobs(folds: list[int]) -> int:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"folds {folds}")
+        TreeTrainer(design, 600).staged_fold_mse([TreeRequest(SMALL, fold) for fold in folds])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"folds {folds}"))
+
+    assert jobs([0]) == jobs([0, 1]) > 0
+
+
 def test_later_trees_step_by_the_learning_rate(design, nodes):
     rows = local(design)
     first, both = (
