@@ -202,6 +202,25 @@ def test_a_long_fit_leaves_no_more_files_than_a_short_one(spark, odd_dir, monkey
     assert left_by(11) < left_by(1) + 10
 
 
+def test_models_too_wide_for_one_job_take_turns_with_the_same_outcome(spark, odd_dir, monkeypatch):
+    ratings = Workspace(spark, odd_dir).ratings()
+    requests = [FitRequest(FactorSettings(n_factors=n, passes=2)) for n in (1, 2, 4)]
+    expected = fit_factor_models(ratings, requests).models()
+
+    jobs, advance = [], factor_stages.PackedRatings.advance
+
+    def note_and_advance(packed, state, before, problems, passes):
+        jobs.append(([problem.number for problem in problems], list(passes)))
+        return advance(packed, state, before, problems, passes)
+
+    monkeypatch.setattr(factor_stages.PackedRatings, "advance", note_and_advance)
+    monkeypatch.setattr(factor_fit, "JOB_VALUES", 0)
+    monkeypatch.setattr(factor_fit, "JOB_WIDTH", 5)
+    for found, whole in zip(fit_factor_models(ratings, requests).models(), expected, strict=True):
+        assert_same_rows(found.terms, whole.terms.collect())
+    assert jobs == [([0, 1], [1]), ([0, 1], [2]), ([2], [1]), ([2], [2])]
+
+
 def test_the_search_reports_what_separate_fits_would_give(spark, odd_dir):
     data = Workspace(spark, odd_dir)
     grid = {"penalty": (0.02, 5.0), "passes": (1, 2)}
