@@ -181,6 +181,24 @@ def test_passes_shuffle_the_terms_but_not_the_ratings(spark, odd_dir, monkeypatc
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_split_ids_take_no_further_shuffles(spark, monkeypatch, request):
+    rows = [(n, f"u{n % 2 * n}", f"b{n % 3 // 2 * n}", 1.0 + n % 5) for n in range(300)]
+    ratings, settings = small_frame(spark, rows, RATINGS), FactorSettings(passes=6, tolerance=0.0)
+    expected = local(factor_fit.fit_factors(ratings, settings).terms, "side", "id")
+
+    request.getfixturevalue("everything_is_large")
+    plans, checkpoint = [], factor_stages.checkpoint
+    monkeypatch.setattr(factor_stages, "MAX_BLOCK_VALUES", 4_000)
+    monkeypatch.setattr(
+        factor_stages, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)
+    )
+    found = local(factor_fit.fit_factors(ratings, settings).terms, "side", "id")
+    assert [plans[-1].count(node) for node in ("CoGroups", "MapInArrow")] == [3, 0]
+    assert found[["side", "id", "n"]].equals(expected[["side", "id", "n"]])
+    np.testing.assert_allclose(found.bias, expected.bias, atol=1e-6)
+    np.testing.assert_allclose(np.stack(found.factors), np.stack(expected.factors), atol=1e-6)
+
+
 def test_a_long_fit_leaves_no_more_files_than_a_short_one(spark, odd_dir, monkeypatch):
     # Holding on to each job's rows keeps a garbage collection from doing the cleaning.
     held, checkpoint = [], factor_stages.checkpoint
