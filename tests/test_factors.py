@@ -1,17 +1,19 @@
 """The factor model against NumPy: its loss, its minimum and what may not influence it."""
 
 import re
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.cluster import shared_folder, small_frame
-from starcast.operators import factor_fit, factor_stages, tuning
+from starcast.operators import factor_blocks, factor_fit, factor_stages, tuning
 from starcast.operators.factor_fit import FitRequest, fit_factor_models
 from starcast.operators.factor_model import (
     FactorBank,
@@ -181,6 +183,27 @@ def test_passes_shuffle_the_terms_but_not_the_ratings(spark, odd_dir, monkeypatc
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_solving_a_block_takes_little_memory_per_rating():
+    lines = np.arange(500_000)
+    zeros, partners = np.zeros(len(lines), np.int32), np.ones((100, 3))
+    columns = dict.fromkeys(["block", "partner_block", "fold"], zeros) | {
+        "id": pa.array(lines // 50).cast(pa.string()),
+        "partner": pa.array(lines % len(partners)).cast(pa.string()),
+        "split": zeros > 0,
+        "line_no": lines,
+        "stars": 1.0 + lines % 5,
+    }
+    box = factor_blocks.Mailbox.of(pa.Table.from_batches(factor_blocks.pack(pa.table(columns))))
+    block, problem = box.take_block(), factor_blocks.Problem(0, FactorSettings(), -1, 3.0)
+    box.keep_terms("business", np.ones((len(block.starts), 3)))
+    box.keep_terms("partners", partners)
+    tracemalloc.start()
+    factor_blocks.Update("business", 2, [problem]).solve(box, block, n_blocks=1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 * len(lines)
+
+
 def test_split_ids_take_no_further_shuffles(spark, monkeypatch, request):
     rows = [(n, f"u{n % 2 * n}", f"b{n % 3 // 2 * n}", 1.0 + n % 5) for n in range(300)]
     ratings, settings = small_frame(spark, rows, RATINGS), FactorSettings(passes=6, tolerance=0.0)
