@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -69,10 +69,10 @@ def _add_cells(batches: Iterator[pa.RecordBatch], route: Callable) -> Iterator[p
             yield chunk.append_column("cells", lists)
 
 
-def _best_points(
+def _best_places(
     visits: pa.RecordBatch, point_ids: pa.ChunkedArray, points: np.ndarray, metric: Metric, k: int
-) -> pa.Table:
-    """Each visitor's best ``k`` points within its limit; ties go to the earlier point."""
+) -> tuple[np.ndarray, ...]:
+    """Visitor, point and cost of each visitor's best ``k`` within its limit, earlier ones first."""
     queries = to_matrix(visits["vector"])
     costs = metric.matrix(queries, points)
     if "excluded" in visits.schema.names:
@@ -90,8 +90,43 @@ def _best_points(
     exact = metric.bound(queries[rows], points[columns], points[columns])
     place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)
     best = np.lexsort((exact, rows))[place_in_row < k]
-    ids = visits["query_id"].take(rows[best]), point_ids.take(columns[best])
-    return pa.table([*ids, exact[best]], schema=_FOUND)
+    return rows[best], columns[best], exact[best]
+
+
+def _best_points(
+    visits: pa.RecordBatch, point_ids: pa.ChunkedArray, points: np.ndarray, metric: Metric, k: int
+) -> pa.Table:
+    rows, columns, costs = _best_places(visits, point_ids, points, metric, k)
+    return pa.table([visits["query_id"].take(rows), point_ids.take(columns), costs], schema=_FOUND)
+
+
+def nearest_of_few(points: pa.Table, k: int, metric: Metric, least_other_cost: Callable) -> Column:
+    """A query's ``k`` best of a few ``points``, in order, or null if another might be as good.
+
+    The points are sorted by ``point_id``. Queries have a ``vector``, and the places of their
+    ``excluded`` points. ``least_other_cost(vectors)`` bounds the cost of all points beyond the few.
+    """
+    ids, vectors = points["point_id"].combine_chunks(), to_matrix(points["vector"])
+    places = pa.array(np.arange(len(ids), dtype=np.int32))
+
+    def search_chunk(queries: pa.RecordBatch) -> pa.Array:
+        limits = least_other_cost(to_matrix(queries["vector"]))
+        limited = queries.append_column("limit", pa.array(limits))
+        rows, columns, costs = _best_places(limited, places, vectors, metric, k)
+        n_certain = np.bincount(rows[costs < limits[rows] - _SLACK], minlength=len(queries))
+        settled = (n_certain == k) | (limits == np.inf)
+        kept = settled[rows]
+        found = [ids.take(columns[kept]), pa.array(costs[kept])]
+        ends = np.cumsum(np.bincount(rows[kept], minlength=len(queries)))
+        entries = pa.StructArray.from_arrays(found, ["point_id", "cost"])
+        return pa.ListArray.from_arrays([0, *ends], entries, mask=pa.array(~settled))
+
+    @F.arrow_udf("ARRAY<STRUCT<point_id: STRING, cost: DOUBLE>>")
+    def search(vector: pa.Array, excluded: pa.Array) -> pa.Array:
+        chunks = pa.table({"vector": vector, "excluded": excluded}).to_batches(_CHUNK_QUERIES)
+        return pa.concat_arrays(list(map(search_chunk, chunks)))
+
+    return search("vector", "excluded")
 
 
 class _CellSearch:

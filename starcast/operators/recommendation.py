@@ -3,55 +3,121 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.cluster import materialize
+from starcast.cluster import materialize, small_frame
 from starcast.functions.literals import double_array, double_sql
 from starcast.functions.scores import clamp_rating
 from starcast.operators.cells import NEGATIVE_DOT_PRODUCT, SQUARED_DISTANCE
 from starcast.operators.evaluation import aggregate_rows
 from starcast.operators.factor_model import FactorModel
 from starcast.operators.lookup import lookup
-from starcast.operators.nearest import nearest, with_vector_key
+from starcast.operators.nearest import nearest, nearest_of_few, with_vector_key
 from starcast.operators.ordering import latest_rows
 from starcast.schemas import PAIR, SIDES
 
 # A user likes a business from this many stars up.
 LIKED_STARS = 4
 
+# Per place in a list, this many businesses lead the field for each strength of taste.
+LEADERS_PER_PLACE = 50
+# The strengths of taste, as quantiles of the lengths of the users' factors.
+_STRENGTHS = [0.02, 0.2, 0.5, 0.8, 0.95, 0.995]
+_LENGTH = "sqrt(aggregate(factors, 0D, (total, x) -> total + x * x)) AS length"
+
+
+def _leaders(users: DataFrame, businesses: DataFrame, k: int) -> pa.Table:
+    """A bounded number of businesses that can score highest. The choice never changes a list."""
+    strengths = set(users.approxQuantile("length", _STRENGTHS, 0.002)) or {0.0}
+    best_cases = (F.col("bias") + strength * F.col("length") for strength in strengths)
+    fields = (
+        businesses.orderBy(best_case.desc(), "point_id").limit(LEADERS_PER_PLACE * k)
+        for best_case in best_cases
+    )
+    leaders = reduce(DataFrame.union, fields).select("point_id", "vector")
+    return leaders.dropDuplicates(["point_id"]).toArrow().sort_by("point_id")
+
+
+def _least_cost(businesses: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """For users' vectors, the negative of a score that none of these businesses exceeds.
+
+    A dot product is at most the product of the lengths, so it is enough to know the highest bias
+    in each narrow band of lengths.
+    """
+    bands = businesses.groupBy(F.expr("floor(32 * log2(greatest(length, 0.01)))"))
+    tops = bands.agg(F.max("bias"), F.max("length")).toArrow()
+    biases, lengths = (column.to_numpy() for column in tops.columns[1:])
+
+    def least_cost(users: np.ndarray) -> np.ndarray:
+        best_cases = biases + np.linalg.norm(users[:, 2:], axis=1)[:, None] * lengths
+        return -users[:, 0] - best_cases.max(axis=1, initial=-np.inf)
+
+    return least_cost
+
 
 def top_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the ``k`` unrated businesses with the highest unclipped ``score``, exactly.
 
     ``ratings`` are those that ``model`` learned from. Ties go to the lower business id, and
     ``n_candidates`` counts the businesses that the user hasn't rated.
+
+    Most lists consist of a few leading businesses, which every task holds. Only a user for whom
+    another business might score as high takes part in the search over all of them.
     """
     # With the biases as two more coordinates, an estimate is a plain dot product.
     users = model.side("user").selectExpr(
         "user_id AS query_id",
         f"concat(array({double_sql(model.global_mean)} + bias, 1D), factors) AS vector",
+        _LENGTH,
     )
     businesses = model.side("business").selectExpr(
-        "business_id AS point_id", "concat(array(1D, bias), factors) AS vector"
-    )
-    rated = materialize(
-        ratings.selectExpr("user_id AS query_id", "business_id AS point_id").distinct()
+        "business_id AS point_id", "concat(array(1D, bias), factors) AS vector", "bias", _LENGTH
     )
-    best = nearest(users, businesses, k, NEGATIVE_DOT_PRODUCT, excluded=rated)
-    return (
-        best.join(rated.groupBy("query_id").count(), "query_id", "left")
+    rated = ratings.selectExpr("user_id AS query_id", "business_id AS point_id")
+    leaders = _leaders(users, businesses, k)
+    numbered = enumerate(leaders["point_id"].to_pylist())
+    places = F.broadcast(small_frame(ratings.sparkSession, numbered, "place INT, point_id STRING"))
+    others = _least_cost(businesses.join(places, "point_id", "anti"))
+    rated_leaders = rated.join(places, "point_id").groupBy("query_id")
+    lists = materialize(
+        users.join(rated.distinct().groupBy("query_id").count(), "query_id", "left")
+        .join(rated_leaders.agg(F.collect_set("place").alias("excluded")), "query_id", "left")
+        .withColumn("found", nearest_of_few(leaders, k, NEGATIVE_DOT_PRODUCT, others))
         .selectExpr(
-            "query_id AS user_id",
-            "list_rank",
+            "query_id",
             f"{businesses.count()} - coalesce(count, 0) AS n_candidates",
-            "point_id AS business_id",
-            "-cost AS score",
+            "found",
+            "IF(found IS NULL, vector, NULL) AS vector",
         )
-        .withColumn("prediction", clamp_rating(F.col("score")))
     )
+    best = lists.selectExpr("*", "posexplode(found)").selectExpr(
+        "query_id", "n_candidates", "pos + 1 AS list_rank", "col.*"
+    )
+    unsettled = materialize(lists.drop("found").where("vector IS NOT NULL"))
+    if not unsettled.isEmpty():
+        own = lookup(rated, (unsettled.select("query_id"), "query_id"), how="inner")
+        searched = nearest(
+            unsettled.select("query_id", "vector"),
+            businesses.select("point_id", "vector"),
+            k,
+            NEGATIVE_DOT_PRODUCT,
+            excluded=materialize(own.distinct()),
+        )
+        best = best.unionByName(searched.join(unsettled.drop("vector"), "query_id"))
+    return best.selectExpr(
+        "query_id AS user_id",
+        "list_rank",
+        "n_candidates",
+        "point_id AS business_id",
+        "-cost AS score",
+    ).withColumn("prediction", clamp_rating(F.col("score")))
 
 
 def popular_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:

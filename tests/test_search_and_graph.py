@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from starcast.cluster import small_frame
-from starcast.operators import cells, nearest
+from starcast.operators import cells, nearest, recommendation
+from starcast.operators.factor_model import FactorModel
 from starcast.operators.graph import rating_components
 from starcast.operators.recommendation import similar_businesses
 from starcast.queries import exploration
@@ -60,6 +61,45 @@ def test_the_search_is_exact_with_ties_copies_and_exclusions(
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("leaders_per_place", "most_searched"), [(50, 5), (1, 100)])
+def test_only_users_in_doubt_search_all_businesses(
+    spark, monkeypatch, leaders_per_place, most_searched
+):
+    rng = np.random.default_rng(3)
+    users = {f"u{number}": rng.integers(-8, 9, 3) / 4 for number in range(100)}
+    points = {f"b{number:04}": rng.normal(0, 8, 3).round() / 4 for number in range(2000)}
+    rated = {user: set(rng.choice(list(points), 200).tolist()) for user in users}
+    rated |= {"u0": set(points), "u1": set(list(points)[2:])}
+    terms = small_frame(
+        spark,
+        (
+            (side, name, 1, values[0], values[1:])
+            for side, own in (("user", users), ("business", points))
+            for name, values in own.items()
+        ),
+        "side STRING, id STRING, n BIGINT, bias DOUBLE, factors ARRAY<DOUBLE>",
+    )
+    pairs = [(user, business) for user, own in rated.items() for business in own]
+    ratings = small_frame(spark, pairs + pairs[::7], "user_id STRING, business_id STRING")
+    searched = []
+
+    def note_and_search(queries, *args, **options):
+        searched.append(queries.count())
+        return nearest.nearest(queries, *args, **options)
+
+    monkeypatch.setattr(recommendation, "nearest", note_and_search)
+    monkeypatch.setattr(recommendation, "LEADERS_PER_PLACE", leaders_per_place)
+    found = recommendation.top_businesses(FactorModel(3.0, 2, terms), ratings, k=3)
+    expected = []
+    for user, p in users.items():
+        unrated = ((name, q) for name, q in points.items() if name not in rated[user])
+        costs = sorted((-float(3 + p[0] + q[0] + p[1:] @ q[1:]), name) for name, q in unrated)
+        ranked = enumerate(costs[:3], start=1)
+        expected += [(user, rank, len(costs), name, -cost) for rank, (cost, name) in ranked]
+    assert_same_rows(found.drop("prediction"), expected)
+    assert 2 <= sum(searched) <= most_searched
+
+
 def test_similar_businesses_are_the_true_nearest_five(spark, data_dir, monkeypatch):
     monkeypatch.setattr(nearest, "CELL_POINTS", 200)
     stored = local(Workspace(spark, data_dir).saved_store().businesses.read(), "business_id")
