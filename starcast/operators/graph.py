@@ -96,21 +96,19 @@ def friend_ratings(pairs: DataFrame, ratings: DataFrame, users: DataFrame) -> Da
             "user_id", F.explode(friend_ids(F.col("friends"), F.col("user_id"))).alias("friend_id")
         )
     )
-    opinions = materialize(
-        latest_rows(ratings, *PAIR).selectExpr("user_id AS friend_id", "business_id", "stars")
-    )
+    opinions = ratings.selectExpr("line_no", "user_id AS friend_id", "business_id", "stars")
     sized = materialize(
         lookup(
             pairs.select(*PAIR).distinct(),
             (friendships.groupBy("user_id").agg(F.count("*").alias("n_friends")), "user_id"),
             (opinions.groupBy("business_id").agg(F.count("*").alias("n_raters")), "business_id"),
-        )
+        ).withColumn("pair_no", F.monotonically_increasing_id())
     )
 
     friends, raters = (friendships, "user_id", "n_friends"), (opinions, "business_id", "n_raters")
 
-    def walk(condition: str, shorter: tuple, longer: tuple) -> DataFrame:
-        (short, short_key, length), (long, long_key, _) = shorter, longer
+    def walk(condition: str, shorter: tuple) -> DataFrame:
+        short, short_key, length = shorter
         chosen = sized.where(condition)
         # A key's load is its pairs times the length of its list, so a few pairs can make it hot.
         loads = materialize(
@@ -119,19 +117,29 @@ def friend_ratings(pairs: DataFrame, ratings: DataFrame, users: DataFrame) -> Da
         # Dropping the lists that nobody walks keeps the longest ones out of the join on their key.
         walked = lookup(short, (loads, short_key, length), how="inner").select(short.columns)
         hot = hot_keys(loads, short_key, "load")
-        entries = materialize(lookup(chosen.select(*PAIR), (walked, short_key, hot), how="inner"))
-        return lookup(entries, (long, [long_key, "friend_id"]), how="inner").select(*PAIR, "stars")
-
-    matches = walk("n_friends <= n_raters", friends, raters).union(
-        walk("n_raters < n_friends", raters, friends)
+        entries = lookup(chosen.select("pair_no", *PAIR), (walked, short_key, hot), how="inner")
+        return materialize(entries.drop(short_key))
+
+    # Earlier stars are dropped in the shuffle that the join needs anyway, or among the few matches.
+    opinion = ["business_id", "friend_id"]
+    by_friends = lookup(
+        walk("n_friends <= n_raters", friends),
+        (latest_rows(opinions, *opinion), opinion),
+        how="inner",
     )
-    features = (
-        matches.unionByName(sized.drop("n_raters"), allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("coalesce(max(n_friends), 0) AS n_friends"),
-            F.expr("count(stars) AS n_friends_rated"),
-            F.expr("avg(stars) AS friend_mean_stars"),
-        )
+    by_raters = lookup(
+        walk("n_raters < n_friends", raters), (friendships, ["user_id", "friend_id"]), how="inner"
+    )
+    matches = by_friends.select("pair_no", "stars").union(
+        latest_rows(by_raters, "user_id", "friend_id", "pair_no").select("pair_no", "stars")
+    )
+    totals = matches.groupBy("pair_no").agg(
+        F.count("stars").alias("n_rated"), F.avg("stars").alias("friend_mean_stars")
+    )
+    features = sized.join(totals, "pair_no", "left").selectExpr(
+        *PAIR,
+        "coalesce(n_friends, 0) AS n_friends",
+        "coalesce(n_rated, 0) AS n_friends_rated",
+        "friend_mean_stars",
     )
     return lookup(pairs, (features, PAIR))

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from starcast.cluster import small_frame
-from starcast.operators import cells, nearest, recommendation
+from starcast.operators import cells, graph, nearest, recommendation
 from starcast.operators.factor_model import FactorModel
-from starcast.operators.graph import rating_components
+from starcast.operators.graph import friend_ratings, rating_components
 from starcast.operators.recommendation import similar_businesses
 from starcast.queries import exploration
 from starcast.queries.workspace import Workspace
@@ -169,3 +169,22 @@ def test_components_of_a_long_chain_a_hub_and_shared_names(spark, everything_is_
     ratings = small_frame(spark, pairs, "user_id STRING, business_id STRING")
     assert_same_rows(rating_components(ratings), components_by_flooding(pairs))
     assert rating_components(ratings.limit(0)).isEmpty()
+
+
+def test_friends_count_with_their_latest_stars_and_ratings_are_not_copied(spark, monkeypatch):
+    stars = [("f", "busy", 1.0), ("f", "busy", 5.0), ("f", "quiet", 4.0), ("f", "quiet", 2.0)]
+    stars += [(f"stranger{number}", "busy", 3.0) for number in range(100)]
+    ratings = small_frame(
+        spark,
+        ((line_no, *row) for line_no, row in enumerate(stars)),
+        "line_no BIGINT, user_id STRING, business_id STRING, stars DOUBLE",
+    )
+    users = small_frame(spark, [(1, "u", "f,g,h")], "line_no INT, user_id STRING, friends STRING")
+    expected = [("u", "busy", 3, 1, 5.0), ("u", "quiet", 3, 1, 2.0), ("v", "busy", 0, 0, None)]
+    pairs = small_frame(spark, (row[:2] for row in expected), "user_id STRING, business_id STRING")
+    stored, materialize = [], graph.materialize
+    monkeypatch.setattr(
+        graph, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
+    )
+    assert_same_rows(friend_ratings(pairs, ratings, users), expected)
+    assert max(rows.count() for rows in stored) == 3
