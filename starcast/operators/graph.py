@@ -102,7 +102,7 @@ def friend_ratings(pairs: DataFrame, ratings: DataFrame, users: DataFrame) -> Da
             pairs.select(*PAIR).distinct(),
             (friendships.groupBy("user_id").agg(F.count("*").alias("n_friends")), "user_id"),
             (opinions.groupBy("business_id").agg(F.count("*").alias("n_raters")), "business_id"),
-        ).withColumn("pair_no", F.monotonically_increasing_id())
+        )
     )
 
     friends, raters = (friendships, "user_id", "n_friends"), (opinions, "business_id", "n_raters")
@@ -117,8 +117,7 @@ def friend_ratings(pairs: DataFrame, ratings: DataFrame, users: DataFrame) -> Da
         # Dropping the lists that nobody walks keeps the longest ones out of the join on their key.
         walked = lookup(short, (loads, short_key, length), how="inner").select(short.columns)
         hot = hot_keys(loads, short_key, "load")
-        entries = lookup(chosen.select("pair_no", *PAIR), (walked, short_key, hot), how="inner")
-        return materialize(entries.drop(short_key))
+        return materialize(lookup(chosen.select(*PAIR), (walked, short_key, hot), how="inner"))
 
     # Earlier stars are dropped in the shuffle that the join needs anyway, or among the few matches.
     opinion = ["business_id", "friend_id"]
@@ -130,16 +129,16 @@ def friend_ratings(pairs: DataFrame, ratings: DataFrame, users: DataFrame) -> Da
     by_raters = lookup(
         walk("n_raters < n_friends", raters), (friendships, ["user_id", "friend_id"]), how="inner"
     )
-    matches = by_friends.select("pair_no", "stars").union(
-        latest_rows(by_raters, "user_id", "friend_id", "pair_no").select("pair_no", "stars")
-    )
-    totals = matches.groupBy("pair_no").agg(
-        F.count("stars").alias("n_rated"), F.avg("stars").alias("friend_mean_stars")
+    matches = by_friends.select(*PAIR, "stars").union(
+        latest_rows(by_raters, *PAIR, "friend_id").select(*PAIR, "stars")
     )
-    features = sized.join(totals, "pair_no", "left").selectExpr(
-        *PAIR,
-        "coalesce(n_friends, 0) AS n_friends",
-        "coalesce(n_rated, 0) AS n_friends_rated",
-        "friend_mean_stars",
+    features = (
+        matches.unionByName(sized.drop("n_raters"), allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(
+            F.expr("coalesce(max(n_friends), 0) AS n_friends"),
+            F.expr("count(stars) AS n_friends_rated"),
+            F.expr("avg(stars) AS friend_mean_stars"),
+        )
     )
     return lookup(pairs, (features, PAIR))
