@@ -1,14 +1,17 @@
 """Boosted trees: fitting, bulk scoring, importances, curves and searches."""
 
 import math
+import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressor
 
 from starcast.cluster import small_frame
-from starcast.operators import boosting, tuning
+from starcast.functions.arrays import to_lists
+from starcast.operators import boosting, tree_blocks, tuning
 from starcast.operators.boosting import TreeRequest
 from starcast.operators.explanation import feature_importance
 from starcast.operators.forest import Forest
@@ -212,3 +215,34 @@ def test_each_side_adds_to_the_trees(spark, data_dir):
     assert (
         report.rmse[["all", "no_embedding", "raw_indicators"]] < 0.9 * mean_rmse(data_dir)
     ).all()
+
+
+def coded(edges: list[np.ndarray], **features: pa.Array) -> list[bytes]:
+    lines = np.arange(len(features["numbers"]))
+    columns = {"line_no": lines, "fold": np.int32(lines % 3), "label": np.float32(1 + lines % 5)}
+    return list(tree_blocks.coded_pieces(pa.record_batch(columns | features), edges))
+
+
+@pytest.mark.parametrize("share", [0.002, 1.0])
+@pytest.mark.parametrize("n_slots", [1, 8, 300])
+def test_small_blocks_sum_like_the_plain_rows(share, n_slots):
+    rng, n_rows, n_codes = np.random.default_rng(1), 40_000, 200
+    # Two features vary by row, two by business, and ten by the business's town.
+    business, town = np.arange(n_rows) // 10, rng.integers(20, size=n_rows // 10)
+    own, by_business, by_town = (
+        rng.integers(n_codes, size=size) for size in ((n_rows, 2), (len(town), 2), (20, 10))
+    )
+    codes = np.hstack([own, by_business[business], by_town[town][business]])
+    edges = [np.arange(n_codes - 1) + 0.5] * 14
+    (block,) = tree_blocks.blocks_of(coded(edges, numbers=to_lists(np.float32(codes))), False)
+    assert [len(bundle.features) for bundle in block.bundles] == [1, 1, 10]
+    assert len(pickle.dumps(block)) < 6 * n_rows
+
+    rows = np.flatnonzero(rng.random(n_rows) < share)
+    slots, amounts = rng.integers(n_slots, size=len(rows)), 1 + 1j * (rows % 7)
+    firsts = n_codes * np.arange(15)
+    found, expected = np.zeros((2, n_slots, firsts[-1]), complex)
+    cell_map = tree_blocks.CellMap(np.arange(firsts[-1]), firsts)
+    block.add_to(found, cell_map, rows, block.runs()[rows], slots, amounts)
+    np.add.at(expected, (slots[:, None], codes[rows] + firsts[:-1]), amounts[:, None])
+    np.testing.assert_array_equal(found, expected)
