@@ -246,3 +246,14 @@ def test_small_blocks_sum_like_the_plain_rows(share, n_slots):
     block.add_to(found, cell_map, rows, block.runs()[rows], slots, amounts)
     np.add.at(expected, (slots[:, None], codes[rows] + firsts[:-1]), amounts[:, None])
     np.testing.assert_array_equal(found, expected)
+
+
+def test_sparse_indicators_are_stored_small_and_coded_like_dense_ones():
+    n_rows, width = 5_000, 700
+    places = np.random.default_rng(2).integers(width, size=(n_rows, 1), dtype=np.int32)
+    values = np.where(np.arange(n_rows) % 50, 1.0, math.nan)[:, None]
+    dense, edges = np.zeros((n_rows, width)), [np.array([-0.5, 0.5])] * width
+    np.put_along_axis(dense, places, values, axis=1)
+    pieces = coded(edges, numbers=to_lists(values), places=to_lists(places))
+    assert pieces == coded(edges, numbers=to_lists(dense))
+    assert sum(map(len, pieces)) < 20 * n_rows
