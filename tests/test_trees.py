@@ -257,3 +257,14 @@ def test_sparse_indicators_are_stored_small_and_coded_like_dense_ones():
     pieces = coded(edges, numbers=to_lists(values), places=to_lists(places))
     assert pieces == coded(edges, numbers=to_lists(dense))
     assert sum(map(len, pieces)) < 20 * n_rows
+
+
+def test_held_out_errors_take_no_job_per_tree(spark, design):
+    def jobs(n_trees: int) -> int:
+        request = TreeRequest(TreeSettings(trees=n_trees, max_depth=1), 0)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"stumps {n_trees}")
+        assert len(TreeTrainer(design, 600).staged_fold_mse([request])[request]) == n_trees
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"stumps {n_trees}"))
+
+    assert jobs(7) - jobs(1) == 6
