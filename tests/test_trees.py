@@ -268,3 +268,11 @@ def test_held_out_errors_take_no_job_per_tree(spark, design):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"stumps {n_trees}"))
 
     assert jobs(7) - jobs(1) == 6
+
+
+def test_the_curve_of_saved_trees_equals_spark_ml(spark, design, tmp_path):
+    model, folder = fit_trees(design, TreeSettings(trees=10, max_depth=2)), str(tmp_path / "model")
+    save_trees(spark, model, folder)
+    forest = Forest.of(load_tree_nodes(spark, [folder]))
+    rows = design.crossJoin(spark.range(5)).repartition(2)
+    np.testing.assert_allclose(staged_rmse(rows, forest), staged_rmse(rows, model), rtol=1e-10)
