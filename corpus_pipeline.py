@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.cluster import ScratchFolder, scratch_scope
+from starcast.cluster import ScratchFolder, scratch_scope, transient_shuffles
 from starcast.llm.boilerplate import remove_boilerplate
-from starcast.llm.frames import read_table, stow, transient_shuffles, unstow
+from starcast.llm.frames import read_table, stow, unstow
 from starcast.llm.near_duplicates import drop_near_duplicates
 from starcast.llm.packing import pack_documents
 from starcast.llm.quality import QualityFilter

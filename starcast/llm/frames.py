@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.cluster import materialize, scanned_bytes, session_setting
+from starcast.cluster import materialize, scanned_bytes, transient_shuffles
 from starcast.llm.words import SLICE_BYTES, slices
 
 # Together these two columns identify a document, even if its id is null or was used twice.
 ROW_KEY = ["id_key", "content_key"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A table between these sizes is worth several tasks, but too small for Spark to split a file of.
 _UNSPLIT_BYTES = range(512 << 10, 64 << 20)
 
@@ -83,11 +81,6 @@ def with_text_results(
     return unstow(stowed, **{name: F.col("result")[name] for name in names})
 
 
-def transient_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
-    return session_setting(spark, _SHUFFLE_CLEANUP, "true")
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and free the shuffles that led to them."""
     with transient_shuffles(rows.sparkSession):

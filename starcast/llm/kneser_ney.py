@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.cluster import scratch_folder
+from starcast.cluster import scratch_folder, transient_shuffles
 from starcast.llm.arrays import bounds_of, hash_columns, mix, narrow, ranges
-from starcast.llm.frames import stow, text_of, transient_shuffles, unstow
+from starcast.llm.frames import stow, text_of, unstow
 from starcast.llm.hash_arrays import HashArrays
 from starcast.llm.ngram_counts import BLOCKS_SCHEMA, Counts, sum_by_shard
 from starcast.llm.words import Words, slices

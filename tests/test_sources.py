@@ -2,7 +2,9 @@
 
 import json
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -218,3 +220,19 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     assert cluster.shared_folder(_cluster_session({"spark.checkpoint.dir": "hdfs:/x"})) == "hdfs:/x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         cluster.shared_folder(_cluster_session({}))
+
+
+@pytest.mark.parametrize("is_scratch", [True, False])
+def test_writing_a_table_frees_its_shuffle_files(spark, tmp_path, is_scratch):
+    own_folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in own_folders for file in Path(folder).glob("*/*.data")}
+
+    write = cluster.materialize if is_scratch else StoredTable(spark, str(tmp_path)).replace
+    before = shuffle_files()
+    write(spark.range(1000).repartition(3, "id"))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
