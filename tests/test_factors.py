@@ -362,3 +362,12 @@ def test_ranking_quality_of_learned_and_popular_lists(spark, odd_dir):
         for k in range(1, 11)
     ]
     assert_same_rows(factors.recommendation_quality(spark, odd_dir), expected)
+
+
+def test_a_finished_fit_keeps_no_checkpoints(spark):
+    rows = [(n, f"u{n % 7}", f"b{n % 4}", 1.0 + n % 5) for n in range(60)]
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("rdd-*"))
+    model = factor_fit.fit_factors(small_frame(spark, rows, RATINGS), FactorSettings(passes=1))
+    assert set(shared.glob("rdd-*")) <= before
+    assert model.terms.count() == 11
