@@ -4,11 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starcast.cluster import materialize
 from starcast.operators.ensemble import with_spread
 from starcast.operators.explanation import feature_importance
-from starcast.queries import ensemble, shared_sql, streams
+from starcast.queries import ensemble, shared_sql, streams, workspace
 from starcast.queries.workspace import Workspace
 from starcast.schemas import SIDES
+from starcast.sources.files import exists
 from starcast.sources.inputs import read_pairs
 from starcast.sources.model_store import ModelFolder
 from starcast.streaming.scoring import PairScoring
@@ -177,3 +179,14 @@ def test_streamed_predictions_equal_batch_ones(spark, data_dir, data, tmp_path):
         tmp_path / "inbox.parquet",
     )
     assert_same_rows(job.read(), streamed)
+
+
+def test_the_scratch_tables_of_training_are_gone_before_scoring(spark, odd_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(
+        workspace,
+        "fit_ensemble",
+        lambda data, *_: written.extend(materialize(data.ratings).inputFiles()),
+    )
+    Workspace(spark, odd_dir).saved_ensemble()
+    assert written and not any(exists(spark, path) for path in written)
