@@ -371,3 +371,17 @@ def test_a_finished_fit_keeps_no_checkpoints(spark):
     model = factor_fit.fit_factors(small_frame(spark, rows, RATINGS), FactorSettings(passes=1))
     assert set(shared.glob("rdd-*")) <= before
     assert model.terms.count() == 11
+
+
+def test_fitted_terms_give_the_same_estimates_in_single_precision(spark):
+    rows = [(n, f"u{n % 47}", f"b{n % 4}", 1.0 + n % 5, n % 2) for n in range(60)]
+    ratings = small_frame(spark, rows, f"{RATINGS}, fold INT")
+    requests = [FitRequest(FactorSettings(passes=2), fold) for fold in (0, 1)]
+    bank = FactorBank.of(fit_factor_models(ratings, requests).models())
+    narrow = bank.in_single_precision()
+    assert dict(narrow.rows.dtypes)["terms"] == "array<float>"
+    found, expected = (
+        sorted(own.join(ratings).select("line_no", own.estimates()).collect())
+        for own in (narrow, bank)
+    )
+    assert found == expected
