@@ -18,7 +18,7 @@ from starcast.functions.scores import clamp_rating
 from starcast.operators.cells import NEGATIVE_DOT_PRODUCT, SQUARED_DISTANCE
 from starcast.operators.evaluation import aggregate_rows
 from starcast.operators.factor_model import FactorModel
-from starcast.operators.lookup import lookup
+from starcast.operators.lookup import lookup, sifted
 from starcast.operators.nearest import nearest, nearest_of_few, with_vector_key
 from starcast.operators.ordering import latest_rows
 from starcast.schemas import PAIR, SIDES
@@ -62,6 +62,24 @@ def _least_cost(businesses: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return least_cost
 
 
+def _rated_by_user(rated: DataFrame, places: DataFrame) -> DataFrame:
+    """Per user, the ``count`` of distinct businesses rated, and the ``excluded`` leaders' places.
+
+    Only the pairs that may be repeated are shuffled whole; a hash of each is enough to find them.
+    """
+    pair = ["query_id", "point_id"]
+    hashes = rated.select(F.xxhash64(*pair).alias("hash")).repartition("hash")
+    suspects = sifted(rated, pair, hashes.groupBy("hash").count().where("count > 1").select("hash"))
+    repeats = suspects.groupBy(*pair).count().where("count > 1")
+    return (
+        rated.join(places, "point_id", "left")
+        .selectExpr("query_id", "place", "1L AS count")
+        .union(repeats.selectExpr("query_id", "int(NULL)", "1 - count"))
+        .groupBy("query_id")
+        .agg(F.sum("count").alias("count"), F.collect_set("place").alias("excluded"))
+    )
+
+
 def top_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the ``k`` unrated businesses with the highest unclipped ``score``, exactly.
 
@@ -85,10 +103,8 @@ def top_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataF
     numbered = enumerate(leaders["point_id"].to_pylist())
     places = F.broadcast(small_frame(ratings.sparkSession, numbered, "place INT, point_id STRING"))
     others = _least_cost(businesses.join(places, "point_id", "anti"))
-    rated_leaders = rated.join(places, "point_id").groupBy("query_id")
     lists = materialize(
-        users.join(rated.distinct().groupBy("query_id").count(), "query_id", "left")
-        .join(rated_leaders.agg(F.collect_set("place").alias("excluded")), "query_id", "left")
+        users.join(_rated_by_user(rated, places), "query_id", "left")
         .withColumn("found", nearest_of_few(leaders, k, NEGATIVE_DOT_PRODUCT, others))
         .selectExpr(
             "query_id",
@@ -131,8 +147,10 @@ def popular_businesses(model: FactorModel, ratings: DataFrame, k: int = 10) -> D
 def liked_candidates(model: FactorModel, ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     """The pairs that could be recommended and whose last stars in ``holdout`` show a liking."""
     last = latest_rows(holdout.where("stars IS NOT NULL"), *PAIR)
-    liked = last.where(F.col("stars") >= LIKED_STARS).select(*PAIR)
-    unrated = materialize(liked.join(ratings.select(*PAIR).distinct(), list(PAIR), "anti"))
+    is_liked = F.col("stars") >= LIKED_STARS
+    liked = last.where(is_liked).select(*PAIR)
+    rated = sifted(ratings.select(*PAIR), PAIR, holdout.where(is_liked).select(F.xxhash64(*PAIR)))
+    unrated = materialize(liked.join(rated.distinct(), list(PAIR), "anti"))
     known = ((model.side(side).select(key), key) for side, key in SIDES.items())
     return materialize(lookup(unrated, *known, how="inner"))
 
@@ -167,7 +185,8 @@ def ranking_quality(
     def coverage(place: int) -> dict:
         return {"k": place, "coverage": F.count_if(rank <= place) / n_businesses}
 
-    hits = lists.join(liked, list(PAIR)).join(wanted, "user_id")
+    likely = sifted(lists, PAIR, liked.select(F.xxhash64(*PAIR)))
+    hits = likely.join(liked, list(PAIR)).join(wanted, "user_id")
     best_ranks = lists.groupBy("business_id").agg(F.min(rank).alias("list_rank"))
     return aggregate_rows(hits, list(map(accuracy, places))).join(
         aggregate_rows(best_ranks, list(map(coverage, places))), "k"

@@ -101,3 +101,13 @@ def test_a_small_batch_shuffles_no_whole_dimension(spark, spark_conf):
     enriched = enrich_pairs(pairs, *tables, extras)
     assert plan_of(enriched).count("LeftSemi, BuildRight") == 4
     assert_same_rows(enriched, [("7", "unknown", True, False, 7.0, 4999.5, 7.0, None)])
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 5_000), (lookup_module.SIEVE_WORDS, 110)])
+def test_sifting_loses_no_wanted_row_however_crowded_the_sieve(spark, monkeypatch, words, most):
+    monkeypatch.setattr(lookup_module, "SIEVE_WORDS", words)
+    rows = spark.range(5_000).selectExpr("id", "IF(id % 100 = 0, NULL, string(id)) AS name")
+    wanted = rows.where("id % 50 = 0")
+    kept = lookup_module.sifted(rows, rows.columns, wanted.select(F.xxhash64(*rows.columns)))
+    assert set(wanted.collect()) <= set(kept.collect())
+    assert kept.count() <= most

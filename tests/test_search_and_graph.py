@@ -188,3 +188,16 @@ def test_friends_count_with_their_latest_stars_and_ratings_are_not_copied(spark,
     )
     assert_same_rows(friend_ratings(pairs, ratings, users), expected)
     assert max(rows.count() for rows in stored) == 3
+
+
+def test_a_business_that_was_rated_repeatedly_is_one_candidate_fewer(spark):
+    terms = [("user", name, 1, 0.0, [1.0]) for name in "uv"]
+    terms += [("business", name, 1, float(bias), [1.0]) for bias, name in enumerate("abcd")]
+    schema = "side STRING, id STRING, n BIGINT, bias DOUBLE, factors ARRAY<DOUBLE>"
+    model = FactorModel(0.0, 1, small_frame(spark, terms, schema))
+    pairs = ["ud", "ud", "ud", "uc", "uc", "va"]
+    ratings = small_frame(spark, pairs, "user_id STRING, business_id STRING")
+    found = recommendation.top_businesses(model, ratings, k=1)
+    assert_same_rows(
+        found.select("user_id", "business_id", "n_candidates"), [("u", "b", 2), ("v", "d", 3)]
+    )
