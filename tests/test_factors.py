@@ -385,3 +385,44 @@ def test_fitted_terms_give_the_same_estimates_in_single_precision(spark):
         for own in (narrow, bank)
     )
     assert found == expected
+
+
+def test_models_are_solved_together_whatever_the_number_of_ratings(monkeypatch):
+    monkeypatch.setattr(factor_blocks, "_TILE_VALUES", 64)
+    rng, counts = np.random.default_rng(3), [1, 150, 10, 9, 2, 1, 31, 28]
+    owners = np.arange(len(counts)).repeat(counts)
+    lines = np.arange(len(owners))
+    rated, folds, stars = lines % 9, np.int32(lines % 4), 1.0 + lines % 5
+    columns = dict.fromkeys(["block", "partner_block"], 0 * folds) | {
+        "id": owners.astype(str),
+        "partner": rated.astype(str),
+        "split": lines < 0,
+        "line_no": lines,
+        "fold": folds,
+        "stars": stars,
+    }
+    box = factor_blocks.Mailbox.of(pa.Table.from_batches(factor_blocks.pack(pa.table(columns))))
+    block, partners = box.take_block(), np.float32(rng.normal(size=(9, 4, 3))).astype(float)
+    box.keep_terms("user", np.zeros((len(counts), 12)))
+    box.keep_terms("partners", partners)
+    problems = [factor_blocks.Problem(m, FactorSettings(0.1 + m), m, 3.0 + m) for m in range(4)]
+    factor_blocks.Update("user", 1, problems).solve(box, block, n_blocks=1)
+
+    found = box.take_terms("user", block).reshape(-1, 4, 3)
+    for owner, model in np.ndindex(found.shape[:2]):
+        own = (owners == owner) & (folds != model)
+        x = partners[rated[own], model]
+        y, x[:, 0] = stars[own] - (3.0 + model) - x[:, 0], 1
+        ridge = (0.1 + model) * max(own.sum(), 1) * np.eye(3)
+        expected = np.linalg.solve(x.T @ x + ridge, x.T @ y)
+        np.testing.assert_allclose(found[owner, model], expected, atol=1e-6)
+
+
+def test_taking_a_message_copies_none_of_the_others():
+    box = factor_blocks.Mailbox(0, factor_blocks.MESSAGES.empty_table())
+    box.post("partners", payload=[bytes(1000)])
+    box.post("user", payload=[b"terms"])
+    box.rows = held = box.rows.combine_chunks()
+    assert box.take_bytes("user") == b"terms"
+    before, after = (rows["payload"].chunk(0).buffers()[2].address for rows in (held, box.rows))
+    assert before == after
