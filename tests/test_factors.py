@@ -426,3 +426,14 @@ def test_taking_a_message_copies_none_of_the_others():
     assert box.take_bytes("user") == b"terms"
     before, after = (rows["payload"].chunk(0).buffers()[2].address for rows in (held, box.rows))
     assert before == after
+
+
+def test_one_model_per_row_is_estimated_without_the_others(spark):
+    terms = [("user", "u", [0.5, 2.0, None, None]), ("business", "b", [0.25, 3.0, -0.5, 1.0])]
+    rows = small_frame(spark, terms, "side STRING, id STRING, terms ARRAY<FLOAT>")
+    bank = FactorBank([3.0, 4.0], 1, rows)
+    pairs = [(1, "u", "b", 0), (2, "u", "b", 1), (3, "u", "x", 0), (4, "x", "x", 1)]
+    pairs = small_frame(spark, pairs, "line_no INT, user_id STRING, business_id STRING, fold INT")
+    found = bank.join(pairs).select("line_no", bank.estimate_of("fold"))
+    assert_same_rows(found, [(1, 5.0), (2, 3.5), (3, 3.5), (4, 4.0)])
+    assert "transform" not in plan_of(found)
