@@ -437,3 +437,14 @@ def test_one_model_per_row_is_estimated_without_the_others(spark):
     found = bank.join(pairs).select("line_no", bank.estimate_of("fold"))
     assert_same_rows(found, [(1, 5.0), (2, 3.5), (3, 3.5), (4, 4.0)])
     assert "transform" not in plan_of(found)
+
+
+def test_models_that_finish_together_are_stored_with_one_row_per_id(spark):
+    rows = [(n, f"u{n % 47}", f"b{n % 4}", 1.0 + n % 5, n % 3) for n in range(60)]
+    ratings = small_frame(spark, rows, f"{RATINGS}, fold INT")
+    requests = [FitRequest(FactorSettings(passes=1 + fold // 2), fold) for fold in range(3)]
+    fits = fit_factor_models(ratings, requests)
+    assert spark.read.parquet(*fits.models()[0].terms.inputFiles()).count() == 47 + 4
+    found, expected = fits.bank(), FactorBank.of(fits.models())
+    assert found.global_means == expected.global_means
+    assert sorted(found.rows.collect()) == sorted(expected.rows.collect())
