@@ -10,8 +10,10 @@ from dataclasses import asdict, replace
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starcast import cli
+from starcast.operators import evaluation
 from starcast.operators.ensemble import Ensemble, with_estimate_gap
 from starcast.operators.features import user_table
 from starcast.plans import evaluate, score, train, tune
@@ -289,3 +291,20 @@ def test_the_command_line_trains_tunes_ingests_and_reports(home, run, tmp_path,
         cli.main(command)
         assert printed in capsys.readouterr().out
     assert sorted(path.name for path in model.iterdir()) == ["searches", "v00000001"]
+
+
+def test_the_reports_store_no_row_per_rating(spark, home, run, tmp_path, monkeypatch):
+    version = ModelFolder(spark, str(shutil.copytree(home / "model", tmp_path / "model"))).current()
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    train.write_reports(replace(run, version=version))
+    assert max(sizes) == 12
+    scored = version.load().score(run.folded_ratings, run.users)
+    sweep = evaluation.blend_sweep(scored, "factor_mean", "tree_mean")
+    assert_same_rows(version.report("blend_sweep").read(), sweep)
+    assert_same_rows(version.report("fold_metrics").read(), evaluation.fold_metrics(scored, 3))
