@@ -19,6 +19,7 @@ from starcast.operators.features import user_table
 from starcast.plans import evaluate, score, train, tune
 from starcast.settings import EmbeddingSettings, EnsembleSettings, FactorSettings, TreeSettings
 from starcast.sources import model_store
+from starcast.sources.feature_store import FeatureStore
 from starcast.sources.inputs import DataFolder
 from starcast.sources.model_store import ModelFolder
 from starcast.sources.parsing import BadRecordError
@@ -308,3 +309,25 @@ def test_the_reports_store_no_row_per_rating(spark, home, run, tmp_path, monkeyp
     sweep = evaluation.blend_sweep(scored, "factor_mean", "tree_mean")
     assert_same_rows(version.report("blend_sweep").read(), sweep)
     assert_same_rows(version.report("fold_metrics").read(), evaluation.fold_metrics(scored, 3))
+
+
+@pytest.fixture
+def built_stores(monkeypatch):
+    """The feature stores that a test fits."""
+    stores, build = [], FeatureStore.build
+
+    def build_and_note(*args):
+        stores.append(store := build(*args))
+        return store
+
+    monkeypatch.setattr(FeatureStore, "build", build_and_note)
+    return stores
+
+
+def test_adoption_fits_the_business_features_once(spark, data, tmp_path, built_stores):
+    tune.adopt_winners(data, str(tmp_path), {"trees": (1,)}, {"passes": (1,)}, SETTINGS, AS_OF)
+    (built,) = built_stores
+    copy = ModelFolder(spark, str(tmp_path)).current().feature_store()
+    assert_same_rows(copy.businesses.read(), built.businesses.read())
+    assert_same_rows(copy.projection().vocabulary.entries, built.projection().vocabulary.entries)
+    assert copy.feature_table().means == built.feature_table().means
