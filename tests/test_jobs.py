@@ -17,6 +17,7 @@ from starcast.operators import evaluation
 from starcast.operators.ensemble import Ensemble, with_estimate_gap
 from starcast.operators.features import user_table
 from starcast.plans import evaluate, score, train, tune
+from starcast.queries.workspace import Options, Workspace
 from starcast.settings import EmbeddingSettings, EnsembleSettings, FactorSettings, TreeSettings
 from starcast.sources import model_store
 from starcast.sources.feature_store import FeatureStore
@@ -331,3 +332,12 @@ def test_adoption_fits_the_business_features_once(spark, data, tmp_path, built_s
     assert_same_rows(copy.businesses.read(), built.businesses.read())
     assert_same_rows(copy.projection().vocabulary.entries, built.projection().vocabulary.entries)
     assert copy.feature_table().means == built.feature_table().means
+
+
+def test_the_single_model_and_the_ensemble_share_their_features(spark, data, run, built_stores):
+    single, folder = Workspace(spark, data.path, Options(SETTINGS)).saved_trees_and_ensemble()
+    assert len(built_stores) == 1
+    found, expected = ModelFolder(spark, folder).current().load(), run.version.load()
+    assert_same_rows(single.businesses.rows, expected.businesses.rows)
+    scorings = (own.score(run.folded_ratings, run.users) for own in (found, expected))
+    assert_same_rows(*(scored.select("line_no", "prediction") for scored in scorings))
