@@ -276,3 +276,11 @@ def test_the_curve_of_saved_trees_equals_spark_ml(spark, design, tmp_path):
     forest = Forest.of(load_tree_nodes(spark, [folder]))
     rows = design.crossJoin(spark.range(5)).repartition(2)
     np.testing.assert_allclose(staged_rmse(rows, forest), staged_rmse(rows, model), rtol=1e-10)
+
+
+def test_saved_trees_predict_in_bulk_like_the_model(design, models, nodes):
+    found, expected = (
+        local(predict_trees(design, own), "line_no") for own in (Forest.of(nodes[:1]), models[0])
+    )
+    assert list(found.columns) == list(expected.columns)
+    np.testing.assert_allclose(found.prediction, expected.prediction, rtol=1e-12)
