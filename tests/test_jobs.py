@@ -6,6 +6,7 @@ The files, including their corrupted lines, are made up for the tests.
 import json
 import random
 import shutil
+import threading
 from dataclasses import asdict, replace
 from datetime import date
 
@@ -16,7 +17,7 @@ from starcast import cli
 from starcast.operators import evaluation
 from starcast.operators.ensemble import Ensemble, with_estimate_gap
 from starcast.operators.features import user_table
-from starcast.plans import evaluate, score, train, tune
+from starcast.plans import evaluate, retrain, score, train, tune
 from starcast.queries.workspace import Options, Workspace
 from starcast.settings import EmbeddingSettings, EnsembleSettings, FactorSettings, TreeSettings
 from starcast.sources import model_store
@@ -341,3 +342,20 @@ def test_the_single_model_and_the_ensemble_share_their_features(spark, data, run
     assert_same_rows(single.businesses.rows, expected.businesses.rows)
     scorings = (own.score(run.folded_ratings, run.users) for own in (found, expected))
     assert_same_rows(*(scored.select("line_no", "prediction") for scored in scorings))
+
+
+def test_a_delivery_is_ingested_while_the_previous_version_trains(data, run, tmp_path, monkeypatch):
+    both_running = threading.Barrier(2, timeout=30)
+
+    def ingest(folder, earlier, delivery):
+        both_running.wait()
+        return earlier
+
+    def previous():
+        both_running.wait()
+        return run.version
+
+    monkeypatch.setattr(retrain, "with_delivery", ingest)
+    versions = local(retrain.retrain(data, None, previous, str(tmp_path), AS_OF), "version")
+    assert list(versions.version) == ["previous", "retrained"]
+    assert versions.rmse[0] == pytest.approx(versions.rmse[1], abs=1e-9)
