@@ -17,6 +17,7 @@ from starcast import cli
 from starcast.operators import evaluation
 from starcast.operators.ensemble import Ensemble, with_estimate_gap
 from starcast.operators.features import user_table
+from starcast.operators.ordering import append_rows
 from starcast.plans import evaluate, retrain, score, train, tune
 from starcast.queries.workspace import Options, Workspace
 from starcast.settings import EmbeddingSettings, EnsembleSettings, FactorSettings, TreeSettings
@@ -27,7 +28,7 @@ from starcast.sources.model_store import ModelFolder
 from starcast.sources.parsing import BadRecordError
 from starcast.sources.tables import StoredTable
 from tests.odd_data import business_profile, user_profile
-from tests.support import assert_same_rows, files_under, local, rmse
+from tests.support import assert_same_rows, files_under, local, plan_of, rmse
 
 AS_OF = date(2020, 1, 1)
 SETTINGS = EnsembleSettings(
@@ -359,3 +360,16 @@ def test_a_delivery_is_ingested_while_the_previous_version_trains(data, run, tmp
     versions = local(retrain.retrain(data, None, previous, str(tmp_path), AS_OF), "version")
     assert list(versions.version) == ["previous", "retrained"]
     assert versions.rmse[0] == pytest.approx(versions.rmse[1], abs=1e-9)
+
+
+def test_rescoring_joins_the_businesses_no_more_often_than_scoring(data, run, everything_is_large):
+    ensemble, profiles, pairs = run.version.load(), data.users(), data.ratings()
+    delivered = profiles.replace("u1", "u21", "user_id").where("user_id IN ('u2', 'u21')")
+    delivered = delivered.withColumn("average_stars", 6 - delivered["average_stars"])
+    found = score.rescore_with_delivery(ensemble, pairs, profiles, delivered, AS_OF)
+    plan = plan_of(found)
+    for name, own in (("before", profiles), ("after", append_rows(profiles, delivered))):
+        once = ensemble.score(pairs, user_table(own, AS_OF)).select("line_no", "prediction")
+        shuffle = "Exchange hashpartitioning(business_id"
+        assert plan.count(shuffle) == plan_of(once).count(shuffle) > 0
+        assert_same_rows(found.select("line_no", f"prediction_{name}"), once)
