@@ -1,5 +1,6 @@
 """Boosted trees: fitting, bulk scoring, importances, curves and searches."""
 
+import gc
 import math
 import pickle
 
@@ -284,3 +285,23 @@ def test_saved_trees_predict_in_bulk_like_the_model(design, models, nodes):
     )
     assert list(found.columns) == list(expected.columns)
     np.testing.assert_allclose(found.prediction, expected.prediction, rtol=1e-12)
+
+
+def test_only_the_first_task_of_a_worker_walks_its_imports(monkeypatch):
+    walks = []
+    for name in ("freeze", "get_freeze_count"):
+        monkeypatch.setattr(gc, name, lambda: walks.append(1) or 10**9)
+    assert [boosting._run(sum, [task, 1]) for task in range(3)] == [[1], [2], [3]]
+    assert len(walks) <= 1
+
+
+def test_rows_reach_the_nodes_of_a_tree_with_hundreds_of_splits():
+    rng, edges = np.random.default_rng(5), [np.arange(49) + 0.5] * 2
+    codes = np.column_stack([rng.integers(50, size=1003), np.arange(1003) // 21])
+    (block,) = tree_blocks.blocks_of(coded(edges, numbers=to_lists(np.float32(codes))), False)
+    splits = [tree_blocks.Split(n, n % 2, int(rng.integers(50)), 2 * n + 1) for n in range(200)]
+    expected = np.zeros(len(codes), int)
+    for node, feature, code, left in splits:
+        expected = np.where(expected == node, left + (codes[:, feature] > code), expected)
+    np.testing.assert_array_equal(block.nodes(splits), expected)
+    assert not block.nodes([]).any()
